@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.operators.merging import column_maxima, has_key, last_rows
 from carbonpanel.operators.sequence import with_neighbours
+from carbonpanel.operators.slicing import plan_slicing
 from carbonpanel.sources.tables import (
     CO2_KEY,
     CO2_MEASURES,
@@ -16,7 +17,6 @@ from carbonpanel.sources.tables import (
     LOADED_AT,
 )
 from carbonpanel.storage.relations import Table
-from carbonpanel.storage.scratch import materialize
 from carbonpanel.storage.warehouse import AUDIT, RAW, Warehouse
 
 VERSION_HISTORY = "co2_version_history"
@@ -28,9 +28,10 @@ def restatements(indicators_raw: DataFrame) -> DataFrame:
     loads = column_maxima(
         keyed.selectExpr(*INDICATOR_KEY, LOADED_AT, *INDICATORS), [*INDICATOR_KEY, LOADED_AT]
     )
+    by_time = plan_slicing(keyed, INDICATOR_KEY, [LOADED_AT])
     pairs = ", ".join(f"'{column}', previous.{column}, {column}" for column in INDICATORS)
     return (
-        with_neighbours(materialize(loads), INDICATOR_KEY, [LOADED_AT], [LOADED_AT, *INDICATORS])
+        with_neighbours(loads, by_time, [LOADED_AT, *INDICATORS])
         .where("previous IS NOT NULL")
         .selectExpr(
             *INDICATOR_KEY,
@@ -90,14 +91,13 @@ def figure_versions(co2_raw: DataFrame, revisions: DataFrame) -> DataFrame:
         [*CO2_KEY, "valid_from"],
         ["revision_id"],
     )
+    by_time = plan_slicing(revised, CO2_KEY, ["valid_from"])
     changes = (
-        with_neighbours(materialize(events), CO2_KEY, ["valid_from"], ["figure"])
+        with_neighbours(events, by_time, ["figure"])
         .where("figure IS DISTINCT FROM previous.figure")
         .selectExpr(*CO2_KEY, "valid_from", "figure")
     )
-    periods = with_neighbours(
-        materialize(changes), CO2_KEY, ["valid_from"], ["valid_from"], "IF(figure IS NULL, 0L, 1L)"
-    )
+    periods = with_neighbours(changes, by_time, ["valid_from"], "IF(figure IS NULL, 0L, 1L)")
     return periods.where("figure IS NOT NULL").selectExpr(
         *CO2_KEY,
         "running_total AS version",

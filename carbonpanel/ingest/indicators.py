@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carbonpanel.functions.clock import instant, run_id
 from carbonpanel.functions.rules import FIRST_YEAR, is_iso3
@@ -15,7 +16,6 @@ from carbonpanel.operators.bounded import small_frame
 from carbonpanel.operators.widening import widen
 from carbonpanel.sources.pages import followed_records
 from carbonpanel.sources.tables import (
-    INDICATOR_CODES,
     INDICATOR_COLUMNS,
     INDICATOR_KEY,
     INDICATORS,
@@ -47,37 +47,28 @@ def stored_indicators(warehouse: Warehouse) -> DataFrame:
     return small_frame(warehouse.spark, [], SCHEMAS[INDICATORS_RAW])
 
 
-def yearly_observations(responses: DataFrame) -> DataFrame:
-    """The fetched records that are dated by a year. Those that are not are counted in a warning."""
-    records = followed_records(responses)
-    misdated = records.where("year IS NULL").selectExpr("count(1)", "min(date)").first()
-    if misdated[0]:
-        log.warning("left out %d records whose date is not a year, such as %r", *misdated)
-    return records.where("year IS NOT NULL").drop("date")
-
-
 def indicator_batch(responses: DataFrame, years: tuple[int, int], run_time: datetime) -> DataFrame:
     """The raw rows for a range of years: one per country and year, unless records repeat."""
-    columns = ", ".join(f"'{code}', '{column}'" for code, column in INDICATOR_COLUMNS.items())
-    long = (
-        yearly_observations(responses)
-        .where(f"year BETWEEN {years[0]} AND {years[1]} AND {is_iso3('country_code')}")
-        .where(f"indicator_code IN {tuple(INDICATOR_COLUMNS)}")
+    records = followed_records(
+        responses,
+        f"year BETWEEN {years[0]} AND {years[1]} AND {is_iso3('country_code')} "
+        f"AND indicator_code IN {tuple(INDICATOR_COLUMNS)}",
+    )
+    contents = dict.fromkeys(INDICATORS, "value") | {NAMING_INDICATOR: "struct(value, country_name)"}
+    cells = {
+        column: f"IF(indicator_code = '{code}', {contents[column]}, NULL)"
+        for code, column in INDICATOR_COLUMNS.items()
+    }
+    return (
+        widen(records, INDICATOR_KEY, cells)
         .selectExpr(
-            *INDICATOR_KEY,
-            f"decode(indicator_code, {columns}) AS label",
-            f"""struct(
-                    value AS number,
-                    IF(indicator_code = '{INDICATOR_CODES[NAMING_INDICATOR]}', country_name, NULL)
-                        AS name) AS value""",
+            "country_code",
+            f"{NAMING_INDICATOR}.country_name",
+            "year",
+            *INDICATORS,
+            f"{instant(run_time)} AS {LOADED_AT}",
         )
-    )
-    return widen(long, INDICATOR_KEY, INDICATORS).selectExpr(
-        "country_code",
-        f"{NAMING_INDICATOR}.name AS country_name",
-        "year",
-        *(f"{column}.number AS {column}" for column in INDICATORS),
-        f"{instant(run_time)} AS {LOADED_AT}",
+        .withColumn(NAMING_INDICATOR, F.col(f"{NAMING_INDICATOR}.value"))
     )
 
 

@@ -10,6 +10,7 @@ from carbonpanel.ingest import co2, history, indicators, upkeep, watermark
 from carbonpanel.ingest.landed import sandbox_with
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.sources import co2_csv
+from carbonpanel.sources.pages import followed_records
 from carbonpanel.sources.records import current_values
 from carbonpanel.sources.tables import (
     CO2_CSV_LINES,
@@ -60,7 +61,7 @@ def co2_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per observation, following each paged fetch to its last or first bad page."""
-    observations = indicators.yearly_observations(read_landed(spark, data_dir, INDICATOR_PAGES))
+    observations = followed_records(read_landed(spark, data_dir, INDICATOR_PAGES))
     place = ("fetch_id", "page_no", "position")
     return observations.selectExpr(
         *place, "indicator_code", "country_code", "country_name", "year", "value"

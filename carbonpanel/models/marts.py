@@ -14,6 +14,7 @@ from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
 from carbonpanel.operators.merging import last_rows, latest_maxima
 from carbonpanel.operators.ranking import with_ranks
 from carbonpanel.operators.sequence import with_neighbours
+from carbonpanel.operators.slicing import plan_slicing
 from carbonpanel.quality.checks import AcceptedRange, NotNull, Unique
 from carbonpanel.sources.tables import LOADED_AT
 from carbonpanel.storage.warehouse import MARTS
@@ -60,12 +61,14 @@ def emissions_fact(profile: DataFrame, by_source: DataFrame, run_time: datetime)
 
 
 def emissions_trend(fact: DataFrame) -> DataFrame:
-    """Each stored fact row's change from its country's previous row, whatever year that is."""
+    """Each stored fact row's change from its country's previous row, whatever year that is.
+
+    The rows come out clustered by country and year, from the window's own shuffle.
+    """
     # Exact copies may follow one another in any order. Ordering them by file lets them be sliced.
     with_file = fact.selectExpr("*", "xxhash64(input_file_name()) AS file")
-    sequenced = with_neighbours(
-        with_file, ["country_code"], [*_TREND_ORDER, "file"], ["co2_mt", "fossil_share"]
-    )
+    in_order = plan_slicing(with_file, ["country_code"], [*_TREND_ORDER, "file"])
+    sequenced = with_neighbours(with_file, in_order, ["co2_mt", "fossil_share"], clustered=True)
     return sequenced.selectExpr(
         "emission_id",
         "country_code",
@@ -144,7 +147,6 @@ FCT_EMISSIONS_TREND = TableModel(
     description="Change in emissions and fossil share from one fact row of a country to the next.",
     inputs=(FCT_CO2_EMISSIONS.name,),
     compute=lambda fact, _run_time: emissions_trend(fact),
-    cluster_by=tuple(GRAIN),
     checks=(Unique("emission_id"), NotNull("emission_id"), NotNull("country_code")),
 )
 

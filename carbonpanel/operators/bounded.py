@@ -1,4 +1,4 @@
-"""Collecting and broadcasting, each behind a check of the size."""
+"""Collecting, broadcasting and repartitioning, each behind a check of the size."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from carbonpanel.storage.scratch import materialize
 
-SMALL_ROWS = 10_000
+MAX_COLLECTED_ROWS = 10_000
+MAX_BROADCAST_ROWS = 50_000
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -22,7 +23,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def collect_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> list[Row]:
+def collect_small(frame: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a summary, such as one row per year, and fail if it is not small after all."""
     rows = frame.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
@@ -30,7 +31,7 @@ def collect_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a join's side now, and mark it for broadcast if it has at most `max_rows` rows.
 
     A larger side is stored and joined by shuffle. Either way all later readers see the same rows,
@@ -42,7 +43,9 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFram
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores before costly parsing, if it has too few splits."""
+def spread(scan: DataFrame, unique_id: str) -> DataFrame:
+    """Deal a table's rows out to all cores before costly parsing, if it has too few splits."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, unique_id)

@@ -109,19 +109,19 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
 
 def _candidates(points: DataFrame, axes: list[str], wanted: int) -> DataFrame:
     """For each point, the `wanted` nearest of each cell that could hold one of its nearest."""
-    cells = points.sparkSession.sparkContext.broadcast(_plan_cells(points, axes, wanted))
+    cells = _plan_cells(points, axes, wanted)
 
     def to_home_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             home = np.zeros(len(batch), dtype=np.int64)
-            for cell, rows in cells.value.reached(batch[axes].to_numpy()):
+            for cell, rows in cells.reached(batch[axes].to_numpy()):
                 home[rows] = cell
             yield batch.assign(home=home)
 
     def to_reachable_cells(members: pd.DataFrame) -> pd.DataFrame:
         at = members[axes].to_numpy()
         _, distances = _search(at, at, wanted)
-        visits = cells.value.reached(at, _reach(distances))
+        visits = cells.reached(at, _reach(distances))
         return pd.concat(members.iloc[rows].assign(cell=cell) for cell, rows in visits)
 
     def answer_visitors(visitors: pd.DataFrame) -> pd.DataFrame:

@@ -1,4 +1,4 @@
-"""Exact ranks, leaders and medians of groups that are too large for one task.
+"""Exact ranks, leaders and medians, also of groups that are too large for one task.
 
 All of these read their input several times: pass a stored table or a materialized frame.
 """
@@ -11,11 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import broadcast_if_small
-from carbonpanel.operators.slicing import GROUP, ON_CUT, SLICE, plan_slicings
+from carbonpanel.operators.slicing import GROUP, ON_CUT, SLICE, Slicing, plan_slicings
 
 SKETCH_ACCURACY = 10_000
 
 
+def with_ranks(frame: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """Add `rank() OVER (PARTITION BY keys ORDER BY value DESC)` under each name in `values`.
+
+    Without a hot group these are plain windows, which share one shuffle.
+    """
+    result = frame
+    for name, slicing in _slicings(frame, keys, values).items():
+        rank = f"CAST(rank() OVER ({_descending(slicing)}) AS BIGINT)"
+        if not slicing.has_cuts:
+            result = result.selectExpr("*", f"{rank} AS {name}")
+            continue
+        within_slice = _salted(result, slicing).selectExpr("*", f"{rank} AS _rank")
+        result = slicing.attach(within_slice, _slice_weights(frame, slicing, "1L")).selectExpr(
+            *result.columns, f"coalesce(_in_higher_slices, 0) + _rank AS {name}"
+        )
+    return result
+
+
 def with_standings(
     frame: DataFrame, keys: Sequence[str], values: Mapping[str, str], weight: str = "1L"
 ) -> DataFrame:
@@ -24,43 +42,24 @@ def with_standings(
     A standing is a struct of two sums of `weight`: `above`, over the rows with a strictly greater
     value, and `tied`, over those with an equal one, the row included. Nulls tie below all else.
     """
-    columns = list(frame.columns)
     result = frame
-    slicings = plan_slicings(frame, keys, [[value] for value in values.values()])
-    for (name, value), slicing in zip(values.items(), slicings, strict=True):
-        other_slices = slicing.summarize(frame, f"sum({weight}) AS _in_slice").selectExpr(
-            "*",
-            f"""sum(_in_slice) OVER (
-                    PARTITION BY {GROUP} ORDER BY {SLICE} DESC
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _in_higher_slices""",
-        )
-        # The rows on a cut all tie and need not meet, so a salt keeps them spread over the tasks.
-        window = f"PARTITION BY {', '.join([SLICE, '_salt', *keys])} ORDER BY _value DESC"
-        within_slice = (
-            slicing.assign(result)
-            .selectExpr("*", f"{value} AS _value", f"IF({ON_CUT}, spark_partition_id(), 0) AS _salt")
-            .selectExpr(
-                "*",
-                f"sum({weight}) OVER ({window} RANGE UNBOUNDED PRECEDING) AS _down_to_here",
-                f"sum({weight}) OVER ({window} RANGE CURRENT ROW) AS _here",
-            )
-        )
-        result = slicing.attach(within_slice, other_slices).selectExpr(
-            *columns,
+    for name, slicing in _slicings(frame, keys, values).items():
+        tied = f"sum({weight}) OVER ({_descending(slicing)} RANGE CURRENT ROW)"
+        down_to_here = f"sum({weight}) OVER ({_descending(slicing)} RANGE UNBOUNDED PRECEDING)"
+        standing = f"struct({down_to_here} - {tied} AS above, {tied} AS tied)"
+        if not slicing.has_cuts:
+            result = result.selectExpr("*", f"{standing} AS {name}")
+            continue
+        within_slice = _salted(result, slicing).selectExpr("*", f"{standing} AS _standing")
+        result = slicing.attach(within_slice, _slice_weights(frame, slicing, weight)).selectExpr(
+            *result.columns,
             f"""struct(
-                    coalesce(_in_higher_slices, 0) + (_down_to_here - _here) AS above,
-                    IF({ON_CUT}, _in_slice, _here) AS tied) AS {name}""",
+                    coalesce(_in_higher_slices, 0) + _standing.above AS above,
+                    IF({ON_CUT}, _in_slice, _standing.tied) AS tied) AS {name}""",
         )
-        columns.append(name)
     return result
 
 
-def with_ranks(frame: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
-    """Add `rank() OVER (PARTITION BY keys ORDER BY value DESC)` under each name in `values`."""
-    ranks = (f"{name}.above + 1 AS {name}" for name in values)
-    return with_standings(frame, keys, values).selectExpr(*frame.columns, *ranks)
-
-
 def top_ranked(frame: DataFrame, key: str, value: str, places: int, rank: str) -> DataFrame:
     """The rows that rank within `places` in their group by a non-null value, ties included.
 
@@ -104,3 +103,30 @@ def exact_medians(frame: DataFrame, key: str, value: str, name: str) -> DataFram
         .groupBy(key)
         .agg(F.expr(f"(min(value) + max(value)) / 2 AS {name}"))
     )
+
+
+def _slicings(
+    frame: DataFrame, keys: Sequence[str], values: Mapping[str, str]
+) -> dict[str, Slicing]:
+    planned = plan_slicings(frame, keys, [[value] for value in values.values()])
+    return dict(zip(values, planned, strict=True))
+
+
+def _salted(frame: DataFrame, slicing: Slicing) -> DataFrame:
+    """The rows on a cut all tie and need not meet, so a salt keeps them spread over the tasks."""
+    return slicing.assign(frame).selectExpr("*", f"IF({ON_CUT}, spark_partition_id(), 0) AS _salt")
+
+
+def _descending(slicing: Slicing) -> str:
+    partition = [*slicing.keys, SLICE, "_salt"] if slicing.has_cuts else slicing.keys
+    (value,) = slicing.order
+    return f"PARTITION BY {', '.join(partition) or 0} ORDER BY {value} DESC"
+
+
+def _slice_weights(frame: DataFrame, slicing: Slicing, weight: str) -> DataFrame:
+    return slicing.summarize(frame, f"sum({weight}) AS _in_slice").selectExpr(
+        "*",
+        f"""sum(_in_slice) OVER (
+                PARTITION BY {GROUP} ORDER BY {SLICE} DESC
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _in_higher_slices""",
+    )

@@ -1,4 +1,4 @@
-"""Lag, lead and running totals over groups that are too large for one task."""
+"""Lag, lead and running totals, also over groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -6,34 +6,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from carbonpanel.operators.slicing import GROUP, SLICE, plan_slicings
+from carbonpanel.operators.slicing import GROUP, SLICE, Slicing
 
 
 def with_neighbours(
     frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
+    slicing: Slicing,
     carried: Sequence[str],
     amount: str = "1L",
+    clustered: bool = False,
 ) -> DataFrame:
-    """Add what precedes and follows each row in its group, in ascending `order`, nulls first.
+    """Add what precedes and follows each row in its group, in the slicing's order, nulls first.
 
     `previous` and `next` are structs of the neighbouring rows' `carried` columns, and null at the
     ends of a group. `running_total` sums `amount` up to and including the row. Spark computes
-    only those of the three that are used.
+    only those of the three that are used. Rows that tie in the order meet in one task.
 
-    Rows that tie in `order` meet in one task, so it should tell nearly all rows of a group apart.
-    The input is read several times: pass a stored table or a materialized frame.
+    If `clustered`, the window's shuffle is by range, so the rows come out sorted as a whole.
     """
-    (slicing,) = plan_slicings(frame, keys, [order])
     row = f"struct({', '.join(carried)})"
-    sort_key = ", ".join(order)
+    partition = [*slicing.keys, SLICE] if slicing.has_cuts else slicing.keys
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(slicing.order)}"
 
+    sliced = slicing.assign(frame) if slicing.has_cuts else frame
+    if clustered:
+        sliced = sliced.repartitionByRange(*partition)
+    within_slice = sliced.selectExpr(
+        "*",
+        f"lag({row}) OVER ({window}) AS previous",
+        f"lead({row}) OVER ({window}) AS next",
+        f"sum({amount}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS running_total",
+    )
+    if not slicing.has_cuts:
+        return within_slice
+    return slicing.attach(within_slice, _carried_over(frame, slicing, row, amount)).selectExpr(
+        *frame.columns,
+        "coalesce(previous, _before) AS previous",
+        "coalesce(next, _after) AS next",
+        "coalesce(_earlier, 0) + running_total AS running_total",
+    )
+
+
+def _carried_over(frame: DataFrame, slicing: Slicing, row: str, amount: str) -> DataFrame:
+    """Per slice, the rows just `_before` and `_after` it, and the total of all `_earlier` ones."""
+    place = f"struct({', '.join(slicing.order)})"
     across = f"PARTITION BY {GROUP} ORDER BY {SLICE}"
-    other_slices = slicing.summarize(
+    return slicing.summarize(
         frame,
-        f"min_by({row}, struct({sort_key})) AS first_row",
-        f"max_by({row}, struct({sort_key})) AS last_row",
+        f"min_by({row}, {place}) AS first_row",
+        f"max_by({row}, {place}) AS last_row",
         f"sum({amount}) AS total",
     ).selectExpr(
         SLICE,
@@ -42,17 +63,3 @@ def with_neighbours(
         f"lead(first_row) OVER ({across}) AS _after",
         f"sum(total) OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _earlier",
     )
-
-    within = f"PARTITION BY {', '.join([SLICE, *keys])} ORDER BY {sort_key}"
-    within_slice = slicing.assign(frame).selectExpr(
-        "*",
-        f"lag({row}) OVER ({within}) AS _previous",
-        f"lead({row}) OVER ({within}) AS _next",
-        f"sum({amount}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS _so_far",
-    )
-    return slicing.attach(within_slice, other_slices).selectExpr(
-        *frame.columns,
-        "coalesce(_previous, _before) AS previous",
-        "coalesce(_next, _after) AS next",
-        "coalesce(_earlier, 0) + _so_far AS running_total",
-    )

@@ -1,25 +1,35 @@
-"""Cut ordered groups into slices of similar size, so that no window needs a whole group.
+"""Cut hot groups into slices, so that no window has to sort a huge group in one task.
 
 A window partitioned by year sorts each year in one task, and one partitioned by country does the
-same to a country that was reloaded a million times. Here a sample of the rows gives cut points
-in (group, order) sequence, as in a sample sort. Large groups get many cuts and small ones none.
-An operator runs its window inside each slice and adds what it carries over from the other slices
-of the group. The cuts only balance the work: any cuts give the same result.
+same to a country that was reloaded a million times. Here a sample finds the groups that are too
+large for that, and cut points along their order, as in a sample sort. An operator then runs its
+window inside each slice, and adds what carries over from the group's other slices.
+
+The cuts only balance the work: any cuts, or none, give the same result.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
+
+from carbonpanel.operators.searching import with_count_below
+
+# A group is hot above the number of rows in this setting. If it is unset, a group is hot above
+# one core's share of all rows, within the two limits below.
+HOT_GROUP_ROWS = "spark.carbonpanel.hotGroupRows"
+NEVER_HOT_UP_TO = 200_000
+ALWAYS_HOT_ABOVE = 4_000_000
 
-ROWS_PER_SLICE = 500_000
-SLICES_PER_CORE = 4
 MAX_CUTS = 2**15 - 1
-SAMPLES_PER_CUT = 16
+_MIN_SLICES_PER_GROUP = 4
+_SAMPLES_PER_CUT = 16
+_EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 SLICE = "_slice"
 GROUP = "_group"
@@ -28,75 +38,108 @@ ON_CUT = f"({SLICE} % 2 = 1)"
 
 @dataclass(frozen=True)
 class Slicing:
-    """Fixed cut points for one ordering of a frame."""
+    """Where the groups of `keys` are cut along the ascending SQL expressions in `order`."""
 
-    group: str
-    position: str
-    cuts: Column
-    cut_count: int
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Column | None = None
+    hashes_of_cut_groups: Sequence[int] = ()
+
+    @property
+    def has_cuts(self) -> bool:
+        return self.cuts is not None
 
     def assign(self, frame: DataFrame) -> DataFrame:
-        """Add each row's SLICE, which never falls along the ordering.
+        """Add each row's SLICE, which never falls along the order of its group.
 
         Rows between two cuts get an even number. Rows equal to a cut get an odd number of their
         own, so a value that very many rows share is kept apart from all other values.
         """
-        return (
-            frame.withColumns({"_cuts": self.cuts, "_at": F.expr(self.position)})
-            .withColumn(SLICE, F.expr(self._search("_cuts", "_at")))
-            .drop("_cuts", "_at")
+        position = F.expr(_position(self.keys, self.order))
+        placed = frame.withColumns({"_cuts": self.cuts, "_at": position})
+        searched = with_count_below(placed, "_past", "_cuts", len(self.hashes_of_cut_groups), "_at")
+        return searched.selectExpr(
+            *frame.columns, f"2 * _past + CAST(get(_cuts, _past) <=> _at AS INT) AS {SLICE}"
         )
 
     def summarize(self, frame: DataFrame, *aggregates: str) -> DataFrame:
-        """One row per GROUP and SLICE, for the groups in which a cut lies.
+        """One row per SLICE of each GROUP that is cut.
 
         A group with n cuts has at most 2n + 1 slices, so there are at most 3 * MAX_CUTS rows.
         """
-        in_cut_groups = frame.withColumns({"_cuts": self.cuts, GROUP: F.expr(self.group)}).where(
-            f"{self._search('_cuts.group', GROUP)} % 2 = 1"
-        )
-        return self.assign(in_cut_groups).groupBy(SLICE, GROUP).agg(*map(F.expr, aggregates))
+        hashes = ", ".join(f"{value}L" for value in sorted(set(self.hashes_of_cut_groups)))
+        sliced = self.assign(frame.where(f"{_hash(self.keys)} IN ({hashes})"))
+        return sliced.groupBy(SLICE, self._group()).agg(*map(F.expr, aggregates))
 
     def attach(self, sliced: DataFrame, summary: DataFrame) -> DataFrame:
         """Give each sliced row the columns of its row of a summary, or nulls without one."""
-        keyed = sliced.withColumn(GROUP, F.expr(self.group))
-        return keyed.join(F.broadcast(summary), [SLICE, GROUP], "left")
+        return sliced.select("*", self._group()).join(F.broadcast(summary), [SLICE, GROUP], "left")
 
-    def _search(self, ascending: str, value: str) -> str:
-        """Binary search: twice the number of elements below a value, plus one if it is there."""
-        steps = ", ".join(str(2**bit) for bit in reversed(range(self.cut_count.bit_length())))
-        return f"""
-            aggregate(
-                array({steps}), 0,
-                (n, step) -> IF(get({ascending}, n + step - 1) < {value}, n + step, n),
-                n -> 2 * n + CAST(get({ascending}, n) <=> {value} AS INT))"""
+    def _group(self) -> Column:
+        return F.expr(f"struct({', '.join(self.keys) or 0}) AS {GROUP}")
+
+
+def plan_slicing(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
+    """`plan_slicings` for a single order."""
+    return plan_slicings(frame, keys, [order])[0]
 
 
 def plan_slicings(
     frame: DataFrame, keys: Sequence[str], orders: Sequence[Sequence[str]]
 ) -> list[Slicing]:
-    """Choose cuts for several orderings within the groups of `keys`, from one sample."""
+    """Find the hot groups of `keys` and cut them along each of several orders.
+
+    `frame` is counted and sampled, so it should be cheap to read. It need not be the frame that
+    is sliced later: the stored table which that one is derived from will do.
+    """
     rows = frame.count()
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(rows // ROWS_PER_SLICE, SLICES_PER_CORE * cores), MAX_CUTS)
-    group = _struct(keys or ["0"])
-    positions = [f"struct({group} AS group, {_struct(order)} AS order)" for order in orders]
-    sample = frame.selectExpr(*(f"{at} AS at{n}" for n, at in enumerate(positions))).sample(
-        min(1.0, wanted * SAMPLES_PER_CUT / max(rows, 1)), seed=0
+    hot_above = _hot_group_rows(frame.sparkSession, rows)
+    if rows <= hot_above:
+        return [Slicing(keys, order) for order in orders]
+
+    # However large the table, the sample has about _SAMPLES_PER_CUT * MAX_CUTS rows at most.
+    slice_rows = max(hot_above / _MIN_SLICES_PER_GROUP, rows / MAX_CUTS, 1)
+    stride = min(_SAMPLES_PER_CUT, int(slice_rows))
+    fraction = stride / slice_rows
+    positions = {f"at{n}": F.expr(_position(keys, order)) for n, order in enumerate(orders)}
+    hot_sample = (
+        frame.sample(fraction, seed=0)
+        .select(*(position.alias(name) for name, position in positions.items()))
+        .selectExpr("*", "count(1) OVER (PARTITION BY at0.hash) AS sampled")
+        .where(F.col("sampled") > hot_above * fraction)
     )
-    every_nth = f"(at, n) -> n % {SAMPLES_PER_CUT} = {SAMPLES_PER_CUT // 2}"
-    chosen = sample.selectExpr(
-        *(
-            f"to_json(slice(filter(sort_array(collect_list({name})), {every_nth}), 1, {wanted}))"
-            for name in sample.columns
-        )
-    ).first()
-    # JSON brings all cuts back as one constant. It rounds timestamps, hence the second sort.
+    chosen = hot_sample.select(*(_cuts_as_json(name, stride) for name in positions)).first()
     return [
-        Slicing(group, at, F.sort_array(F.from_json(F.lit(cuts), ArrayType(field.dataType))), wanted)
-        for at, cuts, field in zip(positions, chosen, sample.schema, strict=True)
+        _slicing(keys, order, cuts, hot_sample.schema[name].dataType)
+        for order, name, cuts in zip(orders, positions, chosen, strict=True)
     ]
 
 
-def _struct(expressions: Sequence[str]) -> str:
-    return "struct(" + ", ".join(f"{value} AS c{n}" for n, value in enumerate(expressions)) + ")"
+def _hot_group_rows(spark: SparkSession, rows: int) -> int:
+    fair_share = rows // spark.sparkContext.defaultParallelism
+    default = min(max(fair_share, NEVER_HOT_UP_TO), ALWAYS_HOT_ABOVE)
+    return int(spark.conf.get(HOT_GROUP_ROWS, None) or default)
+
+
+def _cuts_as_json(positions: str, stride: int) -> Column:
+    """As JSON, thousands of cuts return to Spark as one constant and not as a call each."""
+    ordered = F.sort_array(F.collect_list(positions))
+    evenly_spaced = F.filter(ordered, lambda _, index: index % stride == stride - 1)
+    return F.to_json(F.slice(evenly_spaced, 1, MAX_CUTS), _EXACT_TIMESTAMPS)
+
+
+def _slicing(keys: Sequence[str], order: Sequence[str], cuts: str, cut_type: DataType) -> Slicing:
+    hashes = [cut["hash"] for cut in json.loads(cuts)]
+    if not hashes:
+        return Slicing(keys, order)
+    parsed = F.from_json(F.lit(cuts), ArrayType(cut_type), _EXACT_TIMESTAMPS)
+    return Slicing(keys, order, F.sort_array(parsed), hashes)
+
+
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys) or 0})"
+
+
+def _position(keys: Sequence[str], order: Sequence[str]) -> str:
+    values = ", ".join(f"{value} AS value{n}" for n, value in enumerate(order))
+    return f"struct({_hash(keys)} AS hash, {values})"

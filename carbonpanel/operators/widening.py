@@ -2,48 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import broadcast_if_small
 
-MAX_GATHERED_ROWS = 32
+MAX_GATHERED_ROWS = 1_000
 
 
-def widen(long: DataFrame, keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """One row per key and one column per label, from rows of non-null keys, `label` and `value`.
+def widen(
+    long: DataFrame,
+    keys: Sequence[str],
+    cells: Mapping[str, str],
+    max_gathered: int = MAX_GATHERED_ROWS,
+) -> DataFrame:
+    """One row per non-null key, and one column per entry of `cells`.
 
-    A label that a key lacks is null. Repeats multiply: two rows under each of two labels give all
-    four combinations. Keys with few rows, normally all, take a single shuffle. The input is read
-    several times: pass a stored table or a materialized frame.
+    Each entry is an expression that is null on the rows that belong to other columns. A column
+    that a key lacks is null, and repeats multiply: two rows in each of two columns give four.
+
+    Normally a single shuffle gathers each key's rows. Joins take over wherever the first key
+    column has more than `max_gathered` rows, which is cheaper to find out than for whole keys.
+    The input is read several times: pass a stored table or a materialized frame.
     """
-    counts = long.groupBy(*keys).count()
-    crowded = broadcast_if_small(counts.where(f"count > {MAX_GATHERED_ROWS}").drop("count"))
+    entity = keys[0]
+    sizes = long.groupBy(entity).count()
+    crowded = broadcast_if_small(sizes.where(f"count > {max_gathered}").drop("count"))
     if crowded.isEmpty():
-        return _widen_by_gathering(long, keys, labels)
-    ordinary = _widen_by_gathering(long.join(crowded, list(keys), "left_anti"), keys, labels)
+        return _widen_by_gathering(long, keys, cells)
+    ordinary = _widen_by_gathering(long.join(crowded, entity, "left_anti"), keys, cells)
     return ordinary.unionByName(
-        _widen_by_joining(long.join(crowded, list(keys), "left_semi"), keys, labels)
+        _widen_by_joining(long.join(crowded, entity, "left_semi"), list(keys), cells)
     )
 
 
-def _widen_by_gathering(long: DataFrame, keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    wide = long.groupBy(*keys).agg(F.expr("collect_list(struct(label, value)) AS cells"))
-    for label in labels:
-        values = f"filter(cells, cell -> cell.label = '{label}').value"
-        wide = wide.selectExpr("*", f"explode_outer({values}) AS {label}")
-    return wide.drop("cells")
+def _widen_by_gathering(
+    long: DataFrame, keys: Sequence[str], cells: Mapping[str, str]
+) -> DataFrame:
+    lists = (F.expr(f"collect_list({cell}) AS {name}") for name, cell in cells.items())
+    wide = long.groupBy(*keys).agg(*lists)
+    for name in cells:
+        wide = wide.withColumn(name, F.explode_outer(name))
+    return wide
 
 
-def _widen_by_joining(long: DataFrame, keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """Pad missing labels with a null row, because Spark can only split hot keys of inner joins."""
-    all_keys = long.select(*keys).distinct()
-    wide = all_keys
-    for label in labels:
-        present = long.where(f"label = '{label}'").selectExpr(*keys, f"value AS {label}")
-        missing = all_keys.join(present.select(*keys).distinct(), list(keys), "left_anti")
+def _widen_by_joining(long: DataFrame, keys: list[str], cells: Mapping[str, str]) -> DataFrame:
+    """Pad missing cells with a null row, because Spark can only split hot keys of inner joins."""
+    counts = (F.expr(f"count({cell}) AS {name}") for name, cell in cells.items())
+    census = long.groupBy(keys).agg(*counts)
+    wide = census.select(keys)
+    for name, cell in cells.items():
+        present = long.selectExpr(*keys, f"{cell} AS {name}").where(f"{name} IS NOT NULL")
+        missing = census.where(f"{name} = 0").select(keys)
         padded = present.unionByName(missing, allowMissingColumns=True)
-        wide = wide.join(padded, list(keys)).hint("rebalance")
+        wide = wide.join(padded, keys).hint("rebalance")
     return wide

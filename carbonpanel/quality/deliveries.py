@@ -28,13 +28,13 @@ def inferred_schema(
     tallies = (
         co2_csv.split_lines(lines, columns)
         .where("defect IS NULL")
-        .selectExpr("posexplode(array(fields.*)) AS (offset, field)")
+        .selectExpr("posexplode(fields) AS (offset, field)")
         .selectExpr(
             "offset + 1 AS position",
             f"""CASE
                     WHEN field IS NULL THEN 'null'
                     WHEN {co2_csv.as_integer("field")} IS NOT NULL THEN 'integer'
-                    WHEN {co2_csv.is_finite(co2_csv.as_decimal("field"))} THEN 'decimal'
+                    WHEN abs({co2_csv.as_decimal("field")}) < {co2_csv.INFINITY} THEN 'decimal'
                     ELSE 'text'
                 END AS kind""",
         )
@@ -61,15 +61,13 @@ def inferred_schema(
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Per paged fetch, why reading it ended, how many requests failed, and what was left unread."""
-    answers = pages.first_answers(pages.parse_responses(responses))
-    is_read = "page_no BETWEEN 1 AND last_page"
     reading = (
-        answers.join(pages.fetch_endings(answers), "fetch_id")
+        pages.followed_pages(pages.parse_responses(responses, with_fields=False))
         .groupBy("fetch_id", "end_reason")
         .agg(
-            F.expr(f"count_if({is_read}) AS pages_read"),
-            F.expr(f"sum(IF({is_read}, record_count, 0)) AS records_read"),
-            F.expr(f"count_if(NOT {is_read}) AS unread_pages"),
+            F.expr("count_if(is_read) AS pages_read"),
+            F.expr("sum(IF(is_read, record_count, 0)) AS records_read"),
+            F.expr("count_if(response_id IS NOT NULL AND NOT is_read) AS unread_pages"),
         )
     )
     requests = responses.groupBy("fetch_id").agg(

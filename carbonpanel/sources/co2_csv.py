@@ -27,6 +27,7 @@ SKIPPED, WRONG_WIDTH, BAD_VALUE, NO_CODE, LOADED = OUTCOMES = (
 )
 IS_REJECTED = f"outcome IN ('{WRONG_WIDTH}', '{BAD_VALUE}')"
 
+INFINITY = "double('inf')"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -60,35 +61,58 @@ def as_integer(text: str) -> str:
 
 
 def as_decimal(text: str) -> str:
-    """SQL for the decimal number that a field spells, else null. A huge one is infinite."""
-    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"
+    """SQL for the number that a field spells. It is infinite if too large, or no decimal at all."""
+    return f"""CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN CAST({text} AS DOUBLE)
+                    WHEN {text} IS NOT NULL THEN {INFINITY} END"""
 
 
-def is_finite(number: str) -> str:
-    """SQL that holds for a number that is neither null nor infinite."""
-    return f"coalesce(abs(CAST({number} AS DOUBLE)) < double('inf'), false)"
+def split_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+    """Add each line's `fields`, an array of text or null, and the `defect` of one that is no row."""
+    return _computed_once(_with_fields(lines, columns), lines.columns, "fields", "defect")
 
 
-def split_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """Add each line's `fields`, a struct of text, and the `defect` that makes it no record."""
-    header = ",".join(columns)
-    layout = ", ".join(f"`{name}` STRING" for name in (*columns, "_misfit"))
-    record = F.from_csv("line", layout, {"escape": '"', "columnNameOfCorruptRecord": "_misfit"})
-    fields = ", ".join(
-        f"IF(record.`{name}` IN {MISSING_MARKERS}, NULL, record.`{name}`) AS `{name}`"
-        for name in columns
+def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+    """Add to each line its typed `columns` and its `outcome`: the first of OUTCOMES that applies."""
+    field = {name: f"fields[{place}]" for place, name in enumerate(columns)}
+    measures = [name for name in columns if name not in (*TEXT_COLUMNS, "year")]
+    # One lambda for all measures, as a cast each makes a method too long for the JVM to compile.
+    numbers = f"transform(array({', '.join(map(field.get, measures))}), f -> {as_decimal('f')})"
+    parsed = _computed_once(
+        _with_fields(lines, columns),
+        lines.columns,
+        "fields",
+        "defect",
+        f"{as_integer(field['year'])} AS year",
+        f"{numbers} AS numbers",
+    )
+    values = field | {"year": "year"} | {name: f"numbers[{n}]" for n, name in enumerate(measures)}
+    return parsed.selectExpr(
+        *lines.columns,
+        *(f"{value} AS `{name}`" for name, value in values.items()),
+        f"""CASE
+                WHEN defect IS NOT NULL THEN defect
+                WHEN {field["year"]} IS NOT NULL AND year IS NULL THEN '{BAD_VALUE}'
+                WHEN {INFINITY} IN (array_max(numbers), -array_min(numbers)) THEN '{BAD_VALUE}'
+                WHEN {field["iso_code"]} IS NULL THEN '{NO_CODE}'
+                ELSE '{LOADED}'
+            END AS outcome""",
     )
+
+
+def _with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    places = [f"field{place}" for place in range(len(columns))]
+    layout = ", ".join(f"{name} STRING" for name in (*places, "misfit"))
+    record = F.from_csv("line", layout, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
+    fields = (f"IF(record.{name} IN {MISSING_MARKERS}, NULL, record.{name})" for name in places)
     return (
-        spread(lines)
-        # Exploding one element keeps Catalyst from copying the parser into later filters.
-        .withColumn("record", F.explode(F.array(record)))
-        .withColumn("is_header", F.col("line") == header)
+        spread(lines, "line_id")
+        .withColumns({"record": record, "is_header": F.col("line") == ",".join(columns)})
         .selectExpr(
             *lines.columns,
-            f"struct({fields}) AS fields",
+            f"array({', '.join(fields)}) AS fields",
             f"""CASE
                     WHEN line IS NULL OR line = '' OR is_header THEN '{SKIPPED}'
-                    WHEN record._misfit IS NOT NULL THEN '{WRONG_WIDTH}'
+                    WHEN record.misfit IS NOT NULL THEN '{WRONG_WIDTH}'
                     WHEN contains(line, '"') AND line RLIKE r'{_ENDS_INSIDE_QUOTES}'
                         THEN '{WRONG_WIDTH}'
                 END AS defect""",
@@ -96,30 +120,6 @@ def split_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataF
     )
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """Add to each line its typed `columns` and its `outcome`, the first of OUTCOMES that applies."""
-    numeric = [name for name in columns if name not in TEXT_COLUMNS]
-    has_bad_value = " OR ".join(
-        f"(fields.`{name}` IS NOT NULL AND NOT {is_finite(f'`{name}`')})" for name in numeric
-    )
-    return (
-        split_lines(lines, columns)
-        .selectExpr("*", *(f"{_typed_field(name)} AS `{name}`" for name in columns))
-        .selectExpr(
-            *lines.columns,
-            *(f"`{name}`" for name in columns),
-            f"""explode(array(CASE
-                    WHEN defect IS NOT NULL THEN defect
-                    WHEN {has_bad_value} THEN '{BAD_VALUE}'
-                    WHEN iso_code IS NULL THEN '{NO_CODE}'
-                    ELSE '{LOADED}'
-                END)) AS outcome""",
-        )
-    )
-
-
-def _typed_field(name: str) -> str:
-    field = f"fields.`{name}`"
-    if name in TEXT_COLUMNS:
-        return field
-    return as_integer(field) if name == "year" else as_decimal(field)
+def _computed_once(frame: DataFrame, kept: Sequence[str], *costly: str) -> DataFrame:
+    """Select through a generator, which keeps Catalyst from copying the parser into filters."""
+    return frame.selectExpr(*kept, f"inline(array(struct({', '.join(costly)})))")

@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.rules import year_of
 from carbonpanel.operators.bounded import broadcast_if_small, spread
 from carbonpanel.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 HTTP_OK = 200
 COMPLETE, BAD_PAGE, MISSING_PAGE = "complete", "bad_page", "missing_page"
 
 # Holds for exactly one of the rows that `flatten_responses` gives for a response.
-ONCE_PER_RESPONSE = "coalesce(position, 1) = 1"
-
-_MAX_BROADCAST_IDS = 1_000_000
-
-# The code and the value stay variants until their JSON types have been checked.
-_RECORDS = (
-    "ARRAY<STRUCT<country: STRUCT<value: STRING>, countryiso3code: VARIANT, "
-    "date: STRING, value: VARIANT>>"
+_ONCE_PER_RESPONSE = "coalesce(position, 1) = 1"
+_HAS_FIGURE = "country_code IS NOT NULL AND value IS NOT NULL"
+
+# The code stays a variant until its JSON type is checked, since a number would pass as a string.
+_RECORD_FIELDS = (
+    "country: STRUCT<value: STRING>",
+    "countryiso3code: VARIANT",
+    "date: STRING",
+    "value: DOUBLE",
 )
+_HEADER_FIELD = "pages: STRING"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+# The start of a body, up to the end of a header without nested objects or escapes.
+_PLAIN_HEADER = r'\A[ \r\n\t]*\[([ \r\n\t]*\{(?:[^{}"]++|"[^"\\]*+")*+\})'
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
@@ -38,25 +52,43 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, with_fields: bool = True) -> DataFrame:
     """The answered requests, with `pages`, `record_count` and `records` instead of the body.
 
-    The last two are null for a body that is not valid JSON or holds no array of records.
+    The last two are null for a body that is not valid JSON or holds no array of records. Without
+    `with_fields` the records are only counted, which is faster.
+
+    Putting the header in brackets makes a body an array of arrays, which one typed pass reads.
+    The few bodies that do not fit this are taken apart as variants, whatever their shape.
     """
+    entry = f"STRUCT<{', '.join([_HEADER_FIELD, *(_RECORD_FIELDS if with_fields else ())])}>"
+    typed = F.from_json(
+        _enveloped(F.regexp_replace("body", _PLAIN_HEADER, "[[$1]")),
+        f"body ARRAY<ARRAY<{entry}>>, whole BOOLEAN, misfit STRING",
+        _STRICT_JSON,
+    )
+    fits = F.col("body").rlike(_PLAIN_HEADER) & F.expr("typed.whole AND typed.misfit IS NULL")
+    loose = F.when(fits, None).otherwise(F.try_parse_json(_enveloped(F.col("body"))))
+    loose_records = F.transform(
+        F.try_variant_get("loose", "$.body[1]", "ARRAY<VARIANT>"),
+        lambda record: F.from_json(F.to_json(record), entry, _STRICT_JSON),
+    )
     head = [column for column in responses.columns if column != "body"]
-    # The parser stops at the end of a value. Wrapping the body makes it refuse trailing text too.
-    document = """try_parse_json(concat('{"body":', body, ',"whole":true}'))"""
     return (
-        spread(responses.where(f"http_status = {HTTP_OK}"))
-        .selectExpr(*head, f"{document} AS document")
-        .selectExpr(
+        spread(responses.where(f"http_status = {HTTP_OK}"), "response_id")
+        .withColumn("typed", typed)
+        .withColumns({"fits": fits, "loose": loose})
+        .select(
             *head,
-            "try_variant_get(document, '$.body[0].pages', 'DOUBLE') AS pages",
-            f"""IF(try_variant_get(document, '$.whole', 'BOOLEAN'),
-                   try_variant_get(document, '$.body[1]', '{_RECORDS}'),
-                   NULL) AS records""",
+            F.expr(
+                """IF(fits, try_cast(typed.body[0][0].pages AS DOUBLE),
+                      try_variant_get(loose, '$.body[0].pages', 'DOUBLE')) AS pages"""
+            ),
+            F.when(F.col("fits"), F.expr("get(typed.body, 1)"))
+            .when(F.try_variant_get("loose", "$.whole", "BOOLEAN"), loose_records)
+            .alias("records"),
         )
-        .selectExpr("*", "array_size(records) AS record_count")
+        .withColumn("record_count", F.array_size("records"))
     )
 
 
@@ -64,7 +96,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row per record of every answered request, and one with a null `position` if it has none.
 
     `country_code` is null unless the record has a non-empty string there, `value` unless it has a
-    JSON number, and `year` unless its `date` is a year.
+    JSON number, and `year` unless its date is a year.
     """
     parsed = parse_responses(responses)
     head = [column for column in parsed.columns if column != "records"]
@@ -75,67 +107,82 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
               nullif(CAST(record.countryiso3code AS STRING), ''),
               NULL) AS country_code""",
         "record.country.value AS country_name",
-        "record.date AS date",
         f"{year_of('record.date')} AS year",
-        """IF(schema_of_variant(record.value) IN ('STRING', 'BOOLEAN'),
-              NULL,
-              try_cast(record.value AS DOUBLE)) AS value""",
+        "record.value",
     )
 
 
-def first_answers(parsed: DataFrame) -> DataFrame:
-    """One row per fetch and page, from the earliest of its parsed responses."""
-    earliest = "min(struct(response_id, pages, record_count)) AS answer"
+def page_slots(parsed: DataFrame) -> DataFrame:
+    """One row per fetch and page that a reader could ask for, with the `stop` it causes, if any.
+
+    Those are the answered pages, each with its earliest `response_id` and its `record_count`, and
+    the unanswered ones that a reader would miss: page 1 and the successors of answered pages.
+    """
+    stop = f"""CASE WHEN coalesce(record_count, 0) = 0 THEN '{BAD_PAGE}'
+                    WHEN page_no >= pages THEN '{COMPLETE}' END"""
+    answer = f"struct(response_id, record_count, {stop} AS stop)"
     return (
-        parsed.groupBy("fetch_id", "page_no")
-        .agg(F.expr(earliest))
-        .selectExpr("fetch_id", "page_no", "answer.*")
+        parsed.selectExpr(
+            "fetch_id",
+            f"stack(3, page_no + 0L, {answer}, page_no + 1L, NULL, 1L, NULL) AS (page_no, answer)",
+        )
+        .groupBy("fetch_id", "page_no")
+        .agg(F.expr("min(answer) AS answer"))
+        .selectExpr(
+            "fetch_id",
+            "page_no",
+            "answer.response_id",
+            "answer.record_count",
+            f"IF(page_no < 1, NULL, nvl2(answer, answer.stop, '{MISSING_PAGE}')) AS stop",
+        )
     )
 
 
-def fetch_endings(answers: DataFrame) -> DataFrame:
-    """Per fetch, the `last_page` that a reader going up from page 1 takes, and the `end_reason`.
+def followed_pages(parsed: DataFrame) -> DataFrame:
+    """`page_slots` with their fetch's `end_reason`, and whether the page `is_read`.
 
-    The reader stops at the lowest page that gives it a reason to, which an aggregate finds without
-    walking through the fetch. Only page 1 and the successors of answered pages can be missing.
+    A reader going up from page 1 ends at the lowest page that stops it. An aggregate finds that
+    page without walking through the fetch, so a fetch may be of any length.
     """
-    slots = answers.selectExpr(
-        "fetch_id",
-        f"""stack(3,
-                CAST(page_no AS BIGINT), true, CASE
-                    WHEN coalesce(record_count, 0) = 0 THEN '{BAD_PAGE}'
-                    WHEN page_no >= pages THEN '{COMPLETE}' END,
-                page_no + 1L, false, '{MISSING_PAGE}',
-                1L, false, '{MISSING_PAGE}') AS (slot, answered, reason)""",
+    slots = page_slots(parsed)
+    stopping_page = "nvl2(stop, page_no, NULL)"
+    endings = slots.groupBy("fetch_id").agg(
+        F.expr(f"min({stopping_page}) AS end_page"),
+        F.expr(f"min_by(stop, {stopping_page}) AS end_reason"),
     )
-    return (
-        slots.where("slot >= 1")
-        .groupBy("fetch_id", "slot")
-        .agg(F.expr("max_by(reason, answered) AS reason"))
-        .where("reason IS NOT NULL")
-        .groupBy("fetch_id")
-        .agg(F.expr("min(slot) AS slot"), F.expr("min_by(reason, slot) AS end_reason"))
-        .selectExpr(
-            "fetch_id", "end_reason", f"IF(end_reason = '{COMPLETE}', slot, slot - 1) AS last_page"
-        )
+    last_read = f"IF(end_reason = '{COMPLETE}', end_page, end_page - 1)"
+    return slots.join(endings, "fetch_id").selectExpr(
+        *slots.columns, "end_reason", f"page_no BETWEEN 1 AND {last_read} AS is_read"
     )
 
 
-def followed_records(responses: DataFrame) -> DataFrame:
-    """The records with a code and a value, on the pages that following each fetch reaches.
+def followed_records(responses: DataFrame, wanted: str = "true") -> DataFrame:
+    """The `wanted` records with a code, a year and a value, on the pages that are read.
 
-    Records whose date is no year are still there, with a null `year`. Every body is parsed once,
-    and the records are not shuffled: only one short row per response is.
+    Every body is parsed once, and only one short row per response is shuffled to follow the
+    fetches. Records whose date is not a year are counted in a warning.
     """
+    seen = Observation()
+    is_kept = f"{_HAS_FIGURE} AND year IS NOT NULL AND ({wanted})"
     flat = materialize(
-        flatten_responses(responses.drop("fetched_at")).drop("http_status"),
+        flatten_responses(responses.drop("fetched_at"))
+        .drop("http_status")
+        .observe(seen, F.expr(f"count_if({_HAS_FIGURE} AND year IS NULL) AS misdated"))
+        .where(f"{_ONCE_PER_RESPONSE} OR {is_kept}")
     )
-    parsed = flat.where(ONCE_PER_RESPONSE)
-    answers = first_answers(parsed)
-    read = answers.join(fetch_endings(answers), "fetch_id").where("page_no BETWEEN 1 AND last_page")
+    if misdated := seen.get.get("misdated"):
+        log.warning("the responses hold %d records whose date is not a year", misdated)
+
+    parsed = flat.where(_ONCE_PER_RESPONSE)
+    read = followed_pages(parsed).where("is_read")
     unread = parsed.select("response_id").join(read, "response_id", "left_anti")
     return (
-        flat.where("country_code IS NOT NULL AND value IS NOT NULL")
-        .join(broadcast_if_small(unread, _MAX_BROADCAST_IDS), "response_id", "left_anti")
+        flat.where(is_kept)
+        .join(broadcast_if_small(unread), "response_id", "left_anti")
         .drop("response_id", "pages", "record_count")
     )
+
+
+def _enveloped(body: Column) -> Column:
+    """Spark's parsers stop at the end of a value. An envelope makes them refuse trailing text."""
+    return F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))

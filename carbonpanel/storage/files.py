@@ -46,12 +46,7 @@ class Folder:
         """The visible entries in ascending order; none if the folder is missing."""
         if not self.exists():
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._fs.listStatus(self._hadoop_path)
-        )
-        # Joined in the JVM, because every call from Python into it has a fixed cost.
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def temporary_child(self, stem: str) -> Folder:

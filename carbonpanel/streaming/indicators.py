@@ -16,6 +16,7 @@ from carbonpanel.functions.rules import energy_profile, is_iso3, year_of
 from carbonpanel.models.staging import STG_INDICATORS
 from carbonpanel.operators.merging import last_rows
 from carbonpanel.operators.sequence import with_neighbours
+from carbonpanel.operators.slicing import plan_slicing
 from carbonpanel.sources.records import OBSERVATION_KEY, RECORD_ORDER, usable_records
 from carbonpanel.sources.tables import INDICATOR_CODES, INDICATOR_KEY
 from carbonpanel.storage.relations import Mark
@@ -107,8 +108,9 @@ def report_profile_changes(
 
 def _changes_to_publish(records: DataFrame) -> DataFrame:
     """The new records that change the class, and the old ones whose predecessor is new."""
+    in_order = plan_slicing(records, INDICATOR_KEY, RECORD_ORDER)
     return (
-        with_neighbours(records, INDICATOR_KEY, RECORD_ORDER, ["value", "is_new"])
+        with_neighbours(records, in_order, ["value", "is_new"])
         .selectExpr(
             "*",
             f"{energy_profile('previous.value')} AS old_profile",

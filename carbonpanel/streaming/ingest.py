@@ -62,7 +62,7 @@ def flatten_pages(
 
     def write(batch: DataFrame, mark: Mark) -> None:
         rows = flatten_responses(batch).where(f"NOT {is_readable} OR {is_usable}")
-        kept, unreadable = table.stage_both(rows.drop("date", "pages", "http_status"), is_readable)
+        kept, unreadable = table.stage_both(rows.drop("pages", "http_status"), is_readable)
         failures.append(unreadable.select("response_id", *request, "fetched_at"), mark)
         table.append(kept.select("response_id", *record, "fetched_at"), mark)
         log.info(
