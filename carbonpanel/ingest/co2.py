@@ -90,8 +90,9 @@ def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> MergeReport:
         )
         .first()
     )
-    keyless = revisions.where(f"NOT {has_key(CO2_KEY)}")
-    set_aside = warehouse.table(RAW, KEYLESS_REVISIONS).replace(keyless)
+    keyless = warehouse.table(RAW, KEYLESS_REVISIONS)
+    set_aside = keyless.stage(revisions.where(f"NOT {has_key(CO2_KEY)}"))
+    keyless.replace(set_aside)
     table.replace(apply_revisions(stored, in_force))
 
     report = MergeReport(**counts.asDict(), revisions_set_aside=set_aside.rows)

@@ -87,7 +87,7 @@ def load_indicators(warehouse: Warehouse, responses: DataFrame, run_time: dateti
     batch = table.stage(indicator_batch(responses, plan.years, run_time))
     if batch.rows:
         publish = table.replace if plan.mode == watermark.FULL else table.append
-        publish(batch, mark)
+        publish(batch, mark=mark)
     return _report(warehouse, plan.mode, batch.rows)
 
 

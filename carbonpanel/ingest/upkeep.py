@@ -56,9 +56,10 @@ def compact_indicators(warehouse: Warehouse) -> int:
     """Rewrite the raw table without its repeats, and return the number of rows left."""
     table = warehouse.table(RAW, INDICATORS_RAW)
     _set_keyless_rows_aside(warehouse, table)
-    rows = table.replace(compacted(table.read())).rows
-    log.info("%s: compacted to %d rows", table.name, rows)
-    return rows
+    batch = table.stage(compacted(table.read()))
+    table.replace(batch)
+    log.info("%s: compacted to %d rows", table.name, batch.rows)
+    return batch.rows
 
 
 def upsert_records(warehouse: Warehouse, records: DataFrame) -> UpsertReport:

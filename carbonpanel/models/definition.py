@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonpanel.operators.bounded import partitions_for
 from carbonpanel.quality.checks import AcceptedRange, Check
 from carbonpanel.storage.relations import Table, View
 from carbonpanel.storage.warehouse import Warehouse
@@ -16,6 +17,8 @@ from carbonpanel.storage.warehouse import Warehouse
 # What one row of every model but the country dimension is meant to stand for.
 GRAIN = ["country_code", "reference_year"]
 
+_RAW_BYTES_PER_FILE = (2**19, 2**25)
+
 
 @dataclass(frozen=True, kw_only=True)
 class _Declaration:
@@ -52,10 +55,14 @@ class ViewModel(_Declaration):
 
 @dataclass(frozen=True, kw_only=True)
 class TableModel(_Declaration):
-    """A model that `compute` derives from its inputs' frames and the run time, and that is stored."""
+    """A stored model, which `compute` derives from its inputs' frames and the run time.
+
+    `passed_on` lists the columns that other models read, if any does.
+    """
 
     compute: Callable[..., DataFrame]
     cluster_by: tuple[str, ...] = ()
+    passed_on: tuple[str, ...] = ()
 
     def relation(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name)
@@ -63,15 +70,17 @@ class TableModel(_Declaration):
     def publish(
         self, warehouse: Warehouse, inputs: Mapping[str, Table | View], run_time: datetime
     ) -> None:
-        self.store(warehouse, self.compute(*(inputs[name].read() for name in self.inputs), run_time))
-
-    def store(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Replace the table. Clustered files hold sorted key ranges, so readers can skip most."""
-        if self.cluster_by:
-            # The last range key lets a hot key's rows spill over into several files.
-            ranges = rows.repartitionByRange(*self.cluster_by, F.spark_partition_id())
-            rows = ranges.sortWithinPartitions(*self.cluster_by)
-        self.relation(warehouse).replace(rows)
+        rows = self.compute(*(inputs[name].read() for name in self.inputs), run_time)
+        self.relation(warehouse).replace(self.arranged(warehouse, rows))
+
+    def arranged(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """The rows as they go to files. Clustered files hold key ranges, so readers skip most."""
+        if not self.cluster_by:
+            return rows
+        files = partitions_for(warehouse.spark, warehouse.raw_bytes(), *_RAW_BYTES_PER_FILE)
+        # The last range key lets a hot key's rows spill over into several files.
+        ranges = rows.repartitionByRange(files, *self.cluster_by, F.spark_partition_id())
+        return ranges.sortWithinPartitions(*self.cluster_by)
 
 
 Model = ViewModel | TableModel

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonpanel.models import intermediate, marts, staging
 from carbonpanel.models.definition import Model, TableModel, ViewModel
 from carbonpanel.operators.bounded import small_frame
-from carbonpanel.sources.tables import CO2_RAW, DEFAULT_RUN_TIME, INDICATORS_RAW, SCHEMAS
+from carbonpanel.sources.tables import (
+    CO2_RAW,
+    DEFAULT_RUN_TIME,
+    INDICATORS_RAW,
+    SCHEMAS,
+    read_landed,
+)
 from carbonpanel.storage.relations import Table, View
 from carbonpanel.storage.scratch import materialize
 from carbonpanel.storage.warehouse import MODEL_LAYERS, RAW, Warehouse
@@ -88,32 +94,38 @@ def relation(warehouse: Warehouse, name: str) -> Table | View:
     return MODELS[name].relation(warehouse) if name in MODELS else warehouse.table(RAW, name)
 
 
-class ModelFrames(dict[str, DataFrame]):
-    """Every model's rows by name, derived on first use from two raw frames and never published."""
+class ModelFrames:
+    """Every model's rows, derived on demand from two raw frames and never published."""
 
     def __init__(self, co2_raw: DataFrame, indicators_raw: DataFrame, run_time: datetime):
-        super().__init__({CO2_RAW: co2_raw, INDICATORS_RAW: indicators_raw})
+        self._inputs = {CO2_RAW: co2_raw, INDICATORS_RAW: indicators_raw}
         self._run_time = run_time
-        self._stored: set[str] = set()
 
-    def __missing__(self, name: str) -> DataFrame:
+    def rows(self, name: str) -> DataFrame:
         model = MODELS[name]
         inputs = [self.as_input(source) for source in model.inputs]
         if isinstance(model, ViewModel):
-            self[name] = model.apply(*inputs)
-        else:
-            self[name] = model.compute(*inputs, self._run_time)
-        return self[name]
+            return model.apply(*inputs)
+        return model.compute(*inputs, self._run_time)
 
     def as_input(self, name: str) -> DataFrame:
-        """The rows as other models read them: a table is computed once, as in a warehouse."""
-        if isinstance(MODELS.get(name), TableModel) and readers(name) and name not in self._stored:
-            self[name] = materialize(self[name])
-            self._stored.add(name)
-        return self[name]
+        """The rows as other models read them: what a table passes on is computed only once."""
+        if name not in self._inputs:
+            model, rows = MODELS[name], self.rows(name)
+            if isinstance(model, TableModel) and model.passed_on:
+                rows = materialize(rows.select(*model.passed_on))
+            self._inputs[name] = rows
+        return self._inputs[name]
+
+
+def landed_models(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> ModelFrames:
+    """The models over the raw tables of a landed folder."""
+    return ModelFrames(*(read_landed(spark, data_dir, source) for source in SOURCES), run_time)
 
 
 def without_rows(spark: SparkSession, name: str) -> DataFrame:
-    """An empty frame with the columns of a source or model."""
+    """An empty frame with the columns of a model."""
     sources = (small_frame(spark, [], SCHEMAS[source]) for source in SOURCES)
-    return ModelFrames(*sources, DEFAULT_RUN_TIME)[name]
+    return ModelFrames(*sources, DEFAULT_RUN_TIME).rows(name)

@@ -134,6 +134,7 @@ FCT_CO2_EMISSIONS = TableModel(
     inputs=(INT_COUNTRIES_PROFILE.name, INT_CO2_BY_SOURCE.name),
     compute=emissions_fact,
     cluster_by=tuple(GRAIN),
+    passed_on=("emission_id", "country_code", *_TREND_ORDER, "population", "updated_at"),
     checks=(
         Unique("emission_id"),
         *map(NotNull, ("emission_id", *GRAIN)),

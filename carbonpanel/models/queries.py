@@ -1,4 +1,4 @@
-"""Each model as a query: built with its inputs in a sandbox warehouse, and read back from there."""
+"""Each model as a query: published in a sandbox warehouse, and read back from there."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.ingest.landed import sandbox_with
-from carbonpanel.models import graph
+from carbonpanel.models import graph, intermediate, marts, staging
+from carbonpanel.models.definition import TableModel, ViewModel
 from carbonpanel.models.panel import publish_panel
 from carbonpanel.plans.build import build_models
 from carbonpanel.sources.tables import DEFAULT_RUN_TIME
@@ -15,50 +16,50 @@ from carbonpanel.sources.tables import DEFAULT_RUN_TIME
 
 def stg_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of the CO2 source: countries from 1990 on, renamed and typed."""
-    return _built(spark, data_dir, "stg_co2")
+    return _published_view(spark, data_dir, staging.STG_CO2)
 
 
 def stg_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of the indicator source."""
-    return _built(spark, data_dir, "stg_indicators")
+    return _published_view(spark, data_dir, staging.STG_INDICATORS)
 
 
 def int_co2_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emissions by source, with shares, the fossil total and the trade gap."""
-    return _built(spark, data_dir, "int_co2_by_source")
+    return _published_view(spark, data_dir, intermediate.INT_CO2_BY_SOURCE)
 
 
 def int_countries_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly country profiles from both sources, with GDP per head and an energy class."""
-    return _built(spark, data_dir, "int_countries_profile")
+    return _published_view(spark, data_dir, intermediate.INT_COUNTRIES_PROFILE)
 
 
 def fct_co2_emissions(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The central fact table: profile and emissions by source per country and year."""
-    return _built(spark, data_dir, "fct_co2_emissions", run_time)
+    return _stored_mart(spark, data_dir, marts.FCT_CO2_EMISSIONS, run_time)
 
 
 def fct_emissions_trend(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Each country's change in emissions and fossil share from one fact row to the next."""
-    return _built(spark, data_dir, "fct_emissions_trend", run_time)
+    return _stored_mart(spark, data_dir, marts.FCT_EMISSIONS_TREND, run_time)
 
 
 def fct_country_ranking(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Countries ranked within each year by emissions, emissions per head and fossil share."""
-    return _built(spark, data_dir, "fct_country_ranking", run_time)
+    return _stored_mart(spark, data_dir, marts.FCT_COUNTRY_RANKING, run_time)
 
 
 def dim_country(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Each country's most recent profile."""
-    return _built(spark, data_dir, "dim_country", run_time)
+    return _stored_mart(spark, data_dir, marts.DIM_COUNTRY, run_time)
 
 
 def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +67,18 @@ def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_panel(sandbox_with(spark, data_dir, *graph.SOURCES)).read()
 
 
-def _built(
-    spark: SparkSession, data_dir: str, model: str, run_time: datetime = DEFAULT_RUN_TIME
+def _published_view(spark: SparkSession, data_dir: str, model: ViewModel) -> DataFrame:
+    warehouse = sandbox_with(spark, data_dir, *graph.sources_of(model.name))
+    build_models(warehouse, DEFAULT_RUN_TIME, f"+{model.name}")
+    return model.relation(warehouse).read()
+
+
+def _stored_mart(
+    spark: SparkSession, data_dir: str, model: TableModel, run_time: datetime
 ) -> DataFrame:
-    warehouse = sandbox_with(spark, data_dir, *graph.sources_of(model))
-    build_models(warehouse, run_time, f"+{model}")
-    return graph.relation(warehouse, model).read()
+    """Only this mart is published; the models before it are derived on the way."""
+    warehouse = sandbox_with(spark, data_dir, *graph.SOURCES)
+    rows = graph.landed_models(spark, data_dir, run_time).rows(model.name)
+    table = model.relation(warehouse)
+    table.replace(model.arranged(warehouse, rows))
+    return table.read()

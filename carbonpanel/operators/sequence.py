@@ -30,7 +30,9 @@ def with_neighbours(
 
     sliced = slicing.assign(frame) if slicing.has_cuts else frame
     if clustered:
-        sliced = sliced.repartitionByRange(*partition)
+        sliced = sliced.repartitionByRange(slicing.partitions, *partition)
+    elif slicing.has_cuts:
+        sliced = sliced.repartition(slicing.partitions, *partition)
     within_slice = sliced.selectExpr(
         "*",
         f"lag({row}) OVER ({window}) AS previous",

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from carbonpanel.operators.bounded import partitions_for
 from carbonpanel.operators.searching import with_count_below
 
 # A group is hot above the number of rows in this setting. If it is unset, a group is hot above
@@ -29,6 +30,7 @@ ALWAYS_HOT_ABOVE = 4_000_000
 MAX_CUTS = 2**15 - 1
 _MIN_SLICES_PER_GROUP = 4
 _SAMPLES_PER_CUT = 16
+_ROWS_PER_PARTITION = (20_000, 2_000_000)
 _EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 SLICE = "_slice"
@@ -38,10 +40,14 @@ ON_CUT = f"({SLICE} % 2 = 1)"
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the groups of `keys` are cut along the ascending SQL expressions in `order`."""
+    """Where the groups of `keys` are cut along the ascending SQL expressions in `order`.
+
+    `partitions` is a fitting number of tasks for all the rows.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
+    partitions: int
     cuts: Column | None = None
     hashes_of_cut_groups: Sequence[int] = ()
 
@@ -94,8 +100,10 @@ def plan_slicings(
     """
     rows = frame.count()
     hot_above = _hot_group_rows(frame.sparkSession, rows)
+    partitions = partitions_for(frame.sparkSession, rows, *_ROWS_PER_PARTITION)
+    uncut = [Slicing(keys, order, partitions) for order in orders]
     if rows <= hot_above:
-        return [Slicing(keys, order) for order in orders]
+        return uncut
 
     # However large the table, the sample has about _SAMPLES_PER_CUT * MAX_CUTS rows at most.
     slice_rows = max(hot_above / _MIN_SLICES_PER_GROUP, rows / MAX_CUTS, 1)
@@ -110,8 +118,8 @@ def plan_slicings(
     )
     chosen = hot_sample.select(*(_cuts_as_json(name, stride) for name in positions)).first()
     return [
-        _slicing(keys, order, cuts, hot_sample.schema[name].dataType)
-        for order, name, cuts in zip(orders, positions, chosen, strict=True)
+        _with_cuts(slicing, cuts, hot_sample.schema[name].dataType)
+        for slicing, name, cuts in zip(uncut, positions, chosen, strict=True)
     ]
 
 
@@ -128,12 +136,12 @@ def _cuts_as_json(positions: str, stride: int) -> Column:
     return F.to_json(F.slice(evenly_spaced, 1, MAX_CUTS), _EXACT_TIMESTAMPS)
 
 
-def _slicing(keys: Sequence[str], order: Sequence[str], cuts: str, cut_type: DataType) -> Slicing:
+def _with_cuts(uncut: Slicing, cuts: str, cut_type: DataType) -> Slicing:
     hashes = [cut["hash"] for cut in json.loads(cuts)]
     if not hashes:
-        return Slicing(keys, order)
+        return uncut
     parsed = F.from_json(F.lit(cuts), ArrayType(cut_type), _EXACT_TIMESTAMPS)
-    return Slicing(keys, order, F.sort_array(parsed), hashes)
+    return replace(uncut, cuts=F.sort_array(parsed), hashes_of_cut_groups=hashes)
 
 
 def _hash(keys: Sequence[str]) -> str:

@@ -18,6 +18,9 @@ from carbonpanel.storage.warehouse import MODEL_LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The name of the step that checks each layer.
+GATES = {layer: f"check_{layer}" for layer in MODEL_LAYERS}
+
 
 class CheckResult(NamedTuple):
     model: str
@@ -111,7 +114,7 @@ def build_gated(
 def _gate(warehouse: Warehouse, layer: str) -> Step:
     """A gate that does not open is unfinished, so a restarted run tries it again."""
     return Step(
-        f"check_{layer}",
+        GATES[layer],
         lambda: check_models(warehouse, layer).results,
         is_finished=lambda results: CheckReport(results).passed,
     )

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
 from carbonpanel.functions.clock import run_id
 from carbonpanel.ingest.co2 import refresh_co2
 from carbonpanel.ingest.indicators import load_indicators
-from carbonpanel.plans.build import CheckReport, build_gated, build_models, check_models
+from carbonpanel.models.graph import MODELS
+from carbonpanel.plans.build import GATES, CheckReport, build_gated, build_models, check_models
 from carbonpanel.plans.catalog import publish_catalog
 from carbonpanel.plans.steps import ResumableRunner, Runner, Step
 from carbonpanel.sources.co2_csv import CSV_COLUMNS
 from carbonpanel.storage.warehouse import Warehouse
 
 LOAD_CO2, LOAD_INDICATORS, PUBLISH_CATALOG = "load_co2", "load_indicators", "publish_catalog"
+STEP_NAMES = (LOAD_CO2, LOAD_INDICATORS, *MODELS, *GATES.values(), PUBLISH_CATALOG)
+
+# The job is meant to be started once a day at this time.
+SCHEDULED_AT = time(6, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,12 @@ class Delivery:
     co2_columns: Sequence[str] = CSV_COLUMNS
 
 
+def last_scheduled_time(now: datetime) -> datetime:
+    """The run time of the day's job, the same for every attempt until the next one is due."""
+    today = datetime.combine(now.astimezone(UTC), SCHEDULED_AT)
+    return today if today <= now else today - timedelta(days=1)
+
+
 def run_daily(
     warehouse: Warehouse,
     delivery: Delivery,

@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from carbonpanel.ingest.co2 import MergeReport, merge_revisions
+from carbonpanel.models.definition import GRAIN
 from carbonpanel.models.graph import ModelFrames
-from carbonpanel.models.marts import FCT_CO2_EMISSIONS, FCT_EMISSIONS_TREND
+from carbonpanel.models.marts import FCT_CO2_EMISSIONS, FCT_EMISSIONS_TREND, emissions_trend
 from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.merging import has_key
 from carbonpanel.sources.tables import CO2_KEY, CO2_RAW, INDICATORS_RAW
+from carbonpanel.storage.relations import Table
 from carbonpanel.storage.warehouse import RAW, Warehouse
 
-_MAX_BROADCAST_CODES = 1_000_000
-
 
 def refresh_revised_countries(
     warehouse: Warehouse, revisions: DataFrame, run_time: datetime
@@ -27,15 +27,21 @@ def refresh_revised_countries(
     """
     report = merge_revisions(warehouse, revisions)
     codes = revisions.where(has_key(CO2_KEY)).selectExpr("iso_code AS country_code").distinct()
-    revised = broadcast_if_small(codes, _MAX_BROADCAST_CODES)
+    revised = broadcast_if_small(codes)
+
+    def of_revised_countries(source: str, code: str) -> DataFrame:
+        return warehouse.table(RAW, source).read().join(revised.toDF(code), code, "left_semi")
+
+    def of_other_countries(mart: Table) -> DataFrame:
+        return mart.read().join(revised, "country_code", "left_anti").sortWithinPartitions(GRAIN)
 
-    co2_raw, indicators_raw = (warehouse.table(RAW, name).read() for name in (CO2_RAW, INDICATORS_RAW))
     recomputed = ModelFrames(
-        co2_raw.join(revised.toDF("iso_code"), "iso_code", "left_semi"),
-        indicators_raw.join(revised, "country_code", "left_semi"),
+        of_revised_countries(CO2_RAW, "iso_code"),
+        of_revised_countries(INDICATORS_RAW, "country_code"),
         run_time,
     )
-    for mart in (FCT_CO2_EMISSIONS, FCT_EMISSIONS_TREND):
-        others = mart.relation(warehouse).read().join(revised, "country_code", "left_anti")
-        mart.store(warehouse, recomputed.as_input(mart.name).unionByName(others))
+    fact, trend = FCT_CO2_EMISSIONS.relation(warehouse), FCT_EMISSIONS_TREND.relation(warehouse)
+    new_facts = fact.stage(FCT_CO2_EMISSIONS.arranged(warehouse, recomputed.rows(fact.name)))
+    fact.replace(new_facts, of_other_countries(fact))
+    trend.replace(emissions_trend(new_facts.read()), of_other_countries(trend))
     return report

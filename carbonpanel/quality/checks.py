@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carbonpanel.operators.merging import union_all
 
@@ -21,6 +22,10 @@ class NotNull:
     def violation(self) -> str:
         return f"({self.column} IS NULL)"
 
+    @property
+    def failures(self) -> str:
+        return f"count_if({self.violation})"
+
     def __str__(self) -> str:
         return self.name
 
@@ -38,6 +43,10 @@ class AcceptedRange:
     def violation(self) -> str:
         return f"({self.column} < {self.low}D OR {self.column} > {self.high}D)"
 
+    @property
+    def failures(self) -> str:
+        return f"count_if({self.violation})"
+
     def __str__(self) -> str:
         return f"{self.name}[{self.low}..{self.high}]"
 
@@ -49,6 +58,11 @@ class Unique:
     column: str
     name = "unique"
 
+    @property
+    def failures(self) -> str:
+        """An aggregate over the rows that share one value."""
+        return f"IF(count({self.column}) > 1, 1L, 0L)"
+
     def __str__(self) -> str:
         return self.name
 
@@ -59,13 +73,12 @@ Check = NotNull | AcceptedRange | Unique
 def evaluate(model: str, frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its `failures` and the `rows_checked`.
 
-    All checks of single rows share one scan. Each uniqueness check shuffles only its column.
+    The checks of single rows and the first uniqueness check share one scan of their columns.
     """
-    row_checks = [check for check in checks if not isinstance(check, Unique)]
-    results = [_unique_result(frame, check) for check in checks if isinstance(check, Unique)]
-    if row_checks:
-        results.append(_row_results(frame, row_checks))
-    return union_all(results).selectExpr(
+    keys = [check for check in checks if isinstance(check, Unique)]
+    first_scan = [check for check in checks if check not in keys[1:]]
+    scans = [first_scan, *([check] for check in keys[1:])]
+    return union_all(_results_of_scan(frame, scan) for scan in scans).selectExpr(
         f"'{model}' AS model",
         "column_name",
         "check_name",
@@ -100,19 +113,16 @@ def rows_out_of_range(model: str, frame: DataFrame, ranges: Sequence[AcceptedRan
     )
 
 
-def _row_results(frame: DataFrame, checks: Sequence[NotNull | AcceptedRange]) -> DataFrame:
-    counts = (f"count_if({check.violation}) AS failures{n}" for n, check in enumerate(checks))
-    rows = ", ".join(f"'{check.column}', '{check.name}', failures{n}" for n, check in enumerate(checks))
-    return frame.selectExpr("count(1) AS rows_checked", *counts).selectExpr(
-        f"stack({len(checks)}, {rows}) AS (column_name, check_name, failures)", "rows_checked"
-    )
-
-
-def _unique_result(frame: DataFrame, check: Unique) -> DataFrame:
-    occurrences = frame.groupBy(check.column).count()
-    return occurrences.selectExpr(
-        f"'{check.column}' AS column_name",
-        f"'{check.name}' AS check_name",
-        f"count_if(count > 1 AND {check.column} IS NOT NULL) AS failures",
-        "coalesce(sum(count), 0) AS rows_checked",
+def _results_of_scan(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Count per value of the unique column, if a check names one, and then add the counts up."""
+    keys = [check.column for check in checks if isinstance(check, Unique)]
+    counts = {"rows_checked": "count(1)"}
+    counts |= {f"failures{n}": check.failures for n, check in enumerate(checks)}
+    totals = frame.groupBy(keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
+    if keys:
+        totals = totals.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
+    rows = (f"'{check.column}', '{check.name}', failures{n}" for n, check in enumerate(checks))
+    return totals.selectExpr(
+        f"stack({len(checks)}, {', '.join(rows)}) AS (column_name, check_name, failures)",
+        "rows_checked",
     )

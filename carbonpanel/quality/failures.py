@@ -24,7 +24,7 @@ def publish_range_failures(warehouse: Warehouse, run_time: datetime) -> Table:
     table = warehouse.table(AUDIT, RANGE_FAILURES)
     table.replace(
         union_all(
-            rows_out_of_range(model.name, frames[model.name], model.ranges)
+            rows_out_of_range(model.name, frames.rows(model.name), model.ranges)
             for model in graph.select()
             if model.ranges
         )

@@ -31,12 +31,12 @@ class FreshnessLimit:
 FRESHNESS_LIMITS = {CO2_RAW: FreshnessLimit(24, 48), INDICATORS_RAW: FreshnessLimit(365, 730)}
 
 
-def freshness(sources: Mapping[str, DataFrame], check_time: datetime) -> DataFrame:
+def source_ages(sources: Mapping[str, DataFrame], check_time: datetime) -> DataFrame:
     """One row per raw table with the age of its last load. An empty table is an error."""
-    return union_all(_freshness(name, rows, check_time) for name, rows in sources.items())
+    return union_all(_age(name, rows, check_time) for name, rows in sources.items())
 
 
-def _freshness(name: str, rows: DataFrame, check_time: datetime) -> DataFrame:
+def _age(name: str, rows: DataFrame, check_time: datetime) -> DataFrame:
     limit = FRESHNESS_LIMITS[name]
     age = f"(unix_micros({instant(check_time)}) - unix_micros(last_loaded_at))"
     return rows.selectExpr(f"max({LOADED_AT}) AS last_loaded_at").selectExpr(

@@ -14,7 +14,7 @@ from carbonpanel.operators.merging import union_all
 from carbonpanel.quality import audits, deliveries
 from carbonpanel.quality.checks import evaluate
 from carbonpanel.quality.failures import publish_range_failures
-from carbonpanel.quality.freshness import freshness
+from carbonpanel.quality.freshness import source_ages
 from carbonpanel.sources.tables import (
     CO2_CSV_LINES,
     CO2_RAW,
@@ -51,7 +51,7 @@ def source_freshness(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Whether each raw table was loaded recently enough: pass, warn or error."""
-    return freshness(_raw_tables(spark, data_dir), run_time)
+    return source_ages(_raw_tables(spark, data_dir), run_time)
 
 
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def _staged(spark: SparkSession, data_dir: str, model: ViewModel) -> DataFrame:
 
 
 def _layer_checks(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    frames = graph.ModelFrames(*_raw_tables(spark, data_dir).values(), DEFAULT_RUN_TIME)
+    frames = graph.landed_models(spark, data_dir)
     return union_all(
         evaluate(model.name, frames.as_input(model.name), model.checks)
         for model in graph.select(layer)

@@ -173,12 +173,10 @@ def followed_records(responses: DataFrame, wanted: str = "true") -> DataFrame:
     if misdated := seen.get.get("misdated"):
         log.warning("the responses hold %d records whose date is not a year", misdated)
 
-    parsed = flat.where(_ONCE_PER_RESPONSE)
-    read = followed_pages(parsed).where("is_read")
-    unread = parsed.select("response_id").join(read, "response_id", "left_anti")
+    read = followed_pages(flat.where(_ONCE_PER_RESPONSE)).where("is_read").select("response_id")
     return (
         flat.where(is_kept)
-        .join(broadcast_if_small(unread), "response_id", "left_anti")
+        .join(broadcast_if_small(read), "response_id", "left_semi")
         .drop("response_id", "pages", "record_count")
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
@@ -44,10 +45,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder is missing."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(status.getPath().getName() for status in self._visible_entries())
+
+    def count(self) -> int:
+        """The number of `names`, without fetching them from the JVM."""
+        return len(self._visible_entries())
 
     def temporary_child(self, stem: str) -> Folder:
         """Make a new subfolder that is removed when the Spark application ends."""
@@ -73,6 +75,12 @@ class Folder:
         if final.exists() or not self._fs.rename(draft._hadoop_path, final._hadoop_path):
             raise FileExistsError(f"{final.path} was written by another run")
 
+    def _visible_entries(self) -> Sequence:
+        if not self.exists():
+            return []
+        is_visible = self._java("org.apache.hadoop.fs.GlobFilter")("[^_.]*")
+        return self._fs.listStatus(self._hadoop_path, is_visible)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

@@ -69,8 +69,7 @@ class Relation:
 
     def version(self) -> int:
         """How often the relation has been published."""
-        names = self._versions.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        return self._versions.count()
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -147,7 +146,7 @@ class Table(Relation):
             .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
             .parquet(folder.path, partitionBy=None if split_by is None else _PART)
         )
-        return Batch(folder, frame.schema.toNullable(), written.get["rows"])
+        return Batch(folder, frame.schema.toNullable(), written.get.get("rows", 0))
 
     def stage_both(self, frame: DataFrame, condition: str) -> tuple[Batch, Batch]:
         """Stage, in a single pass, the rows that meet a condition and those that do not."""
@@ -155,7 +154,7 @@ class Table(Relation):
         counted = frame.observe(meeting, F.expr(f"count_if({condition}) AS rows"))
         both = self.stage(counted, f"IF({condition}, 'kept', 'aside')")
         kept, aside = ((both.folder / f"{_PART}={side}").create() for side in ("kept", "aside"))
-        rows = meeting.get["rows"]
+        rows = meeting.get.get("rows", 0)
         return Batch(kept, both.schema, rows), Batch(aside, both.schema, both.rows - rows)
 
     def adopt(self, path: str, schema: StructType) -> None:
@@ -166,12 +165,11 @@ class Table(Relation):
         else:
             self.replace(self.spark.read.schema(schema).parquet(source.path))
 
-    def replace(self, rows: DataFrame | Batch, mark: Mark | None = None) -> Batch:
-        """Swap the table's rows and schema for new ones."""
+    def replace(self, *parts: DataFrame | Batch, mark: Mark | None = None) -> None:
+        """Swap the table's rows and schema for those of one or more parts with the same columns."""
         base = self._latest()
-        batch = self._staged(rows)
-        self._publish(base, batch.schema, [batch.folder.path], mark)
-        return batch
+        batches = [self._staged(part) for part in parts]
+        self._publish(base, batches[0].schema, [batch.folder.path for batch in batches], mark)
 
     def append(self, rows: DataFrame | Batch, mark: Mark | None = None) -> None:
         """Add rows, unless `mark` shows that they are in already. Columns they lack are null."""

@@ -23,7 +23,7 @@ from carbonpanel.storage.relations import Mark
 from carbonpanel.storage.scratch import materialize
 from carbonpanel.storage.warehouse import LIVE, Warehouse
 from carbonpanel.streaming.keyed import DELETED, KeyedTable
-from carbonpanel.streaming.runtime import start_stream
+from carbonpanel.streaming.runtime import update_stream
 
 CURRENT_VALUES = "indicators_current"
 HOURLY_QUALITY = "hourly_quality"
@@ -39,7 +39,7 @@ def keep_current_values(
         *OBSERVATION_KEY, "value", *RECORD_ORDER, "polls"
     )
     table = KeyedTable(warehouse, CURRENT_VALUES, OBSERVATION_KEY)
-    return start_stream(warehouse, CURRENT_VALUES, current, table.apply, interval)
+    return update_stream(warehouse, CURRENT_VALUES, current, table.apply, interval)
 
 
 def watch_quality(
@@ -72,7 +72,7 @@ def watch_quality(
         )
     )
     table = KeyedTable(warehouse, HOURLY_QUALITY, keys)
-    return start_stream(warehouse, HOURLY_QUALITY, counts, table.apply, interval)
+    return update_stream(warehouse, HOURLY_QUALITY, counts, table.apply, interval)
 
 
 def report_profile_changes(
@@ -103,7 +103,7 @@ def report_profile_changes(
         )
         changes.apply(_changes_to_publish(materialize(affected)), mark)
 
-    return start_stream(warehouse, PROFILE_CHANGES, shares, write, interval)
+    return update_stream(warehouse, PROFILE_CHANGES, shares, write, interval)
 
 
 def _changes_to_publish(records: DataFrame) -> DataFrame:

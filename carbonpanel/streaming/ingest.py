@@ -1,72 +1,89 @@
-"""Parse CSV lines and service responses as they land, each exactly once."""
+"""Parse CSV lines and service responses as they land, each exactly once.
+
+Each stream commits its good and its bad input together to one table, so the two can never
+disagree after a stop. A function for each kind reads them apart.
+"""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carbonpanel.functions.rules import is_iso3
 from carbonpanel.models.staging import IS_STAGED_CO2, STAGED_CO2_COLUMNS
-from carbonpanel.sources import co2_csv
+from carbonpanel.sources.co2_csv import CSV_COLUMNS, IS_REJECTED, LOADED, parse_lines
 from carbonpanel.sources.pages import flatten_responses
 from carbonpanel.sources.tables import LOADED_AT
-from carbonpanel.storage.relations import Mark
 from carbonpanel.storage.warehouse import LIVE, Warehouse
-from carbonpanel.streaming.runtime import start_stream
+from carbonpanel.streaming.runtime import append_stream
 
-log = logging.getLogger(__name__)
+PARSED_LINES, FLATTENED_RESPONSES = "parsed_lines", "flattened_responses"
 
-STAGED_CO2, REJECTED_LINES = "staged_co2", "rejected_lines"
-OBSERVATIONS, UNREADABLE_RESPONSES = "indicator_observations", "unreadable_responses"
+_ABOUT_REJECT = ("file_name", "line", "outcome")
+_OBSERVATION = ("position", "indicator_code", "country_code", "country_name", "year", "value")
 
 
 def stage_csv_lines(
-    warehouse: Warehouse, lines: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    interval: str | None = None,
+    columns: Sequence[str] = CSV_COLUMNS,
 ) -> StreamingQuery:
-    """Append arriving lines to STAGED_CO2 as staging would show them, and keep rejects aside."""
-    staged, rejects = (warehouse.table(LIVE, name) for name in (STAGED_CO2, REJECTED_LINES))
-    about_reject = ("file_name", "line", "outcome")
-
-    def write(batch: DataFrame, mark: Mark) -> None:
-        rows = (
-            co2_csv.parse_lines(batch)
-            .where(f"{co2_csv.IS_REJECTED} OR outcome = '{co2_csv.LOADED}' AND {IS_STAGED_CO2}")
-            .selectExpr("*", f"current_timestamp() AS {LOADED_AT}")
-            .selectExpr(
-                "line_id",
-                *STAGED_CO2_COLUMNS,
-                "file_name",
-                f"IF({co2_csv.IS_REJECTED}, line, NULL) AS line",
-                "outcome",
-            )
-        )
-        kept, rejected = staged.stage_both(rows, f"NOT {co2_csv.IS_REJECTED}")
-        rejects.append(rejected.select("line_id", *about_reject), mark)
-        staged.append(kept.select(*rows.drop(*about_reject).columns), mark)
-        log.info("batch %s: staged %d lines and rejected %d", mark.token, kept.rows, rejected.rows)
-
-    return start_stream(warehouse, STAGED_CO2, lines, write, interval)
+    """Turn arriving lines into `staged_rows` and `rejected_lines`.
+
+    Each batch's progress report counts the rejected ones.
+    """
+    rows = (
+        parse_lines(lines, columns)
+        .where(f"{IS_REJECTED} OR (outcome = '{LOADED}' AND {IS_STAGED_CO2})")
+        .withColumn(LOADED_AT, F.current_timestamp())
+        .withColumn("line", F.expr(f"IF({IS_REJECTED}, line, NULL)"))
+        .selectExpr("line_id", *STAGED_CO2_COLUMNS, *_ABOUT_REJECT)
+        .observe(PARSED_LINES, F.expr(f"count_if({IS_REJECTED}) AS rejected"))
+    )
+    return append_stream(warehouse, PARSED_LINES, rows, interval)
+
+
+def staged_rows(warehouse: Warehouse) -> DataFrame:
+    """The streamed lines as staging would show them, each with its `line_id`."""
+    parsed = warehouse.table(LIVE, PARSED_LINES).read()
+    return parsed.where(f"outcome = '{LOADED}'").drop(*_ABOUT_REJECT)
+
+
+def rejected_lines(warehouse: Warehouse) -> DataFrame:
+    """The streamed lines that are malformed, with the reason as their `outcome`."""
+    parsed = warehouse.table(LIVE, PARSED_LINES).read()
+    return parsed.where(IS_REJECTED).select("line_id", *_ABOUT_REJECT)
 
 
 def flatten_pages(
     warehouse: Warehouse, responses: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving response's usable records to OBSERVATIONS, whatever its fetch does."""
-    table, failures = (warehouse.table(LIVE, name) for name in (OBSERVATIONS, UNREADABLE_RESPONSES))
-    is_readable = "record_count IS NOT NULL"
+    """Turn arriving responses into `observations` and `unreadable_responses`, each on its own.
+
+    Each batch's progress report counts the unreadable ones.
+    """
     is_usable = f"value IS NOT NULL AND year IS NOT NULL AND {is_iso3('country_code')}"
-    request = ("fetch_id", "indicator_code", "page_no")
-    record = ("position", "indicator_code", "country_code", "country_name", "year", "value")
-
-    def write(batch: DataFrame, mark: Mark) -> None:
-        rows = flatten_responses(batch).where(f"NOT {is_readable} OR {is_usable}")
-        kept, unreadable = table.stage_both(rows.drop("pages", "http_status"), is_readable)
-        failures.append(unreadable.select("response_id", *request, "fetched_at"), mark)
-        table.append(kept.select("response_id", *record, "fetched_at"), mark)
-        log.info(
-            "batch %s: %d records, %d unreadable responses", mark.token, kept.rows, unreadable.rows
-        )
-
-    return start_stream(warehouse, OBSERVATIONS, responses, write, interval)
+    rows = (
+        flatten_responses(responses.drop("fetch_id", "page_no"))
+        .withColumn("is_readable", F.expr("record_count IS NOT NULL"))
+        .where(f"NOT is_readable OR ({is_usable})")
+        .select("response_id", *_OBSERVATION, "fetched_at", "is_readable")
+        .observe(FLATTENED_RESPONSES, F.expr("count_if(NOT is_readable) AS unreadable"))
+    )
+    return append_stream(warehouse, FLATTENED_RESPONSES, rows, interval)
+
+
+def observations(warehouse: Warehouse) -> DataFrame:
+    """The streamed records that have a number, a three-character code and a year."""
+    flattened = warehouse.table(LIVE, FLATTENED_RESPONSES).read()
+    return flattened.where("is_readable").drop("is_readable")
+
+
+def unreadable_responses(warehouse: Warehouse) -> DataFrame:
+    """The answered requests whose body is no JSON array of a header and records."""
+    flattened = warehouse.table(LIVE, FLATTENED_RESPONSES).read()
+    return flattened.where("NOT is_readable").select("response_id", "indicator_code", "fetched_at")

@@ -2,71 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from carbonpanel.ingest.landed import sandbox_with
-from carbonpanel.sources import tables
-from carbonpanel.storage.warehouse import LIVE, Warehouse
-from carbonpanel.streaming import indicators, ingest, revisions
-from carbonpanel.streaming.runtime import read_arriving
+from carbonpanel.sources.tables import landed_path
+from carbonpanel.streaming.jobs import STREAMS, StreamJob
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 lines staged as they land, each exactly once."""
-    warehouse = _catch_up(spark, data_dir, ingest.stage_csv_lines, tables.CO2_CSV_LINES)
-    return warehouse.table(LIVE, ingest.STAGED_CO2).read()
+    return _caught_up(spark, data_dir, STREAMS["csv_ingest"])
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator responses flattened as they arrive, without waiting for their fetch to end."""
-    warehouse = _catch_up(spark, data_dir, ingest.flatten_pages, tables.INDICATOR_PAGES)
-    return warehouse.table(LIVE, ingest.OBSERVATIONS).read()
+    return _caught_up(spark, data_dir, STREAMS["page_ingest"])
 
 
 def stream_indicators_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every indicator, country and year, despite repeats and late records."""
-    warehouse = _catch_up(spark, data_dir, indicators.keep_current_values, tables.INDICATOR_RECORDS)
-    return warehouse.view(LIVE, indicators.CURRENT_VALUES).read()
+    return _caught_up(spark, data_dir, STREAMS["indicators_current"])
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, bad keys and values out of range in the record feed, per hour."""
-    warehouse = _catch_up(spark, data_dir, indicators.watch_quality, tables.INDICATOR_RECORDS)
-    return warehouse.view(LIVE, indicators.HOURLY_QUALITY).read()
+    return _caught_up(spark, data_dir, STREAMS["hourly_quality"])
 
 
 def stream_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every restated renewable share that moved a country's year into another energy class."""
-    job = indicators.report_profile_changes
-    warehouse = _catch_up(spark, data_dir, job, tables.INDICATOR_RECORDS)
-    return warehouse.view(LIVE, indicators.PROFILE_CHANGES).read()
+    return _caught_up(spark, data_dir, STREAMS["profile_changes"])
 
 
 def stream_revisions_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving CO2 revisions as current fact rows, classed by the stored indicators."""
-    job = revisions.keep_revised_facts
-    warehouse = _catch_up(spark, data_dir, job, tables.CO2_REVISIONS, tables.INDICATORS_RAW)
-    return warehouse.view(LIVE, revisions.REVISED_FACTS).read()
+    return _caught_up(spark, data_dir, STREAMS["revisions_to_fact"])
 
 
 def stream_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """World totals and the top emitter per year, while revisions correct and withdraw figures."""
-    job = revisions.keep_yearly_totals
-    warehouse = _catch_up(spark, data_dir, job, tables.CO2_REVISIONS, tables.CO2_RAW)
-    return warehouse.view(LIVE, revisions.YEARLY_TOTALS).read()
-
-
-def _catch_up(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[Warehouse, DataFrame], StreamingQuery],
-    feed: str,
-    *raw_tables: str,
-) -> Warehouse:
-    warehouse = sandbox_with(spark, data_dir, *raw_tables)
-    arriving = read_arriving(spark, tables.landed_path(data_dir, feed), feed)
-    job(warehouse, arriving).awaitTermination()
-    return warehouse
+    return _caught_up(spark, data_dir, STREAMS["yearly_totals"])
+
+
+def _caught_up(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    warehouse = sandbox_with(spark, data_dir, *job.raw_tables)
+    job.start(warehouse, landed_path(data_dir, job.feed)).awaitTermination()
+    return job.result(warehouse)

@@ -18,7 +18,7 @@ from carbonpanel.storage.relations import Mark
 from carbonpanel.storage.scratch import materialize
 from carbonpanel.storage.warehouse import LIVE, RAW, Warehouse
 from carbonpanel.streaming.keyed import DELETED, KeyedTable
-from carbonpanel.streaming.runtime import start_stream
+from carbonpanel.streaming.runtime import update_stream
 
 REVISED_FACTS = "revised_facts"
 YEARLY_TOTALS = "yearly_totals"
@@ -49,7 +49,7 @@ def keep_revised_facts(
 
     fuels = (f"{fuel}_co2_mt" for fuel in rules.FUELS)
     in_force = _staged_in_force(revisions, "population", "gdp_usd", "co2_mt", *fuels)
-    return start_stream(warehouse, REVISED_FACTS, in_force, write, interval)
+    return update_stream(warehouse, REVISED_FACTS, in_force, write, interval)
 
 
 def keep_yearly_totals(
@@ -78,7 +78,7 @@ def keep_yearly_totals(
     in_force = _staged_in_force(revisions, "co2_mt").selectExpr(
         *GRAIN, "IF(withdrawn, NULL, co2_mt) AS co2_mt"
     )
-    return start_stream(warehouse, YEARLY_TOTALS, in_force, write, interval)
+    return update_stream(warehouse, YEARLY_TOTALS, in_force, write, interval)
 
 
 def _staged_in_force(revisions: DataFrame, *measures: str) -> DataFrame:

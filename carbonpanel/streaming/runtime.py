@@ -1,19 +1,27 @@
-"""Reading landed tables as streams, and running a stream into a warehouse."""
+"""Reading landed tables as streams, and running a stream into a warehouse.
+
+Offsets and state are kept in the warehouse, so a stream that is started again goes on where it
+stopped. A stream runs every `interval`, or without one until it has caught up.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carbonpanel.sources.tables import SCHEMAS
 from carbonpanel.storage.relations import Mark
-from carbonpanel.storage.warehouse import Warehouse
+from carbonpanel.storage.warehouse import LIVE, Warehouse
 
 # A backlog is worked off in batches of about this size, each of which is a restart point.
 MAX_BATCH_BYTES = 32 * 2**30
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arriving(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -29,7 +37,19 @@ def read_arriving(
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
-def start_stream(
+def append_stream(
+    warehouse: Warehouse, name: str, stream: DataFrame, interval: str | None
+) -> StreamingQuery:
+    """Append every row to the live table `name` exactly once, through Spark's file sink."""
+    folder = (warehouse.root / "appended" / warehouse.target / name).create()
+    table = warehouse.table(LIVE, name)
+    if not table.exists():
+        table.adopt(folder.path, stream.schema.toNullable())
+    writer = stream.writeStream.format("parquet").option("path", folder.path)
+    return _start(warehouse, name, writer, interval)
+
+
+def update_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
@@ -38,16 +58,32 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to `write`, with a mark for the tables it writes.
 
-    Offsets and state are kept in the warehouse. After a stop Spark repeats the batch that was
-    under way, and tables that already carry its mark ignore it, so every row counts once. The
-    stream runs every `interval`, or without one until it has caught up.
+    After a stop Spark repeats the batch that was under way. Tables that already carry its mark
+    ignore it, so every row counts once.
     """
+    writer = stream.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write(batch, Mark(name, str(batch_id)))
+    )
+    with _state_on_disk(warehouse.spark):
+        return _start(warehouse, name, writer, interval)
+
+
+def _start(
+    warehouse: Warehouse, name: str, writer: DataStreamWriter, interval: str | None
+) -> StreamingQuery:
     checkpoint = warehouse.root / "streams" / warehouse.target / name
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write(batch, Mark(name, str(batch_id))))
-        .option("checkpointLocation", checkpoint.path)
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with RocksDB unless the session names a store: their state outgrows the heap."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
