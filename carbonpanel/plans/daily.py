@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from carbonpanel.functions.clock import run_id
 from carbonpanel.ingest.co2 import refresh_co2
-from carbonpanel.ingest.indicators import load_indicators
+from carbonpanel.ingest.indicators import load_indicators, stored_indicators
 from carbonpanel.models.graph import MODELS
 from carbonpanel.plans.build import GATES, CheckReport, build_gated, build_models, check_models
 from carbonpanel.plans.catalog import publish_catalog
 from carbonpanel.plans.steps import ResumableRunner, Runner, Step
 from carbonpanel.sources.co2_csv import CSV_COLUMNS
-from carbonpanel.storage.warehouse import Warehouse
+from carbonpanel.sources.tables import INDICATORS_RAW
+from carbonpanel.storage.warehouse import RAW, Warehouse
 
 LOAD_CO2, LOAD_INDICATORS, PUBLISH_CATALOG = "load_co2", "load_indicators", "publish_catalog"
 STEP_NAMES = (LOAD_CO2, LOAD_INDICATORS, *MODELS, *GATES.values(), PUBLISH_CATALOG)
@@ -73,7 +74,12 @@ def _loads(warehouse: Warehouse, delivery: Delivery, run_time: datetime) -> tupl
         return asdict(refresh_co2(warehouse, delivery.co2_lines, run_time, delivery.co2_columns))
 
     def indicators() -> dict:
-        return asdict(load_indicators(warehouse, delivery.indicator_responses, run_time))
+        report = load_indicators(warehouse, delivery.indicator_responses, run_time)
+        # A first load without records writes nothing, yet the models need the table.
+        table = warehouse.table(RAW, INDICATORS_RAW)
+        if not table.exists():
+            table.replace(stored_indicators(warehouse))
+        return asdict(report)
 
     return (
         Step(LOAD_CO2, co2, retries=2),

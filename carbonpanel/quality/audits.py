@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from carbonpanel.functions.rules import FIRST_YEAR, is_country
 from carbonpanel.models.definition import GRAIN
-from carbonpanel.operators.bounded import small_frame
 from carbonpanel.operators.merging import has_key, union_all
 from carbonpanel.sources.tables import LOADED_AT
 
@@ -27,18 +26,14 @@ _DERIVED_MEASURES = (
 
 def repeated_keys(model: str, staged: DataFrame) -> DataFrame:
     """The country-years with several rows. Their rows are mere copies if `versions` is 1."""
-    content = ", ".join(column for column in staged.columns if column not in (*GRAIN, LOADED_AT))
-    return (
-        staged.where(has_key(GRAIN))
-        .groupBy(*GRAIN)
-        .agg(
-            F.expr("count(1) AS row_count"),
-            F.expr(f"count(DISTINCT {LOADED_AT}) AS loads"),
-            F.expr(f"count(DISTINCT struct({content})) AS versions"),
-        )
+    keyed = staged.where(has_key(GRAIN))
+    repeated = (
+        keyed.groupBy(GRAIN)
+        .agg(F.expr("count(1) AS row_count"), F.expr(f"count(DISTINCT {LOADED_AT}) AS loads"))
         .where("row_count > 1")
-        .selectExpr(f"'{model}' AS model", "*")
     )
+    versions = keyed.drop(LOADED_AT).distinct().groupBy(GRAIN).agg(F.expr("count(1) AS versions"))
+    return repeated.join(versions, GRAIN).selectExpr(f"'{model}' AS model", "*")
 
 
 def row_outcomes(co2_raw: DataFrame) -> DataFrame:
@@ -72,28 +67,37 @@ def inconsistent_ratios(staged_co2: DataFrame) -> DataFrame:
 
 
 def measure_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Completeness, range and spread of every double column, from one scan of each table."""
+    """Completeness, range and spread of every double column of some named tables."""
     return union_all(_measure_profile(name, rows) for name, rows in tables.items())
 
 
 def _measure_profile(table: str, rows: DataFrame) -> DataFrame:
+    """Only the exact distinct counts need a shuffle, which carries nothing but the values."""
     measures = [column for column, data_type in rows.dtypes if data_type == "double"]
-    statistics = (
-        rows.selectExpr(f"posexplode(array({', '.join(measures)})) AS (offset, value)")
-        .groupBy("offset")
-        .agg(
-            F.expr("count(1) AS row_count"),
-            F.expr("count_if(value IS NULL) AS null_count"),
-            F.expr("count_if(value < 0) AS negative_count"),
-            F.expr("count(DISTINCT value) AS distinct_count"),
-            *(F.expr(f"{name}(value) AS {name}_value") for name in ("min", "max", "mean", "stddev")),
-        )
+    profiles = (
+        f"""struct(
+                {place} AS place, '{name}' AS column_name, count(1) AS row_count,
+                count(1) - count({name}) AS null_count, count_if({name} < 0) AS negative_count,
+                min({name}) AS min_value, max({name}) AS max_value,
+                sum({name}) / count({name}) AS mean_value, stddev({name}) AS stddev_value)"""
+        for place, name in enumerate(measures)
+    )
+    distinct_counts = (
+        rows.selectExpr(f"posexplode(array({', '.join(measures)})) AS (place, value)")
+        .where("value IS NOT NULL")
+        .groupBy("place")
+        .agg(F.expr("count(DISTINCT value) AS distinct_count"))
     )
-    names = small_frame(rows.sparkSession, enumerate(measures), "offset INT, column_name STRING")
     return (
-        names.join(statistics, "offset", "left")
-        .fillna(0, [column for column in statistics.columns if column.endswith("_count")])
-        .selectExpr(f"'{table}' AS source_table", "* EXCEPT (offset)")
+        rows.selectExpr(f"inline(array({', '.join(profiles)}))")
+        .join(distinct_counts, "place", "left")
+        .selectExpr(
+            f"'{table}' AS source_table",
+            "column_name",
+            *(f"{kind}_count" for kind in ("row", "null", "negative")),
+            "coalesce(distinct_count, 0) AS distinct_count",
+            *(f"{kind}_value" for kind in ("min", "max", "mean", "stddev")),
+        )
     )
 
 

@@ -31,9 +31,8 @@ INFINITY = "double('inf')"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-# Spark's parser silently closes a quote that a cut line left open in its last field.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+# A field that closes its quotes, if it opens any.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -100,9 +99,15 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataF
 
 
 def _with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spark's parser gets only lines of the right shape.
+
+    It would silently close a quote that a cut line left open, and fail the job on a huge line.
+    """
+    is_whole = F.col("line").rlike(rf"\A(?:{_FIELD},){{{len(columns) - 1}}}+{_FIELD}\z")
     places = [f"field{place}" for place in range(len(columns))]
     layout = ", ".join(f"{name} STRING" for name in (*places, "misfit"))
-    record = F.from_csv("line", layout, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
+    options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
+    record = F.from_csv(F.when(is_whole, F.col("line")), layout, options)
     fields = (f"IF(record.{name} IN {MISSING_MARKERS}, NULL, record.{name})" for name in places)
     return (
         spread(lines, "line_id")
@@ -112,9 +117,7 @@ def _with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             f"array({', '.join(fields)}) AS fields",
             f"""CASE
                     WHEN line IS NULL OR line = '' OR is_header THEN '{SKIPPED}'
-                    WHEN record.misfit IS NOT NULL THEN '{WRONG_WIDTH}'
-                    WHEN contains(line, '"') AND line RLIKE r'{_ENDS_INSIDE_QUOTES}'
-                        THEN '{WRONG_WIDTH}'
+                    WHEN record IS NULL OR record.misfit IS NOT NULL THEN '{WRONG_WIDTH}'
                 END AS defect""",
         )
     )

@@ -47,6 +47,9 @@ class Folder:
         """The visible entries in ascending order; none if the folder is missing."""
         return sorted(status.getPath().getName() for status in self._visible_entries())
 
+    def children(self) -> list[Folder]:
+        return [self / name for name in self.names()]
+
     def count(self) -> int:
         """The number of `names`, without fetching them from the JVM."""
         return len(self._visible_entries())

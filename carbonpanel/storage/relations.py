@@ -45,7 +45,7 @@ class Batch:
         return Batch(self.folder, StructType([self.schema[name] for name in columns]), self.rows)
 
     def part_paths(self) -> list[str]:
-        return [(self.folder / name).path for name in self.folder.names()]
+        return [part.path for part in self.folder.children()]
 
 
 def sql_string(text: str) -> str:

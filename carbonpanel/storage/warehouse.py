@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -74,14 +75,16 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Data of replaced versions and failed writes, which may go once no job is running."""
-        data = self.root / "data"
         used = {
-            path.removeprefix(f"{data.path}/").partition("/")[0]
+            path
             for target in TARGETS
             for table in Warehouse(self.spark, self.root.path, target).tables()
             for path in table.folders()
         }
-        return [(data / name).path for name in data.names() if name not in used]
+        used_in_part = {path.rpartition("/")[0] for path in used}
+        writes = (self.root / "data").children()
+        folders = (write.children() if write.path in used_in_part else [write] for write in writes)
+        return [folder.path for folder in chain(*folders) if folder.path not in used]
 
     def _names(self, kind: str, layers: Sequence[str] = LAYERS) -> list[tuple[str, str]]:
         return [

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,13 +24,25 @@ def expected(name: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
-        return connection.execute(crosscheck.statement(name)).to_arrow_table()
+        return connection.sql(crosscheck.statement(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, wanted: pa.Table | DataFrame) -> None:
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, nulls first. Timestamps keep their zone."""
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    return _sorted_rows(table)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_same_rows(actual: pa.Table | DataFrame, wanted: pa.Table | DataFrame) -> None:
     """Equal column names and types, and equal rows up to order and the rounding of sums."""
-    got = actual.toArrow()
-    wanted = wanted.toArrow() if isinstance(wanted, DataFrame) else wanted
+    got, wanted = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
     assert _columns(got) == _columns(wanted)
     assert got.num_rows == wanted.num_rows
     for got_row, wanted_row in zip(_sorted_rows(got), _sorted_rows(wanted), strict=True):
@@ -42,11 +56,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = (
-        column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    )
-    rows = zip(*(column.to_pylist() for column in columns), strict=True)
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
