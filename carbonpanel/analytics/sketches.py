@@ -13,6 +13,7 @@ from carbonpanel.functions import rules
 from carbonpanel.functions.clock import utc_floor
 from carbonpanel.models.definition import GRAIN
 from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.operators.searching import with_count_below
 from carbonpanel.sources.records import OBSERVATION_KEY, usable_records
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -21,8 +22,7 @@ PERCENTS = (10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 4_000
 
 # 255 quantiles per year tell a standing to within 1 / 510, plus the sketch's own error.
-_GRID_BITS = 8
-_GRID_SIZE = 2**_GRID_BITS - 1
+_GRID_SIZE = 255
 
 # Theta sketches of 2**15 entries are exact up to that size, and have a standard error of 0.55%.
 _THETA_BITS = 15
@@ -59,16 +59,11 @@ def standings(years: DataFrame) -> DataFrame:
         F.expr("count(1) AS countries"),
         *(F.expr(f"{_quantiles(name, midpoints)} AS {name}_grid") for name in measures),
     )
-    # A binary search as a chain of projections stays in generated code and never copies a grid.
-    search = values.join(broadcast_if_small(grids), "reference_year").selectExpr(
-        "*", *(f"0 AS {name}_at" for name in measures)
-    )
-    for step in (2**bit for bit in reversed(range(_GRID_BITS))):
-        advances = {
-            f"{name}_at": f"{name}_at + IF({name}_grid[{name}_at + {step - 1}] > {name}, 0, {step})"
-            for name in measures
-        }
-        search = search.withColumns({name: F.expr(sql) for name, sql in advances.items()})
+    search = values.join(broadcast_if_small(grids), "reference_year")
+    for name in measures:
+        search = with_count_below(
+            search, f"{name}_at", f"{name}_grid", _GRID_SIZE, name, or_equal=True
+        )
     return search.selectExpr(
         *GRAIN,
         "countries",

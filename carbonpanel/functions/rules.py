@@ -22,6 +22,9 @@ TRANSITIONING_FROM = 20
 
 FUELS = ("coal", "oil", "gas")
 
+# What a null is hashed as. Keys match those of SQL warehouses that use the common macro for them.
+NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
+
 
 def is_country(code: str) -> str:
     """Holds for a code that is neither null nor one of the publisher's regions."""
@@ -64,8 +67,8 @@ def clip(value: str, low: float, high: float) -> str:
 
 def surrogate_key(*columns: str) -> str:
     """The hex MD5 of the values joined by hyphens. A null keeps its place among them."""
-    parts = ", ".join(f"coalesce(CAST({column} AS STRING), '<null>')" for column in columns)
-    return f"md5(concat_ws('-', {parts}))"
+    parts = (f"coalesce(CAST({column} AS STRING), '{NULL_KEY_PART}')" for column in columns)
+    return f"md5(concat_ws('-', {', '.join(parts)}))"
 
 
 # Measures of a staged CO2 row. The fuels are always added in the same order, so that equal inputs

@@ -13,6 +13,7 @@ from carbonpanel.functions.clock import instant, run_id
 from carbonpanel.functions.rules import FIRST_YEAR, is_iso3
 from carbonpanel.ingest import watermark
 from carbonpanel.operators.bounded import small_frame
+from carbonpanel.operators.joining import splittable
 from carbonpanel.operators.widening import widen
 from carbonpanel.sources.pages import followed_records
 from carbonpanel.sources.tables import (
@@ -97,7 +98,7 @@ def load_per_country(warehouse: Warehouse, responses: DataFrame, run_time: datet
     fetched = indicator_batch(responses, (FIRST_YEAR, run_time.astimezone(UTC).year), run_time)
     reached = watermark.last_stored_years(stored_indicators(warehouse))
     batch = table.stage(
-        fetched.join(reached, "country_code", "left")
+        fetched.join(splittable(reached), "country_code", "left")
         .where("last_year IS NULL OR year > last_year")
         .drop("last_year")
     )

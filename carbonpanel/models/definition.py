@@ -57,12 +57,14 @@ class ViewModel(_Declaration):
 class TableModel(_Declaration):
     """A stored model, which `compute` derives from its inputs' frames and the run time.
 
-    `passed_on` lists the columns that other models read, if any does.
+    `passed_on` lists the columns that other models read, if any does. A model that `annotates`
+    its one input has exactly that input's rows, and copies the columns whose names it keeps.
     """
 
     compute: Callable[..., DataFrame]
     cluster_by: tuple[str, ...] = ()
     passed_on: tuple[str, ...] = ()
+    annotates: bool = False
 
     def relation(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name)

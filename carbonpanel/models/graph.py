@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,12 +103,21 @@ class ModelFrames:
 
     def rows(self, name: str) -> DataFrame:
         model = MODELS[name]
-        inputs = [self.as_input(source) for source in model.inputs]
+        inputs = [self._as_input(source) for source in model.inputs]
         if isinstance(model, ViewModel):
             return model.apply(*inputs)
         return model.compute(*inputs, self._run_time)
 
-    def as_input(self, name: str) -> DataFrame:
+    def columns(self, name: str, wanted: Collection[str]) -> DataFrame:
+        """Some of a model's columns, without the windows that only add other ones."""
+        model = MODELS[name]
+        if isinstance(model, TableModel) and model.annotates:
+            annotated = self.rows(*model.inputs)
+            if set(wanted) <= set(annotated.columns):
+                return annotated.select(*wanted)
+        return self.rows(name).select(*wanted)
+
+    def _as_input(self, name: str) -> DataFrame:
         """The rows as other models read them: what a table passes on is computed only once."""
         if name not in self._inputs:
             model, rows = MODELS[name], self.rows(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from carbonpanel.functions import rules
 from carbonpanel.models.definition import GRAIN, ViewModel
 from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
+from carbonpanel.operators.joining import SPLITTABLE
 from carbonpanel.quality.checks import AcceptedRange, NotNull
 from carbonpanel.sources.tables import INDICATORS
 from carbonpanel.storage.warehouse import INTERMEDIATE
@@ -53,7 +54,8 @@ _PROFILE_QUERY = f"""
         UNION ALL
         SELECT co2.*, {", ".join(f"NULL AS {column}" for column in INDICATORS)}
         FROM {{stg_co2}} AS co2
-        ANTI JOIN (SELECT DISTINCT {_GRAIN} FROM {{stg_indicators}}) AS known USING ({_GRAIN})
+        ANTI JOIN (SELECT {SPLITTABLE} DISTINCT {_GRAIN} FROM {{stg_indicators}}) AS known
+            USING ({_GRAIN})
     )
     WHERE population > 0
 """

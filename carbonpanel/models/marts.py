@@ -148,6 +148,7 @@ FCT_EMISSIONS_TREND = TableModel(
     description="Change in emissions and fossil share from one fact row of a country to the next.",
     inputs=(FCT_CO2_EMISSIONS.name,),
     compute=lambda fact, _run_time: emissions_trend(fact),
+    annotates=True,
     checks=(Unique("emission_id"), NotNull("emission_id"), NotNull("country_code")),
 )
 
@@ -157,6 +158,7 @@ FCT_COUNTRY_RANKING = TableModel(
     description="Each year's order of countries by emissions, emissions per head and fossil share.",
     inputs=(FCT_CO2_EMISSIONS.name,),
     compute=country_ranking,
+    annotates=True,
     checks=tuple(map(NotNull, GRAIN)),
 )
 

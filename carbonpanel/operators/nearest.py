@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonpanel.operators.joining import splittable
 from carbonpanel.storage.scratch import materialize
 
 # Tasks get this module's code with their closure, so executors need not have the package.
@@ -89,7 +90,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
         .where(f"size(names) > {k}")
     )
     surplus = (
-        points.join(crowds, list(axes))
+        points.join(splittable(crowds), list(axes))
         .where(f"name > get(names, {k})")
         .selectExpr("name", f"explode(slice(names, 1, {k})) AS neighbour", "0D AS distance")
     )

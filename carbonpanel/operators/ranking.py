@@ -21,13 +21,13 @@ def with_ranks(frame: DataFrame, keys: Sequence[str], values: Mapping[str, str])
 
     Without a hot group these are plain windows, which share one shuffle.
     """
-    result = frame
-    for name, slicing in _slicings(frame, keys, values).items():
+    result, slicings = _prepared(frame, keys, values)
+    for name, slicing in slicings.items():
         rank = f"CAST(rank() OVER ({_descending(slicing)}) AS BIGINT)"
         if not slicing.has_cuts:
             result = result.selectExpr("*", f"{rank} AS {name}")
             continue
-        within_slice = _salted(result, slicing).selectExpr("*", f"{rank} AS _rank")
+        within_slice = _by_slice(result, slicing).selectExpr("*", f"{rank} AS _rank")
         result = slicing.attach(within_slice, _slice_weights(frame, slicing, "1L")).selectExpr(
             *result.columns, f"coalesce(_in_higher_slices, 0) + _rank AS {name}"
         )
@@ -42,15 +42,15 @@ def with_standings(
     A standing is a struct of two sums of `weight`: `above`, over the rows with a strictly greater
     value, and `tied`, over those with an equal one, the row included. Nulls tie below all else.
     """
-    result = frame
-    for name, slicing in _slicings(frame, keys, values).items():
+    result, slicings = _prepared(frame, keys, values)
+    for name, slicing in slicings.items():
         tied = f"sum({weight}) OVER ({_descending(slicing)} RANGE CURRENT ROW)"
         down_to_here = f"sum({weight}) OVER ({_descending(slicing)} RANGE UNBOUNDED PRECEDING)"
         standing = f"struct({down_to_here} - {tied} AS above, {tied} AS tied)"
         if not slicing.has_cuts:
             result = result.selectExpr("*", f"{standing} AS {name}")
             continue
-        within_slice = _salted(result, slicing).selectExpr("*", f"{standing} AS _standing")
+        within_slice = _by_slice(result, slicing).selectExpr("*", f"{standing} AS _standing")
         result = slicing.attach(within_slice, _slice_weights(frame, slicing, weight)).selectExpr(
             *result.columns,
             f"""struct(
@@ -105,22 +105,30 @@ def exact_medians(frame: DataFrame, key: str, value: str, name: str) -> DataFram
     )
 
 
-def _slicings(
+def _prepared(
     frame: DataFrame, keys: Sequence[str], values: Mapping[str, str]
-) -> dict[str, Slicing]:
+) -> tuple[DataFrame, dict[str, Slicing]]:
+    """Each value's slicing, and the rows, which are shuffled right away if no group is cut."""
     planned = plan_slicings(frame, keys, [[value] for value in values.values()])
-    return dict(zip(values, planned, strict=True))
+    if keys and not planned[0].has_cuts:
+        frame = frame.repartition(planned[0].partitions, *keys)
+    return frame, dict(zip(values, planned, strict=True))
 
 
-def _salted(frame: DataFrame, slicing: Slicing) -> DataFrame:
+def _by_slice(frame: DataFrame, slicing: Slicing) -> DataFrame:
     """The rows on a cut all tie and need not meet, so a salt keeps them spread over the tasks."""
-    return slicing.assign(frame).selectExpr("*", f"IF({ON_CUT}, spark_partition_id(), 0) AS _salt")
+    salt = F.expr(f"IF({ON_CUT}, spark_partition_id(), 0)")
+    salted = slicing.assign(frame).withColumn("_salt", salt)
+    return salted.repartition(slicing.partitions, *_partition(slicing))
+
+
+def _partition(slicing: Slicing) -> Sequence[str]:
+    return [*slicing.keys, SLICE, "_salt"] if slicing.has_cuts else slicing.keys
 
 
 def _descending(slicing: Slicing) -> str:
-    partition = [*slicing.keys, SLICE, "_salt"] if slicing.has_cuts else slicing.keys
     (value,) = slicing.order
-    return f"PARTITION BY {', '.join(partition) or 0} ORDER BY {value} DESC"
+    return f"PARTITION BY {', '.join(_partition(slicing)) or 0} ORDER BY {value} DESC"
 
 
 def _slice_weights(frame: DataFrame, slicing: Slicing, weight: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.operators.joining import splittable
 
 MAX_GATHERED_ROWS = 1_000
 
@@ -52,7 +53,7 @@ def _widen_by_joining(long: DataFrame, keys: list[str], cells: Mapping[str, str]
     """Pad missing cells with a null row, because Spark can only split hot keys of inner joins."""
     counts = (F.expr(f"count({cell}) AS {name}") for name, cell in cells.items())
     census = long.groupBy(keys).agg(*counts)
-    wide = census.select(keys)
+    wide = splittable(census.select(keys))
     for name, cell in cells.items():
         present = long.selectExpr(*keys, f"{cell} AS {name}").where(f"{name} IS NOT NULL")
         missing = census.where(f"{name} = 0").select(keys)

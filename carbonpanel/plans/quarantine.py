@@ -15,6 +15,7 @@ from carbonpanel.models import graph
 from carbonpanel.models.definition import GRAIN, ViewModel
 from carbonpanel.models.intermediate import INT_CO2_BY_SOURCE
 from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
+from carbonpanel.operators.joining import splittable
 from carbonpanel.plans.build import CheckReport, build_models, check_models
 from carbonpanel.plans.steps import Runner, Step
 from carbonpanel.quality.checks import AcceptedRange, NotNull
@@ -68,7 +69,7 @@ def verdicts(
         .groupBy(*GRAIN)
         .agg(F.expr(f"max({LOADED_AT}) AS latest"), F.expr(f"max_by(versions, {LOADED_AT}) AS versions"))
     )
-    return distinct.join(latest_loads, GRAIN, "left").selectExpr(
+    return distinct.join(splittable(latest_loads), GRAIN, "left").selectExpr(
         *staged.columns,
         "copies",
         f"""CASE

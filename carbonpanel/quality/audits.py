@@ -99,28 +99,3 @@ def _measure_profile(table: str, rows: DataFrame) -> DataFrame:
             *(f"{kind}_value" for kind in ("min", "max", "mean", "stddev")),
         )
     )
-
-
-def code_coverage(staged_co2: DataFrame, staged_indicators: DataFrame) -> DataFrame:
-    """For each code, the years that either source has, and the first that gets no indicators."""
-    sightings = staged_co2.selectExpr(*GRAIN, "true AS from_co2").unionByName(
-        staged_indicators.where(has_key(GRAIN)).selectExpr(*GRAIN, "false AS from_co2")
-    )
-    return (
-        sightings.groupBy(*GRAIN)
-        .agg(F.expr("any(from_co2) AS in_co2"), F.expr("any(NOT from_co2) AS in_indicators"))
-        .groupBy("country_code")
-        .agg(
-            F.expr("count_if(in_co2) AS co2_years"),
-            F.expr("count_if(in_indicators) AS indicator_years"),
-            F.expr("count_if(in_co2 AND in_indicators) AS shared_years"),
-            F.expr("min(reference_year) FILTER (WHERE NOT in_indicators) AS first_unmatched_year"),
-        )
-        .selectExpr(
-            "country_code",
-            """CASE WHEN indicator_years = 0 THEN 'co2_only'
-                    WHEN co2_years = 0 THEN 'indicators_only'
-                    ELSE 'both' END AS presence""",
-            "* EXCEPT (country_code)",
-        )
-    )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.ingest.landed import sandbox_with
 from carbonpanel.models import graph
-from carbonpanel.models.definition import ViewModel
+from carbonpanel.models.definition import Model, ViewModel
+from carbonpanel.models.panel import landed_enriched_years
 from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
 from carbonpanel.operators.merging import union_all
-from carbonpanel.quality import audits, deliveries
+from carbonpanel.quality import audits, deliveries, matching
 from carbonpanel.quality.checks import evaluate
 from carbonpanel.quality.failures import publish_range_failures
 from carbonpanel.quality.freshness import source_ages
@@ -79,9 +80,22 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two sources compared by code: regions that drop out, countries without indicators."""
-    return audits.code_coverage(
-        _staged(spark, data_dir, STG_CO2), _staged(spark, data_dir, STG_INDICATORS)
-    )
+    return matching.code_coverage(*_staged_sources(spark, data_dir))
+
+
+def code_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that lose their indicators only to a difference in letter case or blanks."""
+    return matching.near_misses(*_staged_sources(spark, data_dir))
+
+
+def fact_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country-years that repeated rows multiply in the fact table, found without building it."""
+    return matching.multiplied_keys(*_staged_sources(spark, data_dir))
+
+
+def indicator_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many countries, people and emissions each indicator is known, year by year."""
+    return matching.completeness(landed_enriched_years(spark, data_dir))
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +122,15 @@ def _staged(spark: SparkSession, data_dir: str, model: ViewModel) -> DataFrame:
     return model.apply(*(read_landed(spark, data_dir, source) for source in model.inputs))
 
 
+def _staged_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _staged(spark, data_dir, STG_CO2), _staged(spark, data_dir, STG_INDICATORS)
+
+
 def _layer_checks(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     frames = graph.landed_models(spark, data_dir)
-    return union_all(
-        evaluate(model.name, frames.as_input(model.name), model.checks)
-        for model in graph.select(layer)
-    ).drop("rows_checked")
+
+    def results(model: Model) -> DataFrame:
+        checked = frames.columns(model.name, sorted({check.column for check in model.checks}))
+        return evaluate(model.name, checked, model.checks).drop("rows_checked")
+
+    return union_all(map(results, graph.select(layer)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.functions.rules import year_of
 from carbonpanel.operators.bounded import broadcast_if_small, spread
+from carbonpanel.operators.joining import splittable
 from carbonpanel.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -151,7 +152,7 @@ def followed_pages(parsed: DataFrame) -> DataFrame:
         F.expr(f"min_by(stop, {stopping_page}) AS end_reason"),
     )
     last_read = f"IF(end_reason = '{COMPLETE}', end_page, end_page - 1)"
-    return slots.join(endings, "fetch_id").selectExpr(
+    return slots.join(splittable(endings), "fetch_id").selectExpr(
         *slots.columns, "end_reason", f"page_no BETWEEN 1 AND {last_read} AS is_read"
     )
 

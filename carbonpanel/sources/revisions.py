@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carbonpanel.operators.joining import splittable
 from carbonpanel.operators.merging import has_key, last_rows
 from carbonpanel.sources.tables import CO2_KEY
 
@@ -18,6 +19,6 @@ def revisions_in_force(revisions: DataFrame) -> DataFrame:
 
 def apply_revisions(stored: DataFrame, in_force: DataFrame) -> DataFrame:
     """Raw CO2 rows, with all rows of each revised key replaced by its revision or withdrawn."""
-    untouched = stored.join(in_force.select(*CO2_KEY), CO2_KEY, "left_anti")
+    untouched = stored.join(splittable(in_force.select(*CO2_KEY)), CO2_KEY, "left_anti")
     revised = in_force.where("NOT withdrawn")
     return untouched.unionByName(revised, allowMissingColumns=True).select(stored.columns)

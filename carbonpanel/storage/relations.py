@@ -158,12 +158,8 @@ class Table(Relation):
         return Batch(kept, both.schema, rows), Batch(aside, both.schema, both.rows - rows)
 
     def adopt(self, path: str, schema: StructType) -> None:
-        """Publish existing Parquet data as the table. Only another file system's is copied."""
-        source = Folder(self.spark, path).qualified()
-        if source.shares_file_system(self._root):
-            self.replace(Batch(source, schema))
-        else:
-            self.replace(self.spark.read.schema(schema).parquet(source.path))
+        """Publish existing Parquet data as the table, where it lies."""
+        self.replace(Batch(Folder(self.spark, path).qualified(), schema))
 
     def replace(self, *parts: DataFrame | Batch, mark: Mark | None = None) -> None:
         """Swap the table's rows and schema for those of one or more parts with the same columns."""
@@ -177,8 +173,11 @@ class Table(Relation):
             return
         base = self._latest()
         schema = self._schema_accepting(base, rows.schema)
-        folders = [*base.get("folders", []), self._staged(rows).folder.path]
-        self._publish(base, schema, folders, mark)
+        folders = base.get("folders", [])
+        if folders and not Folder(self.spark, folders[0]).shares_file_system(self._root):
+            # A table's location cannot span file systems, so adopted data now has to be copied.
+            folders = [self.stage(self._scan(base, folders)).folder.path]
+        self._publish(base, schema, [*folders, self._staged(rows).folder.path], mark)
 
     def replace_partitions(self, frame: DataFrame, column: str) -> Batch:
         """Replace the stored rows of every value of the integer `column` that occurs in `frame`.

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carbonpanel.functions.clock import utc_floor
 from carbonpanel.functions.rules import energy_profile, is_iso3, year_of
 from carbonpanel.models.staging import STG_INDICATORS
+from carbonpanel.operators.joining import splittable
 from carbonpanel.operators.merging import last_rows
 from carbonpanel.operators.sequence import with_neighbours
 from carbonpanel.operators.slicing import plan_slicing
@@ -22,7 +23,7 @@ from carbonpanel.sources.tables import INDICATOR_CODES, INDICATOR_KEY
 from carbonpanel.storage.relations import Mark
 from carbonpanel.storage.scratch import materialize
 from carbonpanel.storage.warehouse import LIVE, Warehouse
-from carbonpanel.streaming.keyed import DELETED, KeyedTable
+from carbonpanel.streaming.keyed import DELETED, MAX_PENDING_BATCHES, KeyedTable
 from carbonpanel.streaming.runtime import update_stream
 
 CURRENT_VALUES = "indicators_current"
@@ -97,11 +98,13 @@ def report_profile_changes(
         stored = history.read()
         touched = stored.where(f"batch = {mark.token}").select(INDICATOR_KEY).distinct()
         affected = (
-            stored.join(touched, INDICATOR_KEY, "left_semi")
+            stored.join(splittable(touched), INDICATOR_KEY, "left_semi")
             .groupBy(shares.columns)
             .agg(F.expr(f"min(batch) = {mark.token} AS is_new"))
         )
         changes.apply(_changes_to_publish(materialize(affected)), mark)
+        if len(history.folders()) > MAX_PENDING_BATCHES:
+            history.replace(stored)
 
     return update_stream(warehouse, PROFILE_CHANGES, shares, write, interval)
 

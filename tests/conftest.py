@@ -79,3 +79,12 @@ def setting(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def eager_skew_splitting(setting) -> None:
+    """Make small joins behave like large ones, under Spark's default of not forcing a split."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)

@@ -134,11 +134,8 @@ def test_three_rankings_share_one_shuffle(spark, sample_dir):
     assert plan_of(ranking).count("Exchange") == 1
 
 
-def test_a_much_reloaded_key_is_split_in_both_joins_of_the_fact(spark, frame, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+@pytest.mark.usefixtures("eager_skew_splitting")
+def test_a_much_reloaded_key_is_split_in_both_joins_of_the_fact(frame):
     co2 = frame(CO2_RAW, [co2_row("AAA", 2000), co2_row("BBB", 2000)])
     loads = frame(INDICATORS_RAW, [indicator_row("AAA", 2000, n % 97) for n in range(20_000)])
     fact = graph.ModelFrames(co2, loads.repartition(4), day(9)).rows("fct_co2_emissions")

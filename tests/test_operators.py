@@ -11,6 +11,7 @@ from random import Random
 import pytest
 
 from carbonpanel.operators.bounded import broadcast_if_small, collect_small, small_frame
+from carbonpanel.operators.joining import splittable
 from carbonpanel.operators.merging import latest_maxima
 from carbonpanel.operators.nearest import nearest_neighbours
 from carbonpanel.operators.ranking import exact_medians, top_ranked, with_ranks, with_standings
@@ -181,6 +182,15 @@ def test_only_a_small_side_is_broadcast(spark, setting):
         assert joined.count() == size
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.usefixtures("eager_skew_splitting")
+def test_a_hot_key_is_split_in_a_join_with_its_own_totals(spark, how):
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("IF(id % 10 > 0, 0, id) AS key", "id")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key", how)
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_collecting_too_much_fails_instead_of_dropping_rows(spark):
     with pytest.raises(ValueError, match="at most 10 rows"):
         collect_small(spark.range(11), 10)
