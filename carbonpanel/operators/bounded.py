@@ -53,8 +53,13 @@ def partitions_for(spark: SparkSession, size: int, smallest: int, largest: int)
 
 
 def spread(scan: DataFrame, unique_id: str) -> DataFrame:
-    """Deal a table's rows out to all cores before costly parsing, if it has too few splits."""
+    """Deal a scan's rows out to all cores before costly parsing, unless it occupies them already.
+
+    A few files do not, however they are split, since a Parquet row group is read by one task.
+    A stream's batches are taken to be a few files.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, unique_id)
+    is_wide = not scan.isStreaming and (
+        scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores
+    )
+    return scan if is_wide else scan.repartition(cores, unique_id)

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.sources import co2_csv, pages
 
-_FIELD_KINDS = ("null", "integer", "decimal", "text")
-
 
 def line_outcomes(lines: DataFrame, columns: Sequence[str] = co2_csv.CSV_COLUMNS) -> DataFrame:
     """Per CSV file, how many lines a load would skip, reject, drop for lack of a code, and load."""
@@ -24,32 +22,18 @@ def inferred_schema(
     lines: DataFrame, landed_types: Mapping[str, str], columns: Sequence[str] = co2_csv.CSV_COLUMNS
 ) -> DataFrame:
     """Each CSV column's type as all of its fields suggest it, beside the type it has now."""
-    counts = (f"count_if(kind = '{kind}') AS {kind}_fields" for kind in _FIELD_KINDS)
-    tallies = (
-        co2_csv.split_lines(lines, columns)
-        .where("defect IS NULL")
-        .selectExpr("posexplode(fields) AS (offset, field)")
-        .selectExpr(
-            "offset + 1 AS position",
-            f"""CASE
-                    WHEN field IS NULL THEN 'null'
-                    WHEN {co2_csv.as_integer("field")} IS NOT NULL THEN 'integer'
-                    WHEN abs({co2_csv.as_decimal("field")}) < {co2_csv.INFINITY} THEN 'decimal'
-                    ELSE 'text'
-                END AS kind""",
-        )
-        .groupBy("position")
-        .agg(*map(F.expr, counts))
-    )
+    kinds = co2_csv.FIELD_KINDS
+    counts = (F.expr(f"count_if(kind = '{kind}') AS {kind}_fields") for kind in kinds)
+    tallies = co2_csv.classify_fields(lines, columns).groupBy("position").agg(*counts)
     header = small_frame(
         lines.sparkSession,
-        ((name, position, landed_types.get(name)) for position, name in enumerate(columns, start=1)),
+        ((name, place, landed_types.get(name)) for place, name in enumerate(columns, start=1)),
         "column_name STRING, position INT, landed_type STRING",
     )
     return header.join(tallies, "position", "left").selectExpr(
         "column_name",
         "position",
-        *(f"coalesce({kind}_fields, 0) AS {kind}_fields" for kind in _FIELD_KINDS),
+        *(f"coalesce({kind}_fields, 0) AS {kind}_fields" for kind in kinds),
         """CASE
                WHEN text_fields > 0 THEN 'string'
                WHEN integer_fields > 0 AND decimal_fields = 0 THEN 'bigint'

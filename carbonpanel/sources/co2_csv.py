@@ -1,22 +1,27 @@
-"""The wide CO2 download: text lines in, typed rows and a verdict on every line out."""
+"""The wide CO2 download: text lines in, typed rows and a verdict on every line out.
+
+Spark's CSV parser only gets lines that a pattern has vetted. Left alone it would close a quote
+that a cut line left open, read ' 1' and '1f' as numbers, and fail the job on a hugely wide line.
+"""
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import spread
 from carbonpanel.sources.tables import CO2_MEASURES
 
 # The header of the current release. Every column that is not text or the year is a measure.
-CSV_COLUMNS = ("country", "iso_code", "year", *CO2_MEASURES, "cement_co2", "source_note")
+NEEDED_COLUMNS = ("country", "iso_code", "year", *CO2_MEASURES)
+CSV_COLUMNS = (*NEEDED_COLUMNS, "cement_co2", "source_note")
 TEXT_COLUMNS = ("country", "iso_code", "source_note")
 
 # How the publisher writes a missing value, besides leaving the field empty.
-MISSING_MARKERS = ("NaN", "NA")
+NOT_A_NUMBER, NOT_AVAILABLE = "NaN", "NA"
 
 SKIPPED, WRONG_WIDTH, BAD_VALUE, NO_CODE, LOADED = OUTCOMES = (
     "skipped",
@@ -27,12 +32,21 @@ SKIPPED, WRONG_WIDTH, BAD_VALUE, NO_CODE, LOADED = OUTCOMES = (
 )
 IS_REJECTED = f"outcome IN ('{WRONG_WIDTH}', '{BAD_VALUE}')"
 
-INFINITY = "double('inf')"
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+FIELD_KINDS = ("null", "integer", "decimal", "text")
+
+# Text made of these characters is a decimal number exactly if it can be cast to one.
+_DIGITS = "[-+.0-9eE]*+"
+_NUMBER = f"(?:{NOT_A_NUMBER}|{NOT_AVAILABLE}|{_DIGITS})"
+_NUMERIC_FIELD = f'(?:{_NUMBER}|"{_NUMBER}")'
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
-# A field that closes its quotes, if it opens any.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_CSV_OPTIONS = {
+    "escape": '"',
+    "nullValue": NOT_AVAILABLE,
+    "emptyValue": NOT_AVAILABLE,
+    "nanValue": NOT_A_NUMBER,
+    "columnNameOfCorruptRecord": "_misfit",
+}
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -48,81 +62,75 @@ def header_columns(lines: DataFrame) -> tuple[str, ...]:
     """The column names on the first line of `read_csv_files`, for releases with other columns."""
     first = lines.select("line").first()
     columns = tuple(next(csv.reader([first.line]))) if first else ()
-    missing = [name for name in ("country", "iso_code", "year", *CO2_MEASURES) if name not in columns]
-    if missing:
+    if missing := [name for name in NEEDED_COLUMNS if name not in columns]:
         raise ValueError(f"the download's header lacks {', '.join(missing)}")
     return columns
 
 
-def as_integer(text: str) -> str:
-    """SQL for the 64-bit integer that a field spells, else null. Blanks are not allowed."""
-    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)"
-
-
-def as_decimal(text: str) -> str:
-    """SQL for the number that a field spells. It is infinite if too large, or no decimal at all."""
-    return f"""CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN CAST({text} AS DOUBLE)
-                    WHEN {text} IS NOT NULL THEN {INFINITY} END"""
-
-
-def split_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """Add each line's `fields`, an array of text or null, and the `defect` of one that is no row."""
-    return _computed_once(_with_fields(lines, columns), lines.columns, "fields", "defect")
-
-
 def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """Add to each line its typed `columns` and its `outcome`: the first of OUTCOMES that applies."""
-    field = {name: f"fields[{place}]" for place, name in enumerate(columns)}
+    """Add to each line its typed `columns`, and as `outcome` the first of OUTCOMES that applies."""
     measures = [name for name in columns if name not in (*TEXT_COLUMNS, "year")]
-    # One lambda for all measures, as a cast each makes a method too long for the JVM to compile.
-    numbers = f"transform(array({', '.join(map(field.get, measures))}), f -> {as_decimal('f')})"
-    parsed = _computed_once(
-        _with_fields(lines, columns),
-        lines.columns,
-        "fields",
-        "defect",
-        f"{as_integer(field['year'])} AS year",
-        f"{numbers} AS numbers",
+    types = {name: "DOUBLE" if name in measures else "STRING" for name in columns}
+    shape = [_ANY_FIELD if name in TEXT_COLUMNS else _NUMERIC_FIELD for name in columns]
+
+    values = {name: _text(name) for name in columns}
+    values |= {name: f"nanvl(record.`{name}`, NULL)" for name in measures}
+    values |= {"year": f"try_cast({_text('year')} AS BIGINT)"}
+    numbers = ", ".join(f"record.`{name}`" for name in measures)
+    has_bad_value = f"""
+        record IS NULL OR record._misfit IS NOT NULL
+        OR arrays_overlap(array({numbers}), array(double('inf'), double('-inf')))
+        OR ({_text("year")} IS NOT NULL AND {values["year"]} IS NULL)"""
+    outcome = (
+        F.when(_is_skipped(columns), SKIPPED)
+        .when(F.isnull("record") & ~_has_shape([_ANY_FIELD] * len(columns)), WRONG_WIDTH)
+        .when(F.expr(has_bad_value), BAD_VALUE)
+        .when(F.expr(f"{values['iso_code']} IS NULL"), NO_CODE)
+        .otherwise(LOADED)
     )
-    values = field | {"year": "year"} | {name: f"numbers[{n}]" for n, name in enumerate(measures)}
-    return parsed.selectExpr(
-        *lines.columns,
-        *(f"{value} AS `{name}`" for name, value in values.items()),
-        f"""CASE
-                WHEN defect IS NOT NULL THEN defect
-                WHEN {field["year"]} IS NOT NULL AND year IS NULL THEN '{BAD_VALUE}'
-                WHEN {INFINITY} IN (array_max(numbers), -array_min(numbers)) THEN '{BAD_VALUE}'
-                WHEN {field["iso_code"]} IS NULL THEN '{NO_CODE}'
-                ELSE '{LOADED}'
-            END AS outcome""",
+    return (
+        _with_record(lines, shape, types)
+        .withColumn("outcome", outcome)
+        .selectExpr(*lines.columns, *(f"{values[name]} AS `{name}`" for name in columns), "outcome")
     )
 
 
-def _with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spark's parser gets only lines of the right shape.
-
-    It would silently close a quote that a cut line left open, and fail the job on a huge line.
-    """
-    is_whole = F.col("line").rlike(rf"\A(?:{_FIELD},){{{len(columns) - 1}}}+{_FIELD}\z")
-    places = [f"field{place}" for place in range(len(columns))]
-    layout = ", ".join(f"{name} STRING" for name in (*places, "misfit"))
-    options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
-    record = F.from_csv(F.when(is_whole, F.col("line")), layout, options)
-    fields = (f"IF(record.{name} IN {MISSING_MARKERS}, NULL, record.{name})" for name in places)
+def classify_fields(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+    """The `position` and the `kind`, one of FIELD_KINDS, of each field on lines of right width."""
+    rows = lines.where(~_is_skipped(columns))
     return (
-        spread(lines, "line_id")
-        .withColumns({"record": record, "is_header": F.col("line") == ",".join(columns)})
+        _with_record(rows, [_ANY_FIELD] * len(columns), dict.fromkeys(columns, "STRING"))
+        .where("record IS NOT NULL")
+        .selectExpr(f"posexplode(array({', '.join(map(_text, columns))})) AS (offset, field)")
         .selectExpr(
-            *lines.columns,
-            f"array({', '.join(fields)}) AS fields",
-            f"""CASE
-                    WHEN line IS NULL OR line = '' OR is_header THEN '{SKIPPED}'
-                    WHEN record IS NULL OR record.misfit IS NOT NULL THEN '{WRONG_WIDTH}'
-                END AS defect""",
+            "offset + 1 AS position",
+            rf"""CASE
+                    WHEN field IS NULL THEN 'null'
+                    WHEN field NOT RLIKE r'\A{_DIGITS}\z' THEN 'text'
+                    WHEN field NOT LIKE '%.%' AND try_cast(field AS BIGINT) IS NOT NULL
+                        THEN 'integer'
+                    WHEN abs(try_cast(field AS DOUBLE)) < double('inf') THEN 'decimal'
+                    ELSE 'text'
+                END AS kind""",
         )
     )
 
 
-def _computed_once(frame: DataFrame, kept: Sequence[str], *costly: str) -> DataFrame:
-    """Select through a generator, which keeps Catalyst from copying the parser into filters."""
-    return frame.selectExpr(*kept, f"inline(array(struct({', '.join(costly)})))")
+def _with_record(lines: DataFrame, shape: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """Add the parsed `record`, which is null if the line's fields do not match `shape`."""
+    layout = ", ".join([*(f"`{name}` {kind}" for name, kind in types.items()), "_misfit STRING"])
+    record = F.from_csv(F.when(_has_shape(shape), F.col("line")), layout, _CSV_OPTIONS)
+    # Exploding one element keeps Catalyst from copying the parser into later filters.
+    return spread(lines, "line_id").withColumn("record", F.explode(F.array(record)))
+
+
+def _has_shape(fields: Sequence[str]) -> Column:
+    return F.col("line").rlike(rf"\A{','.join(fields)}\z")
+
+
+def _is_skipped(columns: Sequence[str]) -> Column:
+    return F.isnull("line") | F.col("line").isin("", ",".join(columns))
+
+
+def _text(column: str) -> str:
+    return f"IF(record.`{column}` = '{NOT_A_NUMBER}', NULL, record.`{column}`)"

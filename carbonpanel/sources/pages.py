@@ -21,22 +21,22 @@ COMPLETE, BAD_PAGE, MISSING_PAGE = "complete", "bad_page", "missing_page"
 _ONCE_PER_RESPONSE = "coalesce(position, 1) = 1"
 _HAS_FIGURE = "country_code IS NOT NULL AND value IS NOT NULL"
 
-# The code stays a variant until its JSON type is checked, since a number would pass as a string.
+# Headers and records are read with one schema, which holds the fields of both.
+_HEADER_FIELDS = "pages: DOUBLE"
 _RECORD_FIELDS = (
-    "country: STRUCT<value: STRING>",
-    "countryiso3code: VARIANT",
-    "date: STRING",
-    "value: DOUBLE",
+    "country: STRUCT<value: STRING>, countryiso3code: STRING, date: STRING, value: DOUBLE"
 )
-_HEADER_FIELD = "pages: STRING"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
 
-# The start of a body, up to the end of a header without nested objects or escapes.
-_PLAIN_HEADER = r'\A[ \r\n\t]*\[([ \r\n\t]*\{(?:[^{}"]++|"[^"\\]*+")*+\})'
+# What precedes a body's first closing brace, if that brace ends the header.
+_PLAIN_HEADER = r'\A\s*\[\s*\{(?:[^{"]++|"[^"\\]*+")*+\z'
+
+# The name of a record's code where that is no string or null. Spark would read 123 as '123'.
+_MISTYPED_CODE = r'"countryiso3code"(?=\s*+:\s*+[^"n])'
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
@@ -59,37 +59,26 @@ def parse_responses(responses: DataFrame, with_fields: bool = True) -> DataFrame
     The last two are null for a body that is not valid JSON or holds no array of records. Without
     `with_fields` the records are only counted, which is faster.
 
-    Putting the header in brackets makes a body an array of arrays, which one typed pass reads.
-    The few bodies that do not fit this are taken apart as variants, whatever their shape.
+    Putting the header in brackets makes a body an array of arrays of objects, which one typed
+    pass reads. The few bodies of any other shape are first rebuilt in that one from a variant.
     """
-    entry = f"STRUCT<{', '.join([_HEADER_FIELD, *(_RECORD_FIELDS if with_fields else ())])}>"
-    typed = F.from_json(
-        _enveloped(F.regexp_replace("body", _PLAIN_HEADER, "[[$1]")),
-        f"body ARRAY<ARRAY<{entry}>>, whole BOOLEAN, misfit STRING",
-        _STRICT_JSON,
-    )
-    fits = F.col("body").rlike(_PLAIN_HEADER) & F.expr("typed.whole AND typed.misfit IS NULL")
-    loose = F.when(fits, None).otherwise(F.try_parse_json(_enveloped(F.col("body"))))
-    loose_records = F.transform(
-        F.try_variant_get("loose", "$.body[1]", "ARRAY<VARIANT>"),
-        lambda record: F.from_json(F.to_json(record), entry, _STRICT_JSON),
-    )
-    head = [column for column in responses.columns if column != "body"]
+    fields = f"{_HEADER_FIELDS}, {_RECORD_FIELDS}" if with_fields else _HEADER_FIELDS
+    schema = f"body ARRAY<ARRAY<STRUCT<{fields}>>>, whole BOOLEAN, misfit STRING"
+
+    def typed(text: Column) -> Column:
+        return F.from_json(_enveloped(text), schema, _STRICT_JSON)
+
+    fits = F.expr("usual.whole IS TRUE AND usual.misfit IS NULL")
     return (
         spread(responses.where(f"http_status = {HTTP_OK}"), "response_id")
-        .withColumn("typed", typed)
-        .withColumns({"fits": fits, "loose": loose})
-        .select(
-            *head,
-            F.expr(
-                """IF(fits, try_cast(typed.body[0][0].pages AS DOUBLE),
-                      try_variant_get(loose, '$.body[0].pages', 'DOUBLE')) AS pages"""
-            ),
-            F.when(F.col("fits"), F.expr("get(typed.body, 1)"))
-            .when(F.try_variant_get("loose", "$.whole", "BOOLEAN"), loose_records)
-            .alias("records"),
+        .withColumn("usual", typed(_with_header_in_brackets()))
+        .withColumn("parts", F.when(fits, F.col("usual")).otherwise(typed(_rebuilt()))["body"])
+        .selectExpr(
+            *(column for column in responses.columns if column != "body"),
+            "get(get(parts, 0), 0).pages AS pages",
+            "array_size(get(parts, 1)) AS record_count",
+            "get(parts, 1) AS records",
         )
-        .withColumn("record_count", F.array_size("records"))
     )
 
 
@@ -104,9 +93,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     return parsed.selectExpr(*head, "posexplode_outer(records) AS (offset, record)").selectExpr(
         *head,
         "offset + 1 AS position",
-        """IF(schema_of_variant(record.countryiso3code) = 'STRING',
-              nullif(CAST(record.countryiso3code AS STRING), ''),
-              NULL) AS country_code""",
+        "nullif(record.countryiso3code, '') AS country_code",
         "record.country.value AS country_name",
         f"{year_of('record.date')} AS year",
         "record.value",
@@ -182,6 +169,23 @@ def followed_records(responses: DataFrame, wanted: str = "true") -> DataFrame:
     )
 
 
+def _with_header_in_brackets() -> Column:
+    """The body as `[[header], records]`; null if it takes more than two brackets to get there."""
+    header = F.substring_index("body", "}", 1)
+    rest = F.substr("body", F.length(header) + 2)
+    is_usual = header.rlike(_PLAIN_HEADER) & ~F.col("body").rlike(_MISTYPED_CODE)
+    return F.when(is_usual, F.concat(F.lit("["), header, F.lit("}]"), rest))
+
+
+def _rebuilt() -> Column:
+    """Any valid body as `[[header], records]`, with null for whatever has another JSON type."""
+    document = F.try_parse_json(_enveloped(F.regexp_replace("body", _MISTYPED_CODE, '"ignored"')))
+    header = F.try_variant_get(document, "$.body[0]", "MAP<STRING, VARIANT>")
+    records = F.try_variant_get(document, "$.body[1]", "ARRAY<MAP<STRING, VARIANT>>")
+    is_whole = F.try_variant_get(document, "$.whole", "BOOLEAN")
+    return F.when(is_whole, F.to_json(F.array(F.array(header), records)))
+
+
 def _enveloped(body: Column) -> Column:
     """Spark's parsers stop at the end of a value. An envelope makes them refuse trailing text."""
     return F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
