@@ -26,7 +26,7 @@ KEYLESS_REVISIONS = "co2_keyless_revisions"
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """Of the records read, some are rejected, some are regions without a code, the rest are kept."""
+    """Rows that are read but neither rejected nor kept are regions without a code."""
 
     rows_read: int
     rows_rejected: int
@@ -75,7 +75,7 @@ def refresh_co2(
 
 
 def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> MergeReport:
-    """Insert, update and delete raw rows as the revisions in force say. Merging again is harmless."""
+    """Insert, update and delete raw rows as the revisions in force say. Repeating is harmless."""
     table = warehouse.table(RAW, CO2_RAW)
     stored = table.read()
     in_force = materialize(revisions_in_force(revisions))

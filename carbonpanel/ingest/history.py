@@ -47,7 +47,7 @@ def restatements(indicators_raw: DataFrame) -> DataFrame:
 
 
 def release_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every measure that one release of raw CO2 rows adds to, removes from or revises in another."""
+    """Every measure that a new release of raw CO2 rows adds, removes or revises."""
 
     def measures(release: DataFrame, name: str) -> DataFrame:
         keyed = release.where(has_key(CO2_KEY)).selectExpr(*CO2_KEY, *CO2_MEASURES)

@@ -55,7 +55,8 @@ def indicator_batch(responses: DataFrame, years: tuple[int, int], run_time: date
         f"year BETWEEN {years[0]} AND {years[1]} AND {is_iso3('country_code')} "
         f"AND indicator_code IN {tuple(INDICATOR_COLUMNS)}",
     )
-    contents = dict.fromkeys(INDICATORS, "value") | {NAMING_INDICATOR: "struct(value, country_name)"}
+    contents = dict.fromkeys(INDICATORS, "value")
+    contents[NAMING_INDICATOR] = "struct(value, country_name)"
     cells = {
         column: f"IF(indicator_code = '{code}', {contents[column]}, NULL)"
         for code, column in INDICATOR_COLUMNS.items()

@@ -63,7 +63,7 @@ def compact_indicators(warehouse: Warehouse) -> int:
 
 
 def upsert_records(warehouse: Warehouse, records: DataFrame) -> UpsertReport:
-    """Merge polled records into the compacted table. A record counts if it is newer than its row."""
+    """Merge into the compacted table those polled records that are newer than their row."""
     table = warehouse.table(RAW, INDICATORS_RAW)
     stored = table.read()
     polled = current_records(records).selectExpr(

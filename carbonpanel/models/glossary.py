@@ -47,8 +47,8 @@ _COLUMNS = {
         f"{rules.TRANSITIONING} from {rules.TRANSITIONING_FROM}%, "
         f"otherwise or if unknown {rules.FOSSIL_DEPENDENT}."
     ),
-    "co2_yoy_change_mt": "co2_mt minus that of the country's previous row, which may be years back.",
-    "co2_yoy_change_pct": "co2_yoy_change_mt over the previous co2_mt: a fraction, not a percentage.",
+    "co2_yoy_change_mt": "co2_mt minus that of the country's previous row, of whatever year.",
+    "co2_yoy_change_pct": "The change over the previous co2_mt: a fraction, not a percentage.",
     "fossil_share_yoy_change": "fossil_share minus that of the country's previous row.",
     "co2_rank": "Place within the year by co2_mt; 1 is the largest.",
     "co2_per_capita_rank": "Place within the year by CO2 per inhabitant; 1 is the largest.",

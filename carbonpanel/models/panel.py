@@ -33,7 +33,8 @@ def country_years(co2_raw: DataFrame) -> DataFrame:
 
 def latest_indicators(indicators_raw: DataFrame) -> DataFrame:
     """The five indicators of each code and year, as of its latest load."""
-    return latest_maxima(STG_INDICATORS.apply(indicators_raw).drop("country_name"), GRAIN, LOADED_AT)
+    staged = STG_INDICATORS.apply(indicators_raw).drop("country_name")
+    return latest_maxima(staged, GRAIN, LOADED_AT)
 
 
 def enriched_years(co2_raw: DataFrame, indicators_raw: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def latest_maxima(
         for column in frame.columns
         if column not in keys
     } | dict(extra or {})
-    return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    named = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    return frame.groupBy(*keys).agg(*named)
 
 
 def last_rows(

@@ -66,7 +66,8 @@ def build_models(
     runner = runner or Runner(warehouse.spark)
     models = graph.select(*selectors)
     for wave in graph.waves(models):
-        runner.run(*(Step(model.name, partial(_publish, warehouse, model, run_time)) for model in wave))
+        steps = (Step(model.name, partial(_publish, warehouse, model, run_time)) for model in wave)
+        runner.run(*steps)
     return [model.name for model in models]
 
 

@@ -58,7 +58,8 @@ def run_daily(
     runner.run(*_loads(warehouse, delivery, run_time))
     report = build_gated(warehouse, run_time, runner)
     if report.passed:
-        runner.run(Step(PUBLISH_CATALOG, lambda: publish_catalog(warehouse, report.row_counts).name))
+        sizes = report.row_counts
+        runner.run(Step(PUBLISH_CATALOG, lambda: publish_catalog(warehouse, sizes).name))
     return report
 
 

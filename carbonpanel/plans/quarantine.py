@@ -34,12 +34,10 @@ def build_with_quarantine(warehouse: Warehouse, run_time: datetime) -> CheckRepo
     go to `<name>_quarantined`, with their `source`, the `reason` and their number of `copies`.
     """
     co2_checks = (*STG_CO2.checks, *INT_CO2_BY_SOURCE.ranges)
-    screenings = (
-        (STG_CO2, co2_checks, {"fossil_share": FOSSIL_SHARE}),
-        (STG_INDICATORS, STG_INDICATORS.checks, {}),
-    )
+    screen_co2 = partial(_screen, warehouse, STG_CO2, co2_checks, {"fossil_share": FOSSIL_SHARE})
+    screen_indicators = partial(_screen, warehouse, STG_INDICATORS, STG_INDICATORS.checks, {})
     Runner(warehouse.spark).run(
-        *(Step(screening[0].name, partial(_screen, warehouse, *screening)) for screening in screenings)
+        Step(STG_CO2.name, screen_co2), Step(STG_INDICATORS.name, screen_indicators)
     )
     build_models(warehouse, run_time, INTERMEDIATE, MARTS)
     return check_models(warehouse)
@@ -67,7 +65,7 @@ def verdicts(
         .groupBy(*GRAIN, LOADED_AT)
         .agg(F.expr("count(1) AS versions"))
         .groupBy(*GRAIN)
-        .agg(F.expr(f"max({LOADED_AT}) AS latest"), F.expr(f"max_by(versions, {LOADED_AT}) AS versions"))
+        .agg(F.max(LOADED_AT).alias("latest"), F.max_by("versions", LOADED_AT).alias("versions"))
     )
     return distinct.join(splittable(latest_loads), GRAIN, "left").selectExpr(
         *staged.columns,

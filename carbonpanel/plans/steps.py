@@ -58,7 +58,9 @@ class Runner:
 class ResumableRunner(Runner):
     """Retries failed steps, and keeps finished ones' results in a journal that a restart reads."""
 
-    def __init__(self, journal: Folder, pause: timedelta | None = None, stop_after: str | None = None):
+    def __init__(
+        self, journal: Folder, pause: timedelta | None = None, stop_after: str | None = None
+    ):
         """`pause` overrides every step's own wait before a retry."""
         super().__init__(journal.spark)
         self._journal = journal
@@ -88,6 +90,6 @@ class ResumableRunner(Runner):
             try:
                 return step.action()
             except Exception:
-                log.exception("%s failed; %d retries left, next in %s", step.name, retries_left, pause)
+                log.exception("%s failed; %d retries left", step.name, retries_left)
                 time.sleep(pause.total_seconds())
         return step.action()

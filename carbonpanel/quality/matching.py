@@ -48,7 +48,10 @@ def near_misses(staged_co2: DataFrame, staged_indicators: DataFrame) -> DataFram
         unmatched.selectExpr("*", plain)
         .join(plainly_offered, ["plain_code", "reference_year"], "left")
         .groupBy("country_code", "plain_code")
-        .agg(F.expr("count(1) AS unmatched_years"), F.expr("count(is_offered) AS recoverable_years"))
+        .agg(
+            F.expr("count(1) AS unmatched_years"),
+            F.expr("count(is_offered) AS recoverable_years"),
+        )
         .where("recoverable_years > 0")
     )
 
@@ -60,10 +63,11 @@ def multiplied_keys(staged_co2: DataFrame, staged_indicators: DataFrame) -> Data
         F.expr("count(co2_mt) AS emission_rows"),
     )
     indicators = staged_indicators.groupBy(GRAIN).agg(F.expr("count(1) AS indicator_rows"))
+    product = "populated_rows * emission_rows * greatest(indicator_rows, 1)"
     return (
         co2.join(indicators, GRAIN, "left")
         .fillna(0, "indicator_rows")
-        .selectExpr("*", "populated_rows * emission_rows * greatest(indicator_rows, 1) AS fact_rows")
+        .selectExpr("*", f"{product} AS fact_rows")
         .where("fact_rows > 1")
     )
 

@@ -89,7 +89,7 @@ def code_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country-years that repeated rows multiply in the fact table, found without building it."""
+    """The country-years that repeats multiply in the fact table, found without building it."""
     return matching.multiplied_keys(*_staged_sources(spark, data_dir))
 
 

@@ -47,10 +47,11 @@ def current_records(records: DataFrame) -> DataFrame:
 
 def current_values(records: DataFrame) -> DataFrame:
     """One wide row per country and year, with the current value of each indicator."""
+    fetch_times = ", ".join(f"{column}.fetched_at" for column in INDICATORS)
     return current_records(records).selectExpr(
         "country_code",
         f"{NAMING_INDICATOR}.country_name",
         "year",
         *(f"{column}.value AS {column}" for column in INDICATORS),
-        f"greatest({', '.join(f'{column}.fetched_at' for column in INDICATORS)}) AS last_fetched_at",
+        f"greatest({fetch_times}) AS last_fetched_at",
     )

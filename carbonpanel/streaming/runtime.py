@@ -78,7 +78,7 @@ def _start(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB unless the session names a store: their state outgrows the heap."""
+    """Use RocksDB unless the session names a store, since the state would outgrow the heap."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return

@@ -15,9 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carbonpanel.sources.co2_csv import CSV_COLUMNS
-from carbonpanel.sources.tables import INDICATOR_COLUMNS, SCHEMAS, landed_path
+from carbonpanel.sources.tables import INDICATOR_CODES, SCHEMAS, landed_path
 
-RENEWABLE, RENEWABLE_POWER, ENERGY_USE, ACCESS, URBAN = INDICATOR_COLUMNS
+RENEWABLE = INDICATOR_CODES["renewable_energy_pct"]
+ACCESS = INDICATOR_CODES["electricity_access_pct"]
 HEADER = ",".join(CSV_COLUMNS)
 
 
@@ -44,7 +45,8 @@ def revision(number: int, released: float, row: dict, withdrawn: bool = False) -
 
 def record(code: object, date: object, value: object = 1.0, name: str | None = "Land") -> dict:
     """One observation as the indicator service spells it."""
-    return {"country": {"id": "X", "value": name}, "countryiso3code": code, "date": date, "value": value}
+    country = {"id": "X", "value": name}
+    return {"country": country, "countryiso3code": code, "date": date, "value": value}
 
 
 def polled(number: int, fetched: float, observation: dict, indicator: str = RENEWABLE) -> dict:

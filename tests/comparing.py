@@ -42,7 +42,7 @@ def plan_of(frame: DataFrame) -> str:
 
 def assert_same_rows(actual: pa.Table | DataFrame, wanted: pa.Table | DataFrame) -> None:
     """Equal column names and types, and equal rows up to order and the rounding of sums."""
-    got, wanted = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
+    got, wanted = _as_table(actual), _as_table(wanted)
     assert _columns(got) == _columns(wanted)
     assert got.num_rows == wanted.num_rows
     for got_row, wanted_row in zip(_sorted_rows(got), _sorted_rows(wanted), strict=True):
@@ -51,6 +51,10 @@ def assert_same_rows(actual: pa.Table | DataFrame, wanted: pa.Table | DataFrame)
         )
 
 
+def _as_table(rows: pa.Table | DataFrame) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz")[0]) for field in table.schema]
 

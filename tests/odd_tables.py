@@ -14,7 +14,7 @@ NAMES = (None, "Alder", "alder", 'Birch, "Old"', "Žižka", "Ω" * 300)
 YEARS = (None, 1950, 1989, 1990, 1991, 1999, 2000, *range(2012, 2028), 9999)
 SERIES = (*tables.INDICATOR_COLUMNS, builders.RENEWABLE, "XX.OTHER")
 
-BAD_BODIES = (None, "", "<html>", "{}", '[{"message":[]}]', '[{"pages":9},null]', '[{"pages":9},[]]')
+BAD_BODIES = (None, "", "<html>", "{}", '[{"message":[]}]', '[{"pages":9},null]', "[{},[]]")
 BAD_NUMBERS = ("..", "<0.001", " 1", "1 ", "1d", "0x1p3", "inf", "1e999", "-1e999", "1,5", "+", "١")
 GOOD_NUMBERS = ("NaN", "NA", "", "1e3", "+.5", "5.", "-0", "007", "99999999999999999999")
 
@@ -58,7 +58,8 @@ class OddRows(Random):
     def line(self) -> str | None:
         row = self.co2_row() | {"source_note": self.choice(NAMES)}
         if self.random() < 0.3:
-            row[self.choice(("year", "gdp", "cement_co2"))] = self.choice(BAD_NUMBERS + GOOD_NUMBERS)
+            column = self.choice(("year", "gdp", "cement_co2"))
+            row[column] = self.choice(BAD_NUMBERS + GOOD_NUMBERS)
         line = builders.csv_line(row.pop("iso_code"), **row)
         damaged = (None, "", builders.HEADER, line + ",", line[: self.randrange(len(line))])
         return self.choice(damaged) if self.random() < 0.1 else line
@@ -73,7 +74,8 @@ class OddRows(Random):
 
     def fetch(self, number: int) -> list[dict]:
         pages, series = self.randint(1, 3), SERIES[number % len(SERIES)]
-        answered = [page for page in range(pages + 2) for _ in range(self.choice((0, 1, 1, 1, 1, 2)))]
+        answers = self.choices((0, 1, 2), weights=(1, 4, 1), k=pages + 2)
+        answered = [page for page, times in enumerate(answers) for _ in range(times)]
         return [
             builders.response(100 * number + turn, self.body(pages), page, series, fetch_id=number)
             | {"http_status": 503 if self.random() < 0.05 else 200}

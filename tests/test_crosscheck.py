@@ -50,8 +50,8 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
         session = slicing if tables == "odd_and_hot" else spark
         return QUERIES[name](session, folders[tables]).toArrow()
 
-    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
-    cases = [(params["tables"], params["name"]) for params in selected]
+    selected = [item.callspec for item in request.session.items if item.parent is request.node]
+    cases = [(call.params["tables"], call.params["name"]) for call in selected]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)

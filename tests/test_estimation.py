@@ -36,7 +36,8 @@ def ask(spark):
 
 def in_logs(years: pd.DataFrame) -> pd.DataFrame:
     rows = years.query("co2 > 0 and gdp > 0")
-    return rows.assign(x=np.log(rows.gdp / rows.population), y=np.log(rows.co2 / rows.population * 1e6))
+    income, emissions = rows.gdp / rows.population, rows.co2 / rows.population * 1e6
+    return rows.assign(x=np.log(income), y=np.log(emissions))
 
 
 def test_the_regression_equals_dense_least_squares(ask, folder, years):
@@ -48,25 +49,28 @@ def test_the_regression_equals_dense_least_squares(ask, folder, years):
     fit = ask(queries.per_capita_regression, folder).set_index("term")
     terms = ["intercept", "log_gdp_per_capita", *PERCENTAGES]
     assert list(fit.coefficient[terms]) == pytest.approx(coefficients, rel=1e-9)
-    assert list(fit.loc["intercept"])[1:] == pytest.approx(
-        [trains.sum(), (~trains).sum(), squared[trains].mean() ** 0.5, squared[~trains].mean() ** 0.5]
-    )
+    for name, part in (("train", squared[trains]), ("test", squared[~trains])):
+        assert set(fit[f"{name}_rows"]) == {len(part)}
+        assert list(fit[f"{name}_rmse"].unique()) == pytest.approx([math.sqrt(part.mean())])
 
 
 def test_a_regression_on_collinear_indicators_has_no_rows(spark, land):
     co2 = [co2_row("AAA", 2000 + n, 1 + n % 3, gdp=2.0 + n) for n in range(12)]
     indicators = [
-        indicator_row("AAA", 2000 + n, n % 5, electricity_access_pct=n * 0.1, urban_population_pct=90 - n * 0.7)
+        indicator_row("AAA", 2000 + n, n % 5)
+        | {"electricity_access_pct": n * 0.1, "urban_population_pct": 90 - n * 0.7}
         for n in range(12)
     ]
-    assert queries.per_capita_regression(spark, land(co2_raw=co2, indicators_raw=indicators)).isEmpty()
+    folder = land(co2_raw=co2, indicators_raw=indicators)
+    assert queries.per_capita_regression(spark, folder).isEmpty()
 
 
 def test_fixed_effects_equal_a_regression_on_dummies(ask, folder, years, caplog):
     caplog.set_level(logging.INFO, "carbonpanel")
     fit = ask(queries.urbanization_fixed_effects, folder)
     assert len(fit) == years.query("energy_use_per_capita_kgoe > 0").urban_population_pct.count()
-    design = pd.get_dummies(fit[["urban_population_pct", *KEY]], columns=KEY, dtype=float).to_numpy()
+    terms = fit[["urban_population_pct", *KEY]]
+    design = pd.get_dummies(terms, columns=KEY, dtype=float).to_numpy()
     coefficients = np.linalg.lstsq(design, fit.log_energy)[0]
     assert list(fit.slope.unique()) == pytest.approx([coefficients[0]], rel=1e-8)
     assert fit.fitted.to_numpy() == pytest.approx(design @ coefficients, abs=1e-9)
@@ -88,7 +92,8 @@ def test_a_slope_that_the_effects_absorb_is_null(ask, land):
 
 def test_robust_lines_sit_at_the_minimum_of_the_huber_loss(ask, folder, years):
     fits = ask(queries.robust_income_elasticity, folder).set_index("reference_year")
-    fitted = {year: rows for year, rows in in_logs(years).groupby("reference_year") if rows.x.nunique() >= 5}
+    by_year = in_logs(years).groupby("reference_year")
+    fitted = {year: rows for year, rows in by_year if rows.x.nunique() >= 5}
     assert sorted(fits.index) == sorted(fitted)
     for year, rows in fitted.items():
         fit = fits.loc[year]
@@ -142,7 +147,8 @@ def test_forecasts_beat_the_last_known_figure(ask, sample_dir, scale):
 @pytest.mark.parametrize("scale", ["0.01", "0.1"])
 def test_the_classifier_beats_the_commonest_class(ask, sample_dir, scale):
     rows = ask(queries.energy_profile_classifier, sample_dir(scale))
-    commonest, tested = rows.query("split == 'train'").known_profile.mode()[0], rows.query("split == 'test'")
+    commonest = rows.query("split == 'train'").known_profile.mode()[0]
+    tested = rows.query("split == 'test'")
     accuracy = (tested.known_profile == tested.predicted_profile).mean()
     assert accuracy >= (tested.known_profile == commonest).mean() + 0.1
 
@@ -158,20 +164,25 @@ def test_imputed_consumption_beats_assuming_no_trade(ask, sample_dir, scale):
 @pytest.mark.parametrize(
     ("query", "prediction", "table", "label", "last_known_year"),
     [
-        (queries.emissions_forecast, "forecast_mt", "co2_raw", "co2", 2019),
-        (queries.consumption_imputation, "predicted_mt", "co2_raw", "consumption_co2", 2015),
-        (queries.energy_profile_classifier, "predicted_profile", "indicators_raw", PERCENTAGES[0], 2015),
+        ("emissions_forecast", "forecast_mt", "co2_raw", "co2", 2019),
+        ("consumption_imputation", "predicted_mt", "co2_raw", "consumption_co2", 2015),
+        ("energy_profile_classifier", "predicted_profile", "indicators_raw", PERCENTAGES[0], 2015),
     ],
 )
 def test_odd_rows_get_a_prediction_that_later_labels_do_not_change(
     spark, land, query, prediction, table, label, last_known_year
 ):
     tables = odd_tables(seed=5)
-    relabelled = [row | {label: 77.0} if (row["year"] or 0) > last_known_year else row for row in tables[table]]
-    before, after = (
-        [value for *_, value in rows_of(query(spark, land(**landed)), *KEY, prediction)]
-        for landed in (tables, tables | {table: relabelled})
-    )
+    relabelled = [
+        row | {label: 77.0} if (row["year"] or 0) > last_known_year else row
+        for row in tables[table]
+    ]
+
+    def predictions(landed: dict[str, list[dict]]) -> list:
+        rows = getattr(queries, query)(spark, land(**landed))
+        return [value for *_, value in rows_of(rows, *KEY, prediction)]
+
+    before, after = predictions(tables), predictions(tables | {table: relabelled})
     assert before
     assert before == pytest.approx(after)
     assert all(isinstance(value, str) or 0 <= value < math.inf for value in before)

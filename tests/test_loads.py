@@ -93,7 +93,8 @@ def test_a_withdrawal_ends_a_version_and_a_repeated_figure_does_not(frame):
         revision(3, 3, co2_row("AAA", 2000, 1)),
         revision(4, 4, co2_row("AAA", 2000, None)),
     ]
-    versions = figure_versions(frame(CO2_RAW, [co2_row("AAA", 2000, 1)]), frame(CO2_REVISIONS, feed))
+    loaded = frame(CO2_RAW, [co2_row("AAA", 2000, 1)])
+    versions = figure_versions(loaded, frame(CO2_REVISIONS, feed))
     assert rows_of(versions.drop("iso_code", "year")) == [
         (1, 1, day(0), day(2), False),
         (2, 1, day(3), day(4), False),
@@ -173,7 +174,7 @@ def test_a_watermark_per_country_loads_no_year_twice(warehouse, load_raw, respon
     assert indicators.load_per_country(warehouse, responses, day(10)).isEmpty()
 
 
-def test_a_backfill_replaces_only_years_that_it_has_rows_for(warehouse, load_raw, stored, responses):
+def test_a_backfill_replaces_only_the_years_it_fetched(warehouse, load_raw, stored, responses):
     load_raw(indicators_raw=[indicator_row("OLD", year, 1) for year in (None, 2019, 2020, 2021)])
     for _ in range(2):
         indicators.backfill_years(warehouse, responses, (2019, 2020), day(9))
@@ -195,7 +196,8 @@ def test_compacting_twice_keeps_provenance_and_keyless_rows(warehouse, load_raw,
 
 
 def test_an_upsert_applies_only_records_newer_than_their_row(warehouse, frame, load_raw, stored):
-    load_raw(indicators_raw=[indicator_row(code, 2020, 1, load=5) for code in ("AAA", "BBB", "CCC")])
+    codes = ("AAA", "BBB", "CCC")
+    load_raw(indicators_raw=[indicator_row(code, 2020, 1, load=5) for code in codes])
     feed = [
         polled(1, 6, record("AAA", "2020", 0)),
         polled(2, 7, record("AAA", "2020", None)),

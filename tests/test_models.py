@@ -51,8 +51,10 @@ def test_missing_fuels_and_consumption_count_as_zero(model):
 
 def test_energy_classes_begin_at_20_and_50(model):
     shares = {2000: 50, 2001: 49.9, 2002: 20, 2003: 19.9, 2004: None}
-    co2 = [co2_row("AAA", year) for year in range(2000, 2006)] + [co2_row("BBB", 2000, population=0)]
-    indicators = [indicator_row(code, *share) for code in ("AAA", "WLD") for share in shares.items()]
+    co2 = [co2_row("AAA", year) for year in range(2000, 2006)]
+    co2.append(co2_row("BBB", 2000, population=0))
+    indicators = [indicator_row("AAA", year, share) for year, share in shares.items()]
+    indicators.append(indicator_row("WLD", 2000, 50))
     profile = model("int_countries_profile", co2, indicators)
     assert [label for _, label in rows_of(profile, "reference_year", "energy_profile")] == [
         "high_renewable",
@@ -71,7 +73,8 @@ def test_repeats_multiply_in_the_fact(model):
 
 
 def test_a_null_keeps_its_place_in_a_surrogate_key(spark):
-    pairs = small_frame(spark, [("a", None), (None, "a"), ("a", ""), (None, None)], "x STRING, y STRING")
+    rows = [("a", None), (None, "a"), ("a", ""), (None, None)]
+    pairs = small_frame(spark, rows, "x STRING, y STRING")
     assert pairs.selectExpr(surrogate_key("x", "y")).dropna().distinct().count() == 4
 
 
@@ -103,7 +106,11 @@ def test_ties_share_a_rank_and_unknown_shares_come_last(model):
 
 
 def test_the_dimension_holds_the_latest_populated_year_and_load(model):
-    co2 = [co2_row("AAA", 2000, gdp=5), co2_row("AAA", 2001, None), co2_row("AAA", 2002, population=0)]
+    co2 = [
+        co2_row("AAA", 2000, gdp=5),
+        co2_row("AAA", 2001, None),
+        co2_row("AAA", 2002, population=0),
+    ]
     indicators = [indicator_row("AAA", 2001, 90, load=1), indicator_row("AAA", 2001, 30, load=2)]
     dimension = model("dim_country", co2, indicators)
     columns = ("profile_year", "gdp_usd", "energy_profile")
@@ -161,7 +168,10 @@ def test_checks_count_rows_but_uniqueness_counts_values(spark):
     [(-1, 0, "pass"), (24, 0, "pass"), (24, 1, "warn"), (48, 0, "warn"), (48, 1, "error")],
 )
 def test_a_source_is_stale_only_above_its_limit(frame, hours, microseconds, status):
-    sources = {CO2_RAW: frame(CO2_RAW, [co2_row("AAA", 2000)]), INDICATORS_RAW: frame(INDICATORS_RAW, [])}
+    sources = {
+        CO2_RAW: frame(CO2_RAW, [co2_row("AAA", 2000)]),
+        INDICATORS_RAW: frame(INDICATORS_RAW, []),
+    }
     ages = source_ages(sources, day(0) + timedelta(hours=hours, microseconds=microseconds))
     assert rows_of(ages, "source_table", "status") == [(CO2_RAW, status), (INDICATORS_RAW, "error")]
 

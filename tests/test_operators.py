@@ -121,7 +121,8 @@ def test_the_top_places_include_every_tie(scores):
 
 def test_medians_are_exact_beyond_the_sketch(spark):
     random = Random(1)
-    groups = {size: [random.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 7, 60_000)}
+    sizes = (1, 2, 7, 60_000)
+    groups = {size: [random.lognormvariate(0, 3) for _ in range(size)] for size in sizes}
     groups[0] = [1.0] * 30_000 + [3.0] * 30_000
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
     medians = exact_medians(small_frame(spark, rows, "key INT, x DOUBLE"), "key", "x", "median")
@@ -131,7 +132,10 @@ def test_medians_are_exact_beyond_the_sketch(spark):
 @pytest.mark.parametrize("max_gathered", [0, 30, 1000], ids=["joined", "mixed", "gathered"])
 def test_widening_gives_every_combination_of_repeats(spark, max_gathered):
     random = Random(2)
-    rows = [(random.choice("aaaaabcd"), random.randrange(6), random.choice("xy"), n % 9) for n in range(90)]
+    rows = [
+        (random.choice("aaaaabcd"), random.randrange(6), random.choice("xy"), random.randrange(9))
+        for _ in range(90)
+    ]
     found = defaultdict(lambda: defaultdict(list))
     for code, year, label, value in rows:
         found[code, year][label].append(value)

@@ -165,7 +165,8 @@ def test_a_refresh_recomputes_only_revised_countries(warehouse, frame, load_raw,
             ("AAA", 10, day(2)),
             ("BBB", 10, day(1)),
         ]
-        assert published("fct_emissions_trend", "country_code", "co2_yoy_change_mt", "updated_at") == [
+        changes = ("country_code", "co2_yoy_change_mt", "updated_at")
+        assert published("fct_emissions_trend", *changes) == [
             ("AAA", None, day(2)),
             ("AAA", 6, day(2)),
             ("BBB", None, day(1)),

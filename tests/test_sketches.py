@@ -56,7 +56,8 @@ def test_daily_coverage_is_close_to_the_distinct_counts(spark, folder):
     coverage = rows_of(queries.approx_daily_coverage(spark, folder))
     assert [row[:2] for row in coverage] == sorted(days.value_counts().items())
     for start, _, *estimates in coverage:
-        seen = (records.country_code[days == start], observations[days == start], observations[days <= start])
+        today, so_far = days == start, days <= start
+        seen = (records.country_code[today], observations[today], observations[so_far])
         assert estimates == pytest.approx([len(part.drop_duplicates()) for part in seen], rel=0.03)
 
 
@@ -87,8 +88,10 @@ def test_the_most_reloaded_codes_are_found(spark, folder):
 
 
 def test_frequent_codes_stand_out_among_more_codes_than_are_tracked(spark):
-    code = """CASE WHEN id % 1000 < 333 THEN 'third' WHEN id % 1000 < 343 THEN 'just enough'
-                   WHEN id % 1000 < 351 THEN 'too few' ELSE CAST(id AS STRING) END AS country_code"""
+    code = """CASE WHEN id % 1000 < 333 THEN 'third'
+                   WHEN id % 1000 < 343 THEN 'just enough'
+                   WHEN id % 1000 < 351 THEN 'too few'
+                   ELSE CAST(id AS STRING) END AS country_code"""
     found = sketches.frequent_codes(spark.range(1_000_000).selectExpr(code))
     estimates = dict(rows_of(found, "country_code", "estimated_rows"))
     assert estimates == pytest.approx({"third": 333_000, "just enough": 10_000}, abs=1000)

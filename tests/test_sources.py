@@ -68,7 +68,8 @@ def test_a_download_without_the_needed_columns_is_refused(spark, tmp_path):
 def test_one_odd_field_decides_the_inferred_type(frame):
     lines = [GOOD_LINE] * 50 + [csv_line("AAA", 2000, "0.5", gdp="..")]
     schema = inferred_schema(frame(CO2_CSV_LINES, numbered(lines)), {"gdp": "double"})
-    types = {name: rest for name, *rest in rows_of(schema, "column_name", "inferred_type", "landed_type")}
+    rows = rows_of(schema, "column_name", "inferred_type", "landed_type")
+    types = {name: both for name, *both in rows}
     assert types["year"] == ["bigint", None]
     assert types["co2"] == types["cement_co2"] == ["double", None]
     assert types["gdp"] == ["string", "double"]

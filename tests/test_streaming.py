@@ -107,7 +107,8 @@ def test_a_fact_goes_when_its_new_revision_does_not_qualify(load_raw, deliver):
     load_raw(indicators_raw=[indicator_row("AAA", 2000, 50)])
     facts = deliver("revisions_to_fact", [revision(1, 1, co2_row("AAA", 2000))])
     assert rows_of(facts, "energy_profile") == [("high_renewable",)]
-    emptied, stale = revision(2, 3, co2_row("AAA", 2000, None)), revision(3, 2, co2_row("AAA", 2000))
+    emptied = revision(2, 3, co2_row("AAA", 2000, None))
+    stale = revision(3, 2, co2_row("AAA", 2000))
     assert deliver("revisions_to_fact", [emptied], [stale]).isEmpty()
 
 
