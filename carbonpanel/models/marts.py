@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carbonpanel.functions import rules
 from carbonpanel.functions.clock import instant
 from carbonpanel.models.definition import GRAIN, TableModel
-from carbonpanel.models.intermediate import INT_CO2_BY_SOURCE, INT_COUNTRIES_PROFILE
+from carbonpanel.models.intermediate import INT_CO2_BY_SOURCE
 from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
 from carbonpanel.operators.merging import last_rows, latest_maxima
 from carbonpanel.operators.ranking import with_ranks
+from carbonpanel.operators.repeating import repeat_rows
 from carbonpanel.operators.sequence import with_neighbours
 from carbonpanel.operators.slicing import plan_slicing
 from carbonpanel.quality.checks import AcceptedRange, NotNull, Unique
@@ -39,17 +41,27 @@ _RANKED_BY = {
 _PROFILE_ORDER = ("reference_year", "population", "gdp_usd", "co2_per_unit_energy", "country_name")
 
 
-def emissions_fact(profile: DataFrame, by_source: DataFrame, run_time: datetime) -> DataFrame:
-    """Pair each profile row with each emissions row of its country and year."""
-    return profile.join(by_source.drop("country_name"), GRAIN).selectExpr(
+def emissions_fact(
+    co2: DataFrame, indicators: DataFrame, by_source: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Each profile row paired with each emissions row of its key, clustered by country and year.
+
+    Of an indicator row the fact needs only the energy class. So reloads are counted per class
+    instead of being joined one by one, as in the profile view, and become rows again at the end.
+    """
+    profile = co2.where("population > 0").select(*GRAIN, "country_name", "population", "gdp_usd")
+    energy_class = F.expr(f"{rules.energy_profile('renewable_energy_pct')} AS energy_profile")
+    loads = indicators.groupBy(*GRAIN, energy_class).agg(F.expr("count(1) AS copies"))
+    paired = profile.join(by_source.drop("country_name"), GRAIN).join(loads, GRAIN, "left")
+    counted = paired.selectExpr(
         f"{rules.EMISSION_ID} AS emission_id",
         "country_code",
         "country_name",
         "reference_year",
         "population",
         "gdp_usd",
-        "gdp_per_capita_usd",
-        "energy_profile",
+        f"{rules.GDP_PER_CAPITA} AS gdp_per_capita_usd",
+        f"coalesce(energy_profile, '{rules.FOSSIL_DEPENDENT}') AS energy_profile",
         "co2_mt",
         "fossil_co2_mt",
         "fossil_share",
@@ -57,18 +69,20 @@ def emissions_fact(profile: DataFrame, by_source: DataFrame, run_time: datetime)
         *(f"{fuel}_share" for fuel in rules.FUELS),
         "emissions_trade_gap_mt",
         f"{instant(run_time)} AS updated_at",
+        "coalesce(copies, 1) AS copies",
     )
+    return repeat_rows(counted, "copies", GRAIN)
 
 
 def emissions_trend(fact: DataFrame) -> DataFrame:
     """Each stored fact row's change from its country's previous row, whatever year that is.
 
-    The rows come out clustered by country and year, from the window's own shuffle.
+    The window leaves the rows clustered by country and year, so storing them needs no shuffle.
     """
     # Exact copies may follow one another in any order. Ordering them by file lets them be sliced.
     with_file = fact.selectExpr("*", "xxhash64(input_file_name()) AS file")
     in_order = plan_slicing(with_file, ["country_code"], [*_TREND_ORDER, "file"])
-    sequenced = with_neighbours(with_file, in_order, ["co2_mt", "fossil_share"], clustered=True)
+    sequenced = with_neighbours(with_file, in_order, ["co2_mt", "fossil_share"])
     return sequenced.selectExpr(
         "emission_id",
         "country_code",
@@ -131,9 +145,8 @@ FCT_CO2_EMISSIONS = TableModel(
     name="fct_co2_emissions",
     layer=MARTS,
     description="Profile and emissions by source for each country and year.",
-    inputs=(INT_COUNTRIES_PROFILE.name, INT_CO2_BY_SOURCE.name),
+    inputs=(STG_CO2.name, STG_INDICATORS.name, INT_CO2_BY_SOURCE.name),
     compute=emissions_fact,
-    cluster_by=tuple(GRAIN),
     passed_on=("emission_id", "country_code", *_TREND_ORDER, "population", "updated_at"),
     checks=(
         Unique("emission_id"),

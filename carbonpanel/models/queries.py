@@ -12,6 +12,7 @@ from carbonpanel.models.definition import TableModel, ViewModel
 from carbonpanel.models.panel import publish_panel
 from carbonpanel.plans.build import build_models
 from carbonpanel.sources.tables import DEFAULT_RUN_TIME
+from carbonpanel.storage.warehouse import Warehouse
 
 
 def stg_co2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,6 @@ def _stored_mart(
     spark: SparkSession, data_dir: str, model: TableModel, run_time: datetime
 ) -> DataFrame:
     """Only this mart is published; the models before it are derived on the way."""
-    warehouse = sandbox_with(spark, data_dir, *graph.SOURCES)
-    rows = graph.landed_models(spark, data_dir, run_time).rows(model.name)
-    table = model.relation(warehouse)
-    table.replace(model.arranged(warehouse, rows))
+    table = model.relation(Warehouse.sandbox(spark))
+    table.replace(graph.landed_models(spark, data_dir, run_time).rows(model.name))
     return table.read()

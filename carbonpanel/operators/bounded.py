@@ -43,15 +43,6 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
-def partitions_for(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
-    """One partition per core, unless that leaves each below `smallest` or above `largest`.
-
-    For shuffles that adaptive execution must not coalesce. It goes by compressed bytes, and so
-    would put the near-identical rows of a hot key back into one task.
-    """
-    return max(1, min(spark.sparkContext.defaultParallelism, size // smallest), size // largest)
-
-
 def spread(scan: DataFrame, unique_id: str) -> DataFrame:
     """Deal a scan's rows out to all cores before costly parsing, unless it occupies them already.
 

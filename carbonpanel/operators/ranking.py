@@ -24,7 +24,7 @@ def with_ranks(frame: DataFrame, keys: Sequence[str], values: Mapping[str, str])
     result, slicings = _prepared(frame, keys, values)
     for name, slicing in slicings.items():
         rank = f"CAST(rank() OVER ({_descending(slicing)}) AS BIGINT)"
-        if not slicing.has_cuts:
+        if not slicing.cuts:
             result = result.selectExpr("*", f"{rank} AS {name}")
             continue
         within_slice = _by_slice(result, slicing).selectExpr("*", f"{rank} AS _rank")
@@ -47,7 +47,7 @@ def with_standings(
         tied = f"sum({weight}) OVER ({_descending(slicing)} RANGE CURRENT ROW)"
         down_to_here = f"sum({weight}) OVER ({_descending(slicing)} RANGE UNBOUNDED PRECEDING)"
         standing = f"struct({down_to_here} - {tied} AS above, {tied} AS tied)"
-        if not slicing.has_cuts:
+        if not slicing.cuts:
             result = result.selectExpr("*", f"{standing} AS {name}")
             continue
         within_slice = _by_slice(result, slicing).selectExpr("*", f"{standing} AS _standing")
@@ -110,7 +110,7 @@ def _prepared(
 ) -> tuple[DataFrame, dict[str, Slicing]]:
     """Each value's slicing, and the rows, which are shuffled right away if no group is cut."""
     planned = plan_slicings(frame, keys, [[value] for value in values.values()])
-    if keys and not planned[0].has_cuts:
+    if keys and not planned[0].cuts:
         frame = frame.repartition(planned[0].partitions, *keys)
     return frame, dict(zip(values, planned, strict=True))
 
@@ -123,7 +123,7 @@ def _by_slice(frame: DataFrame, slicing: Slicing) -> DataFrame:
 
 
 def _partition(slicing: Slicing) -> Sequence[str]:
-    return [*slicing.keys, SLICE, "_salt"] if slicing.has_cuts else slicing.keys
+    return [*slicing.keys, SLICE, "_salt"] if slicing.cuts else slicing.keys
 
 
 def _descending(slicing: Slicing) -> str:

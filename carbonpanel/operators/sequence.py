@@ -10,36 +10,28 @@ from carbonpanel.operators.slicing import GROUP, SLICE, Slicing
 
 
 def with_neighbours(
-    frame: DataFrame,
-    slicing: Slicing,
-    carried: Sequence[str],
-    amount: str = "1L",
-    clustered: bool = False,
+    frame: DataFrame, slicing: Slicing, carried: Sequence[str], amount: str = "1L"
 ) -> DataFrame:
     """Add what precedes and follows each row in its group, in the slicing's order, nulls first.
 
     `previous` and `next` are structs of the neighbouring rows' `carried` columns, and null at the
     ends of a group. `running_total` sums `amount` up to and including the row. Spark computes
     only those of the three that are used. Rows that tie in the order meet in one task.
-
-    If `clustered`, the window's shuffle is by range, so the rows come out sorted as a whole.
     """
     row = f"struct({', '.join(carried)})"
-    partition = [*slicing.keys, SLICE] if slicing.has_cuts else slicing.keys
+    partition = [*slicing.keys, SLICE] if slicing.cuts else slicing.keys
     window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(slicing.order)}"
 
-    sliced = slicing.assign(frame) if slicing.has_cuts else frame
-    if clustered:
-        sliced = sliced.repartitionByRange(slicing.partitions, *partition)
-    elif slicing.has_cuts:
-        sliced = sliced.repartition(slicing.partitions, *partition)
+    sliced = frame
+    if slicing.cuts:
+        sliced = slicing.assign(frame).repartition(slicing.partitions, *partition)
     within_slice = sliced.selectExpr(
         "*",
         f"lag({row}) OVER ({window}) AS previous",
         f"lead({row}) OVER ({window}) AS next",
         f"sum({amount}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS running_total",
     )
-    if not slicing.has_cuts:
+    if not slicing.cuts:
         return within_slice
     return slicing.attach(within_slice, _carried_over(frame, slicing, row, amount)).selectExpr(
         *frame.columns,

@@ -16,9 +16,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
-from carbonpanel.operators.bounded import partitions_for
 from carbonpanel.operators.searching import with_count_below
 
 # A group is hot above the number of rows in this setting. If it is unset, a group is hot above
@@ -30,7 +29,8 @@ ALWAYS_HOT_ABOVE = 4_000_000
 MAX_CUTS = 2**15 - 1
 _MIN_SLICES_PER_GROUP = 4
 _SAMPLES_PER_CUT = 16
-_ROWS_PER_PARTITION = (20_000, 2_000_000)
+_TASKS_PER_CORE = 4
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
 _EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 SLICE = "_slice"
@@ -38,22 +38,27 @@ GROUP = "_group"
 ON_CUT = f"({SLICE} % 2 = 1)"
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """An array of ascending `points`, a row's `position` among them, and each one's group hash."""
+
+    points: Column
+    position: Column
+    hashes: Sequence[int]
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Where the groups of `keys` are cut along the ascending SQL expressions in `order`.
 
-    `partitions` is a fitting number of tasks for all the rows.
+    `partitions` is a fitting number of tasks for all the rows. Left to choose, adaptive execution
+    would go by compressed bytes, and put a hot key's near-identical rows back into one task.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     partitions: int
-    cuts: Column | None = None
-    hashes_of_cut_groups: Sequence[int] = ()
-
-    @property
-    def has_cuts(self) -> bool:
-        return self.cuts is not None
+    cuts: Cuts | None = None
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add each row's SLICE, which never falls along the order of its group.
@@ -61,9 +66,8 @@ class Slicing:
         Rows between two cuts get an even number. Rows equal to a cut get an odd number of their
         own, so a value that very many rows share is kept apart from all other values.
         """
-        position = F.expr(_position(self.keys, self.order))
-        placed = frame.withColumns({"_cuts": self.cuts, "_at": position})
-        searched = with_count_below(placed, "_past", "_cuts", len(self.hashes_of_cut_groups), "_at")
+        placed = frame.withColumns({"_cuts": self.cuts.points, "_at": self.cuts.position})
+        searched = with_count_below(placed, "_past", "_cuts", len(self.cuts.hashes), "_at")
         return searched.selectExpr(
             *frame.columns, f"2 * _past + CAST(get(_cuts, _past) <=> _at AS INT) AS {SLICE}"
         )
@@ -73,7 +77,7 @@ class Slicing:
 
         A group with n cuts has at most 2n + 1 slices, so there are at most 3 * MAX_CUTS rows.
         """
-        hashes = ", ".join(f"{value}L" for value in sorted(set(self.hashes_of_cut_groups)))
+        hashes = ", ".join(f"{value}L" for value in sorted(set(self.cuts.hashes)))
         sliced = self.assign(frame.where(f"{_hash(self.keys)} IN ({hashes})"))
         return sliced.groupBy(SLICE, self._group()).agg(*map(F.expr, aggregates))
 
@@ -100,7 +104,7 @@ def plan_slicings(
     """
     rows = frame.count()
     hot_above = _hot_group_rows(frame.sparkSession, rows)
-    partitions = partitions_for(frame.sparkSession, rows, *_ROWS_PER_PARTITION)
+    partitions = _partition_count(frame.sparkSession, rows)
     uncut = [Slicing(keys, order, partitions) for order in orders]
     if rows <= hot_above:
         return uncut
@@ -129,6 +133,11 @@ def _hot_group_rows(spark: SparkSession, rows: int) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, None) or default)
 
 
+def _partition_count(spark: SparkSession, rows: int) -> int:
+    busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(min(busy, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS, 1)
+
+
 def _cuts_as_json(positions: str, stride: int) -> Column:
     """As JSON, thousands of cuts return to Spark as one constant and not as a call each."""
     ordered = F.sort_array(F.collect_list(positions))
@@ -136,12 +145,13 @@ def _cuts_as_json(positions: str, stride: int) -> Column:
     return F.to_json(F.slice(evenly_spaced, 1, MAX_CUTS), _EXACT_TIMESTAMPS)
 
 
-def _with_cuts(uncut: Slicing, cuts: str, cut_type: DataType) -> Slicing:
+def _with_cuts(uncut: Slicing, cuts: str, cut_type: StructType) -> Slicing:
     hashes = [cut["hash"] for cut in json.loads(cuts)]
     if not hashes:
         return uncut
-    parsed = F.from_json(F.lit(cuts), ArrayType(cut_type), _EXACT_TIMESTAMPS)
-    return replace(uncut, cuts=F.sort_array(parsed), hashes_of_cut_groups=hashes)
+    points = F.sort_array(F.from_json(F.lit(cuts), ArrayType(cut_type), _EXACT_TIMESTAMPS))
+    position = F.expr(_position(uncut.keys, uncut.order)).cast(cut_type.toNullable())
+    return replace(uncut, cuts=Cuts(points, position, hashes))
 
 
 def _hash(keys: Sequence[str]) -> str:

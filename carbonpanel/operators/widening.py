@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.joining import splittable
+from carbonpanel.operators.repeating import repeat_rows
 
 MAX_GATHERED_ROWS = 1_000
 
@@ -50,13 +51,22 @@ def _widen_by_gathering(
 
 
 def _widen_by_joining(long: DataFrame, keys: list[str], cells: Mapping[str, str]) -> DataFrame:
-    """Pad missing cells with a null row, because Spark can only split hot keys of inner joins."""
+    """Equal cells are joined once, with their number of copies.
+
+    Missing ones are padded with a null row, because Spark only splits hot keys of inner joins.
+    """
     counts = (F.expr(f"count({cell}) AS {name}") for name, cell in cells.items())
     census = long.groupBy(keys).agg(*counts)
-    wide = splittable(census.select(keys))
+    wide = splittable(census.selectExpr(*keys, "1L AS copies"))
     for name, cell in cells.items():
         present = long.selectExpr(*keys, f"{cell} AS {name}").where(f"{name} IS NOT NULL")
-        missing = census.where(f"{name} = 0").select(keys)
-        padded = present.unionByName(missing, allowMissingColumns=True)
-        wide = wide.join(padded, keys).hint("rebalance")
-    return wide
+        missing = census.where(f"{name} = 0").selectExpr(*keys, f"NULL AS {name}", "1L AS count")
+        wide = (
+            wide.join(present.groupBy(*keys, name).count().unionByName(missing), keys)
+            .withColumn("copies", F.expr("copies * count"))
+            .drop("count")
+            .hint("rebalance")
+        )
+    # Clustering by a hash of the whole row keeps a hot key's different rows apart.
+    scattered = wide.selectExpr("*", "xxhash64(*) AS _scatter")
+    return repeat_rows(scattered, "copies", ["_scatter"]).drop("_scatter")

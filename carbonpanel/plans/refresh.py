@@ -41,7 +41,7 @@ def refresh_revised_countries(
         run_time,
     )
     fact, trend = FCT_CO2_EMISSIONS.relation(warehouse), FCT_EMISSIONS_TREND.relation(warehouse)
-    new_facts = fact.stage(FCT_CO2_EMISSIONS.arranged(warehouse, recomputed.rows(fact.name)))
+    new_facts = fact.stage(recomputed.rows(fact.name))
     fact.replace(new_facts, of_other_countries(fact))
     trend.replace(emissions_trend(new_facts.read()), of_other_countries(trend))
     return report

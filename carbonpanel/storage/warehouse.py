@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import SparkSession
@@ -69,10 +68,6 @@ class Warehouse:
         views = (self.view(layer, name) for layer, name in self._names(View.KIND))
         return [view for view in views if view.exists()]
 
-    def raw_bytes(self) -> int:
-        """The size of the raw layer, from which all other layers' sizes follow."""
-        return sum(self.table(*place).size_bytes() for place in self._names(Table.KIND, [RAW]))
-
     def unused_folders(self) -> list[str]:
         """Data of replaced versions and failed writes, which may go once no job is running."""
         used = {
@@ -86,9 +81,9 @@ class Warehouse:
         folders = (write.children() if write.path in used_in_part else [write] for write in writes)
         return [folder.path for folder in chain(*folders) if folder.path not in used]
 
-    def _names(self, kind: str, layers: Sequence[str] = LAYERS) -> list[tuple[str, str]]:
+    def _names(self, kind: str) -> list[tuple[str, str]]:
         return [
             (layer, name)
-            for layer in layers
+            for layer in LAYERS
             for name in (self.root / f"{kind}s" / self.namespace(layer)).names()
         ]

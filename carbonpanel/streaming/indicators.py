@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carbonpanel.functions.clock import utc_floor
 from carbonpanel.functions.rules import energy_profile, is_iso3, year_of
 from carbonpanel.models.staging import STG_INDICATORS
-from carbonpanel.operators.joining import splittable
+from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.merging import last_rows
 from carbonpanel.operators.sequence import with_neighbours
 from carbonpanel.operators.slicing import plan_slicing
@@ -98,9 +98,9 @@ def report_profile_changes(
         stored = history.read()
         touched = stored.where(f"batch = {mark.token}").select(INDICATOR_KEY).distinct()
         affected = (
-            stored.join(splittable(touched), INDICATOR_KEY, "left_semi")
-            .groupBy(shares.columns)
+            stored.groupBy(shares.columns)
             .agg(F.expr(f"min(batch) = {mark.token} AS is_new"))
+            .join(broadcast_if_small(touched), INDICATOR_KEY, "left_semi")
         )
         changes.apply(_changes_to_publish(materialize(affected)), mark)
         if len(history.folders()) > MAX_PENDING_BATCHES:

@@ -13,7 +13,7 @@ from carbonpanel.models.staging import IS_STAGED_CO2, STAGED_CO2_COLUMNS, STG_CO
 from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.merging import column_maxima, last_rows
 from carbonpanel.sources.revisions import REVISION_ORDER
-from carbonpanel.sources.tables import CO2_RAW, INDICATOR_KEY, INDICATORS_RAW
+from carbonpanel.sources.tables import CO2_RAW, INDICATORS_RAW
 from carbonpanel.storage.relations import Mark
 from carbonpanel.storage.scratch import materialize
 from carbonpanel.storage.warehouse import LIVE, RAW, Warehouse
@@ -33,9 +33,10 @@ def keep_revised_facts(
 
     def write(batch: DataFrame, mark: Mark) -> None:
         changed = materialize(batch, warehouse.spark)
-        keys = changed.select(GRAIN).toDF(*INDICATOR_KEY)
-        stored = warehouse.table(RAW, INDICATORS_RAW).read().join(keys, INDICATOR_KEY, "left_semi")
-        rows = changed.join(latest_indicators(stored), GRAIN, "left").selectExpr(
+        stored = latest_indicators(warehouse.table(RAW, INDICATORS_RAW).read())
+        # If the batch is small enough to broadcast, Spark applies this filter before aggregating.
+        needed = stored.join(changed.select(GRAIN), GRAIN, "left_semi")
+        rows = changed.join(needed, GRAIN, "left").selectExpr(
             f"{rules.EMISSION_ID} AS emission_id",
             *GRAIN,
             "revision_id",

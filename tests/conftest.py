@@ -24,7 +24,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = open_session("local[*]", TEST_SETTINGS)
+    """All local cores, and a second attempt for every failed task."""
+    session = open_session("local[*,2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import hashlib
 from datetime import timedelta
-from itertools import pairwise
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.rules import surrogate_key
 from carbonpanel.ingest.landed import adopt_raw_tables
 from carbonpanel.models import graph
+from carbonpanel.models.definition import GRAIN
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.plans.build import build_models
 from carbonpanel.quality.checks import AcceptedRange, NotNull, Unique, evaluate
@@ -117,15 +118,15 @@ def test_the_dimension_holds_the_latest_populated_year_and_load(model):
     assert rows_of(dimension, *columns) == [(2001, None, "transitioning")]
 
 
-def test_fact_and_trend_files_hold_separate_ranges_of_countries(warehouse, sample_dir):
+def test_fact_and_trend_keep_each_country_together_in_one_sorted_file(warehouse, sample_dir):
     adopt_raw_tables(warehouse, sample_dir("0.1"), *graph.SOURCES)
     build_models(warehouse, day(9), "+fct_emissions_trend")
     for name in ("fct_co2_emissions", "fct_emissions_trend"):
-        files = graph.relation(warehouse, name).read().groupBy("_metadata.file_name")
-        spans = files.agg(F.min("country_code").alias("low"), F.max("country_code").alias("high"))
-        ranges = rows_of(spans, "low", "high")
-        assert len(ranges) > 1
-        assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+        paths = graph.relation(warehouse, name).read().inputFiles()
+        files = [pd.read_parquet(path, columns=GRAIN) for path in paths]
+        assert len(files) > 1
+        assert all(rows.set_index(GRAIN).index.is_monotonic_increasing for rows in files)
+        assert pd.concat(rows.country_code.drop_duplicates() for rows in files).is_unique
 
 
 def test_staging_filters_and_columns_reach_the_scan(spark, sample_dir, setting):
@@ -141,13 +142,26 @@ def test_three_rankings_share_one_shuffle(spark, sample_dir):
     assert plan_of(ranking).count("Exchange") == 1
 
 
-@pytest.mark.usefixtures("eager_skew_splitting")
-def test_a_much_reloaded_key_is_split_in_both_joins_of_the_fact(frame):
+@pytest.fixture
+def reloaded(frame, eager_skew_splitting):
+    """The models when one of two keys was loaded 20,000 times."""
     co2 = frame(CO2_RAW, [co2_row("AAA", 2000), co2_row("BBB", 2000)])
     loads = frame(INDICATORS_RAW, [indicator_row("AAA", 2000, n % 97) for n in range(20_000)])
-    fact = graph.ModelFrames(co2, loads.repartition(4), day(9)).rows("fct_co2_emissions")
-    assert len(fact.collect()) == 20_001
-    assert plan_of(fact).count("skew=true") == 2
+    return graph.ModelFrames(co2, loads.repartition(4), day(9))
+
+
+def test_the_profile_splits_a_much_reloaded_key(reloaded):
+    profile = reloaded.rows("int_countries_profile")
+    assert len(profile.collect()) == 20_001
+    assert "skew=true" in plan_of(profile)
+
+
+def test_the_fact_spreads_a_much_reloaded_key(reloaded, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    by_task = reloaded.rows("fct_co2_emissions").groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in rows_of(by_task, "count")]
+    assert sum(sizes) == 20_001
+    assert max(sizes) < 20_000 / 3
 
 
 def test_checks_count_rows_but_uniqueness_counts_values(spark):

@@ -15,6 +15,7 @@ from carbonpanel.operators.joining import splittable
 from carbonpanel.operators.merging import latest_maxima
 from carbonpanel.operators.nearest import nearest_neighbours
 from carbonpanel.operators.ranking import exact_medians, top_ranked, with_ranks, with_standings
+from carbonpanel.operators.repeating import repeat_rows
 from carbonpanel.operators.sequence import with_neighbours
 from carbonpanel.operators.slicing import HOT_GROUP_ROWS, SLICE, plan_slicing
 from carbonpanel.operators.widening import widen
@@ -150,6 +151,13 @@ def test_widening_gives_every_combination_of_repeats(spark, max_gathered):
     assert sorted(rows_of(wide), key=repr) == sorted(combinations, key=repr)
 
 
+def test_rows_are_repeated_exactly_across_chunk_boundaries(spark):
+    counts = [(str(copies), copies) for copies in (1, 2, 999, 1000, 1001, 2000, 1_002_002)]
+    repeated = repeat_rows(small_frame(spark, counts, "key STRING, n BIGINT"), "n", ["key"])
+    assert repeated.columns == ["key"]
+    assert rows_of(repeated.groupBy("key").count()) == sorted(counts)
+
+
 def test_older_rows_fill_no_null_of_the_latest(spark):
     rows = [("a", 1, 9, 9, 9), ("a", 2, 1, None, None), ("a", 2, 0, 2, None)]
     frame = small_frame(spark, rows, "key STRING, time INT, x INT, y INT, z INT")

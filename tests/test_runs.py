@@ -179,5 +179,5 @@ def test_the_catalog_describes_every_column_and_its_lineage(spark, land):
     assert all(entry.description and entry.column_description for entry in entries)
     key = next(entry for entry in entries if entry.relation == "fct_co2_emissions")
     assert (key.column_name, key.checks, key.row_count) == ("emission_id", "unique, not_null", 4)
-    assert key.reads == "int_countries_profile, int_co2_by_source"
+    assert key.reads == "stg_co2, stg_indicators, int_co2_by_source"
     assert key.read_by == "fct_emissions_trend, fct_country_ranking"
