@@ -52,7 +52,8 @@ def standings(years: DataFrame) -> DataFrame:
 
     Nothing is sorted or shuffled by year. Each row looks itself up in its year's quantiles.
     """
-    measures = {"co2": "co2_mt", "per_capita": rules.MEGATONNES_PER_CAPITA}
+    # Negated, so that those who emit more are the ones below a row in its year's quantiles.
+    measures = {"co2": "-co2_mt", "per_capita": f"-{rules.MEGATONNES_PER_CAPITA}"}
     values = years.selectExpr(*GRAIN, *(f"{sql} AS {name}" for name, sql in measures.items()))
     midpoints = [(n + 0.5) / _GRID_SIZE for n in range(_GRID_SIZE)]
     grids = values.groupBy("reference_year").agg(
@@ -61,13 +62,10 @@ def standings(years: DataFrame) -> DataFrame:
     )
     search = values.join(broadcast_if_small(grids), "reference_year")
     for name in measures:
-        search = with_count_below(
-            search, f"{name}_at", f"{name}_grid", _GRID_SIZE, name, or_equal=True
-        )
+        grid = F.col(f"{name}_grid")
+        search = with_count_below(search, f"{name}_at", grid, _GRID_SIZE, F.col(name))
     return search.selectExpr(
-        *GRAIN,
-        "countries",
-        *(f"1 - {name}_at / {_GRID_SIZE} AS {name}_standing" for name in measures),
+        *GRAIN, "countries", *(f"{name}_at / {_GRID_SIZE} AS {name}_standing" for name in measures)
     )
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from carbonpanel.cli.commands import FAILED, OK
 from carbonpanel.cli.parser import build_parser
 from carbonpanel.session import open_session
+from carbonpanel.storage.relations import NotPublished
+
+log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -14,4 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carbonpanel").setLevel(logging.INFO)
     spark = open_session(options.master, dict(options.conf))
-    return options.command(spark, options) or 0
+    try:
+        return options.command(spark, options) or OK
+    except NotPublished as missing:
+        log.error("%s", missing)
+        return FAILED

@@ -51,8 +51,8 @@ def run(spark: SparkSession, options: Namespace) -> int:
 
 def load_co2(spark: SparkSession, options: Namespace) -> None:
     """Replace the raw CO2 table by a download."""
-    lines, columns = _download(spark, options)
-    co2.refresh_co2(_warehouse(spark, options), lines, _run_time(options), columns)
+    lines, layout = _download(spark, options)
+    co2.refresh_co2(_warehouse(spark, options), lines, _run_time(options), layout)
 
 
 def load_indicators(spark: SparkSession, options: Namespace) -> None:
@@ -174,12 +174,12 @@ def _run_time(options: Namespace) -> datetime:
     return options.run_time or datetime.now(UTC)
 
 
-def _download(spark: SparkSession, options: Namespace) -> tuple[DataFrame, tuple[str, ...]]:
+def _download(spark: SparkSession, options: Namespace) -> tuple[DataFrame, co2_csv.Layout]:
     if options.csv_lines:
         lines = tables.read_parquet(spark, options.csv_lines, tables.CO2_CSV_LINES)
-        return lines, co2_csv.CSV_COLUMNS
+        return lines, co2_csv.CURRENT_LAYOUT
     lines = co2_csv.read_csv_files(spark, options.csv_files)
-    return lines, co2_csv.header_columns(lines)
+    return lines, co2_csv.read_layout(lines)
 
 
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:

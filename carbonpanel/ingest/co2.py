@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -46,7 +45,7 @@ def refresh_co2(
     warehouse: Warehouse,
     lines: DataFrame,
     run_time: datetime,
-    columns: Sequence[str] = co2_csv.CSV_COLUMNS,
+    layout: co2_csv.Layout = co2_csv.CURRENT_LAYOUT,
 ) -> RefreshReport:
     """Replace the raw table by a download's well-formed rows that have a country code.
 
@@ -55,7 +54,7 @@ def refresh_co2(
     """
     seen = Observation()
     is_kept = f"outcome = '{co2_csv.LOADED}'"
-    parsed = co2_csv.parse_lines(lines, columns).observe(
+    parsed = co2_csv.parse_lines(lines, layout).observe(
         seen,
         F.expr(f"count_if(outcome != '{co2_csv.SKIPPED}') AS rows_read"),
         F.expr(f"count_if({co2_csv.IS_REJECTED}) AS rows_rejected"),
@@ -67,7 +66,7 @@ def refresh_co2(
     table = warehouse.table(RAW, CO2_RAW)
     kept, rejected = table.stage_both(rows, is_kept)
     warehouse.table(RAW, REJECTED_LINES).replace(rejected.select(*lines.columns, "outcome"))
-    table.replace(kept.select(*columns, LOADED_AT))
+    table.replace(kept.select(*layout, LOADED_AT))
 
     report = RefreshReport(**seen.get, rows_loaded=kept.rows)
     log.info("%s: %s", table.name, report)

@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 POINTS_PER_CELL = 50_000
 SAMPLES_PER_CELL = 32
 MAX_CELLS = 2**14
+_MIN_POINTS_PER_TASK = 2_000
 _POINTS_PER_BLOCK = 64
 
 
@@ -110,20 +111,24 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
 
 def _candidates(points: DataFrame, axes: list[str], wanted: int) -> DataFrame:
     """For each point, the `wanted` nearest of each cell that could hold one of its nearest."""
-    cells = _plan_cells(points, axes, wanted)
+    rows, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    cell_count = min(max(rows // POINTS_PER_CELL, 2 * cores), MAX_CELLS)
+    cells = _plan_cells(points.select(axes), cell_count * SAMPLES_PER_CELL / max(rows, 1), wanted)
+    # The search is heavy and its rows are light, so adaptive execution would use too few tasks.
+    tasks = max(min(cell_count, rows // _MIN_POINTS_PER_TASK), 1)
 
     def to_home_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             home = np.zeros(len(batch), dtype=np.int64)
-            for cell, rows in cells.reached(batch[axes].to_numpy()):
-                home[rows] = cell
+            for cell, inside in cells.reached(batch[axes].to_numpy()):
+                home[inside] = cell
             yield batch.assign(home=home)
 
     def to_reachable_cells(members: pd.DataFrame) -> pd.DataFrame:
         at = members[axes].to_numpy()
         _, distances = _search(at, at, wanted)
         visits = cells.reached(at, _reach(distances))
-        return pd.concat(members.iloc[rows].assign(cell=cell) for cell, rows in visits)
+        return pd.concat(members.iloc[near].assign(cell=cell) for cell, near in visits)
 
     def answer_visitors(visitors: pd.DataFrame) -> pd.DataFrame:
         members = visitors[visitors["home"] == visitors["cell"]].sort_values("name")
@@ -140,20 +145,19 @@ def _candidates(points: DataFrame, axes: list[str], wanted: int) -> DataFrame:
     homed = f"{points.schema.toDDL()}, home BIGINT"
     return (
         points.mapInPandas(to_home_cells, homed)
+        .repartition(tasks, "home")
         .groupBy("home")
         .applyInPandas(to_reachable_cells, f"{homed}, cell BIGINT")
+        .repartition(tasks, "cell")
         .groupBy("cell")
         .applyInPandas(answer_visitors, "name STRING, neighbour STRING, distance DOUBLE")
     )
 
 
-def _plan_cells(points: DataFrame, axes: list[str], wanted: int) -> Region:
-    rows = points.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    cells = min(max(rows // POINTS_PER_CELL, 2 * cores), MAX_CELLS)
-    size = cells * SAMPLES_PER_CELL
-    sample = points.select(axes).sample(min(1.0, size / max(rows, 1)), seed=0).collect()
-    return Region.around(np.array(sample).reshape(-1, len(axes)), max(SAMPLES_PER_CELL, wanted))
+def _plan_cells(points: DataFrame, fraction: float, wanted: int) -> Region:
+    """The sample has about SAMPLES_PER_CELL * MAX_CELLS points at most."""
+    sample = points.sample(min(fraction, 1.0), seed=0).toArrow().to_pandas().to_numpy()
+    return Region.around(sample, max(SAMPLES_PER_CELL, wanted))
 
 
 def _search(members: np.ndarray, askers: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:

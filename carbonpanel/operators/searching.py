@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_count_below(
-    frame: DataFrame, name: str, ascending: str, length: int, value: str, or_equal: bool = False
+    frame: DataFrame, name: str, ascending: Column, length: int, value: Column
 ) -> DataFrame:
     """Add as `name` how many of the at most `length` elements of an array are below a value.
 
     Each halving is a projection of its own. A lambda over the array would be shorter, but Spark
     interprets lambdas, which makes them many times slower.
     """
-    below = "<=" if or_equal else "<"
+    count = F.col(name)
     frame = frame.withColumn(name, F.lit(0))
     for bit in reversed(range(length.bit_length())):
         step = 2**bit
-        is_passed = f"get({ascending}, {name} + {step - 1}) {below} {value}"
-        frame = frame.withColumn(name, F.expr(f"{name} + IF({is_passed}, {step}, 0)"))
+        is_passed = F.get(ascending, count + (step - 1)) < value
+        frame = frame.withColumn(name, count + F.when(is_passed, step).otherwise(0))
     return frame

@@ -10,28 +10,26 @@ The cuts only balance the work: any cuts, or none, give the same result.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from carbonpanel.operators.searching import with_count_below
 
-# A group is hot above the number of rows in this setting. If it is unset, a group is hot above
-# one core's share of all rows, within the two limits below.
+# A group is hot above the number of rows in this setting. If it is unset, that number follows
+# from the table's size and the cluster's, within the two limits below.
 HOT_GROUP_ROWS = "spark.carbonpanel.hotGroupRows"
 NEVER_HOT_UP_TO = 200_000
-ALWAYS_HOT_ABOVE = 4_000_000
+ALWAYS_HOT_ABOVE = 8_000_000
 
 MAX_CUTS = 2**15 - 1
 _MIN_SLICES_PER_GROUP = 4
 _SAMPLES_PER_CUT = 16
 _TASKS_PER_CORE = 4
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
-_EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 SLICE = "_slice"
 GROUP = "_group"
@@ -66,11 +64,11 @@ class Slicing:
         Rows between two cuts get an even number. Rows equal to a cut get an odd number of their
         own, so a value that very many rows share is kept apart from all other values.
         """
-        placed = frame.withColumns({"_cuts": self.cuts.points, "_at": self.cuts.position})
-        searched = with_count_below(placed, "_past", "_cuts", len(self.cuts.hashes), "_at")
-        return searched.selectExpr(
-            *frame.columns, f"2 * _past + CAST(get(_cuts, _past) <=> _at AS INT) AS {SLICE}"
-        )
+        points, at, past = self.cuts.points, F.col("_at"), F.col("_past")
+        placed = frame.withColumn("_at", self.cuts.position)
+        searched = with_count_below(placed, "_past", points, len(self.cuts.hashes), at)
+        is_on_cut = F.get(points, past).eqNullSafe(at)
+        return searched.select(*frame.columns, (2 * past + is_on_cut.cast("int")).alias(SLICE))
 
     def summarize(self, frame: DataFrame, *aggregates: str) -> DataFrame:
         """One row per SLICE of each GROUP that is cut.
@@ -103,7 +101,7 @@ def plan_slicings(
     is sliced later: the stored table which that one is derived from will do.
     """
     rows = frame.count()
-    hot_above = _hot_group_rows(frame.sparkSession, rows)
+    hot_above = _hot_group_rows(frame.sparkSession, rows, len(orders))
     partitions = _partition_count(frame.sparkSession, rows)
     uncut = [Slicing(keys, order, partitions) for order in orders]
     if rows <= hot_above:
@@ -120,16 +118,17 @@ def plan_slicings(
         .selectExpr("*", "count(1) OVER (PARTITION BY at0.hash) AS sampled")
         .where(F.col("sampled") > hot_above * fraction)
     )
-    chosen = hot_sample.select(*(_cuts_as_json(name, stride) for name in positions)).first()
+    chosen = hot_sample.select(*(_every_nth(name, stride) for name in positions)).toArrow()
     return [
-        _with_cuts(slicing, cuts, hot_sample.schema[name].dataType)
-        for slicing, name, cuts in zip(uncut, positions, chosen, strict=True)
+        replace(slicing, cuts=_cuts(frame.sparkSession, chosen.select([name]), positions[name]))
+        for slicing, name in zip(uncut, positions, strict=True)
     ]
 
 
-def _hot_group_rows(spark: SparkSession, rows: int) -> int:
-    fair_share = rows // spark.sparkContext.defaultParallelism
-    default = min(max(fair_share, NEVER_HOT_UP_TO), ALWAYS_HOT_ABOVE)
+def _hot_group_rows(spark: SparkSession, rows: int, orders: int) -> int:
+    """Slicing costs every core about one more pass per order, so a group must outweigh that."""
+    break_even = min((1 + orders) * rows // spark.sparkContext.defaultParallelism, rows // 5)
+    default = min(max(break_even, NEVER_HOT_UP_TO), ALWAYS_HOT_ABOVE)
     return int(spark.conf.get(HOT_GROUP_ROWS, None) or default)
 
 
@@ -138,20 +137,19 @@ def _partition_count(spark: SparkSession, rows: int) -> int:
     return max(min(busy, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS, 1)
 
 
-def _cuts_as_json(positions: str, stride: int) -> Column:
-    """As JSON, thousands of cuts return to Spark as one constant and not as a call each."""
+def _every_nth(positions: str, stride: int) -> Column:
     ordered = F.sort_array(F.collect_list(positions))
     evenly_spaced = F.filter(ordered, lambda _, index: index % stride == stride - 1)
-    return F.to_json(F.slice(evenly_spaced, 1, MAX_CUTS), _EXACT_TIMESTAMPS)
+    return F.slice(evenly_spaced, 1, MAX_CUTS).alias(positions)
 
 
-def _with_cuts(uncut: Slicing, cuts: str, cut_type: StructType) -> Slicing:
-    hashes = [cut["hash"] for cut in json.loads(cuts)]
+def _cuts(spark: SparkSession, points: pa.Table, position: Column) -> Cuts | None:
+    """`points` holds one array. As a subquery it stays out of the plan's text and tree."""
+    hashes = points.column(0)[0].values.field("hash").to_pylist()
     if not hashes:
-        return uncut
-    points = F.sort_array(F.from_json(F.lit(cuts), ArrayType(cut_type), _EXACT_TIMESTAMPS))
-    position = F.expr(_position(uncut.keys, uncut.order)).cast(cut_type.toNullable())
-    return replace(uncut, cuts=Cuts(points, position, hashes))
+        return None
+    constant = spark.createDataFrame(points)
+    return Cuts(constant.scalar(), position.cast(constant.schema[0].dataType.elementType), hashes)
 
 
 def _hash(keys: Sequence[str]) -> str:

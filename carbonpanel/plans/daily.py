@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from carbonpanel.models.graph import MODELS
 from carbonpanel.plans.build import GATES, CheckReport, build_gated, build_models, check_models
 from carbonpanel.plans.catalog import publish_catalog
 from carbonpanel.plans.steps import ResumableRunner, Runner, Step
-from carbonpanel.sources.co2_csv import CSV_COLUMNS
+from carbonpanel.sources.co2_csv import CURRENT_LAYOUT, Layout
 from carbonpanel.sources.tables import INDICATORS_RAW
 from carbonpanel.storage.warehouse import RAW, Warehouse
 
@@ -32,7 +31,7 @@ class Delivery:
 
     co2_lines: DataFrame
     indicator_responses: DataFrame
-    co2_columns: Sequence[str] = CSV_COLUMNS
+    co2_layout: Layout = field(default_factory=lambda: CURRENT_LAYOUT)
 
 
 def last_scheduled_time(now: datetime) -> datetime:
@@ -72,7 +71,7 @@ def run_ungated(warehouse: Warehouse, delivery: Delivery, run_time: datetime) ->
 
 def _loads(warehouse: Warehouse, delivery: Delivery, run_time: datetime) -> tuple[Step, Step]:
     def co2() -> dict:
-        return asdict(refresh_co2(warehouse, delivery.co2_lines, run_time, delivery.co2_columns))
+        return asdict(refresh_co2(warehouse, delivery.co2_lines, run_time, delivery.co2_layout))
 
     def indicators() -> dict:
         report = load_indicators(warehouse, delivery.indicator_responses, run_time)

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.sources import co2_csv, pages
+from carbonpanel.sources.co2_csv import CURRENT_LAYOUT, Layout
 
 
-def line_outcomes(lines: DataFrame, columns: Sequence[str] = co2_csv.CSV_COLUMNS) -> DataFrame:
+def line_outcomes(lines: DataFrame, layout: Layout = CURRENT_LAYOUT) -> DataFrame:
     """Per CSV file, how many lines a load would skip, reject, drop for lack of a code, and load."""
     counts = (f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in co2_csv.OUTCOMES)
-    parsed = co2_csv.parse_lines(lines, columns)
+    parsed = co2_csv.parse_lines(lines, layout)
     return parsed.groupBy("file_name").agg(*map(F.expr, ["count(1) AS line_count", *counts]))
 
 
 def inferred_schema(
-    lines: DataFrame, landed_types: Mapping[str, str], columns: Sequence[str] = co2_csv.CSV_COLUMNS
+    lines: DataFrame, landed_types: Mapping[str, str], columns: Collection[str] = CURRENT_LAYOUT
 ) -> DataFrame:
     """Each CSV column's type as all of its fields suggest it, beside the type it has now."""
     kinds = co2_csv.FIELD_KINDS

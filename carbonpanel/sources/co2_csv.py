@@ -7,18 +7,20 @@ that a cut line left open, read ' 1' and '1f' as numbers, and fail the job on a
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.bounded import spread
+from carbonpanel.operators.bounded import collect_small, spread
 from carbonpanel.sources.tables import CO2_MEASURES
 
-# The header of the current release. Every column that is not text or the year is a measure.
-NEEDED_COLUMNS = ("country", "iso_code", "year", *CO2_MEASURES)
-CSV_COLUMNS = (*NEEDED_COLUMNS, "cement_co2", "source_note")
-TEXT_COLUMNS = ("country", "iso_code", "source_note")
+# A release's column names in order, each with its type. Only the year is a BIGINT.
+Layout = Mapping[str, str]
+
+_NEEDED = {"country": "STRING", "iso_code": "STRING", "year": "BIGINT"}
+_NEEDED |= dict.fromkeys(CO2_MEASURES, "DOUBLE")
+CURRENT_LAYOUT: Layout = _NEEDED | {"cement_co2": "DOUBLE", "source_note": "STRING"}
 
 # How the publisher writes a missing value, besides leaving the field empty.
 NOT_A_NUMBER, NOT_AVAILABLE = "NaN", "NA"
@@ -58,20 +60,27 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def header_columns(lines: DataFrame) -> tuple[str, ...]:
-    """The column names on the first line of `read_csv_files`, for releases with other columns."""
+def read_layout(lines: DataFrame) -> Layout:
+    """The layout that the header of `read_csv_files` announces.
+
+    A column that is new in this release holds numbers, unless any of its fields is text.
+    """
     first = lines.select("line").first()
-    columns = tuple(next(csv.reader([first.line]))) if first else ()
-    if missing := [name for name in NEEDED_COLUMNS if name not in columns]:
+    header = next(csv.reader([first.line])) if first else []
+    if missing := [name for name in _NEEDED if name not in header]:
         raise ValueError(f"the download's header lacks {', '.join(missing)}")
-    return columns
+    layout = {name: CURRENT_LAYOUT.get(name, "DOUBLE") for name in header}
+    if new := {place: name for place, name in enumerate(header, 1) if name not in CURRENT_LAYOUT}:
+        texts = classify_fields(lines, header).where("kind = 'text'").select("position").distinct()
+        layout |= {new[place]: "STRING" for (place,) in collect_small(texts) if place in new}
+    return layout
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """Add to each line its typed `columns`, and as `outcome` the first of OUTCOMES that applies."""
-    measures = [name for name in columns if name not in (*TEXT_COLUMNS, "year")]
-    types = {name: "DOUBLE" if name in measures else "STRING" for name in columns}
-    shape = [_ANY_FIELD if name in TEXT_COLUMNS else _NUMERIC_FIELD for name in columns]
+def parse_lines(lines: DataFrame, layout: Layout = CURRENT_LAYOUT) -> DataFrame:
+    """Add to each line its typed columns, and as `outcome` the first of OUTCOMES that applies."""
+    columns = list(layout)
+    measures = [name for name in columns if layout[name] == "DOUBLE"]
+    shape = [_ANY_FIELD if layout[name] == "STRING" else _NUMERIC_FIELD for name in columns]
 
     values = {name: _text(name) for name in columns}
     values |= {name: f"nanvl(record.`{name}`, NULL)" for name in measures}
@@ -89,13 +98,13 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataF
         .otherwise(LOADED)
     )
     return (
-        _with_record(lines, shape, types)
+        _with_record(lines, shape, {**layout, "year": "STRING"})
         .withColumn("outcome", outcome)
         .selectExpr(*lines.columns, *(f"{values[name]} AS `{name}`" for name in columns), "outcome")
     )
 
 
-def classify_fields(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+def classify_fields(lines: DataFrame, columns: Collection[str]) -> DataFrame:
     """The `position` and the `kind`, one of FIELD_KINDS, of each field on lines of right width."""
     rows = lines.where(~_is_skipped(columns))
     return (
@@ -116,10 +125,10 @@ def classify_fields(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> D
     )
 
 
-def _with_record(lines: DataFrame, shape: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+def _with_record(lines: DataFrame, shape: Sequence[str], layout: Layout) -> DataFrame:
     """Add the parsed `record`, which is null if the line's fields do not match `shape`."""
-    layout = ", ".join([*(f"`{name}` {kind}" for name, kind in types.items()), "_misfit STRING"])
-    record = F.from_csv(F.when(_has_shape(shape), F.col("line")), layout, _CSV_OPTIONS)
+    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in layout.items()), "_misfit STRING"])
+    record = F.from_csv(F.when(_has_shape(shape), F.col("line")), schema, _CSV_OPTIONS)
     # Exploding one element keeps Catalyst from copying the parser into later filters.
     return spread(lines, "line_id").withColumn("record", F.explode(F.array(record)))
 
@@ -128,7 +137,7 @@ def _has_shape(fields: Sequence[str]) -> Column:
     return F.col("line").rlike(rf"\A{','.join(fields)}\z")
 
 
-def _is_skipped(columns: Sequence[str]) -> Column:
+def _is_skipped(columns: Collection[str]) -> Column:
     return F.isnull("line") | F.col("line").isin("", ",".join(columns))
 
 

@@ -22,6 +22,10 @@ MAX_ROWS_PER_FILE = 4_000_000
 _PART = "part"
 
 
+class NotPublished(LookupError):
+    """A table or view was read before any job had published it."""
+
+
 class Mark(NamedTuple):
     """Names one write of one job, so that a repeated attempt can tell it already succeeded."""
 
@@ -81,7 +85,7 @@ class Relation:
     def _published(self) -> dict:
         record = self._latest()
         if not record:
-            raise LookupError(f"{self.namespace}.{self.name} has not been loaded or built yet")
+            raise NotPublished(f"{self.namespace}.{self.name} has not been loaded or built yet")
         return record
 
     def _add_version(self, base: dict, **content) -> None:

@@ -6,15 +6,13 @@ disagree after a stop. A function for each kind reads them apart.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carbonpanel.functions.rules import is_iso3
 from carbonpanel.models.staging import IS_STAGED_CO2, STAGED_CO2_COLUMNS
-from carbonpanel.sources.co2_csv import CSV_COLUMNS, IS_REJECTED, LOADED, parse_lines
+from carbonpanel.sources.co2_csv import CURRENT_LAYOUT, IS_REJECTED, LOADED, Layout, parse_lines
 from carbonpanel.sources.pages import flatten_responses
 from carbonpanel.sources.tables import LOADED_AT
 from carbonpanel.storage.warehouse import LIVE, Warehouse
@@ -30,14 +28,14 @@ def stage_csv_lines(
     warehouse: Warehouse,
     lines: DataFrame,
     interval: str | None = None,
-    columns: Sequence[str] = CSV_COLUMNS,
+    layout: Layout = CURRENT_LAYOUT,
 ) -> StreamingQuery:
     """Turn arriving lines into `staged_rows` and `rejected_lines`.
 
     Each batch's progress report counts the rejected ones.
     """
     rows = (
-        parse_lines(lines, columns)
+        parse_lines(lines, layout)
         .observe(PARSED_LINES, F.expr(f"count_if({IS_REJECTED}) AS rejected"))
         .where(f"{IS_REJECTED} OR (outcome = '{LOADED}' AND {IS_STAGED_CO2})")
         .withColumn(LOADED_AT, F.current_timestamp())

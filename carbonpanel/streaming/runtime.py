@@ -6,7 +6,7 @@ stopped. A stream runs every `interval`, or without one until it has caught up.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,13 @@ from carbonpanel.storage.warehouse import LIVE, Warehouse
 # A backlog is worked off in batches of about this size, each of which is a restart point.
 MAX_BATCH_BYTES = 32 * 2**30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State outgrows the heap, so it goes to RocksDB. Counting its rows would cost a read per write.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arriving(
@@ -64,7 +69,7 @@ def update_stream(
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write(batch, Mark(name, str(batch_id)))
     )
-    with _state_on_disk(warehouse.spark):
+    with _defaults(warehouse.spark, _STATE_DEFAULTS):
         return _start(warehouse, name, writer, interval)
 
 
@@ -77,13 +82,13 @@ def _start(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB unless the session names a store, since the state would outgrow the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those settings that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

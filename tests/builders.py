@@ -14,12 +14,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carbonpanel.sources.co2_csv import CSV_COLUMNS
+from carbonpanel.sources.co2_csv import CURRENT_LAYOUT
 from carbonpanel.sources.tables import INDICATOR_CODES, SCHEMAS, landed_path
 
 RENEWABLE = INDICATOR_CODES["renewable_energy_pct"]
 ACCESS = INDICATOR_CODES["electricity_access_pct"]
-HEADER = ",".join(CSV_COLUMNS)
+HEADER = ",".join(CURRENT_LAYOUT)
 
 
 def day(number: float) -> datetime:
@@ -77,7 +77,7 @@ def single_pages(records_by_indicator: Mapping[str, list[dict]]) -> list[dict]:
 def csv_line(code: str | None, year: object, co2: object = 10, **others) -> str:
     row = co2_row(code, year, co2, **others)
     text = io.StringIO()
-    csv.writer(text, lineterminator="").writerow(row.get(column) for column in CSV_COLUMNS)
+    csv.writer(text, lineterminator="").writerow(row.get(column) for column in CURRENT_LAYOUT)
     return text.getvalue()
 
 

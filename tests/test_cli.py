@@ -47,6 +47,7 @@ def test_the_daily_job_goes_from_files_to_prod_marts(spark, run, tmp_path, capsy
 
 def test_building_and_checking_are_separate_commands(spark, run, land, capsys):
     assert run("adopt", land(co2_raw=[co2_row("AAA", 2000, -1), co2_row("BBB", 2000)])) == 0
+    assert run("check") == 1
     assert run("build", "staging") == 0
     assert run("check", "stg_indicators") == 0
     assert run("check", "staging", "--store-failures") == 1

@@ -50,19 +50,24 @@ def test_fields_are_unquoted_and_typed_but_not_trimmed(frame):
 
 
 def test_csv_files_are_read_by_their_own_header(spark, tmp_path):
-    header = ("year", "methane", "iso_code", "country", *CO2_MEASURES)
-    lines = [",".join(header), "2001,7.5,AAA,Alder" + ",2" * len(CO2_MEASURES)]
+    header = ["year", "methane", "remark", "iso_code", "country", *CO2_MEASURES]
+    figures = ",2" * len(CO2_MEASURES)
+    lines = [",".join(header), f"2001,7.5,1,AAA,Alder{figures}", f"2002,,late,AAA,Alder{figures}"]
     (tmp_path / "co2.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     landed = co2_csv.read_csv_files(spark, str(tmp_path))
-    assert co2_csv.header_columns(landed) == header
-    loaded = co2_csv.parse_lines(landed, header).where("outcome != 'skipped'")
-    assert rows_of(loaded, "iso_code", "year", "methane", "co2") == [("AAA", 2001, 7.5, 2.0)]
+    layout = co2_csv.read_layout(landed)
+    assert list(layout) == header
+    loaded = co2_csv.parse_lines(landed, layout).where("outcome = 'loaded'")
+    assert rows_of(loaded, "year", "methane", "remark", "co2") == [
+        (2001, 7.5, "1", 2),
+        (2002, None, "late", 2),
+    ]
 
 
 def test_a_download_without_the_needed_columns_is_refused(spark, tmp_path):
     (tmp_path / "co2.csv").write_text("<html>Try again later</html>")
     with pytest.raises(ValueError, match="lacks country, iso_code"):
-        co2_csv.header_columns(co2_csv.read_csv_files(spark, str(tmp_path)))
+        co2_csv.read_layout(co2_csv.read_csv_files(spark, str(tmp_path)))
 
 
 def test_one_odd_field_decides_the_inferred_type(frame):
