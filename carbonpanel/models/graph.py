@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +79,14 @@ def select(*selectors: str) -> list[Model]:
     return [model for model in MODELS.values() if model.name in chosen]
 
 
-def waves(models: Iterable[Model]) -> list[list[Model]]:
-    """Group models so that each group reads only earlier ones and can be built side by side."""
-    remaining = list(models)
-    if not remaining:
+def waves(models: Sequence[Model]) -> list[list[Model]]:
+    """Group models, layer by layer, so that each group reads only earlier ones."""
+    if not models:
         return []
-    needed = {name for model in remaining for name in model.inputs}
-    last = [model for model in remaining if model.name not in needed]
-    return [*waves(model for model in remaining if model.name in needed), last]
+    needed = {name for model in models for name in model.inputs}
+    last_layer = [model for model in models if model.layer == models[-1].layer]
+    last = [model for model in last_layer if model.name not in needed]
+    return [*waves([model for model in models if model not in last]), last]
 
 
 def relation(warehouse: Warehouse, name: str) -> Table | View:

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from carbonpanel.operators.searching import with_count_below
 
-# A group is hot above the number of rows in this setting. If it is unset, that number follows
-# from the table's size and the cluster's, within the two limits below.
+# A group is hot above the number of rows in this setting. Without it, see `_hot_group_rows`.
 HOT_GROUP_ROWS = "spark.carbonpanel.hotGroupRows"
-NEVER_HOT_UP_TO = 200_000
-ALWAYS_HOT_ABOVE = 8_000_000
+
+_DOMINANT_SHARE = 0.2
+_MIN_DOMINANT_ROWS = 10_000
+_MIN_STRAGGLER_ROWS = 200_000
+_MAX_GROUP_ROWS = 8_000_000
 
 MAX_CUTS = 2**15 - 1
 _MIN_SLICES_PER_GROUP = 4
@@ -126,15 +128,19 @@ def plan_slicings(
 
 
 def _hot_group_rows(spark: SparkSession, rows: int, orders: int) -> int:
-    """Slicing costs every core about one more pass per order, so a group must outweigh that."""
-    break_even = min((1 + orders) * rows // spark.sparkContext.defaultParallelism, rows // 5)
-    default = min(max(break_even, NEVER_HOT_UP_TO), ALWAYS_HOT_ABOVE)
-    return int(spark.conf.get(HOT_GROUP_ROWS, None) or default)
+    """A group is hot if it dominates the table, outlasts all other tasks, or is simply too large.
+
+    It outlasts them if it is more work than slicing, which is one more pass per order.
+    """
+    dominant = max(_DOMINANT_SHARE * rows, _MIN_DOMINANT_ROWS)
+    per_core = rows / spark.sparkContext.defaultParallelism
+    straggling = max((1 + orders) * per_core, _MIN_STRAGGLER_ROWS)
+    return int(spark.conf.get(HOT_GROUP_ROWS, None) or min(dominant, straggling, _MAX_GROUP_ROWS))
 
 
 def _partition_count(spark: SparkSession, rows: int) -> int:
     busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return max(min(busy, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS, 1)
+    return max(min(busy, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS, _MIN_SLICES_PER_GROUP)
 
 
 def _every_nth(positions: str, stride: int) -> Column:

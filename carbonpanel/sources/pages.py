@@ -100,7 +100,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def page_slots(parsed: DataFrame) -> DataFrame:
+def _page_slots(parsed: DataFrame) -> DataFrame:
     """One row per fetch and page that a reader could ask for, with the `stop` it causes, if any.
 
     Those are the answered pages, each with its earliest `response_id` and its `record_count`, and
@@ -127,12 +127,12 @@ def page_slots(parsed: DataFrame) -> DataFrame:
 
 
 def followed_pages(parsed: DataFrame) -> DataFrame:
-    """`page_slots` with their fetch's `end_reason`, and whether the page `is_read`.
+    """Each fetch's pages, answered or missed, with its `end_reason` and whether one `is_read`.
 
     A reader going up from page 1 ends at the lowest page that stops it. An aggregate finds that
     page without walking through the fetch, so a fetch may be of any length.
     """
-    slots = page_slots(parsed)
+    slots = _page_slots(parsed)
     stopping_page = "nvl2(stop, page_no, NULL)"
     endings = slots.groupBy("fetch_id").agg(
         F.expr(f"min({stopping_page}) AS end_page"),

@@ -69,7 +69,9 @@ def update_stream(
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write(batch, Mark(name, str(batch_id)))
     )
-    with _defaults(warehouse.spark, _STATE_DEFAULTS):
+    # A stream's partitions are never coalesced, and each one commits a store in every batch.
+    cores = str(warehouse.spark.sparkContext.defaultParallelism)
+    with _defaults(warehouse.spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}):
         return _start(warehouse, name, writer, interval)
 
 

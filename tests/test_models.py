@@ -190,6 +190,15 @@ def test_a_source_is_stale_only_above_its_limit(frame, hours, microseconds, stat
     assert rows_of(ages, "source_table", "status") == [(CO2_RAW, status), (INDICATORS_RAW, "error")]
 
 
+def test_models_are_built_by_layer_and_after_their_inputs():
+    assert [[model.name for model in wave] for wave in graph.waves(graph.select())] == [
+        ["stg_co2", "stg_indicators"],
+        ["int_co2_by_source", "int_countries_profile"],
+        ["fct_co2_emissions"],
+        ["fct_emissions_trend", "fct_country_ranking", "dim_country"],
+    ]
+
+
 def test_selectors_name_layers_models_and_their_relatives():
     def names(*selectors: str) -> list[str]:
         return [model.name for model in graph.select(*selectors)]
