@@ -194,9 +194,6 @@ def _delivery(spark: SparkSession, options: Namespace) -> Delivery:
 
 
 def _verdict(report: CheckReport) -> int:
-    for result in report.results:
-        outcome = "pass" if result.passed else f"FAIL ({result.failures})"
-        print(f"{result.model}.{result.column_name} {result.check_name}: {outcome}")
     return OK if report.passed else FAILED
 
 

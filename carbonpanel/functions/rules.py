@@ -71,6 +71,10 @@ def surrogate_key(*columns: str) -> str:
     return f"md5(concat_ws('-', {', '.join(parts)}))"
 
 
+# A staged CO2 row gives a profile if it is populated, and emissions by source if it has a total.
+IS_POPULATED = "population > 0"
+HAS_EMISSIONS = "co2_mt IS NOT NULL"
+
 # Measures of a staged CO2 row. The fuels are always added in the same order, so that equal inputs
 # give bit-equal shares and tie in rankings.
 FOSSIL_CO2 = "(" + " + ".join(map(fuel_amount, FUELS)) + ")"

@@ -29,7 +29,7 @@ INT_CO2_BY_SOURCE = ViewModel(
     layer=INTERMEDIATE,
     description="Emissions by source, with shares, the fossil total and the trade gap.",
     inputs=(STG_CO2.name,),
-    query=f"SELECT {', '.join(_BY_SOURCE_COLUMNS)} FROM {{stg_co2}} WHERE co2_mt IS NOT NULL",
+    query=f"SELECT {', '.join(_BY_SOURCE_COLUMNS)} FROM {{stg_co2}} WHERE {rules.HAS_EMISSIONS}",
     checks=(*map(NotNull, GRAIN), AcceptedRange("fossil_share", 0, 1.1)),
 )
 
@@ -57,7 +57,7 @@ _PROFILE_QUERY = f"""
         ANTI JOIN (SELECT {SPLITTABLE} DISTINCT {_GRAIN} FROM {{stg_indicators}}) AS known
             USING ({_GRAIN})
     )
-    WHERE population > 0
+    WHERE {rules.IS_POPULATED}
 """
 
 INT_COUNTRIES_PROFILE = ViewModel(

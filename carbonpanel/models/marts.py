@@ -49,7 +49,7 @@ def emissions_fact(
     Of an indicator row the fact needs only the energy class. So reloads are counted per class
     instead of being joined one by one, as in the profile view, and become rows again at the end.
     """
-    profile = co2.where("population > 0").select(*GRAIN, "country_name", "population", "gdp_usd")
+    profile = co2.where(rules.IS_POPULATED).select(*GRAIN, "country_name", "population", "gdp_usd")
     energy_class = F.expr(f"{rules.energy_profile('renewable_energy_pct')} AS energy_profile")
     loads = indicators.groupBy(*GRAIN, energy_class).agg(F.expr("count(1) AS copies"))
     paired = profile.join(by_source.drop("country_name"), GRAIN).join(loads, GRAIN, "left")
@@ -121,7 +121,7 @@ def country_dimension(co2: DataFrame, indicators: DataFrame, run_time: datetime)
     Both staged inputs shrink to one row per key before they meet, so repeats never multiply.
     """
     latest = last_rows(
-        co2.where("population > 0").selectExpr("country_code", *_PROFILE_ORDER),
+        co2.where(rules.IS_POPULATED).selectExpr("country_code", *_PROFILE_ORDER),
         ["country_code"],
         _PROFILE_ORDER,
     )

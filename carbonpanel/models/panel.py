@@ -20,7 +20,7 @@ from carbonpanel.storage.warehouse import MARTS, RAW, Warehouse
 PANEL = "country_year_panel"
 
 # The staged rows that reach the fact table.
-HAS_FACT = "population > 0 AND co2_mt IS NOT NULL"
+HAS_FACT = f"{rules.IS_POPULATED} AND {rules.HAS_EMISSIONS}"
 
 # A country has at most one panel row per calendar year, so this window always fits in a task.
 COUNTRY_SERIES = "PARTITION BY country_code ORDER BY reference_year"

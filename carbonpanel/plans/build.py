@@ -78,8 +78,9 @@ def check_models(warehouse: Warehouse, *selectors: str) -> CheckReport:
         for model in graph.select(*selectors)
     )
     report = CheckReport([CheckResult(*row) for row in outcomes.collect()])
-    for failed in report.failed:
-        log.warning("%s.%s fails %s %d times", *failed[:4])
+    for result in report.results:
+        level = logging.INFO if result.passed else logging.WARNING
+        log.log(level, "%s.%s %s: %d failures", *result[:4])
     log.info("%d of %d checks failed", len(report.failed), len(report.results))
     return report
 

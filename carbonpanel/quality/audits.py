@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.functions.rules import FIRST_YEAR, is_country
+from carbonpanel.functions.rules import FIRST_YEAR, IS_POPULATED, is_country
 from carbonpanel.models.definition import GRAIN
 from carbonpanel.operators.merging import has_key, union_all
 from carbonpanel.sources.tables import LOADED_AT
@@ -44,7 +44,7 @@ def row_outcomes(co2_raw: DataFrame) -> DataFrame:
             WHEN NOT {is_country("iso_code")} THEN 'aggregate_code'
             WHEN year IS NULL THEN 'no_year'
             WHEN year < {FIRST_YEAR} THEN 'before_{FIRST_YEAR}'
-            WHEN population IS NULL OR population <= 0 THEN 'no_population'
+            WHEN ({IS_POPULATED}) IS NOT TRUE THEN 'no_population'
             WHEN co2 IS NULL THEN 'no_co2'
             ELSE 'kept'
         END AS outcome"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.rules import HAS_EMISSIONS, IS_POPULATED
 from carbonpanel.models.definition import GRAIN
 from carbonpanel.operators.merging import has_key
 from carbonpanel.sources.tables import INDICATORS
@@ -59,8 +60,8 @@ def near_misses(staged_co2: DataFrame, staged_indicators: DataFrame) -> DataFram
 def multiplied_keys(staged_co2: DataFrame, staged_indicators: DataFrame) -> DataFrame:
     """The keys with several fact rows, and the three row counts of which that is the product."""
     co2 = staged_co2.groupBy(GRAIN).agg(
-        F.expr("count_if(population > 0) AS populated_rows"),
-        F.expr("count(co2_mt) AS emission_rows"),
+        F.expr(f"count_if({IS_POPULATED}) AS populated_rows"),
+        F.expr(f"count_if({HAS_EMISSIONS}) AS emission_rows"),
     )
     indicators = staged_indicators.groupBy(GRAIN).agg(F.expr("count(1) AS indicator_rows"))
     product = "populated_rows * emission_rows * greatest(indicator_rows, 1)"

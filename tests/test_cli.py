@@ -29,7 +29,7 @@ def run(spark, tmp_path, monkeypatch):
     return lambda *words: cli.main([*map(str, words), "--warehouse", str(tmp_path / "warehouse")])
 
 
-def test_the_daily_job_goes_from_files_to_prod_marts(spark, run, tmp_path, capsys):
+def test_the_daily_job_goes_from_files_to_prod_marts(run, tmp_path, capsys, caplog):
     (tmp_path / "co2.csv").write_text(f"{HEADER}\n{csv_line('AAA', 2020)}\n")
     (tmp_path / "pages" / RENEWABLE).mkdir(parents=True)
     (tmp_path / "pages" / RENEWABLE / "1.json").write_text(body([record("AAA", "2020", 25)]))
@@ -38,20 +38,20 @@ def test_the_daily_job_goes_from_files_to_prod_marts(spark, run, tmp_path, capsy
 
     assert run(*daily, "--stop-after", "check_staging") == 0
     assert run(*daily) == 0
-    assert capsys.readouterr().out.count(": pass") == 25
+    assert caplog.text.count(": 0 failures") == 25
     assert run("sql", "SELECT energy_profile FROM marts.dim_country", "--target", "prod") == 0
     assert "transitioning" in capsys.readouterr().out
     assert run("freshness", "--run-time", "2026-03-03T07:00+01:00") == 0
     assert run("freshness", "--run-time", "2026-03-03T07:00") == 1
 
 
-def test_building_and_checking_are_separate_commands(spark, run, land, capsys):
+def test_building_and_checking_are_separate_commands(spark, run, land, caplog):
     assert run("adopt", land(co2_raw=[co2_row("AAA", 2000, -1), co2_row("BBB", 2000)])) == 0
     assert run("check") == 1
     assert run("build", "staging") == 0
     assert run("check", "stg_indicators") == 0
     assert run("check", "staging", "--store-failures") == 1
-    assert "stg_co2.co2_mt accepted_range: FAIL (1)" in capsys.readouterr().out
+    assert "stg_co2.co2_mt accepted_range: 1 failures" in caplog.text
     assert set(rows_of(spark.table("dev_audit.range_failures"), "country_code")) == {("AAA",)}
     assert run("gated-build") == 1
     assert [run(command) for command in ("quarantine-build", "panel", "catalog")] == [0, 0, 0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,21 @@ def folder(request, sample_dir, land) -> str:
     return sample_dir("0.01") if request.param == "sample" else land(**odd_tables(seed=4))
 
 
+@pytest.fixture(params=["0.01", "0.1", "built"])
+def learnable(request, sample_dir, land) -> str:
+    """A sample, or countries that follow simple laws amid odd rows that follow none."""
+    if request.param != "built":
+        return sample_dir(request.param)
+    odd = odd_tables(seed=7)
+    co2, indicators = odd["co2_raw"][:200], odd["indicators_raw"][:200]
+    for number, year in product(range(40), range(2005, 2025)):
+        code, total = f"{number:03}", 10 * (0.96 + number / 500) ** (year - 2005)
+        figures = {"coal_co2": total * number / 40, "consumption_co2": total * (0.7 + number / 60)}
+        co2.append(co2_row(code, year, total, **figures))
+        indicators.append(indicator_row(code, year, 80 - 2 * number))
+    return land(co2_raw=co2, indicators_raw=indicators)
+
+
 @pytest.fixture
 def years(folder) -> pd.DataFrame:
     return expected("enriched_years", folder).to_pandas()
@@ -137,25 +153,22 @@ def test_few_distinct_mixes_get_a_cluster_each(ask, land, mixes):
     assert countries.distance.max() == pytest.approx(0)
 
 
-@pytest.mark.parametrize("scale", ["0.01", "0.1"])
-def test_forecasts_beat_the_last_known_figure(ask, sample_dir, scale):
-    rows = ask(queries.emissions_forecast, sample_dir(scale)).query("actual_mt > 0")
+def test_forecasts_beat_the_last_known_figure(ask, learnable):
+    rows = ask(queries.emissions_forecast, learnable).query("actual_mt > 0")
     errors = rows[["forecast_mt", "baseline_mt"]].div(rows.actual_mt, axis=0).sub(1).abs().median()
     assert errors.forecast_mt < 0.9 * errors.baseline_mt
 
 
-@pytest.mark.parametrize("scale", ["0.01", "0.1"])
-def test_the_classifier_beats_the_commonest_class(ask, sample_dir, scale):
-    rows = ask(queries.energy_profile_classifier, sample_dir(scale))
+def test_the_classifier_beats_the_commonest_class(ask, learnable):
+    rows = ask(queries.energy_profile_classifier, learnable)
     commonest = rows.query("split == 'train'").known_profile.mode()[0]
     tested = rows.query("split == 'test'")
     accuracy = (tested.known_profile == tested.predicted_profile).mean()
     assert accuracy >= (tested.known_profile == commonest).mean() + 0.1
 
 
-@pytest.mark.parametrize("scale", ["0.01", "0.1"])
-def test_imputed_consumption_beats_assuming_no_trade(ask, sample_dir, scale):
-    rows = ask(queries.consumption_imputation, sample_dir(scale)).query("split == 'test'")
+def test_imputed_consumption_beats_assuming_no_trade(ask, learnable):
+    rows = ask(queries.consumption_imputation, learnable).query("split == 'test'")
     misses = rows[["predicted_mt", "co2_mt"]].sub(rows.reported_mt, axis=0).abs()
     errors = misses.div(rows.co2_mt, axis=0).median()
     assert errors.predicted_mt <= 0.9 * errors.co2_mt
