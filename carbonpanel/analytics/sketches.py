@@ -30,6 +30,9 @@ _THETA_BITS = 15
 # Counts from a frequent-items sketch of this size are off by less than 0.03% of all rows.
 _TRACKED_CODES = 10_000
 
+# A huge scan makes more sketches than one task can merge, so they are first merged in bundles.
+_BUNDLE = "spark_partition_id() DIV 512 AS bundle"
+
 
 def per_capita_quantiles(years: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Quantiles of emissions per head among countries, for each year and for 'all' years."""
@@ -77,12 +80,19 @@ def daily_coverage(records: DataFrame) -> DataFrame:
     observation = f"xxhash64({', '.join(OBSERVATION_KEY)})"
     days = (
         usable_records(records)
-        .groupBy(F.expr(f"{utc_floor('fetched_at', timedelta(days=1))} AS day_start"))
+        .selectExpr("*", f"{utc_floor('fetched_at', timedelta(days=1))} AS day_start", _BUNDLE)
+        .groupBy("day_start", "bundle")
         .agg(
             F.expr("count(1) AS records"),
             F.expr(f"theta_sketch_agg(country_code, {_THETA_BITS}) AS codes"),
             F.expr(f"theta_sketch_agg({observation}, {_THETA_BITS}) AS seen"),
         )
+        .groupBy("day_start")
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr(f"theta_union_agg(codes, {_THETA_BITS}) AS codes"),
+            F.expr(f"theta_union_agg(seen, {_THETA_BITS}) AS seen"),
+        )
     )
     # The window sees one sketch of fixed size per calendar day.
     so_far = f"theta_union_agg(seen, {_THETA_BITS}) OVER (ORDER BY day_start)"
@@ -101,10 +111,19 @@ def frequent_codes(indicators_raw: DataFrame, share: float = 0.01) -> DataFrame:
     The threshold is lowered by a twentieth, more than the sketch can be off, so none is missed.
     """
     threshold = 0.95 * share
-    sketch = f"approx_top_k(country_code, {math.ceil(1.1 / threshold)}, {_TRACKED_CODES})"
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_CODES})"
+    frequent = f"approx_top_k_estimate({merged}, {math.ceil(1.1 / threshold)})"
     return (
         indicators_raw.where("country_code IS NOT NULL")
-        .selectExpr(f"{sketch} AS frequent", "count(1) AS total_rows")
+        .selectExpr("country_code", _BUNDLE)
+        .groupBy("bundle")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(country_code, {_TRACKED_CODES}) AS sketch"),
+            F.expr("count(1) AS total_rows"),
+        )
+        # A grouping, unlike a total, gives no row for an empty table.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"{frequent} AS frequent"), F.expr("sum(total_rows) AS total_rows"))
         .selectExpr("inline(frequent) AS (country_code, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {threshold}D * total_rows")
     )

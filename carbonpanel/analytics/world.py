@@ -12,13 +12,27 @@ from carbonpanel.storage.scratch import materialize
 
 
 def totals(enriched: DataFrame) -> DataFrame:
-    """Emissions by year and energy class, with 'all' for the subtotals over either."""
-    cells = enriched.cube("reference_year", "energy_profile").agg(
-        F.expr("count(1) AS country_years"),
-        F.expr("count(DISTINCT country_code) AS countries"),
-        F.expr("sum(co2_mt) AS co2_mt"),
-        F.expr(f"sum({rules.FOSSIL_CO2}) AS fossil_co2_mt"),
-        F.expr("sum(population) AS population"),
+    """Emissions by year and energy class, with 'all' for the subtotals over either.
+
+    Within a year every row is another country. Only the totals over all years must tell countries
+    apart, so only those are first summed per country.
+    """
+    year, profile, code = "reference_year", "energy_profile", "country_code"
+    amounts = {
+        "country_years": "1L",
+        "co2_mt": "co2_mt",
+        "fossil_co2_mt": rules.FOSSIL_CO2,
+        "population": "population",
+    }
+    groupings = [[year, profile], [year], [profile, code], [code]]
+    cells = (
+        enriched.groupingSets(groupings, year, profile, code)
+        .agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
+        .groupBy(year, profile)
+        .agg(
+            F.expr(f"sum(nvl2({year}, country_years, 1)) AS countries"),
+            *(F.sum(name).alias(name) for name in amounts),
+        )
     )
     return cells.selectExpr(
         "coalesce(CAST(reference_year AS STRING), 'all') AS period",

@@ -46,13 +46,16 @@ def inferred_schema(
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Per paged fetch, why reading it ended, how many requests failed, and what was left unread."""
+    parsed = pages.parse_responses(responses, with_fields=False)
     reading = (
-        pages.followed_pages(pages.parse_responses(responses, with_fields=False))
-        .groupBy("fetch_id", "end_reason")
+        pages.followed_pages(responses, parsed)
+        .groupBy("fetch_id")
         .agg(
+            F.expr("any(is_read AND is_last) AS is_complete"),
+            F.expr("any(is_reached AND NOT is_read) AS met_bad_page"),
             F.expr("count_if(is_read) AS pages_read"),
             F.expr("sum(IF(is_read, record_count, 0)) AS records_read"),
-            F.expr("count_if(response_id IS NOT NULL AND NOT is_read) AS unread_pages"),
+            F.expr("count_if(NOT is_read) AS unread_pages"),
         )
     )
     requests = responses.groupBy("fetch_id").agg(
@@ -61,7 +64,8 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
     return requests.join(reading, "fetch_id", "left").selectExpr(
         "fetch_id",
-        f"coalesce(end_reason, '{pages.MISSING_PAGE}') AS end_reason",
+        """CASE WHEN is_complete THEN 'complete' WHEN met_bad_page THEN 'bad_page'
+                ELSE 'missing_page' END AS end_reason""",
         "responses",
         "failed_responses",
         *(f"coalesce({n}, 0) AS {n}" for n in ("pages_read", "records_read", "unread_pages")),

@@ -74,7 +74,7 @@ def reported_ratio_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every measure of both raw tables, to judge completeness and choose bounds."""
+    """A profile of every measure of both raw tables, to see what is missing and choose bounds."""
     return audits.measure_profiles(_raw_tables(spark, data_dir))
 
 

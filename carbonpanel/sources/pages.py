@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from carbonpanel.functions.rules import year_of
 from carbonpanel.operators.bounded import broadcast_if_small, spread
-from carbonpanel.operators.joining import splittable
+from carbonpanel.operators.sequence import with_neighbours
+from carbonpanel.operators.slicing import plan_slicing
 from carbonpanel.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 HTTP_OK = 200
-COMPLETE, BAD_PAGE, MISSING_PAGE = "complete", "bad_page", "missing_page"
+_IS_ANSWERED = f"http_status = {HTTP_OK}"
 
 # Holds for exactly one of the rows that `flatten_responses` gives for a response.
 _ONCE_PER_RESPONSE = "coalesce(position, 1) = 1"
@@ -70,7 +71,7 @@ def parse_responses(responses: DataFrame, with_fields: bool = True) -> DataFrame
 
     fits = F.expr("usual.whole IS TRUE AND usual.misfit IS NULL")
     return (
-        spread(responses.where(f"http_status = {HTTP_OK}"), "response_id")
+        spread(responses.where(_IS_ANSWERED), "response_id")
         .withColumn("usual", typed(_with_header_in_brackets()))
         .withColumn("parts", F.when(fits, F.col("usual")).otherwise(typed(_rebuilt()))["body"])
         .selectExpr(
@@ -100,47 +101,29 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _page_slots(parsed: DataFrame) -> DataFrame:
-    """One row per fetch and page that a reader could ask for, with the `stop` it causes, if any.
+def followed_pages(responses: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The earliest `parsed` answer to each page, as a reader going up from page 1 meets it.
 
-    Those are the answered pages, each with its earliest `response_id` and its `record_count`, and
-    the unanswered ones that a reader would miss: page 1 and the successors of answered pages.
+    A page `is_reached` if every page before it is there, has records and is not the last. It
+    `is_read` if it also has records itself, and `is_last` if its header announces no further one.
     """
-    stop = f"""CASE WHEN coalesce(record_count, 0) = 0 THEN '{BAD_PAGE}'
-                    WHEN page_no >= pages THEN '{COMPLETE}' END"""
-    answer = f"struct(response_id, record_count, {stop} AS stop)"
-    return (
-        parsed.selectExpr(
-            "fetch_id",
-            f"stack(3, page_no + 0L, {answer}, page_no + 1L, NULL, 1L, NULL) AS (page_no, answer)",
-        )
-        .groupBy("fetch_id", "page_no")
-        .agg(F.expr("min(answer) AS answer"))
+    answers = (
+        parsed.groupBy("fetch_id", "page_no")
+        .agg(F.expr("min(struct(response_id, pages, record_count)) AS answer"))
         .selectExpr(
             "fetch_id",
             "page_no",
             "answer.response_id",
-            "answer.record_count",
-            f"IF(page_no < 1, NULL, nvl2(answer, answer.stop, '{MISSING_PAGE}')) AS stop",
+            "coalesce(answer.record_count, 0) AS record_count",
+            "(page_no >= answer.pages) IS TRUE AS is_last",
         )
     )
-
-
-def followed_pages(parsed: DataFrame) -> DataFrame:
-    """Each fetch's pages, answered or missed, with its `end_reason` and whether one `is_read`.
-
-    A reader going up from page 1 ends at the lowest page that stops it. An aggregate finds that
-    page without walking through the fetch, so a fetch may be of any length.
-    """
-    slots = _page_slots(parsed)
-    stopping_page = "nvl2(stop, page_no, NULL)"
-    endings = slots.groupBy("fetch_id").agg(
-        F.expr(f"min({stopping_page}) AS end_page"),
-        F.expr(f"min_by(stop, {stopping_page}) AS end_reason"),
-    )
-    last_read = f"IF(end_reason = '{COMPLETE}', end_page, end_page - 1)"
-    return slots.join(splittable(endings), "fetch_id").selectExpr(
-        *slots.columns, "end_reason", f"page_no BETWEEN 1 AND {last_read} AS is_read"
+    leads_on = "IF(page_no >= 1 AND record_count > 0 AND NOT is_last, 1L, 0L)"
+    in_order = plan_slicing(responses, ["fetch_id"], ["page_no"])
+    return (
+        with_neighbours(answers, in_order, ["page_no"], leads_on)
+        .selectExpr(*answers.columns, f"page_no = 1 + running_total - {leads_on} AS is_reached")
+        .selectExpr("*", "is_reached AND record_count > 0 AS is_read")
     )
 
 
@@ -161,10 +144,13 @@ def followed_records(responses: DataFrame, wanted: str = "true") -> DataFrame:
     if misdated := seen.get.get("misdated"):
         log.warning("the responses hold %d records whose date is not a year", misdated)
 
-    read = followed_pages(flat.where(_ONCE_PER_RESPONSE)).where("is_read").select("response_id")
+    read = followed_pages(responses, flat.where(_ONCE_PER_RESPONSE)).where("is_read")
+    # The unread responses are far fewer than the read ones, so they fit a broadcast for longer.
+    answered = responses.where(_IS_ANSWERED).select("response_id")
+    unread = answered.join(read, "response_id", "left_anti")
     return (
         flat.where(is_kept)
-        .join(broadcast_if_small(read), "response_id", "left_semi")
+        .join(broadcast_if_small(unread), "response_id", "left_anti")
         .drop("response_id", "pages", "record_count")
     )
 

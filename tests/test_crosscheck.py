@@ -21,8 +21,10 @@ SLICED = (
     "emissions_inequality",
     "fct_country_ranking",
     "fct_emissions_trend",
+    "fetch_audit",
     "fossil_dependence",
     "indicator_restatements",
+    "page_records",
     "ranking_revision_impact",
     "stream_profile_changes",
     "top_emitters_since_1990",

@@ -24,6 +24,11 @@ def years(folder) -> pd.DataFrame:
     return years.assign(per_capita=years.co2 / years.population)
 
 
+@pytest.fixture
+def small_bundles(monkeypatch):
+    monkeypatch.setattr(sketches, "_BUNDLE", "spark_partition_id() DIV 2 AS bundle")
+
+
 def test_quantiles_hold_a_place_near_their_percentage(spark, folder, years):
     periods = {str(year): rows for year, rows in years.groupby("reference_year")}
     periods |= {"all": years} if len(years) else {}
@@ -61,6 +66,7 @@ def test_daily_coverage_is_close_to_the_distinct_counts(spark, folder):
         assert estimates == pytest.approx([len(part.drop_duplicates()) for part in seen], rel=0.03)
 
 
+@pytest.mark.usefixtures("small_bundles")
 def test_coverage_beyond_the_sketch_size_ignores_repeats(spark):
     records = spark.range(600_000).selectExpr(
         "id AS record_id",
@@ -87,6 +93,7 @@ def test_the_most_reloaded_codes_are_found(spark, folder):
         assert abs(estimate - counts[code]) <= 0.001 * total
 
 
+@pytest.mark.usefixtures("small_bundles")
 def test_frequent_codes_stand_out_among_more_codes_than_are_tracked(spark):
     code = """CASE WHEN id % 1000 < 333 THEN 'third'
                    WHEN id % 1000 < 343 THEN 'just enough'
