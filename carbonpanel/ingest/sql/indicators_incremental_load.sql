@@ -1,6 +1,8 @@
 -- The raw indicator table after a daily load.
-WITH plan AS $load_watermark
+WITH plan AS MATERIALIZED $load_watermark,
+     fetched AS MATERIALIZED $fetched_indicators,
+     batch AS MATERIALIZED (FROM fetched WHERE year BETWEEN (SELECT from_year FROM plan) AND 2026)
 FROM indicators_raw
-WHERE (SELECT load_mode FROM plan) != 'full' OR NOT EXISTS $indicators_first_load
+WHERE (SELECT load_mode FROM plan) != 'full' OR (SELECT count(*) FROM batch) = 0
 UNION ALL
-FROM $fetched_indicators WHERE year BETWEEN (SELECT from_year FROM plan) AND 2026
+FROM batch
