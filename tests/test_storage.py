@@ -47,6 +47,22 @@ def test_a_marked_append_happens_once(spark, table):
     assert ids(table.read()) == ids(spark.table(table.sql_name)) == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("same_file_system", [True, False])
+def test_adopted_data_is_copied_only_to_append_across_file_systems(
+    spark, warehouse, tmp_path, monkeypatch, same_file_system
+):
+    monkeypatch.setattr(Folder, "shares_file_system", lambda folder, other: same_file_system)
+    spark.range(2).write.parquet(str(tmp_path / "landed"))
+    table = warehouse.table(RAW, "numbers")
+    table.adopt(str(tmp_path / "landed"), spark.range(2).schema)
+    (landed,) = table.folders()
+    table.append(spark.range(2, 3))
+
+    assert (landed in table.folders()) == same_file_system
+    assert ids(spark.table(table.sql_name)) == [0, 1, 2]
+    assert ids(spark.read.parquet(landed)) == [0, 1]
+
+
 def test_an_append_with_other_columns_is_refused(spark, table):
     with pytest.raises(ValueError, match="id:string"):
         table.append(spark.sql("SELECT 'three' AS id"))
