@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carbonpanel.storage.scratch import materialize
+from carbonpanel.storage.scratch import scratch_folder, store_in
 
 MAX_COLLECTED_ROWS = 10_000
 MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -32,15 +33,15 @@ def collect_small(frame: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> list[
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a join's side now, and mark it for broadcast if it has at most `max_rows` rows.
+    """Store a join's side, and mark it for broadcast if it has few rows and few bytes.
 
-    A larger side is stored and joined by shuffle. Either way all later readers see the same rows,
-    and the other side is not shuffled merely because this one's size was unknown.
+    A larger side is joined by shuffle. Either way it is computed once, all later readers see the
+    same rows, and the other side is not shuffled merely because this one's size was unknown.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    folder = scratch_folder(frame.sparkSession, "side")
+    stored = store_in(folder, frame)
+    is_small = folder.size_bytes() <= MAX_BROADCAST_BYTES and stored.count() <= max_rows
+    return F.broadcast(stored) if is_small else stored
 
 
 def spread(scan: DataFrame, unique_id: str) -> DataFrame:

@@ -22,6 +22,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_temporary = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -58,8 +59,16 @@ class Folder:
         """Make a new subfolder that is removed when the Spark application ends."""
         child = (self / unique_name(stem)).create()
         self._fs.deleteOnExit(child._hadoop_path)
+        child._is_temporary = True
         return child
 
+    def release(self) -> None:
+        """Remove a folder that `temporary_child` made, ahead of the application's end."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} is no temporary folder of this run")
+        self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open((self / name)._hadoop_path)
         try:

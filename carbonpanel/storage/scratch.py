@@ -3,14 +3,46 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.storage.files import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_open_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+class ScratchScope:
+    """A `with` block whose scratch folders are removed when it ends, but for those it keeps."""
+
+    def __enter__(self) -> ScratchScope:
+        self.folders: list[Folder] = []
+        self._outer = _open_scope.get()
+        _open_scope.set(self)
+        return self
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """`materialize` a result that is still needed after the block."""
+        _open_scope.set(self._outer)
+        try:
+            return materialize(frame)
+        finally:
+            _open_scope.set(self)
+
+    def __exit__(self, *error: object) -> None:
+        _open_scope.set(self._outer)
+        for folder in self.folders:
+            folder.release()
+
 
 def scratch_folder(spark: SparkSession, stem: str) -> Folder:
-    """A new folder that every executor can reach and that lasts as long as the application."""
+    """A new folder that every executor can reach.
+
+    It lasts as long as the enclosing `ScratchScope`, or without one as long as the application.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -18,7 +50,10 @@ def scratch_folder(spark: SparkSession, stem: str) -> Folder:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="carbonpanel-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).temporary_child(f"carbonpanel_{stem}")
+    folder = Folder(spark, shared).temporary_child(f"carbonpanel_{stem}")
+    if scope := _open_scope.get():
+        scope.folders.append(folder)
+    return folder
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -28,7 +63,27 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     reads only the columns it needs. They are read in `spark` if given, which frees the rows of
     a streaming batch from their session's ban on adaptive execution.
     """
-    spark = spark or frame.sparkSession
-    path = scratch_folder(spark, "rows").path
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return store_in(scratch_folder(spark or frame.sparkSession, "rows"), frame)
+
+
+def store_in(folder: Folder, frame: DataFrame) -> DataFrame:
+    """Write a frame to a new scratch folder and read it back in the folder's session."""
+    with _freeing_shuffles(frame.sparkSession):
+        frame.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    A job of many stored steps then needs the executor disk of its largest step only.
+    """
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES)
