@@ -29,8 +29,8 @@ MAX_FEATURES = 2_048
 MAX_FIT_ROWS = 20_000
 MAX_BROADCAST_LABELS = 1_000_000
 # The likelihood-ratio statistic from which an n-gram counts as telling. Chance alone gets one
-# n-gram in ten thousand that far.
-MIN_EVIDENCE = 15.0
+# n-gram in a thousand that far.
+MIN_EVIDENCE = 11.0
 PENALTY = 10.0
 THRESHOLD = 0.5
 
@@ -65,9 +65,9 @@ def train_toxicity(
     """Learn from the texts that `labels` (doc_id, toxic 0 or 1) cover.
 
     The ratios are counted over all of them, and the `max_features` most telling n-grams are kept.
-    The weights are fitted on a sample of at most `max_fit_rows` distinct texts, half per class and
-    weighted back to the classes' true shares. That sample reaches the Spark driver as one bit per
-    text and feature.
+    The weights are fitted on a sample of at most `max_fit_rows` distinct texts, half per class,
+    which is collected as one bit per text and feature. A class weighs as the square root of its
+    size, so that rare toxic texts are neither drowned nor seen everywhere.
 
     Null ids and null labels are ignored, and a document that is labelled both ways is toxic.
     Without examples of both classes, or without any telling n-gram, every text gets the same
@@ -96,10 +96,8 @@ def train_toxicity(
             for label in (False, True)
         )
     is_toxic = np.repeat([False, True], [len(clean), len(toxic)])
-    stands_for = np.where(is_toxic, sizes[True] / len(toxic), sizes[False] / len(clean))
-    weights, intercept = fit_logistic(
-        clean + toxic, ratios, is_toxic, stands_for / stands_for.mean(), penalty
-    )
+    say = np.where(is_toxic, sizes[True] ** 0.5 / len(toxic), sizes[False] ** 0.5 / len(clean))
+    weights, intercept = fit_logistic(clean + toxic, ratios, is_toxic, say / say.mean(), penalty)
     return ToxicityModel(buckets, ratios, weights, intercept)
 
 
