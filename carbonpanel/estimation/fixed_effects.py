@@ -2,7 +2,8 @@
 
 Subtracting each country's means removes the country effects, however many there are (the
 Frisch-Waugh-Lovell theorem). What remains is a system with one unknown per calendar year, whose
-sums Spark computes. So an unbalanced panel needs no iteration over the data.
+sums Spark computes. So an unbalanced panel needs no iteration over the data. Only a panel with too
+many years for that matrix is solved by conjugate gradients, with all its parameters in Spark.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 
 from carbonpanel.estimation.linear import COLLINEAR_BELOW
 from carbonpanel.models.definition import GRAIN
-from carbonpanel.operators.bounded import collect_small, small_frame
-from carbonpanel.storage.scratch import materialize
+from carbonpanel.operators.bounded import broadcast_if_small, collect_small, small_frame
+from carbonpanel.storage.scratch import ScratchScope, materialize
 
 log = logging.getLogger(__name__)
 
-MAX_YEARS = 2_000
+MAX_MATRIX_YEARS = 2_000
 TOLERANCE = 1e-9
 
 _COUNTRY = "PARTITION BY country_code"
@@ -35,10 +36,6 @@ class TwoWayFit:
     year_effects: dict[int, float]
     imbalance: float
 
-    @property
-    def converged(self) -> bool:
-        return self.imbalance <= TOLERANCE
-
 
 def fit_two_way(panel: DataFrame, x: str, y: str) -> TwoWayFit:
     """Fit y by a slope on x plus country and year effects, given one row per country and year."""
@@ -50,7 +47,7 @@ def fit_two_way(panel: DataFrame, x: str, y: str) -> TwoWayFit:
     )
     products = ("1", "x", "y", "x * x", "x * y", "raw_x * raw_x")
     by_year = demeaned.groupBy("reference_year").agg(*(F.expr(f"sum({term})") for term in products))
-    sums = sorted(collect_small(by_year, MAX_YEARS))
+    sums = sorted(collect_small(by_year, MAX_MATRIX_YEARS))
     if not sums:
         return TwoWayFit(None, {}, 0.0)
     years = [row.reference_year for row in sums]
@@ -60,7 +57,7 @@ def fit_two_way(panel: DataFrame, x: str, y: str) -> TwoWayFit:
     inverse = _pseudo_inverse(system, rows)
     x_effects, y_effects = inverse @ sum_x, inverse @ sum_y
     unexplained = xx.sum() - sum_x @ x_effects
-    is_determined = unexplained > 1e-10 * xx.sum() + 1e-24 * raw_xx.sum()
+    is_determined = _determines_slope(unexplained, xx.sum(), raw_xx.sum())
     slope = float((xy.sum() - sum_x @ y_effects) / unexplained) if is_determined else 0.0
 
     effects = y_effects - slope * x_effects
@@ -77,14 +74,10 @@ def energy_on_urbanization(enriched: DataFrame) -> DataFrame:
     known = enriched.where("urban_population_pct IS NOT NULL AND energy_use_per_capita_kgoe > 0")
     log_energy = "ln(energy_use_per_capita_kgoe) AS log_energy"
     panel = materialize(known.selectExpr(*GRAIN, "urban_population_pct", log_energy))
+    if panel.select("reference_year").distinct().count() > MAX_MATRIX_YEARS:
+        return _fit_by_iteration(panel, "urban_population_pct", "log_energy")
     fit = fit_two_way(panel, "urban_population_pct", "log_energy")
-    log.log(
-        logging.INFO if fit.converged else logging.WARNING,
-        "fixed effects: converged=%s, slope=%s, largest yearly mean error=%.1e",
-        fit.converged,
-        fit.slope,
-        fit.imbalance,
-    )
+    _report(fit.slope, fit.imbalance)
     parameters = small_frame(
         panel.sparkSession,
         ((year, effect, fit.slope) for year, effect in fit.year_effects.items()),
@@ -97,6 +90,59 @@ def energy_on_urbanization(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _fit_by_iteration(panel: DataFrame, x: str, y: str) -> DataFrame:
+    """Add `fitted` and `slope`, from what the effects leave unexplained of x and of y."""
+    net = _with_net(_with_net(panel, x, "net_x"), y, "net_y")
+    xx, xy, spread, raw_xx = net.selectExpr(
+        "sum(net_x * net_x)", "sum(net_x * net_y)", f"var_pop({x}) * count(1)", f"sum({x} * {x})"
+    ).first()
+    slope = xy / xx if _determines_slope(xx, spread, raw_xx) else None
+    error = F.col("net_y") - (slope or 0.0) * F.col("net_x")
+    yearly = net.groupBy("reference_year").agg(F.abs(F.avg(error)).alias("error"))
+    _report(slope, yearly.agg(F.max("error")).first()[0])
+    fitted = (F.col(y) - error).alias("fitted")
+    return net.select(*panel.columns, fitted, F.lit(slope).cast("double").alias("slope"))
+
+
+def _with_net(panel: DataFrame, column: str, name: str) -> DataFrame:
+    """Add as `name` a column net of country and year effects, by conjugate gradients."""
+
+    def within_country(value: str) -> str:
+        return f"{value} - avg({value}) OVER ({_COUNTRY})"
+
+    with ScratchScope() as scope:
+        rows = materialize(panel.selectExpr("*", f"{within_country(column)} AS {name}", "0D AS step"))
+        pull_before = float("inf")
+        while True:
+            yearly = broadcast_if_small(
+                rows.groupBy("reference_year").agg(F.avg(name).alias("mean"), F.count("*").alias("n"))
+            )
+            pull, largest = yearly.selectExpr("sum(n * mean * mean)", "max(abs(mean))").first()
+            if largest <= TOLERANCE / 100:
+                return scope.keep(rows.drop("step"))
+            step = F.expr(within_country(f"mean + {pull / pull_before!r}D * step"))
+            rows = materialize(rows.join(yearly, "reference_year").withColumn("step", step))
+            length = pull / rows.selectExpr("sum(step * step)").first()[0]
+            rows = rows.withColumn(name, F.col(name) - length * F.col("step")).drop("mean", "n")
+            pull_before = pull
+
+
+def _determines_slope(unexplained: float, spread: float, raw_squares: float) -> bool:
+    """Whether more of the squares of x is left than rounding would leave."""
+    return unexplained > 1e-10 * spread + 1e-24 * raw_squares
+
+
+def _report(slope: float | None, imbalance: float) -> None:
+    converged = imbalance <= TOLERANCE
+    log.log(
+        logging.INFO if converged else logging.WARNING,
+        "fixed effects: converged=%s, slope=%s, largest yearly mean error=%.1e",
+        converged,
+        slope,
+        imbalance,
+    )
+
+
 def _year_overlap(panel: DataFrame, years: list[int]) -> np.ndarray:
     """For two years, the sum of 1 / (number of years) over the countries that have both."""
     patterns = (
@@ -107,7 +153,7 @@ def _year_overlap(panel: DataFrame, years: list[int]) -> np.ndarray:
     )
     shared = (F.expr(f"sum(IF(array_contains(years, {year}L), weight, 0))") for year in years)
     matrix = patterns.selectExpr("*", "explode(years) AS year").groupBy("year").agg(*shared)
-    return np.array([row[1:] for row in sorted(collect_small(matrix, MAX_YEARS))])
+    return np.array([row[1:] for row in sorted(collect_small(matrix, MAX_MATRIX_YEARS))])
 
 
 def _pseudo_inverse(system: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.functions import rules
-from carbonpanel.operators.bounded import collect_small, small_frame
+from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -19,55 +16,24 @@ log = logging.getLogger(__name__)
 HUBER_THRESHOLD = 0.5
 MIN_DISTINCT_INCOMES = 5
 TOLERANCE = 1e-10
-MAX_PASSES = 100
 
 # How much curvature the outlying points are credited with. Near 0 is Newton's step, which lands
 # on the minimum once the inliers are right. 1 is reweighted least squares, which always descends.
 _DAMPINGS = (1e-12, 1e-3, 0.1, 1.0)
 
-_TRIAL_COLUMNS = "reference_year BIGINT, centre DOUBLE, scale DOUBLE, level DOUBLE, tilt DOUBLE"
+# A line is `level + tilt * z` for z = (x - centre) / scale.
+_LINE = ("reference_year", "points", "centre", "scale", "level", "tilt")
 
 
-@dataclass(frozen=True)
-class Line:
-    """`level + tilt * z` for z = (x - centre) / scale, with the mean loss and its derivatives."""
+def fit_huber_lines(points: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:
+    """The best line of `y` on `x` for each year that has enough distinct x, from a stored frame.
 
-    reference_year: int
-    centre: float
-    scale: float
-    level: float
-    tilt: float
-    points: int
-    loss: float
-    pull: list[float]
-    inlier_moments: list[float]
-    outlier_moments: list[float]
-
-    @property
-    def converged(self) -> bool:
-        return max(map(abs, self.pull)) <= TOLERANCE
-
-    @property
-    def slope(self) -> float:
-        return self.tilt / self.scale
-
-    @property
-    def intercept(self) -> float:
-        return self.level - self.slope * self.centre
-
-    def next_trials(self) -> Iterator[tuple]:
-        """Where to look next; nowhere once the line has converged."""
-        for damping in () if self.converged else _DAMPINGS:
-            m0, m1, m2 = np.array(self.inlier_moments) + damping * np.array(self.outlier_moments)
-            up, turn = np.linalg.lstsq([[m0, m1], [m1, m2]], self.pull, 1e-11)[0].tolist()
-            yield self.reference_year, self.centre, self.scale, self.level + up, self.tilt + turn
-
-
-def fit_huber_lines(points: DataFrame, threshold: float = HUBER_THRESHOLD) -> list[Line]:
-    """The best line of `y` on `x` for each year that has enough distinct x, from a stored frame."""
-    starts = (
+    A year is finished once its line has `converged`, or once no step lowers its `loss` any more.
+    """
+    trials = (
         points.groupBy("reference_year")
         .agg(
+            F.expr("count(1) AS points"),
             F.expr("avg(x) AS centre"),
             F.expr("stddev_pop(x) AS scale"),
             F.expr("avg(y) AS level"),
@@ -76,19 +42,14 @@ def fit_huber_lines(points: DataFrame, threshold: float = HUBER_THRESHOLD) -> li
             F.expr("theta_sketch_estimate(theta_sketch_agg(x, 6)) AS distinct_x"),
         )
         .where(f"distinct_x >= {MIN_DISTINCT_INCOMES}")
-        .drop("distinct_x")
+        .selectExpr(*_LINE, "double('inf') AS loss_before")
     )
-    trials = collect_small(starts)
-    best: dict[int, Line] = {}
-    for _ in range(MAX_PASSES):
-        if not trials:
-            break
-        worst_first = sorted(
-            _assess(points, trials, threshold), key=lambda line: (line.converged, -line.loss)
-        )
-        best |= {line.reference_year: line for line in worst_first}
-        trials = [trial for line in best.values() for trial in line.next_trials()]
-    return list(best.values())
+    lines = broadcast_if_small(_best_of(points, broadcast_if_small(trials), threshold))
+    is_finished = F.expr("converged OR loss >= loss_before")
+    while not lines.where(~is_finished).isEmpty():
+        improved = _best_of(points, _next_trials(lines.where(~is_finished)), threshold)
+        lines = broadcast_if_small(lines.where(is_finished).unionByName(improved))
+    return lines
 
 
 def income_elasticities(years: DataFrame) -> DataFrame:
@@ -100,41 +61,57 @@ def income_elasticities(years: DataFrame) -> DataFrame:
             f"ln({rules.TONNES_PER_CAPITA}) AS y",
         )
     )
-    fits = fit_huber_lines(points)
-    unsettled = sorted(fit.reference_year for fit in fits if not fit.converged)
-    if unsettled:
-        log.warning("income elasticity: no convergence for the years %s", unsettled)
-    else:
-        log.info("income elasticity: all %d years converged", len(fits))
-    return small_frame(
-        years.sparkSession,
-        ((fit.reference_year, fit.points, fit.intercept, fit.slope, fit.loss) for fit in fits),
-        "reference_year BIGINT, countries BIGINT, intercept DOUBLE, elasticity DOUBLE, "
-        "mean_loss DOUBLE",
+    lines = fit_huber_lines(points)
+    settled, fitted = lines.selectExpr("count_if(converged)", "count(1)").first()
+    level = logging.INFO if settled == fitted else logging.WARNING
+    log.log(level, "income elasticity: %d of %d years converged", settled, fitted)
+    return lines.selectExpr(
+        "reference_year",
+        "points AS countries",
+        "level - tilt / scale * centre AS intercept",
+        "tilt / scale AS elasticity",
+        "loss AS mean_loss",
+    )
+
+
+def _next_trials(lines: DataFrame) -> DataFrame:
+    """One step from each line per damping, by Cramer's rule for its two equations."""
+    determinant = "m[0] * m[2] - m[1] * m[1]"
+    return (
+        lines.selectExpr("*", f"explode(array({', '.join(f'{d}D' for d in _DAMPINGS)})) AS damping")
+        .selectExpr("*", "zip_with(inlier_moments, outlier_moments, (i, o) -> i + damping * o) AS m")
+        .selectExpr(
+            *_LINE[:-2],
+            f"level + try_divide(m[2] * pull[0] - m[1] * pull[1], {determinant}) AS level",
+            f"tilt + try_divide(m[0] * pull[1] - m[1] * pull[0], {determinant}) AS tilt",
+            "loss AS loss_before",
+        )
+        .where("level IS NOT NULL")
     )
 
 
-def _assess(points: DataFrame, trials: list[tuple], threshold: float) -> list[Line]:
-    """Measure a few trial lines per year, in a single pass."""
-    lines = small_frame(points.sparkSession, set(trials), _TRIAL_COLUMNS)
+def _best_of(points: DataFrame, trials: DataFrame, threshold: float) -> DataFrame:
+    """Measure a few trial lines per year in a single pass, and keep each year's best."""
     is_inlier = f"abs(error) <= {threshold}D"
 
     def moments(weight: str) -> str:
         return f"array(avg({weight}), avg({weight} * z), avg({weight} * z * z))"
 
-    assessed = (
-        points.join(F.broadcast(lines), "reference_year")
+    return (
+        points.join(trials, "reference_year")
         .selectExpr("*", "(x - centre) / scale AS z")
         .selectExpr("*", "y - level - tilt * z AS error")
         .selectExpr("*", f"{rules.clip('error', -threshold, threshold)} AS clipped")
         .selectExpr("*", f"IF({is_inlier}, 0D, try_divide(clipped, error)) AS outlier_weight")
-        .groupBy(lines.columns)
+        .groupBy(trials.columns)
         .agg(
-            F.expr("count(1) AS points"),
             F.expr("avg(clipped * (error - clipped / 2)) AS loss"),
             F.expr("array(avg(clipped), avg(clipped * z)) AS pull"),
             F.expr(f"{moments(f'IF({is_inlier}, 1D, 0D)')} AS inlier_moments"),
             F.expr(f"{moments('outlier_weight')} AS outlier_moments"),
         )
+        .selectExpr("*", f"greatest(abs(pull[0]), abs(pull[1])) <= {TOLERANCE}D AS converged")
+        .groupBy("reference_year")
+        .agg(F.expr("min_by(struct(*), (NOT converged, loss, level, tilt)) AS best"))
+        .select("best.*")
     )
-    return [Line(**row.asDict()) for row in collect_small(assessed, len(trials))]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,9 +17,8 @@ from carbonpanel.storage.scratch import materialize
 PEERS = 5
 CLUSTERS = 5
 
-# Clusters are settled when no centre is further than this from its members' mean.
-SETTLED_WITHIN = 4e-4
-MAX_PASSES = 200
+# Clusters are settled when this share of countries has no other centre nearer by the margin.
+SETTLED_SHARE, MARGIN = 0.99, 5e-4
 
 _PEER_AXES = {
     "renewable": "renewable_energy_pct / 100",
@@ -65,25 +62,32 @@ def _first_centres(countries: DataFrame, clusters: int) -> Centres:
     if clusters < 2:
         return [[0.0] * len(_SHARES)]
     features = countries.select(array_to_vector(F.array(*_SHARES)).alias("features"))
-    model = KMeans(k=clusters, tol=SETTLED_WITHIN, maxIter=MAX_PASSES, seed=0).fit(features)
+    model = KMeans(k=clusters, tol=MARGIN / 2, maxIter=2**31 - 1, seed=0).fit(features)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def _settle(countries: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, Centres]:
-    """Lloyd's steps until no cluster is empty or moving: the assigning centres, and the means."""
+    """Lloyd's steps until the clusters are settled: the assigning centres, and the means.
+
+    Every step that moves a country lowers the summed squares, so the steps come to an end.
+    """
     if not clusters:
         return centres, centres
     mean = f"array({', '.join(f'avg({share})' for share in _SHARES)}) AS mean"
-    for _ in range(MAX_PASSES):
+    while True:
         by_cluster = countries.groupBy(F.expr(f"{_nearest(centres)} AS id")).agg(F.expr(mean))
         means = [row.mean for row in sorted(collect_small(by_cluster, clusters))]
         if len(means) < clusters:
             remotest = f"max_by(array({', '.join(_SHARES)}), array_min({_distances(means)}))"
             means.append(countries.selectExpr(remotest).first()[0])
-        elif max(map(math.dist, centres, means)) <= SETTLED_WITHIN:
+        elif _settled_share(countries, centres, means) >= SETTLED_SHARE:
             return centres, means
         centres = means
-    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
+
+
+def _settled_share(countries: DataFrame, centres: Centres, means: Centres) -> float:
+    gain = f"{_distances(means)}[{_nearest(centres)}] - array_min({_distances(means)})"
+    return countries.selectExpr(f"avg(int({gain} <= {MARGIN}D))").first()[0]
 
 
 def _distances(centres: Centres) -> str:

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from carbonpanel.estimation import queries
+from carbonpanel.estimation import fixed_effects, queries
 from tests.builders import co2_row, indicator_row
 from tests.comparing import expected, rows_of
 from tests.odd_tables import odd_tables
@@ -93,7 +93,22 @@ def test_fixed_effects_equal_a_regression_on_dummies(ask, folder, years, caplog)
     assert "converged=True" in caplog.text
 
 
-def test_a_slope_that_the_effects_absorb_is_null(ask, land):
+def test_a_panel_with_too_many_years_for_a_matrix_gets_the_same_fit(ask, land, monkeypatch):
+    keys = [(code, year) for n, code in enumerate("ABCDE") for year in range(2000 + n % 3, 2004)]
+    indicators = [
+        indicator_row(*key, urban_population_pct=n * n % 17, energy_use_per_capita_kgoe=1 + n % 5)
+        for n, key in enumerate(keys)
+    ]
+    folder = land(co2_raw=[co2_row(*key) for key in keys], indicators_raw=indicators)
+    direct = ask(queries.urbanization_fixed_effects, folder).set_index(KEY).sort_index()
+    monkeypatch.setattr(fixed_effects, "MAX_MATRIX_YEARS", 3)
+    iterated = ask(queries.urbanization_fixed_effects, folder).set_index(KEY).sort_index()
+    pd.testing.assert_frame_equal(iterated, direct, rtol=1e-8)
+
+
+@pytest.mark.parametrize("matrix_years", [1, 10])
+def test_a_slope_that_the_effects_absorb_is_null(ask, land, monkeypatch, matrix_years):
+    monkeypatch.setattr(fixed_effects, "MAX_MATRIX_YEARS", matrix_years)
     keys = [("AAA", 2000), ("AAA", 2001), ("BBB", 2000), ("BBB", 2001), ("CCC", 2010)]
     urban, energy = (0.1, 0.3, 50.1, 50.3, 7), (1, 1, 1, math.exp(4), math.exp(2))
     indicators = [
@@ -121,6 +136,14 @@ def test_robust_lines_sit_at_the_minimum_of_the_huber_loss(ask, folder, years):
         assert (pull.mean(), (pull * rows.x).mean()) == pytest.approx((0, 0), abs=1e-8)
 
 
+def test_robust_lines_are_fitted_for_any_number_of_years(ask, land):
+    rows = [
+        co2_row(str(n), year, 2.0**n, gdp=4.0**n) for year in range(2000, 12_100) for n in range(5)
+    ]
+    fits = ask(queries.robust_income_elasticity, land(co2_raw=rows))
+    assert list(fits.elasticity) == pytest.approx([0.5] * 10_100)
+
+
 def test_peers_are_the_true_nearest_countries(ask, folder, years):
     described = years.query("co2 > 0").dropna(subset=PERCENTAGES)
     latest = described.sort_values(KEY).groupby("country_code").tail(1)
@@ -153,6 +176,37 @@ def test_few_distinct_mixes_get_a_cluster_each(ask, land, mixes):
     assert countries.distance.max() == pytest.approx(0)
 
 
+def test_forecast_rows_baselines_and_actuals(spark, land):
+    figures = {2010: 1, 2011: 2, 2012: 3, 2013: 4, 2018: 5, 2019: 0, 2021: 7, 2025: 9}
+    rows = [co2_row("AAA", year, co2) for year, co2 in figures.items()]
+    rows += [co2_row("FEW", year) for year in range(2016, 2022)]
+    forecast = queries.emissions_forecast(spark, land(co2_raw=rows))
+    assert rows_of(forecast.drop("forecast_mt")) == [
+        ("AAA", year, 5, 7 if year == 2021 else None) for year in range(2020, 2025)
+    ]
+
+
+def test_imputation_splits_and_trade_gaps(spark, land):
+    cases = [(2015, 10, 12), (2016, 10, 7), (2017, 10, None), (2018, 0, 5)]
+    rows = [co2_row("AAA", year, co2, consumption_co2=used) for year, co2, used in cases]
+    train, test, unlabelled = rows_of(queries.consumption_imputation(spark, land(co2_raw=rows)))
+    assert (train[2:5], train[6]) == (("train", 10, 12), 2)
+    assert (test[2:5], test[6]) == (("test", 10, 7), -3)
+    assert (unlabelled[2:5], unlabelled[6]) == (("unlabelled", 10, None), unlabelled[5] - 10)
+
+
+def test_classifier_splits_and_known_classes(spark, land):
+    co2 = [co2_row("AAA", year) for year in range(2014, 2018)]
+    loads = [(2014, 50, 0), (2015, 90, 0), (2015, 20, 1), (2016, 19.9, 0), (2017, None, 0)]
+    folder = land(co2_raw=co2, indicators_raw=[indicator_row("AAA", *load) for load in loads])
+    assert [row[1:4] for row in rows_of(queries.energy_profile_classifier(spark, folder))] == [
+        (2014, "train", "high_renewable"),
+        (2015, "train", "transitioning"),
+        (2016, "test", "fossil_dependent"),
+        (2017, "unlabelled", None),
+    ]
+
+
 def test_forecasts_beat_the_last_known_figure(ask, learnable):
     rows = ask(queries.emissions_forecast, learnable).query("actual_mt > 0")
     errors = rows[["forecast_mt", "baseline_mt"]].div(rows.actual_mt, axis=0).sub(1).abs().median()
