@@ -5,7 +5,17 @@ from __future__ import annotations
 import pytest
 
 from carbonpanel.queries import QUERIES
-from tests.builders import co2_row, indicator_row, revision
+from tests.builders import (
+    ACCESS,
+    co2_row,
+    csv_line,
+    day,
+    indicator_row,
+    numbered,
+    polled,
+    record,
+    revision,
+)
 from tests.comparing import rows_of
 
 
@@ -105,3 +115,216 @@ def test_completeness_weighs_countries_by_people_and_emissions(ask):
     coverage = ask("indicator_completeness", rows, [indicator_row("AAA", 2000, 0)])
     assert (2000, "renewable_energy_pct", 2, 1, 0.75, 0.5) in coverage
     assert (2000, "urban_population_pct", 2, 0, 0, 0) in coverage
+
+
+def test_the_per_head_list_keeps_a_tie_for_tenth_place(ask):
+    figures = [*range(20, 11, -1), 3, 3, 1]
+    rows = [co2_row(f"{n:03}", 2000, co2) for n, co2 in enumerate(figures)]
+    leaders = ask("top_per_capita_emitters", [*rows, co2_row("ZZZ", 2001, 0)])
+    assert [rank for _, _, rank, *_ in leaders] == [*range(1, 11), 10, 1]
+    assert leaders[0][3:] == pytest.approx((20, 151 / 12, 240 / 151))
+    assert leaders[-1][3:] == (0, 0, None)
+
+
+def test_the_renewable_list_takes_the_latest_share_from_0_to_100(ask):
+    shares = {"AAA": 100, "BBB": 100, "CCC": 0, "DDD": 100.1, "EEE": None}
+    loads = [indicator_row(code, 2000, share, load=1) for code, share in shares.items()]
+    loads += [indicator_row("EEE", 2000, 50), indicator_row("WLD", 2000, 50)]
+    assert ask("top_renewable_countries", [co2_row(code, 2000) for code in shares], loads) == [
+        ("AAA", 2000, 1, 100, None, 10, 3),
+        ("BBB", 2000, 1, 100, None, 10, 3),
+        ("CCC", 2000, 3, 0, None, 10, 3),
+    ]
+
+
+def test_fossil_dependence_ranks_by_the_last_year_with_emissions(ask):
+    rows = [
+        co2_row("AAA", 2000, 2, coal_co2=3),
+        co2_row("AAA", 2001, 8, oil_co2=1, gas_co2=3),
+        co2_row("AAA", 2002, 0, coal_co2=1),
+        co2_row("BBB", 1995, 4, gas_co2=2),
+        co2_row("CCC", 2001),
+    ]
+    assert ask("fossil_dependence", rows) == [
+        ("AAA", 2, 2001, 0.7, 1.5, 0.5, 1),
+        ("BBB", 1, 1995, 0.5, 0.5, 0.5, 1),
+        ("CCC", 1, 2001, 0, 0, 0, 3),
+    ]
+
+
+def test_the_urbanization_line_needs_x_to_vary_and_the_correlation_both(ask):
+    points = {2000: [(0, 1), (1, 1), (2, 4)], 2001: [(5, 1), (5, 3)], 2002: [(1, 7), (3, 7)]}
+    loads = [
+        indicator_row(str(n), year, urban_population_pct=x, energy_use_per_capita_kgoe=y)
+        for year, pairs in points.items()
+        for n, (x, y) in enumerate([*pairs, (9, None)])
+    ]
+    co2 = [co2_row(load["country_code"], load["year"]) for load in loads]
+    varied, same_x, same_y = ask("urbanization_energy_relation", co2, loads)
+    assert varied == pytest.approx((2000, 3, 1, 2, 3**0.5 / 2, 1.5, 0.5))
+    assert same_x == (2001, 2, 5, 2, None, None, None)
+    assert same_y == (2002, 2, 2, 7, None, 0, 7)
+
+
+def test_tied_values_get_their_average_rank_in_the_rank_correlation(ask):
+    points = {"AAA": (10, 1), "BBB": (100, 2), "CCC": (100, 2), "DDD": (100, 11)}
+    co2 = [co2_row(code, 2000, figure) for code, (_, figure) in points.items()]
+    loads = [indicator_row(code, 2000, electricity_access_pct=x) for code, (x, _) in points.items()]
+    # The ranks are 1, 3, 3, 3 against 1, 2.5, 2.5, 4.
+    pearson, spearman = 3 / (0.75 * 66) ** 0.5, 3 / (3 * 4.5) ** 0.5
+    (found,) = ask("access_emissions_correlation", co2, loads)
+    assert found == pytest.approx((2000, 4, pearson, pearson, spearman))
+
+
+def test_an_outlier_is_measured_against_the_median_change_of_its_year(ask):
+    rows = [*series("GAP", {1999: 1, 2001: 900}), *series("NIL", {2000: 0, 2001: 900})]
+    for n, later in enumerate((8, 9, 10, 24)):
+        rows += series(f"{n:03}", {2000: 8, 2001: later, 2002: later * (1 if n else 9)})
+    (outlier,) = ask("yoy_outliers", rows)
+    assert outlier == pytest.approx(("003", 2001, 2, 0.1875, 0.125, 14.5 / 1.4826))
+
+
+def test_a_fuel_switch_spans_years_without_fuels_and_ties_go_to_coal(ask):
+    rows = [
+        co2_row("AAA", 2000, coal_co2=2, gas_co2=2),
+        co2_row("AAA", 2001, oil_co2=0),
+        co2_row("AAA", 2003, oil_co2=4, gas_co2=4),
+        co2_row("AAA", 2004, 0, gas_co2=1),
+    ]
+    assert ask("leading_fuel_switches", rows) == [
+        ("AAA", 2003, 2000, "coal", "oil", 0.4),
+        ("AAA", 2004, 2003, "oil", "gas", None),
+    ]
+
+
+def test_the_borders_between_the_kinds_of_decoupling(ask):
+    ends = {"AAA": (4, 2), "BBB": (8, 3), "CCC": (8, 4), "DDD": (8, 8)}
+    rows = [co2_row(code, year, 4, gdp=4) for code in ends for year in (2000, 2010)]
+    rows += [co2_row(code, 2009, co2, gdp=gdp) for code, (gdp, co2) in ends.items()]
+    assert ask("growth_decoupling", rows) == [
+        ("AAA", 2000, 2000, 2009, 0, -0.5, "no_growth"),
+        ("BBB", 2000, 2000, 2009, 1, -0.25, "absolute"),
+        ("CCC", 2000, 2000, 2009, 1, 0, "relative"),
+        ("DDD", 2000, 2000, 2009, 1, 1, "coupled"),
+    ]
+
+
+def test_subtotals_count_a_country_once(ask):
+    co2 = [*series("AAA", {2000: 2, 2001: 4}), co2_row("BBB", 2000, 6, oil_co2=1)]
+    assert ask("world_totals_rollup", co2, [indicator_row("BBB", 2000, 20)]) == [
+        ("2000", "all", 2, 2, 8, 1, 4),
+        ("2000", "fossil_dependent", 1, 1, 2, 0, 2),
+        ("2000", "transitioning", 1, 1, 6, 1, 6),
+        ("2001", "all", 1, 1, 4, 0, 4),
+        ("2001", "fossil_dependent", 1, 1, 4, 0, 4),
+        ("all", "all", 3, 2, 12, 1, 4),
+        ("all", "fossil_dependent", 2, 1, 6, 0, 3),
+        ("all", "transitioning", 1, 1, 6, 1, 6),
+    ]
+
+
+def test_a_missing_year_ends_a_spell_even_within_one_class(ask):
+    shares = {2000: 10, 2001: None, 2003: 19.9, 2004: 20}
+    loads = [indicator_row("AAA", year, share) for year, share in shares.items()]
+    assert ask("energy_profile_spells", series("AAA", dict.fromkeys(shares, 1)), loads) == [
+        ("AAA", 2000, 2001, "fossil_dependent", None, 1, False),
+        ("AAA", 2003, 2003, "fossil_dependent", "fossil_dependent", 0, False),
+        ("AAA", 2004, 2004, "transitioning", "fossil_dependent", 0, True),
+    ]
+
+
+def test_the_projection_halves_a_class_that_half_of_its_years_leave(ask):
+    shares = [("AAA", 2000, 1), ("AAA", 2001, 1), ("BBB", 2000, 1), ("BBB", 2001, 20)]
+    shares.append(("BBB", 2003, 50))
+    co2, loads = [co2_row(*key) for *key, _ in shares], [indicator_row(*row) for row in shares]
+    projected = ask("energy_profile_projection", co2, loads)
+    assert len(projected) == 93
+    assert [countries for *_, countries in projected[:9]] == [1, 1, 0, 0.5, 1, 0.5, 0.25, 1, 0.75]
+
+
+def test_copies_are_told_from_conflicting_rows(ask):
+    co2 = [co2_row("AAA", 2000), co2_row("AAA", 2000, country="Other"), *[co2_row("AAA", 1989)] * 2]
+    loads = [indicator_row("AAA", year, None, load) for year in (2000, None) for load in (0, 0, 1)]
+    assert ask("grain_violations", co2, loads) == [
+        ("stg_co2", "AAA", 2000, 2, 1, 2),
+        ("stg_indicators", "AAA", 2000, 3, 2, 1),
+    ]
+
+
+def test_a_lost_row_counts_for_the_first_filter_that_stops_it(ask):
+    rows = [co2_row(None, None), co2_row("OWIDX", None), co2_row("AAA", None)]
+    rows += [co2_row("AAA", year, population=0) for year in (1989, 1990)]
+    rows += [co2_row("AAA", 1990, None), *[co2_row("OWID", 1990)] * 2]
+    assert ask("row_loss_funnel", rows) == [
+        ("aggregate_code", 1, 1, 10, 0.125),
+        ("before_1990", 1, 1, 10, 0.125),
+        ("kept", 2, 1, 20, 0.25),
+        ("no_co2", 1, 1, None, 0.125),
+        ("no_code", 1, 0, 10, 0.125),
+        ("no_population", 1, 1, 10, 0.125),
+        ("no_year", 1, 1, 10, 0.125),
+    ]
+
+
+def test_a_published_ratio_may_be_off_by_a_percent_and_a_little(ask):
+    rows = [
+        co2_row("AAA", 2000, co2_per_capita=10.101, gdp=0, co2_per_gdp=5, trade_co2=1),
+        *[co2_row("BBB", 2000, co2_per_capita=10.103)] * 2,
+        co2_row("CCC", 2000, consumption_co2=8, trade_co2=2),
+    ]
+    assert ask("reported_ratio_checks", rows) == [
+        *[("BBB", 2000, "co2_per_capita", 10.103, 10)] * 2,
+        ("CCC", 2000, "trade_co2", 2, -2),
+    ]
+
+
+def test_the_column_profile_ignores_nulls_and_counts_repeats(ask):
+    rows = [co2_row("AAA", 2000, co2) for co2 in (-2, 1, 1)] + [co2_row(None, None, None, gdp=5)]
+    profile = {name: rest for _, name, *rest in ask("raw_column_profile", rows)}
+    assert len(profile) == 20
+    assert profile["co2"] == pytest.approx([4, 1, 1, 2, -2, 1, 0, 3**0.5])
+    assert profile["gdp"] == [4, 3, 0, 1, 5, 5, 5, None]
+    assert profile["urban_population_pct"] == [0, 0, 0, 0, None, None, None, None]
+
+
+def test_codes_cover_each_other_only_if_they_match_exactly(ask):
+    co2 = [*series("AAA", {1989: 1, 2000: 1, 2001: 1}), co2_row("BBB", 2000)]
+    keys = [("AAA", 2000), ("AAA", 2000), ("AAA", 2005), ("bbb", 2000), ("BBB", None)]
+    assert ask("country_code_coverage", co2, [indicator_row(*key) for key in keys]) == [
+        ("AAA", "both", 2, 2, 1, 2001),
+        ("BBB", "co2_only", 1, 0, 0, 2000),
+        ("bbb", "indicators_only", 0, 1, 0, None),
+    ]
+
+
+def test_a_release_differs_by_added_removed_and_revised_values(ask):
+    old = [co2_row("AAA", 2000, 1), co2_row("AAA", 2000, 2, gdp=5), co2_row("OLD", 1950, None)]
+    new = [csv_line("AAA", 2000, 2), csv_line("NEW", 2025, 3, population=None), csv_line("X", None)]
+    assert ask("co2_release_diff", old, co2_csv_lines=numbered(new)) == [
+        ("AAA", 2000, "gdp", "revised", 5, None),
+        ("NEW", 2025, "co2", "added", None, 3),
+        ("OLD", 1950, "population", "removed", 1e6, None),
+    ]
+
+
+def test_a_value_that_vanishes_or_returns_is_a_restatement(ask):
+    loads = [indicator_row("AAA", 2000, *load) for load in ((1, 0), (5, 0), (5, 1), (None, 2), (0, 3))]
+    assert ask("indicator_restatements", [], loads) == [
+        ("AAA", 2000, "renewable_energy_pct", day(2), day(1), 5, None),
+        ("AAA", 2000, "renewable_energy_pct", day(3), day(2), None, 0),
+    ]
+
+
+def test_the_last_usable_record_wins_and_a_null_erases_nothing(ask):
+    records = [
+        polled(1, 2, record("AAA", "2020", 7, "Old name")),
+        polled(2, 2, record("AAA", "2020", 0, "New name")),
+        polled(3, 1, record("AAA", "2020", 9)),
+        polled(4, 5, record("AAA", "2020", None)),
+        polled(5, 3, record("BBB", "2020", 80), ACCESS),
+        polled(6, 3, record("CCC", "2020Q1")),
+    ]
+    assert ask("indicator_records_wide", [], indicator_records=records) == [
+        ("AAA", "New name", 2020, 0, None, None, None, None, day(2)),
+        ("BBB", None, 2020, None, None, None, 80, None, day(3)),
+    ]
