@@ -167,7 +167,9 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse.open(spark, options.warehouse, options.target)
+    return Warehouse.open(
+        spark, options.warehouse, options.target, options.suffix, options.raw_namespace
+    )
 
 
 def _run_time(options: Namespace) -> datetime:
@@ -179,7 +181,7 @@ def _download(spark: SparkSession, options: Namespace) -> tuple[DataFrame, co2_c
         lines = tables.read_parquet(spark, options.csv_lines, tables.CO2_CSV_LINES)
         return lines, co2_csv.CURRENT_LAYOUT
     lines = co2_csv.read_csv_files(spark, options.csv_files)
-    return lines, co2_csv.read_layout(lines)
+    return lines, co2_csv.read_layout(spark, options.csv_files)
 
 
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -10,7 +10,7 @@ from carbonpanel.cli import commands
 from carbonpanel.models import graph
 from carbonpanel.plans.daily import STEP_NAMES
 from carbonpanel.queries import QUERIES
-from carbonpanel.storage.warehouse import DEV, PROD, TARGETS
+from carbonpanel.storage.warehouse import DEV, PROD, RAW, TARGETS
 from carbonpanel.streaming.jobs import STREAMS
 
 AddCommand = Callable[..., ArgumentParser]
@@ -101,6 +101,10 @@ def _session(parser: ArgumentParser) -> None:
 def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder on shared storage")
     parser.add_argument("--target", choices=TARGETS, default=DEV, help="default: %(default)s")
+    parser.add_argument("--raw-namespace", default=RAW, help="where the raw tables are kept")
+    parser.add_argument(
+        "--suffix", default="", help="ends all database names, for warehouses that share a catalog"
+    )
 
 
 def _run_time(parser: ArgumentParser) -> None:

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from carbonpanel.functions.clock import instant
 from carbonpanel.operators.merging import has_key
 from carbonpanel.sources import co2_csv
-from carbonpanel.sources.revisions import apply_revisions, revisions_in_force
+from carbonpanel.sources.revisions import revisions_in_force
 from carbonpanel.sources.tables import CO2_KEY, CO2_RAW, LOADED_AT
-from carbonpanel.storage.scratch import materialize
+from carbonpanel.storage.relations import Table
+from carbonpanel.storage.rewrites import replace_keys
+from carbonpanel.storage.scratch import ScratchScope, materialize
 from carbonpanel.storage.warehouse import RAW, Warehouse
 
 log = logging.getLogger(__name__)
 
 REJECTED_LINES = "co2_rejected_lines"
 KEYLESS_REVISIONS = "co2_keyless_revisions"
+WINNING_REVISIONS = "co2_winning_revisions"
 
 
 @dataclass(frozen=True)
@@ -74,26 +77,49 @@ def refresh_co2(
 
 
 def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> MergeReport:
-    """Insert, update and delete raw rows as the revisions in force say. Repeating is harmless."""
+    """Insert, update and delete raw rows as the revisions in force say.
+
+    Each key's winner is remembered, so feeds may be merged in any order and more than once.
+    Only the files that hold a revised key are rewritten.
+    """
     table = warehouse.table(RAW, CO2_RAW)
-    stored = table.read()
-    in_force = materialize(revisions_in_force(revisions))
-
-    stored_keys = stored.selectExpr(*CO2_KEY, "true AS was_stored").distinct()
-    counts = (
-        in_force.join(stored_keys, CO2_KEY, "left")
-        .selectExpr(
-            "count_if(was_stored IS NULL AND NOT withdrawn) AS keys_inserted",
-            "count_if(was_stored AND NOT withdrawn) AS keys_updated",
-            "count_if(was_stored AND withdrawn) AS keys_deleted",
+    with ScratchScope():
+        in_force = _record_winners(warehouse.table(RAW, WINNING_REVISIONS), revisions)
+        stored_keys = table.read().selectExpr(*CO2_KEY, "true AS was_stored").distinct()
+        counts = (
+            in_force.join(stored_keys, CO2_KEY, "left")
+            .selectExpr(
+                "count_if(was_stored IS NULL AND NOT withdrawn) AS keys_inserted",
+                "count_if(was_stored AND NOT withdrawn) AS keys_updated",
+                "count_if(was_stored AND withdrawn) AS keys_deleted",
+            )
+            .first()
         )
-        .first()
-    )
-    keyless = warehouse.table(RAW, KEYLESS_REVISIONS)
-    set_aside = keyless.stage(revisions.where(f"NOT {has_key(CO2_KEY)}"))
-    keyless.replace(set_aside)
-    table.replace(apply_revisions(stored, in_force))
+        set_aside = _set_keyless_aside(warehouse.table(RAW, KEYLESS_REVISIONS), revisions)
+        replace_keys(table, in_force.select(*CO2_KEY), in_force.where("NOT withdrawn"))
 
-    report = MergeReport(**counts.asDict(), revisions_set_aside=set_aside.rows)
+    report = MergeReport(**counts.asDict(), revisions_set_aside=set_aside)
     log.info("%s: %s", table.name, report)
     return report
+
+
+def _record_winners(winners: Table, revisions: DataFrame) -> DataFrame:
+    """The revision in force for each key of a feed, be it from this feed or an earlier one."""
+    if not winners.exists():
+        winners.replace(revisions_in_force(revisions))
+        return winners.read()
+    rivals = winners.read().join(revisions.select(*CO2_KEY).distinct(), CO2_KEY, "left_semi")
+    in_force = materialize(revisions_in_force(revisions.unionByName(rivals)))
+    replace_keys(winners, in_force.select(*CO2_KEY), in_force, CO2_KEY)
+    return in_force
+
+
+def _set_keyless_aside(keyless: Table, revisions: DataFrame) -> int:
+    """Add each revision without a full key once, and return how many were new."""
+    new = revisions.where(f"NOT {has_key(CO2_KEY)}").distinct()
+    if keyless.exists():
+        new = new.join(keyless.read(), "revision_id", "left_anti")
+    batch = keyless.stage(new)
+    if batch.rows or not keyless.exists():
+        keyless.append(batch)
+    return batch.rows

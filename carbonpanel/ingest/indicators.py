@@ -82,8 +82,13 @@ def load_indicators(warehouse: Warehouse, responses: DataFrame, run_time: dateti
     """
     table = warehouse.table(RAW, INDICATORS_RAW)
     mark = Mark("load_indicators", run_id(run_time))
+    if table.exists():
+        # An earlier attempt may have died between its version record and the catalog.
+        table.register()
+    if table.has_mark(mark):
+        return _report(warehouse, watermark.SKIP, 0)
     plan = watermark.plan_load(stored_indicators(warehouse), run_time.astimezone(UTC).year)
-    if plan.mode == watermark.SKIP or table.has_mark(mark):
+    if plan.mode == watermark.SKIP:
         return _report(warehouse, watermark.SKIP, 0)
 
     batch = table.stage(indicator_batch(responses, plan.years, run_time))

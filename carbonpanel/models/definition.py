@@ -6,8 +6,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from carbonpanel.operators.repeating import repeating_sql
 from carbonpanel.quality.checks import AcceptedRange, Check
 from carbonpanel.storage.relations import Table, View
 from carbonpanel.storage.warehouse import Warehouse
@@ -35,9 +36,13 @@ class ViewModel(_Declaration):
 
     query: str
 
+    def sql(self, spark: SparkSession) -> str:
+        return self.query
+
     def apply(self, *inputs: DataFrame) -> DataFrame:
         """The view's rows over frames instead of published relations."""
-        return inputs[0].sparkSession.sql(self.query, **dict(zip(self.inputs, inputs, strict=True)))
+        spark = inputs[0].sparkSession
+        return spark.sql(self.sql(spark), **dict(zip(self.inputs, inputs, strict=True)))
 
     def relation(self, warehouse: Warehouse) -> View:
         return warehouse.view(self.layer, self.name)
@@ -46,20 +51,53 @@ class ViewModel(_Declaration):
         self, warehouse: Warehouse, inputs: Mapping[str, Table | View], run_time: datetime
     ) -> None:
         names = {name: relation.sql_name for name, relation in inputs.items()}
-        self.relation(warehouse).publish(self.query.format(**names))
+        self.relation(warehouse).publish(self.sql(warehouse.spark).format(**names))
+
+
+@dataclass(frozen=True, kw_only=True)
+class CountedViewModel(ViewModel):
+    """A view whose `query` gives each row once, with its number of `copies`.
+
+    The view shows `columns`, with all copies. Other models read the same query still counted, as
+    the view `<name>_counted`. There the columns of `detail`, for which the query leaves a place
+    `{detail}`, are left out, so that far more rows are equal.
+    """
+
+    columns: tuple[str, ...]
+    detail: tuple[str, ...]
+
+    @property
+    def counted(self) -> ViewModel:
+        return ViewModel(
+            name=f"{self.name}_counted",
+            layer=self.layer,
+            description=self.description,
+            inputs=self.inputs,
+            checks=(),
+            query=self.query.replace("{detail}", ""),
+        )
+
+    def sql(self, spark: SparkSession) -> str:
+        detailed = self.query.replace("{detail}", "".join(f"{name}, " for name in self.detail))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return repeating_sql(detailed, "copies", ", ".join(self.columns), GRAIN, tasks)
+
+    def publish(
+        self, warehouse: Warehouse, inputs: Mapping[str, Table | View], run_time: datetime
+    ) -> None:
+        self.counted.publish(warehouse, inputs, run_time)
+        super().publish(warehouse, inputs, run_time)
 
 
 @dataclass(frozen=True, kw_only=True)
 class TableModel(_Declaration):
     """A stored model, which `compute` derives from its inputs' frames and the run time.
 
-    `passed_on` lists the columns that other models read, if any does. A model that `annotates`
-    its one input has exactly that input's rows, and copies the columns whose names it keeps.
+    `passed_on` lists the columns that other models read, if any does.
     """
 
     compute: Callable[..., DataFrame]
     passed_on: tuple[str, ...] = ()
-    annotates: bool = False
 
     def relation(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.models import intermediate, marts, staging
-from carbonpanel.models.definition import Model, TableModel, ViewModel
+from carbonpanel.models.definition import CountedViewModel, Model, TableModel, ViewModel
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.sources.tables import (
     CO2_RAW,
@@ -94,6 +94,16 @@ def relation(warehouse: Warehouse, name: str) -> Table | View:
     return MODELS[name].relation(warehouse) if name in MODELS else warehouse.table(RAW, name)
 
 
+def input_relation(warehouse: Warehouse, name: str) -> Table | View:
+    """Where other models read a source or model."""
+    return _as_read(name).relation(warehouse) if name in MODELS else relation(warehouse, name)
+
+
+def _as_read(name: str) -> Model:
+    model = MODELS[name]
+    return model.counted if isinstance(model, CountedViewModel) else model
+
+
 class ModelFrames:
     """Every model's rows, derived on demand from two raw frames and never published."""
 
@@ -102,25 +112,19 @@ class ModelFrames:
         self._run_time = run_time
 
     def rows(self, name: str) -> DataFrame:
-        model = MODELS[name]
+        return self._derive(MODELS[name])
+
+    def _derive(self, model: Model) -> DataFrame:
         inputs = [self._as_input(source) for source in model.inputs]
         if isinstance(model, ViewModel):
             return model.apply(*inputs)
         return model.compute(*inputs, self._run_time)
 
-    def columns(self, name: str, wanted: Collection[str]) -> DataFrame:
-        """Some of a model's columns, without the windows that only add other ones."""
-        model = MODELS[name]
-        if isinstance(model, TableModel) and model.annotates:
-            annotated = self.rows(*model.inputs)
-            if set(wanted) <= set(annotated.columns):
-                return annotated.select(*wanted)
-        return self.rows(name).select(*wanted)
-
     def _as_input(self, name: str) -> DataFrame:
         """The rows as other models read them: what a table passes on is computed only once."""
         if name not in self._inputs:
-            model, rows = MODELS[name], self.rows(name)
+            model = _as_read(name)
+            rows = self._derive(model)
             if isinstance(model, TableModel) and model.passed_on:
                 rows = materialize(rows.select(*model.passed_on))
             self._inputs[name] = rows

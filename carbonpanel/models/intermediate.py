@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from carbonpanel.functions import rules
-from carbonpanel.models.definition import GRAIN, ViewModel
+from carbonpanel.models.definition import GRAIN, CountedViewModel, ViewModel
 from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
-from carbonpanel.operators.joining import SPLITTABLE
 from carbonpanel.quality.checks import AcceptedRange, NotNull
-from carbonpanel.sources.tables import INDICATORS
+from carbonpanel.sources.tables import INDICATORS, LOADED_AT
 from carbonpanel.storage.warehouse import INTERMEDIATE
 
 _IDENTITY = ("country_code", "country_name", "reference_year")
@@ -33,38 +34,43 @@ INT_CO2_BY_SOURCE = ViewModel(
     checks=(*map(NotNull, GRAIN), AcceptedRange("fossil_share", 0, 1.1)),
 )
 
-_PROFILE_COLUMNS = (
-    *_IDENTITY,
-    "population",
-    "gdp_usd",
-    f"{rules.GDP_PER_CAPITA} AS gdp_per_capita_usd",
-    "co2_per_unit_energy",
-    *INDICATORS,
-    f"{rules.energy_profile('renewable_energy_pct')} AS energy_profile",
-)
 
-# A left join, spelled as its matched and its unmatched half. The hot keys are on the indicator
-# side, where reloads pile up, and adaptive execution splits that side of an inner join only.
-_PROFILE_QUERY = f"""
-    SELECT {", ".join(_PROFILE_COLUMNS)}
-    FROM (
-        SELECT co2.*, {", ".join(INDICATORS)}
-        FROM {{stg_co2}} AS co2
-        JOIN {{stg_indicators}} AS indicators USING ({_GRAIN})
-        UNION ALL
-        SELECT co2.*, {", ".join(f"NULL AS {column}" for column in INDICATORS)}
-        FROM {{stg_co2}} AS co2
-        ANTI JOIN (SELECT {SPLITTABLE} DISTINCT {_GRAIN} FROM {{stg_indicators}}) AS known
-            USING ({_GRAIN})
+def profile_model(energy_class: Callable[[str], str] = rules.energy_profile) -> CountedViewModel:
+    """The country profile, with the rule that turns a renewable share into an energy class.
+
+    Reloads pile up on the indicator side, so its rows are counted before the join. The marts need
+    no single indicator, which leaves them one row per key and class however often it was loaded.
+    """
+    return CountedViewModel(
+        name="int_countries_profile",
+        layer=INTERMEDIATE,
+        description="A country's year from both sources, with GDP per head and an energy class.",
+        inputs=(STG_CO2.name, STG_INDICATORS.name),
+        query=f"""
+            SELECT {", ".join(_IDENTITY)}, population, gdp_usd,
+                   {rules.GDP_PER_CAPITA} AS gdp_per_capita_usd, co2_per_unit_energy, {{detail}}
+                   coalesce(energy_profile, {energy_class("double(NULL)")}) AS energy_profile,
+                   coalesce(copies, 1) AS copies, last_load
+            FROM {{stg_co2}} AS co2
+            LEFT JOIN (
+                SELECT {_GRAIN}, {{detail}}
+                       {energy_class("renewable_energy_pct")} AS energy_profile,
+                       count(1) AS copies,
+                       max(struct({LOADED_AT}, renewable_energy_pct)) AS last_load
+                FROM {{stg_indicators}}
+                GROUP BY ALL
+            ) AS loads USING ({_GRAIN})
+            WHERE {rules.IS_POPULATED}
+        """,
+        columns=(
+            *_IDENTITY,
+            *("population", "gdp_usd", "gdp_per_capita_usd", "co2_per_unit_energy"),
+            *INDICATORS,
+            "energy_profile",
+        ),
+        detail=INDICATORS,
+        checks=tuple(map(NotNull, GRAIN)),
     )
-    WHERE {rules.IS_POPULATED}
-"""
 
-INT_COUNTRIES_PROFILE = ViewModel(
-    name="int_countries_profile",
-    layer=INTERMEDIATE,
-    description="A country's year seen from both sources, with GDP per head and an energy class.",
-    inputs=(STG_CO2.name, STG_INDICATORS.name),
-    query=_PROFILE_QUERY,
-    checks=tuple(map(NotNull, GRAIN)),
-)
+
+INT_COUNTRIES_PROFILE = profile_model()

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from carbonpanel.functions import rules
 from carbonpanel.functions.clock import instant
 from carbonpanel.models.definition import GRAIN, TableModel
-from carbonpanel.models.intermediate import INT_CO2_BY_SOURCE
-from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
-from carbonpanel.operators.merging import last_rows, latest_maxima
+from carbonpanel.models.intermediate import INT_CO2_BY_SOURCE, INT_COUNTRIES_PROFILE
+from carbonpanel.operators.merging import last_rows
 from carbonpanel.operators.ranking import with_ranks
-from carbonpanel.operators.repeating import repeat_rows
+from carbonpanel.operators.repeating import join_counted, repeat_rows
 from carbonpanel.operators.sequence import with_neighbours
 from carbonpanel.operators.slicing import plan_slicing
 from carbonpanel.quality.checks import AcceptedRange, NotNull, Unique
-from carbonpanel.sources.tables import LOADED_AT
 from carbonpanel.storage.warehouse import MARTS
 
 # The year orders a country's fact rows. The rest only settles the order of a repeated year.
@@ -38,21 +36,23 @@ _RANKED_BY = {
 }
 
 # The latest year is a country's profile. The rest only chooses among the rows of a repeated year.
-_PROFILE_ORDER = ("reference_year", "population", "gdp_usd", "co2_per_unit_energy", "country_name")
+_PROFILE_ORDER = (
+    "reference_year",
+    "population",
+    "gdp_usd",
+    "co2_per_unit_energy",
+    "country_name",
+    "last_load",
+)
 
 
-def emissions_fact(
-    co2: DataFrame, indicators: DataFrame, by_source: DataFrame, run_time: datetime
-) -> DataFrame:
+def emissions_fact(profile: DataFrame, by_source: DataFrame, run_time: datetime) -> DataFrame:
     """Each profile row paired with each emissions row of its key, clustered by country and year.
 
-    Of an indicator row the fact needs only the energy class. So reloads are counted per class
-    instead of being joined one by one, as in the profile view, and become rows again at the end.
+    The profile comes counted, and repeats stay counts until the rows are written.
     """
-    profile = co2.where(rules.IS_POPULATED).select(*GRAIN, "country_name", "population", "gdp_usd")
-    energy_class = F.expr(f"{rules.energy_profile('renewable_energy_pct')} AS energy_profile")
-    loads = indicators.groupBy(*GRAIN, energy_class).agg(F.expr("count(1) AS copies"))
-    paired = profile.join(by_source.drop("country_name"), GRAIN).join(loads, GRAIN, "left")
+    needed = profile.drop("co2_per_unit_energy", "last_load")
+    paired = join_counted(needed, by_source.drop("country_name"), GRAIN, "copies")
     counted = paired.selectExpr(
         f"{rules.EMISSION_ID} AS emission_id",
         "country_code",
@@ -60,8 +60,8 @@ def emissions_fact(
         "reference_year",
         "population",
         "gdp_usd",
-        f"{rules.GDP_PER_CAPITA} AS gdp_per_capita_usd",
-        f"coalesce(energy_profile, '{rules.FOSSIL_DEPENDENT}') AS energy_profile",
+        "gdp_per_capita_usd",
+        "energy_profile",
         "co2_mt",
         "fossil_co2_mt",
         "fossil_share",
@@ -69,7 +69,7 @@ def emissions_fact(
         *(f"{fuel}_share" for fuel in rules.FUELS),
         "emissions_trade_gap_mt",
         f"{instant(run_time)} AS updated_at",
-        "coalesce(copies, 1) AS copies",
+        "copies",
     )
     return repeat_rows(counted, "copies", GRAIN)
 
@@ -79,10 +79,10 @@ def emissions_trend(fact: DataFrame) -> DataFrame:
 
     The window leaves the rows clustered by country and year, so storing them needs no shuffle.
     """
-    # Exact copies may follow one another in any order. Ordering them by file lets them be sliced.
-    with_file = fact.selectExpr("*", "xxhash64(input_file_name()) AS file")
-    in_order = plan_slicing(with_file, ["country_code"], [*_TREND_ORDER, "file"])
-    sequenced = with_neighbours(with_file, in_order, ["co2_mt", "fossil_share"])
+    # Exact copies may follow one another in any order. Their place on disk lets them be sliced.
+    placed = fact.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS place")
+    in_order = plan_slicing(placed, ["country_code"], [*_TREND_ORDER, "place"])
+    sequenced = with_neighbours(placed, in_order, ["co2_mt", "fossil_share"], in_ranges=True)
     return sequenced.selectExpr(
         "emission_id",
         "country_code",
@@ -115,27 +115,16 @@ def country_ranking(fact: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def country_dimension(co2: DataFrame, indicators: DataFrame, run_time: datetime) -> DataFrame:
-    """Each country's latest profile, classed by the latest load of that year's indicators.
-
-    Both staged inputs shrink to one row per key before they meet, so repeats never multiply.
-    """
-    latest = last_rows(
-        co2.where(rules.IS_POPULATED).selectExpr("country_code", *_PROFILE_ORDER),
-        ["country_code"],
-        _PROFILE_ORDER,
-    )
-    shares = latest_maxima(
-        indicators.selectExpr(*GRAIN, "renewable_energy_pct", LOADED_AT), GRAIN, LOADED_AT
-    )
-    return latest.join(shares, GRAIN, "left").selectExpr(
+def country_dimension(profile: DataFrame, run_time: datetime) -> DataFrame:
+    """Each country's latest row of the counted profile, in the class of that year's last load."""
+    return last_rows(profile.drop("copies"), ["country_code"], _PROFILE_ORDER).selectExpr(
         "country_code AS country_key",
         "country_name",
         "reference_year AS profile_year",
         "population",
         "gdp_usd",
-        f"{rules.GDP_PER_CAPITA} AS gdp_per_capita_usd",
-        f"{rules.energy_profile('renewable_energy_pct')} AS energy_profile",
+        "gdp_per_capita_usd",
+        "energy_profile",
         "co2_per_unit_energy",
         f"{instant(run_time)} AS updated_at",
     )
@@ -145,7 +134,7 @@ FCT_CO2_EMISSIONS = TableModel(
     name="fct_co2_emissions",
     layer=MARTS,
     description="Profile and emissions by source for each country and year.",
-    inputs=(STG_CO2.name, STG_INDICATORS.name, INT_CO2_BY_SOURCE.name),
+    inputs=(INT_COUNTRIES_PROFILE.name, INT_CO2_BY_SOURCE.name),
     compute=emissions_fact,
     passed_on=("emission_id", "country_code", *_TREND_ORDER, "population", "updated_at"),
     checks=(
@@ -161,7 +150,6 @@ FCT_EMISSIONS_TREND = TableModel(
     description="Change in emissions and fossil share from one fact row of a country to the next.",
     inputs=(FCT_CO2_EMISSIONS.name,),
     compute=lambda fact, _run_time: emissions_trend(fact),
-    annotates=True,
     checks=(Unique("emission_id"), NotNull("emission_id"), NotNull("country_code")),
 )
 
@@ -171,7 +159,6 @@ FCT_COUNTRY_RANKING = TableModel(
     description="Each year's order of countries by emissions, emissions per head and fossil share.",
     inputs=(FCT_CO2_EMISSIONS.name,),
     compute=country_ranking,
-    annotates=True,
     checks=tuple(map(NotNull, GRAIN)),
 )
 
@@ -179,7 +166,7 @@ DIM_COUNTRY = TableModel(
     name="dim_country",
     layer=MARTS,
     description="One row per country, holding its most recent profile.",
-    inputs=(STG_CO2.name, STG_INDICATORS.name),
+    inputs=(INT_COUNTRIES_PROFILE.name,),
     compute=country_dimension,
     checks=(Unique("country_key"), NotNull("country_key")),
 )

@@ -3,6 +3,7 @@
 Spark splits a join's hot partition only if both sides come straight from a shuffle. An aggregate
 by the join key does not, since it is partitioned that way already. Coalescing it to more
 partitions than it has moves no row, but makes Spark forget that and shuffle it again.
+Forcing skewed joins does not help here: that setting only allows a shuffle after the join.
 """
 
 from __future__ import annotations
@@ -11,9 +12,6 @@ from pyspark.sql import DataFrame
 
 _MORE_THAN_ANY_PARTITIONS = 2**24
 
-# `splittable` as a hint in a SELECT.
-SPLITTABLE = f"/*+ COALESCE({_MORE_THAN_ANY_PARTITIONS}) */"
-
 
 def splittable(per_key: DataFrame) -> DataFrame:
     """An aggregate, ready to be joined by its key with rows of which one key may hold most."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.slicing import GROUP, ON_CUT, SLICE, Slicing, plan_slicings
+from carbonpanel.storage.scratch import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -22,13 +23,14 @@ def with_ranks(frame: DataFrame, keys: Sequence[str], values: Mapping[str, str])
     Without a hot group these are plain windows, which share one shuffle.
     """
     result, slicings = _prepared(frame, keys, values)
+    weights = _slice_weights(frame, slicings, "1L")
     for name, slicing in slicings.items():
         rank = f"CAST(rank() OVER ({_descending(slicing)}) AS BIGINT)"
         if not slicing.cuts:
             result = result.selectExpr("*", f"{rank} AS {name}")
             continue
         within_slice = _by_slice(result, slicing).selectExpr("*", f"{rank} AS _rank")
-        result = slicing.attach(within_slice, _slice_weights(frame, slicing, "1L")).selectExpr(
+        result = slicing.attach(within_slice, weights[name]).selectExpr(
             *result.columns, f"coalesce(_in_higher_slices, 0) + _rank AS {name}"
         )
     return result
@@ -43,6 +45,7 @@ def with_standings(
     value, and `tied`, over those with an equal one, the row included. Nulls tie below all else.
     """
     result, slicings = _prepared(frame, keys, values)
+    weights = _slice_weights(frame, slicings, weight)
     for name, slicing in slicings.items():
         tied = f"sum({weight}) OVER ({_descending(slicing)} RANGE CURRENT ROW)"
         down_to_here = f"sum({weight}) OVER ({_descending(slicing)} RANGE UNBOUNDED PRECEDING)"
@@ -51,7 +54,7 @@ def with_standings(
             result = result.selectExpr("*", f"{standing} AS {name}")
             continue
         within_slice = _by_slice(result, slicing).selectExpr("*", f"{standing} AS _standing")
-        result = slicing.attach(within_slice, _slice_weights(frame, slicing, weight)).selectExpr(
+        result = slicing.attach(within_slice, weights[name]).selectExpr(
             *result.columns,
             f"""struct(
                     coalesce(_in_higher_slices, 0) + _standing.above AS above,
@@ -131,10 +134,26 @@ def _descending(slicing: Slicing) -> str:
     return f"PARTITION BY {', '.join(_partition(slicing)) or 0} ORDER BY {value} DESC"
 
 
-def _slice_weights(frame: DataFrame, slicing: Slicing, weight: str) -> DataFrame:
-    return slicing.summarize(frame, f"sum({weight}) AS _in_slice").selectExpr(
-        "*",
-        f"""sum(_in_slice) OVER (
-                PARTITION BY {GROUP} ORDER BY {SLICE} DESC
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _in_higher_slices""",
+def _slice_weights(
+    frame: DataFrame, slicings: Mapping[str, Slicing], weight: str
+) -> dict[str, DataFrame]:
+    """For each order, the weight in and above every slice. All are summed in a single pass."""
+    any_slicing = next(iter(slicings.values()))
+    if not any_slicing.cuts:
+        return {}
+    rows = any_slicing.of_cut_groups(frame, *slicings.values())
+    for name, slicing in slicings.items():
+        rows = slicing.assign(rows).withColumnRenamed(SLICE, f"{SLICE}_{name}")
+    slices = ", ".join(f"struct('{name}' AS _order, {SLICE}_{name} AS {SLICE})" for name in slicings)
+    weights = materialize(
+        rows.selectExpr(GROUP, f"{weight} AS _weight", f"inline(array({slices}))")
+        .groupBy("_order", SLICE, GROUP)
+        .agg(F.expr("sum(_weight) AS _in_slice"))
+        .selectExpr(
+            "*",
+            f"""sum(_in_slice) OVER (
+                    PARTITION BY _order, {GROUP} ORDER BY {SLICE} DESC
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _in_higher_slices""",
+        )
     )
+    return {name: weights.where(f"_order = '{name}'").drop("_order") for name in slicings}

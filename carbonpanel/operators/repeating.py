@@ -6,27 +6,97 @@ split it there, because it goes by compressed bytes, and copies compress to almo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-MIN_CHUNK_COPIES = 1_000
+from carbonpanel.operators import slicing
+from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.storage.scratch import materialize
+
+# A key with more rows than this on one side of a product is spread over several tasks.
+MAX_PAIRED_ROWS = 100
+
+
+def join_counted(counted: DataFrame, rows: DataFrame, keys: list[str], copies: str) -> DataFrame:
+    """The inner join of a frame that has a column `copies` with a plain one, again counted.
+
+    A key that both repeat n times has n * n pairs. Where `rows` repeats a key often, equal rows are
+    therefore merged on both sides, and the different ones are paired in many salted parts.
+    """
+    sizes = rows.groupBy(keys).agg(F.expr("count(1) AS _rows"))
+    crowded = sizes.where(f"_rows > {MAX_PAIRED_ROWS}")
+    if crowded.isEmpty():
+        return counted.join(rows, keys)
+
+    salts = broadcast_if_small(crowded.selectExpr(*keys, "int(ceil(sqrt(_rows))) AS _salts"))
+    (pairs,) = salts.selectExpr("sum(pow(_salts, 4))").first()
+    tasks = min(slicing.partition_count(rows.sparkSession, int(pairs)), slicing.MAX_CUTS)
+    everywhere = (
+        counted.join(salts, keys)
+        .groupBy(*counted.drop(copies).columns, "_salts")
+        .agg(F.sum(copies).alias(copies))
+        .withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    )
+    dealt_out = (
+        rows.join(salts, keys)
+        .groupBy(*rows.columns, F.pmod(F.hash(*rows.columns), "_salts").alias("_salt"))
+        .agg(F.expr("count(1) AS _equal_rows"))
+    )
+    salted = [*keys, "_salt"]
+    paired = everywhere.repartition(tasks, *salted).join(dealt_out.repartition(tasks, *salted), salted)
+    ordinary = counted.join(salts, keys, "anti").join(rows.join(salts, keys, "anti"), keys)
+    return ordinary.union(
+        paired.withColumn(copies, F.col(copies) * F.col("_equal_rows")).select(ordinary.columns)
+    )
 
 
 def repeat_rows(frame: DataFrame, copies: str, cluster_by: Sequence[str]) -> DataFrame:
     """Each row as often as its positive column `copies` says, without that column.
 
-    The rows come out clustered: partitioned by the first of `cluster_by`, and sorted by all of
-    them. Only a row's copies beyond its first chunk are dealt out to other partitions.
+    The rows come out sorted by `cluster_by`, in ranges that meet only at their ends. The ranges
+    are even in copies, not in counted rows, so a hot key fills several neighbouring tasks.
     """
-    # The square root keeps both the size and the number of chunks small, for any count.
-    size = f"greatest({MIN_CHUNK_COPIES}, ceil(sqrt({copies})))"
-    lane = F.expr(f"IF(_made = 0, 0, xxhash64({', '.join(cluster_by)}, _made))")
+    written = Observation()
+    counted = materialize(frame.observe(written, F.sum(copies).alias("total")))
+    total = written.get.get("total") or 1
+    tasks = min(slicing.partition_count(frame.sparkSession, total), slicing.MAX_CUTS)
+    size = math.ceil(total / tasks / slicing.SAMPLES_PER_CUT)
+    chunks = counted.selectExpr(
+        "*",
+        "xxhash64(_metadata.file_name, _metadata.row_index) AS _row",
+        f"explode(sequence(0, {copies} - 1, {size})) AS _made",
+    ).selectExpr(
+        *counted.drop(copies).columns,
+        f"least({size}, {copies} - _made) AS _size",
+        "xxhash64(_row, _made) AS _chunk",
+    )
+
+    # A chunk is sampled in proportion to its size, so every sampled one stands for as many copies.
+    sample = chunks.where(f"pmod(_chunk, {size}) < _size")
+    ranges = slicing.plan_ranges(sample, [*cluster_by, "_chunk"])
+    if ranges.cuts:
+        number = F.expr(f"int({slicing.SLICE} div 2)")
+        chunks = ranges.assign(chunks).repartitionById(ranges.partitions, number)
+    else:
+        chunks = chunks.repartitionByRange(*cluster_by)
     return (
-        frame.selectExpr("*", f"explode(sequence(0, {copies} - 1, {size})) AS _made")
-        .repartition(cluster_by[0], lane)
-        .sortWithinPartitions(*cluster_by)
-        .selectExpr("*", f"explode(sequence(1, least({size}, {copies} - _made))) AS _copy")
-        .drop(copies, "_made", "_copy")
+        chunks.sortWithinPartitions(*cluster_by)
+        .selectExpr("*", "explode(sequence(1, _size)) AS _copy")
+        .select(counted.drop(copies).columns)
     )
+
+
+def repeating_sql(counted: str, copies: str, columns: str, keys: Sequence[str], tasks: int) -> str:
+    """A query for `columns` of a counted query, with all copies, which are made by `tasks` tasks."""
+    # The square root keeps both the size and the number of chunks small, for any count.
+    size = f"greatest(1000, ceil(sqrt({copies})))"
+    return f"""
+        SELECT {columns}
+        FROM (
+            SELECT /*+ REPARTITION({tasks}, {", ".join(keys)}, _made) */ *
+            FROM ({counted}) LATERAL VIEW explode(sequence(0, {copies} - 1, {size})) AS _made
+        ) LATERAL VIEW explode(sequence(1, least({size}, {copies} - _made))) AS _copy
+    """

@@ -10,21 +10,28 @@ from carbonpanel.operators.slicing import GROUP, SLICE, Slicing
 
 
 def with_neighbours(
-    frame: DataFrame, slicing: Slicing, carried: Sequence[str], amount: str = "1L"
+    frame: DataFrame,
+    slicing: Slicing,
+    carried: Sequence[str],
+    amount: str = "1L",
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Add what precedes and follows each row in its group, in the slicing's order, nulls first.
 
     `previous` and `next` are structs of the neighbouring rows' `carried` columns, and null at the
     ends of a group. `running_total` sums `amount` up to and including the row. Spark computes
     only those of the three that are used. Rows that tie in the order meet in one task.
+    With `in_ranges` the rows come out in ranges of the keys, at the price of sampling them.
     """
     row = f"struct({', '.join(carried)})"
     partition = [*slicing.keys, SLICE] if slicing.cuts else slicing.keys
     window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(slicing.order)}"
 
-    sliced = frame
-    if slicing.cuts:
-        sliced = slicing.assign(frame).repartition(slicing.partitions, *partition)
+    sliced = slicing.assign(frame) if slicing.cuts else frame
+    if in_ranges:
+        sliced = sliced.repartitionByRange(slicing.partitions, *partition)
+    elif slicing.cuts:
+        sliced = sliced.repartition(slicing.partitions, *partition)
     within_slice = sliced.selectExpr(
         "*",
         f"lag({row}) OVER ({window}) AS previous",

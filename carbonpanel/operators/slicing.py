@@ -29,7 +29,7 @@ _MAX_GROUP_ROWS = 8_000_000
 
 MAX_CUTS = 2**15 - 1
 _MIN_SLICES_PER_GROUP = 4
-_SAMPLES_PER_CUT = 16
+SAMPLES_PER_CUT = 16
 _TASKS_PER_CORE = 4
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 20_000, 2_000_000
 
@@ -77,9 +77,14 @@ class Slicing:
 
         A group with n cuts has at most 2n + 1 slices, so there are at most 3 * MAX_CUTS rows.
         """
-        hashes = ", ".join(f"{value}L" for value in sorted(set(self.cuts.hashes)))
-        sliced = self.assign(frame.where(f"{_hash(self.keys)} IN ({hashes})"))
-        return sliced.groupBy(SLICE, self._group()).agg(*map(F.expr, aggregates))
+        sliced = self.assign(self.of_cut_groups(frame))
+        return sliced.groupBy(SLICE, GROUP).agg(*map(F.expr, aggregates))
+
+    def of_cut_groups(self, frame: DataFrame, *others: Slicing) -> DataFrame:
+        """The rows of the groups that this or other slicings cut, each with its GROUP."""
+        cut = {value for slicing in (self, *others) for value in slicing.cuts.hashes}
+        hashes = ", ".join(f"{value}L" for value in sorted(cut))
+        return frame.where(f"{_hash(self.keys)} IN ({hashes})").select("*", self._group())
 
     def attach(self, sliced: DataFrame, summary: DataFrame) -> DataFrame:
         """Give each sliced row the columns of its row of a summary, or nulls without one."""
@@ -104,14 +109,14 @@ def plan_slicings(
     """
     rows = frame.count()
     hot_above = _hot_group_rows(frame.sparkSession, rows, len(orders))
-    partitions = _partition_count(frame.sparkSession, rows)
+    partitions = partition_count(frame.sparkSession, rows)
     uncut = [Slicing(keys, order, partitions) for order in orders]
     if rows <= hot_above:
         return uncut
 
-    # However large the table, the sample has about _SAMPLES_PER_CUT * MAX_CUTS rows at most.
+    # However large the table, the sample has about SAMPLES_PER_CUT * MAX_CUTS rows at most.
     slice_rows = max(hot_above / _MIN_SLICES_PER_GROUP, rows / MAX_CUTS, 1)
-    stride = min(_SAMPLES_PER_CUT, int(slice_rows))
+    stride = min(SAMPLES_PER_CUT, int(slice_rows))
     fraction = stride / slice_rows
     positions = {f"at{n}": F.expr(_position(keys, order)) for n, order in enumerate(orders)}
     hot_sample = (
@@ -127,6 +132,14 @@ def plan_slicings(
     ]
 
 
+def plan_ranges(sample: DataFrame, order: Sequence[str]) -> Slicing:
+    """Cut a whole table after every `SAMPLES_PER_CUT` rows of a sample, `MAX_CUTS` times at most."""
+    position = F.expr(_position([], order))
+    chosen = sample.select(position.alias("at")).select(_every_nth("at", SAMPLES_PER_CUT))
+    cuts = _cuts(sample.sparkSession, chosen.toArrow(), position)
+    return Slicing([], order, len(cuts.hashes) + 1 if cuts else 1, cuts)
+
+
 def _hot_group_rows(spark: SparkSession, rows: int, orders: int) -> int:
     """A group is hot if it dominates the table, outlasts all other tasks, or is simply too large.
 
@@ -138,7 +151,8 @@ def _hot_group_rows(spark: SparkSession, rows: int, orders: int) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, None) or min(dominant, straggling, _MAX_GROUP_ROWS))
 
 
-def _partition_count(spark: SparkSession, rows: int) -> int:
+def partition_count(spark: SparkSession, rows: int) -> int:
+    """A number of tasks that keeps all cores busy with so many rows, and each task small."""
     busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     return max(min(busy, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS, _MIN_SLICES_PER_GROUP)
 

@@ -67,6 +67,4 @@ def _widen_by_joining(long: DataFrame, keys: list[str], cells: Mapping[str, str]
             .drop("count")
             .hint("rebalance")
         )
-    # Clustering by a hash of the whole row keeps a hot key's different rows apart.
-    scattered = wide.selectExpr("*", "xxhash64(*) AS _scatter")
-    return repeat_rows(scattered, "copies", ["_scatter"]).drop("_scatter")
+    return repeat_rows(wide, "copies", keys)

@@ -14,6 +14,8 @@ from carbonpanel.models.definition import Model
 from carbonpanel.operators.merging import union_all
 from carbonpanel.plans.steps import Runner, Step
 from carbonpanel.quality.checks import evaluate
+from carbonpanel.quality.screening import screen_again_if_stale
+from carbonpanel.storage.scratch import ScratchScope
 from carbonpanel.storage.warehouse import MODEL_LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,21 +64,35 @@ class CheckReport:
 def build_models(
     warehouse: Warehouse, run_time: datetime, *selectors: str, runner: Runner | None = None
 ) -> list[str]:
-    """Publish the selected models, or all, and return their names. Nothing else is touched."""
+    """Publish the selected models, or all, and return their names. No other model is touched."""
+    return publish_models(warehouse, run_time, graph.select(*selectors), runner)
+
+
+def publish_models(
+    warehouse: Warehouse, run_time: datetime, models: Sequence[Model], runner: Runner | None = None
+) -> list[str]:
+    """Publish models that are listed after their inputs, side by side where they can be."""
     runner = runner or Runner(warehouse.spark)
-    models = graph.select(*selectors)
+    names = [model.name for model in models]
+    screen_again_if_stale(warehouse, set().union(*map(graph.upstream, names)) - set(names))
     for wave in graph.waves(models):
         steps = (Step(model.name, partial(_publish, warehouse, model, run_time)) for model in wave)
         runner.run(*steps)
-    return [model.name for model in models]
+    return names
 
 
-def check_models(warehouse: Warehouse, *selectors: str) -> CheckReport:
-    """Run the declared checks of the selected published models, or of all, as one Spark query."""
-    outcomes = union_all(
+def check_outcomes(warehouse: Warehouse, *selectors: str) -> DataFrame:
+    """A row of `CheckResult` for each declared check of the selected published models, or of all."""
+    screen_again_if_stale(warehouse, graph.MODELS)
+    return union_all(
         evaluate(model.name, model.relation(warehouse).read(), model.checks)
         for model in graph.select(*selectors)
     )
+
+
+def check_models(warehouse: Warehouse, *selectors: str) -> CheckReport:
+    """Run the checks of `check_outcomes` as one Spark query, and log their results."""
+    outcomes = check_outcomes(warehouse, *selectors)
     report = CheckReport([CheckResult(*row) for row in outcomes.collect()])
     for result in report.results:
         level = logging.INFO if result.passed else logging.WARNING
@@ -123,6 +139,7 @@ def _gate(warehouse: Warehouse, layer: str) -> Step:
 
 
 def _publish(warehouse: Warehouse, model: Model, run_time: datetime) -> None:
-    inputs = {name: graph.relation(warehouse, name) for name in model.inputs}
-    model.publish(warehouse, inputs, run_time)
+    inputs = {name: graph.input_relation(warehouse, name) for name in model.inputs}
+    with ScratchScope():
+        model.publish(warehouse, inputs, run_time)
     log.info("published %s.%s", warehouse.namespace(model.layer), model.name)

@@ -2,95 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from carbonpanel.functions.rules import FOSSIL_SHARE
-from carbonpanel.models import graph
-from carbonpanel.models.definition import GRAIN, ViewModel
-from carbonpanel.models.intermediate import INT_CO2_BY_SOURCE
-from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
-from carbonpanel.operators.joining import splittable
 from carbonpanel.plans.build import CheckReport, build_models, check_models
 from carbonpanel.plans.steps import Runner, Step
-from carbonpanel.quality.checks import AcceptedRange, NotNull
-from carbonpanel.sources.tables import LOADED_AT
-from carbonpanel.storage.warehouse import AUDIT, INTERMEDIATE, MARTS, Warehouse
-
-log = logging.getLogger(__name__)
-
-SUPERSEDED, CONFLICTING = "superseded", "conflicting"
+from carbonpanel.quality.screening import SCREENS, screen
+from carbonpanel.storage.warehouse import INTERMEDIATE, MARTS, Warehouse
 
 
 def build_with_quarantine(warehouse: Warehouse, run_time: datetime) -> CheckReport:
     """Screen both sources, build all later layers from the rows kept, and run every check.
 
-    Each staging view is pointed at `<name>_kept` until the next ordinary build. The other rows
+    Each staging view is pointed at `<name>_kept` until it is built the ordinary way again. Any
+    build or check in between first screens a source anew if it was loaded since. The other rows
     go to `<name>_quarantined`, with their `source`, the `reason` and their number of `copies`.
     """
-    co2_checks = (*STG_CO2.checks, *INT_CO2_BY_SOURCE.ranges)
-    screen_co2 = partial(_screen, warehouse, STG_CO2, co2_checks, {"fossil_share": FOSSIL_SHARE})
-    screen_indicators = partial(_screen, warehouse, STG_INDICATORS, STG_INDICATORS.checks, {})
-    Runner(warehouse.spark).run(
-        Step(STG_CO2.name, screen_co2), Step(STG_INDICATORS.name, screen_indicators)
-    )
+    steps = (Step(model.name, partial(screen, warehouse, model)) for model in SCREENS)
+    Runner(warehouse.spark).run(*steps)
     build_models(warehouse, run_time, INTERMEDIATE, MARTS)
     return check_models(warehouse)
-
-
-def verdicts(
-    staged: DataFrame, checks: tuple[NotNull | AcceptedRange, ...], derived: Mapping[str, str]
-) -> DataFrame:
-    """Each distinct staged row with its `copies`, and the `reason` to set it aside or null.
-
-    A row goes if it fails one of the checks, which may refer to `derived` columns. Of a key's
-    other rows only the latest load's count, and those only if they do not contradict each other.
-    """
-    failed_check = " ".join(
-        f"WHEN {check.violation} THEN '{check.name}:{check.column}'" for check in checks
-    )
-    distinct = (
-        staged.groupBy(staged.columns)
-        .agg(F.expr("count(1) AS copies"))
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in derived.items()))
-        .selectExpr("*", f"CASE {failed_check} END AS failed_check")
-    )
-    latest_loads = (
-        distinct.where("failed_check IS NULL")
-        .groupBy(*GRAIN, LOADED_AT)
-        .agg(F.expr("count(1) AS versions"))
-        .groupBy(*GRAIN)
-        .agg(F.max(LOADED_AT).alias("latest"), F.max_by("versions", LOADED_AT).alias("versions"))
-    )
-    return distinct.join(splittable(latest_loads), GRAIN, "left").selectExpr(
-        *staged.columns,
-        "copies",
-        f"""CASE
-                WHEN failed_check IS NOT NULL THEN failed_check
-                WHEN {LOADED_AT} < latest THEN '{SUPERSEDED}'
-                WHEN versions > 1 THEN '{CONFLICTING}'
-            END AS reason""",
-    )
-
-
-def _screen(
-    warehouse: Warehouse,
-    model: ViewModel,
-    checks: tuple[NotNull | AcceptedRange, ...],
-    derived: Mapping[str, str],
-) -> None:
-    (source,) = model.inputs
-    staged = model.apply(graph.relation(warehouse, source).read())
-    judged = verdicts(staged, checks, derived).selectExpr(f"'{source}' AS source", "*")
-
-    kept_table = warehouse.table(AUDIT, f"{model.name}_kept")
-    kept, aside = kept_table.stage_both(judged, "reason IS NULL")
-    warehouse.table(AUDIT, f"{model.name}_quarantined").replace(aside)
-    kept_table.replace(kept.select(*staged.columns))
-    model.relation(warehouse).publish(f"SELECT * FROM {kept_table.sql_name}")
-    log.info("%s: kept %d distinct rows and set %d aside", source, kept.rows, aside.rows)

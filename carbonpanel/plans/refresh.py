@@ -7,14 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from carbonpanel.ingest.co2 import MergeReport, merge_revisions
+from carbonpanel.models import graph
 from carbonpanel.models.definition import GRAIN
-from carbonpanel.models.graph import ModelFrames
 from carbonpanel.models.marts import FCT_CO2_EMISSIONS, FCT_EMISSIONS_TREND, emissions_trend
 from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.merging import has_key
-from carbonpanel.sources.tables import CO2_KEY, CO2_RAW, INDICATORS_RAW
-from carbonpanel.storage.relations import Table
-from carbonpanel.storage.warehouse import RAW, Warehouse
+from carbonpanel.quality.screening import screen_again_if_stale
+from carbonpanel.sources.tables import CO2_KEY
+from carbonpanel.storage.rewrites import replace_keys
+from carbonpanel.storage.scratch import ScratchScope, materialize
+from carbonpanel.storage.warehouse import Warehouse
 
 
 def refresh_revised_countries(
@@ -22,26 +24,21 @@ def refresh_revised_countries(
 ) -> MergeReport:
     """Merge revisions into the raw table, then update the stored fact and trend marts.
 
-    No row of either mart depends on another country, so all other countries' rows are carried
-    over as they are, `updated_at` included. The ranking does depend on them and needs a rebuild.
+    No row of either mart depends on another country, so all other countries' rows stay as they
+    are, `updated_at` included. Both marts are clustered by country, and only the files that hold
+    a revised one are rewritten. The ranking does depend on other countries and needs a rebuild.
     """
     report = merge_revisions(warehouse, revisions)
+    screen_again_if_stale(warehouse, graph.MODELS)
     codes = revisions.where(has_key(CO2_KEY)).selectExpr("iso_code AS country_code").distinct()
-    revised = broadcast_if_small(codes)
-
-    def of_revised_countries(source: str, code: str) -> DataFrame:
-        return warehouse.table(RAW, source).read().join(revised.toDF(code), code, "left_semi")
-
-    def of_other_countries(mart: Table) -> DataFrame:
-        return mart.read().join(revised, "country_code", "left_anti").sortWithinPartitions(GRAIN)
-
-    recomputed = ModelFrames(
-        of_revised_countries(CO2_RAW, "iso_code"),
-        of_revised_countries(INDICATORS_RAW, "country_code"),
-        run_time,
-    )
-    fact, trend = FCT_CO2_EMISSIONS.relation(warehouse), FCT_EMISSIONS_TREND.relation(warehouse)
-    new_facts = fact.stage(recomputed.rows(fact.name))
-    fact.replace(new_facts, of_other_countries(fact))
-    trend.replace(emissions_trend(new_facts.read()), of_other_countries(trend))
+    with ScratchScope():
+        revised = broadcast_if_small(codes)
+        inputs = (
+            graph.input_relation(warehouse, name).read().join(revised, "country_code", "left_semi")
+            for name in FCT_CO2_EMISSIONS.inputs
+        )
+        facts = materialize(FCT_CO2_EMISSIONS.compute(*inputs, run_time))
+        trends = materialize(emissions_trend(facts))
+        for mart, rows in ((FCT_CO2_EMISSIONS, facts), (FCT_EMISSIONS_TREND, trends)):
+            replace_keys(mart.relation(warehouse), revised, rows, GRAIN)
     return report

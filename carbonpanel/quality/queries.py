@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.ingest.landed import sandbox_with
 from carbonpanel.models import graph
-from carbonpanel.models.definition import Model, ViewModel
+from carbonpanel.models.definition import ViewModel
 from carbonpanel.models.panel import landed_enriched_years
 from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
 from carbonpanel.operators.merging import union_all
+from carbonpanel.plans.build import build_models, check_outcomes
 from carbonpanel.quality import audits, deliveries, matching
 from carbonpanel.quality.checks import evaluate
 from carbonpanel.quality.failures import publish_range_failures
@@ -29,17 +30,19 @@ from carbonpanel.storage.warehouse import INTERMEDIATE, MARTS, STAGING
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the staging layer's declared checks."""
-    return _layer_checks(spark, data_dir, STAGING)
+    return _view_checks(spark, data_dir, STAGING)
 
 
 def intermediate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the intermediate layer's declared checks."""
-    return _layer_checks(spark, data_dir, INTERMEDIATE)
+    return _view_checks(spark, data_dir, INTERMEDIATE)
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the marts' declared checks, key uniqueness included."""
-    return _layer_checks(spark, data_dir, MARTS)
+    """The results of the declared checks on the four built marts, key uniqueness included."""
+    warehouse = sandbox_with(spark, data_dir, *graph.SOURCES)
+    build_models(warehouse, DEFAULT_RUN_TIME)
+    return check_outcomes(warehouse, MARTS).drop("rows_checked")
 
 
 def range_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +129,9 @@ def _staged_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return _staged(spark, data_dir, STG_CO2), _staged(spark, data_dir, STG_INDICATORS)
 
 
-def _layer_checks(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+def _view_checks(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     frames = graph.landed_models(spark, data_dir)
-
-    def results(model: Model) -> DataFrame:
-        checked = frames.columns(model.name, sorted({check.column for check in model.checks}))
-        return evaluate(model.name, checked, model.checks).drop("rows_checked")
-
-    return union_all(map(results, graph.select(layer)))
+    return union_all(
+        evaluate(model.name, frames.rows(model.name), model.checks).drop("rows_checked")
+        for model in graph.select(layer)
+    )

@@ -60,18 +60,28 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_layout(lines: DataFrame) -> Layout:
-    """The layout that the header of `read_csv_files` announces.
+def read_layout(spark: SparkSession, path: str) -> Layout:
+    """The layout that the header of downloaded CSV files announces. All must have the same.
 
     A column that is new in this release holds numbers, unless any of its fields is text.
     """
-    first = lines.select("line").first()
-    header = next(csv.reader([first.line])) if first else []
+    first_lines = (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0")
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line_id")
+        .groupBy("file_path")
+        .agg(F.expr("min_by(value, line_id) AS header"))
+    )
+    headers = first_lines.groupBy("header").agg(F.expr("min(file_path) AS file")).take(2)
+    if len(headers) > 1:
+        raise ValueError(f"{headers[0].file} and {headers[1].file} have different headers")
+    header = next(csv.reader([headers[0].header])) if headers else []
     if missing := [name for name in _NEEDED if name not in header]:
         raise ValueError(f"the download's header lacks {', '.join(missing)}")
     layout = {name: CURRENT_LAYOUT.get(name, "DOUBLE") for name in header}
     if new := {place: name for place, name in enumerate(header, 1) if name not in CURRENT_LAYOUT}:
-        texts = classify_fields(lines, header).where("kind = 'text'").select("position").distinct()
+        fields = classify_fields(read_csv_files(spark, path), header)
+        texts = fields.where("kind = 'text'").select("position").distinct()
         layout |= {new[place]: "STRING" for (place,) in collect_small(texts) if place in new}
     return layout
 

@@ -62,7 +62,11 @@ def parse_responses(responses: DataFrame, with_fields: bool = True) -> DataFrame
 
     Putting the header in brackets makes a body an array of arrays of objects, which one typed
     pass reads. The few bodies of any other shape are first rebuilt in that one from a variant.
+
+    JSON may repeat a member's name. The typed pass takes its last value, and the session is set
+    to read variants likewise, so that both ways find the same bodies readable.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = f"{_HEADER_FIELDS}, {_RECORD_FIELDS}" if with_fields else _HEADER_FIELDS
     schema = f"body ARRAY<ARRAY<STRUCT<{fields}>>>, whole BOOLEAN, misfit STRING"
 

@@ -7,10 +7,11 @@ dies before that moment leaves the previous version whole, and no job changes or
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from os.path import commonprefix
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -75,6 +76,10 @@ class Relation:
         """How often the relation has been published."""
         return self._versions.count()
 
+    def version_mark(self) -> Mark:
+        """The mark for a table that is derived from the present version."""
+        return Mark(self.name, f"{self.namespace}:{self.version()}")
+
     def exists(self) -> bool:
         return self.version() > 0
 
@@ -107,6 +112,9 @@ class View(Relation):
         self._published()
         return self.spark.table(self.sql_name)
 
+    def reads(self, relation: Relation) -> bool:
+        return relation.sql_name in self._latest().get("query", "")
+
     def publish(self, query: str) -> None:
         self._define(query)
         self._add_version(self._latest(), query=query)
@@ -125,10 +133,10 @@ class Table(Relation):
 
     KIND = "table"
 
-    def read(self) -> DataFrame:
-        """The rows as published now. Later versions do not change the returned frame."""
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows as published now, or those in some `paths`. Later versions do not change them."""
         record = self._published()
-        return self._scan(record, record["folders"])
+        return self._scan(record, record["folders"] if paths is None else paths)
 
     def folders(self) -> list[str]:
         return self._latest().get("folders", [])
@@ -136,9 +144,16 @@ class Table(Relation):
     def size_bytes(self) -> int:
         return sum(Folder(self.spark, path).size_bytes() for path in self.folders())
 
+    def can_list(self, path: str) -> bool:
+        """Whether adopted data can stand beside new rows. A location cannot span file systems."""
+        return Folder(self.spark, path).shares_file_system(self._root)
+
     def has_mark(self, mark: Mark) -> bool:
         """Whether `mark` names its writer's last published write."""
-        return self._latest().get("marks", {}).get(mark.writer) == mark.token
+        return self.token_of(mark.writer) == mark.token
+
+    def token_of(self, writer: str) -> str | None:
+        return self._latest().get("marks", {}).get(writer)
 
     def stage(self, frame: DataFrame, split_by: str | None = None) -> Batch:
         """Write rows without publishing them, in one subfolder per value of `split_by` if given."""
@@ -174,15 +189,23 @@ class Table(Relation):
     def append(self, rows: DataFrame | Batch, mark: Mark | None = None) -> None:
         """Add rows, unless `mark` shows that they are in already. Columns they lack are null."""
         if mark and self.has_mark(mark):
-            return
+            # The earlier attempt may have died between its version record and the catalog.
+            return self.register()
         base = self._latest()
         schema = self._schema_accepting(base, rows.schema)
         folders = base.get("folders", [])
-        if folders and not Folder(self.spark, folders[0]).shares_file_system(self._root):
-            # A table's location cannot span file systems, so adopted data now has to be copied.
+        if folders and not self.can_list(folders[0]):
             folders = [self.stage(self._scan(base, folders)).folder.path]
         self._publish(base, schema, [*folders, self._staged(rows).folder.path], mark)
 
+    def replace_paths(
+        self, paths: Collection[str], schema: StructType, mark: Mark | None = None
+    ) -> None:
+        """Publish written files and folders, old and new, as the whole table."""
+        if not paths:
+            paths = [(self._root / "data" / unique_name(self.name)).create().path]
+        self._publish(self._latest(), schema, list(paths), mark)
+
     def replace_partitions(self, frame: DataFrame, column: str) -> Batch:
         """Replace the stored rows of every value of the integer `column` that occurs in `frame`.
 
@@ -234,33 +257,41 @@ class Table(Relation):
     ) -> None:
         marks = base.get("marks", {}) | ({mark.writer: mark.token} if mark else {})
         self._add_version(base, schema=schema.jsonValue(), folders=folders, marks=marks)
-        same_columns = base.get("schema") == schema.jsonValue()
-        if same_columns and self.spark.catalog.tableExists(self.sql_name):
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_location(folders)}")
-        else:
-            self._define(schema, folders)
+        self._define(schema, folders)
 
     def _define(self, schema: StructType, folders: list[str]) -> None:
-        """Enter the table in the catalog as an external one, which owns none of its files."""
-        self._create_database()
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.sql_name):
-            if catalog.getTable(self.sql_name).tableType != "EXTERNAL":
+        """Enter the table in the catalog as an external one, which owns none of its files.
+
+        An entry is changed in place, so it never vanishes unless it loses or alters a column.
+        """
+        location = _location(folders)
+        if self.spark.catalog.tableExists(self.sql_name):
+            entry = [row[:2] for row in self.spark.sql(f"DESC EXTENDED {self.sql_name}").collect()]
+            columns = [":".join(column) for column in entry[: entry.index(("", ""))]]
+            if dict(entry)["Type"] != "EXTERNAL":
                 raise ValueError(f"{self.sql_name} exists and does not belong to a warehouse")
+            if columns == _typed_names(schema)[: len(columns)]:
+                alter = f"ALTER TABLE {self.sql_name}"
+                if unquote(dict(entry)["Location"]) != location:
+                    self.spark.sql(f"{alter} SET LOCATION {sql_string(location)}")
+                if added := schema[len(columns) :]:
+                    self.spark.sql(f"{alter} ADD COLUMNS ({added.toNullable().toDDL()})")
+                return
             self.spark.sql(f"DROP TABLE {self.sql_name}")
+        self._create_database()
         self.spark.sql(
             f"CREATE TABLE {self.sql_name} ({schema.toDDL()}) "
-            f"USING parquet LOCATION {_location(folders)}"
+            f"USING parquet LOCATION {sql_string(location)}"
         )
 
 
 def _location(folders: Sequence[str]) -> str:
-    """One path, or one glob that matches exactly these folders, as a SQL constant."""
+    """One path, or one glob that matches exactly these folders."""
     if len(folders) == 1:
-        return sql_string(folders[0])
+        return folders[0]
     parent = commonprefix(folders).rpartition("/")[0]
     branches = (path[len(parent) + 1 :].replace(",", r"\,") for path in folders)
-    return sql_string(f"{parent}/{{{','.join(branches)}}}")
+    return f"{parent}/{{{','.join(branches)}}}"
 
 
 def _part_value(path: str) -> str:

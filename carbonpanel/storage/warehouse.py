@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,19 +25,40 @@ LAYERS = (RAW, *MODEL_LAYERS, AUDIT, LIVE)
 class Warehouse:
     """The relations of one target. All targets share the raw layer and nothing else."""
 
-    def __init__(self, spark: SparkSession, root: str, target: str = DEV, suffix: str = ""):
-        """`suffix` ends every catalog database's name, so that warehouses can share a catalog."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        target: str = DEV,
+        suffix: str = "",
+        raw_namespace: str = RAW,
+    ):
+        """`suffix` ends every catalog database's name, so that warehouses can share a catalog.
+
+        Loads write to `raw_namespace`, and staging views that are built now read from it.
+        """
         if target not in TARGETS:
             raise ValueError(f"target must be one of {', '.join(TARGETS)}, not {target!r}")
+        is_taken = raw_namespace.removeprefix(f"{DEV}_") in set(LAYERS) - {RAW}
+        if is_taken or not re.fullmatch("[a-z][a-z0-9_]*", raw_namespace):
+            raise ValueError(f"{raw_namespace!r} cannot name the raw namespace")
         self.spark = spark
         self.root = Folder(spark, root).qualified()
         self.target = target
         self.suffix = suffix
+        self.raw_namespace = raw_namespace
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, target: str = DEV, suffix: str = "") -> Warehouse:
+    def open(
+        cls,
+        spark: SparkSession,
+        root: str,
+        target: str = DEV,
+        suffix: str = "",
+        raw_namespace: str = RAW,
+    ) -> Warehouse:
         """Open a warehouse and enter what earlier runs published in the session's catalog."""
-        warehouse = cls(spark, root, target, suffix)
+        warehouse = cls(spark, root, target, suffix, raw_namespace)
         for relation in [*warehouse.tables(), *warehouse.views()]:
             relation.register()
         return warehouse
@@ -46,9 +68,16 @@ class Warehouse:
         """An empty warehouse for this application only, which cannot disturb any other."""
         return cls(spark, scratch_folder(spark, "warehouse").path, target, unique_name("_sandbox"))
 
+    def beside(self, target: str | None = None, raw_namespace: str | None = None) -> Warehouse:
+        """The same folder and catalog, seen with another target or raw namespace."""
+        raw_namespace = raw_namespace or self.raw_namespace
+        return Warehouse(self.spark, self.root.path, target or self.target, self.suffix, raw_namespace)
+
     def namespace(self, layer: str) -> str:
-        """The layer's own name in prod and for raw data; otherwise the target comes first."""
-        return layer if layer == RAW or self.target == PROD else f"{self.target}_{layer}"
+        """The layer's own name in prod; otherwise the target comes first. Raw data is shared."""
+        if layer == RAW:
+            return self.raw_namespace
+        return layer if self.target == PROD else f"{self.target}_{layer}"
 
     def table(self, layer: str, name: str) -> Table:
         namespace = self.namespace(layer)
@@ -72,14 +101,20 @@ class Warehouse:
         """Data of replaced versions and failed writes, which may go once no job is running."""
         used = {
             path
-            for target in TARGETS
-            for table in Warehouse(self.spark, self.root.path, target).tables()
-            for path in table.folders()
+            for namespace in (self.root / "tables").names()
+            for name in (self.root / "tables" / namespace).names()
+            for path in Table(self.root, namespace, namespace, name).folders()
         }
-        used_in_part = {path.rpartition("/")[0] for path in used}
-        writes = (self.root / "data").children()
-        folders = (write.children() if write.path in used_in_part else [write] for write in writes)
-        return [folder.path for folder in chain(*folders) if folder.path not in used]
+        used_in_part = {path[: slash.start()] for path in used for slash in re.finditer("/", path)}
+
+        def unused_in(folder: Folder) -> Iterator[str]:
+            for child in folder.children():
+                if child.path in used_in_part:
+                    yield from unused_in(child)
+                elif child.path not in used:
+                    yield child.path
+
+        return list(unused_in(self.root / "data"))
 
     def _names(self, kind: str) -> list[tuple[str, str]]:
         return [

@@ -86,6 +86,18 @@ def test_revisions_insert_update_and_delete(warehouse, frame, load_raw, stored):
     assert stored(co2.KEYLESS_REVISIONS, "revision_id") == [(7,)]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_two_feeds_give_the_same_table_in_either_order(warehouse, frame, load_raw, stored, order):
+    load_raw(co2_raw=[co2_row("AAA", 2000, 1), co2_row("BBB", 2000, 1)])
+    older = [revision(1, 2, co2_row("AAA", 2000, 2)), revision(2, 2, co2_row("BBB", 2000, 2))]
+    newer = [revision(3, 9, co2_row("AAA", 2000, 9)), revision(4, 9, co2_row("BBB", 2000), True)]
+    keyless = [revision(number, 1, co2_row(None, 2000)) for number in (5, 6, 6, 7)]
+    for feed in (older + keyless[:3], newer + keyless[2:])[::order]:
+        co2.merge_revisions(warehouse, frame(CO2_REVISIONS, feed))
+    assert stored(CO2_RAW, "iso_code", "co2") == [("AAA", 9)]
+    assert stored(co2.KEYLESS_REVISIONS, "revision_id") == [(5,), (6,), (7,)]
+
+
 def test_a_withdrawal_ends_a_version_and_a_repeated_figure_does_not(frame):
     feed = [
         revision(1, 1, co2_row("AAA", 2000, 1)),

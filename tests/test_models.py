@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 from datetime import timedelta
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -13,11 +15,15 @@ from carbonpanel.functions.rules import surrogate_key
 from carbonpanel.ingest.landed import adopt_raw_tables
 from carbonpanel.models import graph
 from carbonpanel.models.definition import GRAIN
+from carbonpanel.models.marts import emissions_trend
 from carbonpanel.operators.bounded import small_frame
+from carbonpanel.operators.slicing import HOT_GROUP_ROWS
 from carbonpanel.plans.build import build_models
 from carbonpanel.quality.checks import AcceptedRange, NotNull, Unique, evaluate
 from carbonpanel.quality.freshness import source_ages
+from carbonpanel.quality.queries import mart_checks
 from carbonpanel.sources.tables import CO2_RAW, INDICATORS_RAW
+from carbonpanel.storage.scratch import materialize
 from tests.builders import co2_row, day, indicator_row
 from tests.comparing import plan_of, rows_of
 
@@ -118,15 +124,20 @@ def test_the_dimension_holds_the_latest_populated_year_and_load(model):
     assert rows_of(dimension, *columns) == [(2001, None, "transitioning")]
 
 
-def test_fact_and_trend_keep_each_country_together_in_one_sorted_file(warehouse, sample_dir):
+def key_ranges(files: list[str], columns: list[str]) -> list[tuple]:
+    """The first and last key of each file, by first key. Every file has to be sorted."""
+    keys = [list(pd.read_parquet(path, columns=columns).itertuples(index=False)) for path in files]
+    assert all(rows == sorted(rows) for rows in keys)
+    return sorted((rows[0], rows[-1]) for rows in keys if rows)
+
+
+def test_the_files_of_fact_and_trend_overlap_only_at_their_ends(warehouse, sample_dir):
     adopt_raw_tables(warehouse, sample_dir("0.1"), *graph.SOURCES)
     build_models(warehouse, day(9), "+fct_emissions_trend")
     for name in ("fct_co2_emissions", "fct_emissions_trend"):
-        paths = graph.relation(warehouse, name).read().inputFiles()
-        files = [pd.read_parquet(path, columns=GRAIN) for path in paths]
-        assert len(files) > 1
-        assert all(rows.set_index(GRAIN).index.is_monotonic_increasing for rows in files)
-        assert pd.concat(rows.country_code.drop_duplicates() for rows in files).is_unique
+        ranges = key_ranges(graph.relation(warehouse, name).read().inputFiles(), GRAIN)
+        assert len(ranges) > 1
+        assert all(last <= first for (_, last), (first, _) in pairwise(ranges))
 
 
 def test_staging_filters_and_columns_reach_the_scan(spark, sample_dir, setting):
@@ -142,26 +153,58 @@ def test_three_rankings_share_one_shuffle(spark, sample_dir):
     assert plan_of(ranking).count("Exchange") == 1
 
 
-@pytest.fixture
-def reloaded(frame, eager_skew_splitting):
-    """The models when one of two keys was loaded 20,000 times."""
-    co2 = frame(CO2_RAW, [co2_row("AAA", 2000), co2_row("BBB", 2000)])
-    loads = frame(INDICATORS_RAW, [indicator_row("AAA", 2000, n % 97) for n in range(20_000)])
-    return graph.ModelFrames(co2, loads.repartition(4), day(9))
+@pytest.mark.parametrize(
+    ("co2", "loads", "rows"),
+    [
+        pytest.param([10], [n % 97 for n in range(20_000)], 20_000, id="reloaded"),
+        pytest.param([10] * 200, [], 40_000, id="copied"),
+        pytest.param(range(150), [1, 60], 45_000, id="conflicting"),
+    ],
+)
+def test_a_hot_key_fills_neighbouring_files_of_the_fact(warehouse, load_raw, co2, loads, rows):
+    others = [co2_row(f"{letter}{n:02}", 2000) for letter in "AZ" for n in range(50)]
+    load_raw(
+        co2_raw=[*others, *(co2_row("HOT", 2000, figure, gdp=figure) for figure in co2)],
+        indicators_raw=[indicator_row("HOT", 2000, share) for share in loads],
+    )
+    build_models(warehouse, day(9), "+fct_co2_emissions")
+    fact = graph.relation(warehouse, "fct_co2_emissions").read()
+    sizes = [size for (size,) in rows_of(fact.groupBy("_metadata.file_name").count(), "count")]
+    assert sum(sizes) == rows + len(others)
+    assert max(sizes) < rows / 2
+    ranges = key_ranges(fact.inputFiles(), GRAIN)
+    assert all(last <= first for (_, last), (first, _) in pairwise(ranges))
+
+
+def test_the_copies_in_one_file_are_sliced_for_the_trend(model, setting):
+    setting(HOT_GROUP_ROWS, 500)
+    fact = model("fct_co2_emissions", [co2_row("HOT", 2000)] * 60)
+    trend = emissions_trend(materialize(fact.coalesce(1)))
+    assert rows_of(trend.groupBy("co2_yoy_change_mt").count()) == [(None, 1), (0, 3_599)]
+    sizes = rows_of(materialize(trend).groupBy("_metadata.file_name").count(), "count")
+    assert max(sizes) < (1_800,)
+
+
+def test_the_profile_scans_each_source_once_and_spreads_reloads(spark, land):
+    loads = [indicator_row("AAA", 2000, 60)] * 20_000
+    folder = land(co2_raw=[co2_row("AAA", 2000), co2_row("BBB", 2000)], indicators_raw=loads)
+    profile = graph.landed_models(spark, folder).rows("int_countries_profile")
+    assert plan_of(profile).count("FileScan") == 2
+    sizes = [size for (size,) in rows_of(profile.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 20_001
+    assert max(sizes) < 20_000 / 3
 
 
-def test_the_profile_splits_a_much_reloaded_key(reloaded):
-    profile = reloaded.rows("int_countries_profile")
-    assert len(profile.collect()) == 20_001
-    assert "skew=true" in plan_of(profile)
+@pytest.mark.parametrize("name", ["fct_emissions_trend", "fct_country_ranking"])
+def test_a_defect_in_the_trend_or_ranking_fails_its_mart_check(spark, land, monkeypatch, name):
+    sound = graph.MODELS[name]
 
+    def without_codes(*inputs):
+        return sound.compute(*inputs).withColumn("country_code", F.lit(None).cast("string"))
 
-def test_the_fact_spreads_a_much_reloaded_key(reloaded, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    by_task = reloaded.rows("fct_co2_emissions").groupBy(F.spark_partition_id()).count()
-    sizes = [size for (size,) in rows_of(by_task, "count")]
-    assert sum(sizes) == 20_001
-    assert max(sizes) < 20_000 / 3
+    monkeypatch.setitem(graph.MODELS, name, replace(sound, compute=without_codes))
+    results = mart_checks(spark, land(co2_raw=[co2_row("AAA", 2000)]))
+    assert rows_of(results.where("NOT passed")) == [(name, "country_code", "not_null", 1, False)]
 
 
 def test_checks_count_rows_but_uniqueness_counts_values(spark):
@@ -206,5 +249,7 @@ def test_selectors_name_layers_models_and_their_relatives():
     assert names("dim_country", "staging") == ["stg_co2", "stg_indicators", "dim_country"]
     assert names("+int_co2_by_source") == ["stg_co2", "int_co2_by_source"]
     assert names("fct_co2_emissions+") == [name for name in names("marts") if name != "dim_country"]
+    assert names("int_countries_profile+") == ["int_countries_profile", *names("marts")]
+    assert names("+marts") == names()
     with pytest.raises(ValueError, match="'mart' is none of"):
         names("mart")

@@ -15,6 +15,7 @@ from carbonpanel.plans.queries import catalog_and_lineage
 from carbonpanel.plans.refresh import refresh_revised_countries
 from carbonpanel.plans.steps import RunStopped
 from carbonpanel.sources.tables import CO2_CSV_LINES, CO2_REVISIONS, INDICATOR_PAGES, INDICATORS_RAW
+from carbonpanel.storage.relations import Table
 from carbonpanel.storage.warehouse import AUDIT, PROD, RAW, Warehouse
 from tests.builders import (
     RENEWABLE,
@@ -95,6 +96,27 @@ def test_a_crash_right_after_the_append_does_not_double_it(
     assert published(INDICATORS_RAW, "country_code") == [("AAA",), ("LAG",)]
 
 
+def test_a_retry_repairs_the_catalog_when_only_the_version_was_written(
+    warehouse, load_raw, delivery, published, monkeypatch
+):
+    load_raw(indicators_raw=[indicator_row("LAG", 2019)])
+    define, failures = Table._define, [OSError("the metastore is away")]
+
+    def fail_once(table, schema, folders):
+        if table.name == INDICATORS_RAW and len(folders) > 1 and failures:
+            raise failures.pop()
+        define(table, schema, folders)
+
+    monkeypatch.setattr(Table, "_define", fail_once)
+    assert daily.run_daily(warehouse, delivery, day(9), NO_PAUSE).passed
+    assert not failures
+    assert published("stg_indicators", "country_code") == [("AAA",), ("LAG",)]
+    assert published("fct_co2_emissions", "reference_year", "energy_profile") == [
+        (2020, "fossil_dependent"),
+        (2021, "high_renewable"),
+    ]
+
+
 def test_attempts_on_one_day_share_their_run_time():
     assert daily.last_scheduled_time(day(3.25)) == daily.last_scheduled_time(day(4.2)) == day(3.25)
 
@@ -153,6 +175,37 @@ def test_quarantine_says_why_each_row_was_set_aside(warehouse, load_raw, publish
     ]
 
 
+def test_a_rebuild_after_a_quarantine_screens_the_new_load(warehouse, load_raw, published):
+    load_raw(co2_raw=[co2_row("AAA", 2000, 1)], indicators_raw=[])
+    build_with_quarantine(warehouse, day(1))
+    load_raw(co2_raw=[co2_row("AAA", 2000, 7), co2_row("BAD", 2000, -1)])
+    build_models(warehouse, day(2), "fct_co2_emissions")
+    assert published("fct_co2_emissions", "co2_mt", "updated_at") == [(7, day(2))]
+
+    build_models(warehouse, day(3), "staging")
+    load_raw(co2_raw=[co2_row("BAD", 2000, -2)])
+    build_models(warehouse, day(3), "int_co2_by_source")
+    assert published("int_co2_by_source", "co2_mt") == [(-2,)]
+
+
+def test_a_refresh_keeps_the_files_without_a_revised_country(warehouse, frame, load_raw, published):
+    rows = [co2_row(f"{n:03}", year) for n in range(100) for year in (2000, 2001)]
+    load_raw(indicators_raw=[])
+    warehouse.table(RAW, "co2_raw").replace(frame("co2_raw", rows).repartition(4, "iso_code"))
+    build_models(warehouse, day(1), "+fct_emissions_trend")
+    tables = [graph.relation(warehouse, name) for name in ("co2_raw", "fct_co2_emissions", "fct_emissions_trend")]
+    before = [set(table.read().inputFiles()) for table in tables]
+
+    feed = [revision(year, 1, co2_row("000", year), withdrawn=True) for year in (2000, 2001)]
+    refresh_revised_countries(warehouse, frame(CO2_REVISIONS, feed), day(2))
+    for table, files in zip(tables, before, strict=True):
+        assert len(files) > 2
+        assert len(files - set(table.read().inputFiles())) == 1
+        assert table.read().count() == warehouse.spark.table(table.sql_name).count() == 198
+    assert ("000",) not in published("fct_emissions_trend", "country_code")
+    assert len(warehouse.unused_folders()) == 3
+
+
 def test_a_refresh_recomputes_only_revised_countries(warehouse, frame, load_raw, published):
     keys = (("AAA", 2000), ("AAA", 2001), ("BBB", 2000), ("CCC", 2000))
     load_raw(co2_raw=[co2_row(*key, 10) for key in keys], indicators_raw=[])
@@ -179,5 +232,5 @@ def test_the_catalog_describes_every_column_and_its_lineage(spark, land):
     assert all(entry.description and entry.column_description for entry in entries)
     key = next(entry for entry in entries if entry.relation == "fct_co2_emissions")
     assert (key.column_name, key.checks, key.row_count) == ("emission_id", "unique, not_null", 4)
-    assert key.reads == "stg_co2, stg_indicators, int_co2_by_source"
+    assert key.reads == "int_countries_profile, int_co2_by_source"
     assert key.read_by == "fct_emissions_trend, fct_country_ranking"

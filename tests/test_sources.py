@@ -55,7 +55,7 @@ def test_csv_files_are_read_by_their_own_header(spark, tmp_path):
     lines = [",".join(header), f"2001,7.5,1,AAA,Alder{figures}", f"2002,,late,AAA,Alder{figures}"]
     (tmp_path / "co2.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     landed = co2_csv.read_csv_files(spark, str(tmp_path))
-    layout = co2_csv.read_layout(landed)
+    layout = co2_csv.read_layout(spark, str(tmp_path))
     assert list(layout) == header
     loaded = co2_csv.parse_lines(landed, layout).where("outcome = 'loaded'")
     assert rows_of(loaded, "year", "methane", "remark", "co2") == [
@@ -67,7 +67,17 @@ def test_csv_files_are_read_by_their_own_header(spark, tmp_path):
 def test_a_download_without_the_needed_columns_is_refused(spark, tmp_path):
     (tmp_path / "co2.csv").write_text("<html>Try again later</html>")
     with pytest.raises(ValueError, match="lacks country, iso_code"):
-        co2_csv.read_layout(co2_csv.read_csv_files(spark, str(tmp_path)))
+        co2_csv.read_layout(spark, str(tmp_path))
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 500)
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join([HEADER, *[GOOD_LINE] * 20]))
+    assert co2_csv.read_layout(spark, str(tmp_path)) == co2_csv.CURRENT_LAYOUT
+    (tmp_path / "c.csv").write_text(f"{HEADER.replace('gdp,co2', 'co2,gdp', 1)}\n{GOOD_LINE}")
+    with pytest.raises(ValueError, match="c.csv .*have different headers"):
+        co2_csv.read_layout(spark, str(tmp_path))
 
 
 def test_one_odd_field_decides_the_inferred_type(frame):
@@ -114,6 +124,13 @@ def test_records_need_a_code_a_year_and_a_number(frame, caplog):
     assert "3 records whose date is not a year" in caplog.text
 
 
+def test_load_and_audit_agree_on_a_page_that_repeats_a_name(frame):
+    page = body([GOOD_RECORD, record("BBB", "2020", "mistyped")])
+    landed = frame(INDICATOR_PAGES, [response(1, page.replace('"date"', '"date":"1999","date"'))])
+    assert rows_of(pages.followed_records(landed), "country_code", "year") == [("AAA", 2020)]
+    assert rows_of(fetch_outcomes(landed), "end_reason", "records_read") == [("complete", 2)]
+
+
 def test_a_fetch_is_followed_to_its_last_missing_or_bad_page(frame):
     page, refused = body([GOOD_RECORD], pages=3), object()
     fetches = {

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 
 from carbonpanel.storage.files import Folder, unique_name
 from carbonpanel.storage.relations import Mark
-from carbonpanel.storage.scratch import materialize
+from carbonpanel.storage.rewrites import replace_keys
+from carbonpanel.storage.scratch import ScratchScope, materialize
 from carbonpanel.storage.warehouse import MARTS, PROD, RAW, STAGING, Warehouse
 from tests.comparing import rows_of
 
@@ -92,6 +93,20 @@ def test_opening_a_warehouse_restores_its_catalog(spark, warehouse, table):
     assert ids(spark.table(view.sql_name)) == [2]
 
 
+def test_opening_a_warehouse_leaves_current_entries_alone(spark, warehouse, table, monkeypatch):
+    table.append(spark.range(3, 4))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    Warehouse.open(spark, warehouse.root.path, suffix=warehouse.suffix)
+    assert {text.split()[0] for text in statements} == {"DESC"}
+
+
+@pytest.mark.parametrize("name", ["marts", "dev_staging", "../raw", ""])
+def test_the_raw_namespace_cannot_be_another_layer_or_a_path(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="cannot name"):
+        Warehouse(spark, str(tmp_path), raw_namespace=name)
+
+
 def test_targets_share_only_the_raw_layer(spark, warehouse, table):
     prod = Warehouse(spark, warehouse.root.path, PROD, warehouse.suffix)
     warehouse.table(MARTS, "facts").replace(spark.range(1))
@@ -112,6 +127,8 @@ def test_a_warehouse_path_may_hold_blanks_commas_and_quotes(spark, tmp_path):
     table.append(spark.range(1))
     table.append(spark.range(1, 2))
     assert ids(spark.table(table.sql_name)) == [0, 1]
+    replace_keys(table, spark.range(1), spark.range(5, 6))
+    assert ids(table.read()) == ids(spark.table(table.sql_name)) == [1, 5]
 
 
 def test_a_missing_table_says_so(warehouse):
@@ -132,3 +149,16 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert ids(stored) == [0, 1, 2]
     assert all(Path(shared).name in Path(file).parts for file in stored.inputFiles())
+
+
+def test_a_scope_removes_its_scratch_rows_but_not_those_it_keeps(spark):
+    with ScratchScope() as scope:
+        passing = materialize(spark.range(3))
+        kept, files = scope.keep(passing.where("id > 0")), passing.inputFiles()
+    assert ids(kept) == [1, 2]
+    assert not any(Folder(spark, file).exists() for file in files)
+
+
+def test_only_a_temporary_folder_can_be_released(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).release()
