@@ -22,8 +22,9 @@ from carbonpanel.sources.records import OBSERVATION_KEY, RECORD_ORDER, usable_re
 from carbonpanel.sources.tables import INDICATOR_CODES, INDICATOR_KEY
 from carbonpanel.storage.relations import Mark
 from carbonpanel.storage.scratch import materialize
-from carbonpanel.storage.warehouse import LIVE, Warehouse
-from carbonpanel.streaming.keyed import DELETED, MAX_PENDING_BATCHES, KeyedTable
+from carbonpanel.storage.warehouse import Warehouse
+from carbonpanel.streaming.buckets import BucketedTable
+from carbonpanel.streaming.keyed import DELETED, KeyedTable
 from carbonpanel.streaming.runtime import update_stream
 
 CURRENT_VALUES = "indicators_current"
@@ -83,9 +84,10 @@ def report_profile_changes(
 
     A late record slips in between two others, and may alter or void the change of the one after
     it. So all records are kept, in a table and not in keyed state, where a much-polled key
-    would have to fit in one task. A batch rewrites only its own records and their successors.
+    would have to fit in one task. A batch reads only the buckets of its keys, and rewrites only
+    its own records and their successors.
     """
-    history = warehouse.table(LIVE, RENEWABLE_RECORDS)
+    history = BucketedTable(warehouse, RENEWABLE_RECORDS, INDICATOR_KEY)
     changes = KeyedTable(warehouse, PROFILE_CHANGES, ["record_id"])
     shares = (
         usable_records(records)
@@ -94,17 +96,16 @@ def report_profile_changes(
     )
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        history.append(batch.selectExpr("*", f"{mark.token}L AS batch"), mark)
-        stored = history.read()
-        touched = stored.where(f"batch = {mark.token}").select(INDICATOR_KEY).distinct()
+        arrived = materialize(batch.selectExpr("*", f"{mark.token}L AS batch"), warehouse.spark)
+        history.append(arrived, mark)
+        touched = broadcast_if_small(arrived.select(INDICATOR_KEY).distinct())
         affected = (
-            stored.groupBy(shares.columns)
+            history.read(history.touched_by(touched))
+            .join(touched, INDICATOR_KEY, "left_semi")
+            .groupBy(shares.columns)
             .agg(F.expr(f"min(batch) = {mark.token} AS is_new"))
-            .join(broadcast_if_small(touched), INDICATOR_KEY, "left_semi")
         )
         changes.apply(_changes_to_publish(materialize(affected)), mark)
-        if len(history.folders()) > MAX_PENDING_BATCHES:
-            history.replace(stored)
 
     return update_stream(warehouse, PROFILE_CHANGES, shares, write, interval)
 

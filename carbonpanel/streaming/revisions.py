@@ -10,32 +10,39 @@ from carbonpanel.functions import rules
 from carbonpanel.models.definition import GRAIN
 from carbonpanel.models.panel import HAS_FACT, latest_indicators
 from carbonpanel.models.staging import IS_STAGED_CO2, STAGED_CO2_COLUMNS, STG_CO2
-from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.merging import column_maxima, last_rows
 from carbonpanel.sources.revisions import REVISION_ORDER
 from carbonpanel.sources.tables import CO2_RAW, INDICATORS_RAW
 from carbonpanel.storage.relations import Mark
 from carbonpanel.storage.scratch import materialize
 from carbonpanel.storage.warehouse import LIVE, RAW, Warehouse
+from carbonpanel.streaming.buckets import BucketedTable
 from carbonpanel.streaming.keyed import DELETED, KeyedTable
 from carbonpanel.streaming.runtime import update_stream
 
 REVISED_FACTS = "revised_facts"
 YEARLY_TOTALS = "yearly_totals"
-STARTING_FIGURES, REVISED_FIGURES = "starting_figures", "revised_figures"
+LATEST_SHARES = "latest_renewable_shares"
+CURRENT_FIGURES, SUBTOTALS = "current_figures", "yearly_subtotals"
 
 
 def keep_revised_facts(
     warehouse: Warehouse, revisions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep in REVISED_FACTS a fact row for each revised key, for as long as it qualifies."""
+    """Keep in REVISED_FACTS a fact row for each revised key, for as long as it qualifies.
+
+    The latest renewable shares are worked out once per version of the raw indicator table.
+    """
     facts = KeyedTable(warehouse, REVISED_FACTS, ["emission_id"])
+    indicators = warehouse.table(RAW, INDICATORS_RAW)
+    shares = BucketedTable(warehouse, LATEST_SHARES, GRAIN)
 
     def write(batch: DataFrame, mark: Mark) -> None:
         changed = materialize(batch, warehouse.spark)
-        stored = latest_indicators(warehouse.table(RAW, INDICATORS_RAW).read())
-        # If the batch is small enough to broadcast, Spark applies this filter before aggregating.
-        needed = stored.join(changed.select(GRAIN), GRAIN, "left_semi")
+        if not shares.table.has_mark(version := indicators.version_mark()):
+            latest = latest_indicators(indicators.read()).select(*GRAIN, "renewable_energy_pct")
+            shares.replace(latest, mark=version)
+        needed = shares.read(shares.touched_by(changed))
         rows = changed.join(needed, GRAIN, "left").selectExpr(
             f"{rules.EMISSION_ID} AS emission_id",
             *GRAIN,
@@ -58,23 +65,27 @@ def keep_yearly_totals(
 ) -> StreamingQuery:
     """Keep in YEARLY_TOTALS each year's sum and top emitter, starting from the raw table.
 
-    A maximum cannot be taken back, so the years that a batch touches are totalled afresh.
+    A maximum cannot be taken back. So subtotals are kept per year and bucket of countries, and a
+    batch works out afresh those of the buckets that it touches.
     """
-    starting = warehouse.table(LIVE, STARTING_FIGURES)
-    if not starting.exists():
+    figures = BucketedTable(warehouse, CURRENT_FIGURES, ["country_code"])
+    if not figures.table.exists():
         staged = STG_CO2.apply(warehouse.table(RAW, CO2_RAW).read())
-        starting.replace(column_maxima(staged.selectExpr(*GRAIN, "co2_mt"), GRAIN))
-    revised = KeyedTable(warehouse, REVISED_FIGURES, GRAIN)
+        starting = column_maxima(staged.selectExpr(*GRAIN, "co2_mt"), GRAIN)
+        figures.replace(starting.selectExpr("*", "false AS is_revised"))
+    subtotals = warehouse.table(LIVE, SUBTOTALS)
+    if not subtotals.exists():
+        subtotals.replace(_subtotals(figures.table.read(), figures.bucket))
     totals = KeyedTable(warehouse, YEARLY_TOTALS, ["reference_year"])
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        changed = materialize(batch, warehouse.spark)
-        revised.apply(changed, mark)
-        sides = [starting.read(), revised.read()]
-        if totals.exists():
-            touched = broadcast_if_small(changed.select("reference_year").distinct())
-            sides = [side.join(touched, "reference_year", "left_semi") for side in sides]
-        totals.apply(_totals(*sides), mark)
+        changed = materialize(batch.selectExpr("*", "true AS is_revised"), warehouse.spark)
+        touched = figures.touched_by(changed)
+        unchanged = figures.read(touched).join(changed, GRAIN, "left_anti")
+        figures.replace(unchanged.unionByName(changed), touched)
+        others = subtotals.read().where(~F.col("bucket").isin(touched))
+        subtotals.replace(others.union(_subtotals(figures.read(touched), figures.bucket)))
+        totals.apply(_totals(subtotals.read()), mark)
 
     in_force = _staged_in_force(revisions, "co2_mt").selectExpr(
         *GRAIN, "IF(withdrawn, NULL, co2_mt) AS co2_mt"
@@ -89,18 +100,19 @@ def _staged_in_force(revisions: DataFrame, *measures: str) -> DataFrame:
     return last_rows(staged.selectExpr(*GRAIN, *about_revision, *measures), GRAIN, REVISION_ORDER)
 
 
-def _totals(starting: DataFrame, revised: DataFrame) -> DataFrame:
-    unrevised = starting.join(revised, GRAIN, "left_anti").selectExpr("*", "false AS is_revised")
-    top = "min_by(country_code, (-co2_mt, country_code)) FILTER (WHERE co2_mt IS NOT NULL)"
-    return (
-        unrevised.unionByName(revised.selectExpr("*", "true AS is_revised"))
-        .groupBy("reference_year")
-        .agg(
-            F.expr("count(co2_mt) AS countries"),
-            F.expr("count(co2_mt) FILTER (WHERE is_revised) AS revised_countries"),
-            F.expr("sum(co2_mt) AS co2_mt"),
-            F.expr(f"{top} AS top_country"),
-            F.expr("max(co2_mt) AS top_co2_mt"),
-        )
-        .selectExpr("*", f"countries = 0 AS {DELETED}")
+def _subtotals(figures: DataFrame, bucket: str) -> DataFrame:
+    return figures.groupBy(F.expr(bucket).alias("bucket"), "reference_year").agg(
+        F.expr("count(co2_mt) AS countries"),
+        F.expr("count(co2_mt) FILTER (WHERE is_revised) AS revised_countries"),
+        F.expr("sum(co2_mt) AS co2_mt"),
+        F.expr(
+            "min(struct(-co2_mt AS negated, country_code)) FILTER (WHERE co2_mt IS NOT NULL) AS top"
+        ),
     )
+
+
+def _totals(subtotals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("countries", "revised_countries", "co2_mt"))
+    top = ("min(top).country_code AS top_country", "-min(top).negated AS top_co2_mt")
+    yearly = subtotals.groupBy("reference_year").agg(*sums, *map(F.expr, top))
+    return yearly.selectExpr("*", f"countries = 0 AS {DELETED}")

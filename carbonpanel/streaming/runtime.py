@@ -14,11 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carbonpanel.sources.tables import SCHEMAS
 from carbonpanel.storage.relations import Mark
+from carbonpanel.storage.scratch import ScratchScope
 from carbonpanel.storage.warehouse import LIVE, Warehouse
 
 # A backlog is worked off in batches of about this size, each of which is a restart point.
 MAX_BATCH_BYTES = 32 * 2**30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State outgrows the heap, so it goes to RocksDB. Counting its rows would cost a read per write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,17 +67,32 @@ def update_stream(
     """Hand each batch's new or changed rows to `write`, with a mark for the tables it writes.
 
     After a stop Spark repeats the batch that was under way. Tables that already carry its mark
-    ignore it, so every row counts once.
+    ignore it, so every row counts once. What a batch keeps in scratch space goes when it ends.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write(batch, Mark(name, str(batch_id)))
-    )
-    # A stream's partitions are never coalesced, and each one commits a store in every batch.
-    cores = str(warehouse.spark.sparkContext.defaultParallelism)
-    with _defaults(warehouse.spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}):
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with ScratchScope():
+            write(batch, Mark(name, str(batch_id)))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    partitions = {_PARTITIONS: str(state_partitions(warehouse.spark))}
+    with _defaults(warehouse.spark, _STATE_DEFAULTS | partitions):
         return _start(warehouse, name, writer, interval)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a stream's first start fixes for good.
+
+    On one machine it defaults to the cores, since each partition commits a store in every batch.
+    A cluster's cores at start-up say nothing about its later size, so there it has to be set.
+    """
+    if chosen := spark.conf.get(_PARTITIONS, None):
+        return int(chosen)
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {_PARTITIONS} to suit the size that the stream's state will reach.")
+    return spark.sparkContext.defaultParallelism
+
+
 def _start(
     warehouse: Warehouse, name: str, writer: DataStreamWriter, interval: str | None
 ) -> StreamingQuery:

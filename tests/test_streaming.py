@@ -7,14 +7,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from carbonpanel.ingest.landed import adopt_raw_tables
 from carbonpanel.operators.bounded import small_frame
+from carbonpanel.storage.files import Folder
 from carbonpanel.storage.relations import Mark
+from carbonpanel.storage.scratch import scratch_folder
 from carbonpanel.storage.warehouse import LIVE
-from carbonpanel.streaming import ingest, keyed
+from carbonpanel.streaming import buckets, ingest, keyed
 from carbonpanel.streaming.jobs import STREAMS
 from carbonpanel.streaming.queries import stream_csv_ingest
+from carbonpanel.streaming.runtime import state_partitions
 from tests.builders import (
     as_arrow,
     body,
@@ -129,3 +133,62 @@ def test_a_keyed_table_keeps_its_rows_when_its_changes_are_folded(spark, warehou
         table.apply(rows, Mark("letters", str(batch)))
     assert rows_of(table.read()) == [("b", 3), ("c", 4)]
     assert len(warehouse.table(LIVE, "letters_changes").folders()) <= 2
+
+
+@pytest.mark.parametrize("name", ["profile_changes", "revisions_to_fact", "yearly_totals"])
+def test_a_batch_of_one_key_reads_one_bucket_and_leaves_no_scratch(
+    spark, warehouse, load_raw, deliver, monkeypatch, name
+):
+    codes = [f"{n:03}" for n in range(60)]
+    load_raw(
+        co2_raw=[co2_row(code, 2020) for code in codes],
+        indicators_raw=[indicator_row(code, 2020, 30) for code in codes],
+    )
+
+    def arrival(number: int, code: str) -> dict:
+        if name == "profile_changes":
+            return polled(number, number, record(code, "2020", number))
+        return revision(number, number, co2_row(code, 2020, number))
+
+    deliver(name, [arrival(*numbered_code) for numbered_code in enumerate(codes)])
+    shared = Folder(spark, scratch_folder(spark, "probe").path.rpartition("/")[0])
+    scratch, read, folders_read = shared.names(), buckets.BucketedTable.read, set()
+
+    def watched(table, numbers):
+        rows = read(table, numbers)
+        assert len(table.table.folders()) >= 8
+        folders_read.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(buckets.BucketedTable, "read", watched)
+    deliver(name, [arrival(99, "007")])
+    assert len(folders_read) == 1
+    assert shared.names() == scratch
+    assert warehouse.table(LIVE, "latest_renewable_shares").version() <= 1
+
+
+def test_revised_facts_follow_a_new_indicator_load(load_raw, deliver):
+    for number, (share, label) in enumerate([(50, "high_renewable"), (20, "transitioning")]):
+        load_raw(indicators_raw=[indicator_row("AAA", 2000, share)])
+        facts = deliver("revisions_to_fact", [revision(number, number, co2_row("AAA", 2000))])
+        assert rows_of(facts, "energy_profile") == [(label,)]
+
+
+def test_a_bucket_merges_its_small_folders_and_keeps_the_large_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_FOLDERS_PER_BUCKET", 2)
+    table = buckets.BucketedTable(warehouse, "numbers", ["key"])
+    for batch, size in enumerate((9_000, 1, 1, 1)):
+        for _ in range(2):
+            table.append(spark.range(size).selectExpr("*", "0 AS key"), Mark("feed", str(batch)))
+        large = table.table.folders()[0] if batch == 0 else large
+    assert (table.table.folders()[0], len(table.table.folders())) == (large, 2)
+    assert table.table.read().count() == 9_003
+
+
+def test_a_cluster_has_to_choose_its_state_partitions(spark, setting, monkeypatch):
+    setting("spark.sql.shuffle.partitions", 400)
+    monkeypatch.setattr(SparkContext.getOrCreate(), "master", "yarn")
+    assert state_partitions(spark) == 400
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    with pytest.raises(RuntimeError, match="Set spark.sql.shuffle.partitions"):
+        state_partitions(spark)
