@@ -24,14 +24,14 @@ def with_total_before(
     """
     row, part, offset = (unused_name(stem, frame) for stem in ("row", "range", "offset"))
     in_order = [*(F.asc_nulls_last(column) for column in order), row]
+    range_count = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with ScratchScope() as scope:
         numbered = materialize(frame.withColumn(row, F.monotonically_increasing_id()))
-        in_ranges = numbered.repartitionByRange(*groups, *in_order)
+        in_ranges = numbered.repartitionByRange(range_count, *groups, *in_order)
         ranged = scope.keep(in_ranges.withColumn(part, F.spark_partition_id()))
 
     totals = ranged.groupBy(part, *groups).agg(F.sum(amount).alias(offset))
     offsets = totals.withColumn(offset, _sum_before(F.col(offset), groups, [part]))
-    range_count = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     within_range = ranged.repartitionById(range_count, part).withColumn(
         name, _sum_before(amount, [part, *groups], in_order)
     )

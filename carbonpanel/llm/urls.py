@@ -183,12 +183,18 @@ def url_words(urls: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def fit_url_model(words: DataFrame, labels: DataFrame) -> UrlModel:
-    """Multinomial naive Bayes with add-one smoothing, from `labels` (address, blocked)."""
+    """Multinomial naive Bayes from `labels` (address, blocked).
+
+    Each class is smoothed with as many words as the vocabulary has, drawn as from both classes
+    together. Adding one per word instead would make every rare word speak for the rarer class.
+    """
     labels = materialize(labels)
     by_class = [F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")]
     counts = materialize(words.join(labels, "address").groupBy("word").agg(*by_class))
     size, bad, good = counts.agg(F.count("*"), F.sum("bad"), F.sum("good")).fillna(0).first()
-    weight = F.log((F.col("bad") + 1) / (bad + size)) - F.log((F.col("good") + 1) / (good + size))
+    drawn = (F.col("bad") + F.col("good")) * (size / max(bad + good, 1))
+    if_bad, if_good = (F.col("bad") + drawn) / (bad + size), (F.col("good") + drawn) / (good + size)
+    weight = F.log(if_bad / if_good)
     blocked, allowed = labels.agg(*by_class).first()
     prior = math.log((blocked + 1) / (allowed + 1)) if blocked else -math.inf
     return UrlModel(counts.select("word", weight.alias("weight")), prior)
