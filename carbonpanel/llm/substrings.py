@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from carbonpanel.llm.columns import with_text
 from carbonpanel.llm.tasks import Words, per_row, row_slices
-from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.lookups import join_lookup, join_salted
 from carbonpanel.storage.scratch import ScratchScope, materialize
 
@@ -100,7 +99,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     )
     text = F.col("row.text").cast("binary")
     texts = keyed.where("doc_id IS NOT NULL").select(*_DOCUMENT, text.alias("text"))
-    marks = broadcast_if_small(_repeats(texts, anchoring))
+    marks = _repeats(texts, anchoring)
 
     trim = per_row(partial(_trim, anchoring), _TRIMMED)
     trimmed = join_lookup(keyed, marks, _DOCUMENT).select(
@@ -157,7 +156,7 @@ def _extend_to_reach(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
 def _extend_by_window(texts: DataFrame, seeds: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per document, the starts of the repeated `windows` around its open anchors."""
     extensions = materialize(
-        texts.join(broadcast_if_small(seeds), list(_DOCUMENT))
+        texts.join(seeds, list(_DOCUMENT))
         .select(*_DOCUMENT, "text", "settled", "open")
         .mapInArrow(
             partial(_hashed_runs, partial(_extensions, anchoring)),
