@@ -125,7 +125,8 @@ def field_paths(value: Column, depth: int) -> Column:
             nested = F.flatten(F.transform(children, lambda child: field_paths(child, depth - 1)))
             return F.transform(F.array_distinct(nested), lambda path: F.concat(prefix, path))
 
-        return F.concat(F.array(entry["key"]), let(entry["value"].try_cast("array<variant>"), below))
+        as_list = entry["value"].try_cast("array<variant>")
+        return F.concat(F.array(entry["key"]), let(as_list, below))
 
     return F.coalesce(F.flatten(F.transform(fields, paths_of)), F.array().cast("array<string>"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +48,22 @@ def run_hashes(items: Column, length: int) -> Column:
     )
 
 
-def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """Replace the text, and keep `n_chars` in step with it if the documents have that column."""
-    changed = documents.withColumn("text", text)
-    if "n_chars" not in documents.columns:
-        return changed
-    return changed.withColumn("n_chars", F.length(or_empty("text")).cast("long"))
+def text_update(
+    documents: DataFrame, row: Column | DataFrame, changed: Column
+) -> dict[str, Column]:
+    """A row's new `text`, and `n_chars` if the documents have that. Null changes neither."""
+    update = {"text": F.coalesce(changed, row["text"])}
+    if dict(documents.dtypes).get("n_chars") in ("int", "bigint"):
+        update["n_chars"] = F.coalesce(F.length(changed), row["n_chars"])
+    return update
+
+
+def unwrapped(frame: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of the column `row`, with some added or replaced.
+
+    Operators wrap their input up like that, so that its columns cannot clash with their own.
+    """
+    row = F.col("row")
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return frame.select(row.alias("row")).select("row.*")

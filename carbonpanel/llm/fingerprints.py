@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carbonpanel.llm.columns import let, run_hashes, words
 
 # Thai, Lao, Myanmar, Khmer, kana and Han: scripts that do not put blanks between words.
-UNSPACED = r"[฀-໿က-႟ក-៿぀-鿿]"
+UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}]"
 
 
 @dataclass(frozen=True)

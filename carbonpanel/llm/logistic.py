@@ -20,7 +20,7 @@ def fit_logistic(
     row_weights: np.ndarray,
     penalty: float,
 ) -> tuple[np.ndarray, float]:
-    """The weights and intercept with the least log loss plus `penalty` / 2 times the squared weights.
+    """The weights and intercept that minimize log loss plus `penalty` / 2 times squared weights.
 
     Row i has the features `present[i]`, and feature j has `values[j]` wherever it is present.
     Newton steps are taken, halved where they overshoot, until the loss no longer falls.

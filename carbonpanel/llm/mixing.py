@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.columns import first_words, with_text, word_count
+from carbonpanel.llm.columns import first_words, text_update, unwrapped, word_count
 from carbonpanel.llm.prefix_sums import with_total_before
 from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.lookups import join_lookup
@@ -24,7 +24,7 @@ ALLOTMENT = ("size", "source_size", "target", "taken")
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """A `weight` per `source` that runs through `cycle` in code point order, the null source last."""
+    """A `weight` per `source` that runs through `cycle` in code point order, null last."""
     sources = documents.select("source").distinct()
     placed = with_total_before(sources, "place", F.lit(1), ["source"])
     weights = F.lit([float(weight) for weight in cycle])
@@ -52,8 +52,7 @@ def allot_tokens(
     rows and the seed only.
     """
     allotted = _allot(documents, weights, total, max_epochs, seed, size)
-    others = [name for name in documents.columns if name.lower() not in ALLOTMENT]
-    return allotted.select(*(F.col("row")[name].alias(name) for name in others), *ALLOTMENT)
+    return unwrapped(allotted, {name: F.col(name) for name in ALLOTMENT})
 
 
 def mix_documents(
@@ -71,12 +70,10 @@ def mix_documents(
     """
     allotted = _allot(documents, weights, total, max_epochs, seed, None).where("taken > 0")
     epochs = allotted.withColumn("epoch", F.expr("explode(sequence(0, int((taken - 1) div size)))"))
-    left, whole = F.col("taken") - F.col("epoch") * F.col("size"), F.col("row.text")
-    text = F.when(left < F.col("size"), first_words(whole, left)).otherwise(whole)
-    row = F.col("row").withField("text", text)
-    if epoch_column:
-        row = row.withField(epoch_column, F.col("epoch"))
-    return with_text(epochs.select(row.alias("row")).select("row.*"), F.col("text"))
+    left = F.col("taken") - F.col("epoch") * F.col("size")
+    cut = F.when(left < F.col("size"), first_words(F.col("row.text"), left))
+    numbers = {epoch_column: F.col("epoch")} if epoch_column else {}
+    return unwrapped(epochs, text_update(documents, F.col("row"), cut) | numbers)
 
 
 def _allot(

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonpanel.llm.columns import unwrapped
 from carbonpanel.llm.genetic import Island
 from carbonpanel.llm.prefix_sums import with_total_before
 from carbonpanel.llm.tasks import per_row
@@ -79,9 +80,8 @@ def pack_pieces(
         full = items.where(is_full).selectExpr("row_id", "item AS sequence_id", "0L AS offset")
         packed = _pack_twice(items.where(~is_full), capacity, evolution)
         places = scope.keep(full.unionByName(packed.select(*full.columns)))
-    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
-    row = row.withField("offset", F.col("offset"))
-    return stored.join(places, "row_id").select(row.alias("row")).select("row.*")
+    added = {name: F.col(name) for name in ("sequence_id", "offset")}
+    return unwrapped(stored.join(places, "row_id"), added)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(newly, F.lit(0), lambda total, more: total + more)
 
-    placed = F.transform(windows, lambda hashed, at: F.struct(hashed.alias("hash"), at.alias("start")))
+    placed = F.transform(windows, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
     in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
     return F.when(_duplicates(windows) > 0, in_repeats).otherwise(0)
 
@@ -101,8 +101,13 @@ RULES = (
     TOO_SHORT,
     REPETITIVE,
     Rule("symbols", lambda doc: 10 * doc["n_symbols"] > doc["n_words"]),
-    Rule("word_length", lambda doc: ~F.try_divide(doc["word_chars"], doc["n_words"]).between(3, 10)),
-    Rule("repeated_lines", lambda doc: doc["n_dup_lines"] > F.greatest(0.3 * doc["n_lines"], F.lit(2))),
+    Rule(
+        "word_length", lambda doc: ~F.try_divide(doc["word_chars"], doc["n_words"]).between(3, 10)
+    ),
+    Rule(
+        "repeated_lines",
+        lambda doc: doc["n_dup_lines"] > F.greatest(0.3 * doc["n_lines"], F.lit(2)),
+    ),
     Rule("shouting", lambda doc: doc["n_capitals"] > 0.4 * doc["word_chars"]),
     Rule("numbers", lambda doc: doc["n_digits"] > 0.3 * doc["word_chars"]),
     Rule("letterless_words", lambda doc: doc["n_letterless_words"] > 0.2 * doc["n_words"]),

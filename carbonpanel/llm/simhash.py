@@ -140,7 +140,7 @@ def _simhash(shingle_words: int, text: bytes | None) -> int:
 
 
 def _fanned_out(fingerprints: DataFrame) -> DataFrame:
-    """Fingerprints in tasks that are sized for the many keys each will give, not for its 8 bytes."""
+    """Fingerprints in tasks that are sized for the many keys of each, not for its 8 bytes."""
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return fingerprints.repartition(partitions, "fingerprint")
 

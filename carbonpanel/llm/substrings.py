@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.columns import with_text
+from carbonpanel.llm.columns import text_update, unwrapped
 from carbonpanel.llm.tasks import Words, per_row, row_slices
 from carbonpanel.operators.lookups import join_lookup, join_salted
 from carbonpanel.storage.scratch import ScratchScope, materialize
@@ -105,10 +105,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     trimmed = join_lookup(keyed, marks, _DOCUMENT).select(
         "row", trim(text, "settled", "windows").alias("trimmed")
     )
-    row = F.col("row").withField("text", F.coalesce(F.col("trimmed.text").cast("string"), "row.text"))
-    for name in ("n_words", "n_removed", "removed"):
-        row = row.withField(name, F.col("trimmed")[name])
-    return with_text(trimmed.select(row.alias("row")).select("row.*"), F.col("text"))
+    update = text_update(documents, F.col("row"), F.col("trimmed.text").cast("string"))
+    counts = {name: F.col("trimmed")[name] for name in ("n_words", "n_removed", "removed")}
+    return unwrapped(trimmed, update | counts)
 
 
 def _repeats(texts: DataFrame, anchoring: Anchoring) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The corpus tables of a landed folder."""
+"""The corpus tables of a landed folder.
+
+They are `documents` (doc_id, text, source), `labels` (doc_id, toxic), `pages` (page_id, url, html)
+and `conversations` (conv_id, turn, role, text). Each may have further columns.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonpanel.sources.tables import landed_path
 from carbonpanel.storage.files import Folder
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
-}
 SMALL_TABLE_BYTES = 64 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table, with the columns of `SCHEMAS` and any others that its files have."""
+    """One table, with all the columns that its files have."""
     return spark.read.parquet(landed_path(data_dir, table))
 
 

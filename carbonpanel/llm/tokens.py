@@ -68,7 +68,7 @@ def tokenize_pieces(
 
 @cache
 def _load(tokenizer_file: str) -> tuple:
-    """The arguments of `_encode_by_word` if it gives the file's own ids, else of `_encode_by_text`."""
+    """What `_encode_by_word` needs, or `_encode_by_text` if only that gives the file's ids."""
     description = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer, config = Tokenizer.from_str(description), json.loads(description)
     tokenizer.no_truncation()
@@ -96,7 +96,7 @@ def _load(tokenizer_file: str) -> tuple:
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer, config: dict) -> bool:
-    """Whether words are encoded alone, and merging by token id equals merging by the file's list."""
+    """Whether words are encoded alone, and merging by token id follows the file's merge list."""
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     if config["normalizer"] or (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel"):
         return False

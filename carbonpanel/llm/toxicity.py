@@ -104,7 +104,7 @@ def train_toxicity(
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add each text's `score`, and `predicted`: 1 from `threshold` on, else 0. Nothing is shuffled."""
+    """Add each text's `score`, and `predicted`: 1 from `threshold` on, else 0."""
     scored = documents.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -210,4 +210,5 @@ def _sample(
         of_class = of_class.where(F.col("draw") <= draws.agg(F.max("draw")).first()[0])
     as_bits = per_row(lambda text: np.packbits(features.present(text)).tobytes(), "binary")
     rows = of_class.select("draw", as_bits("text").alias("bits")).distinct().collect()
-    return [np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))) for _, bits in sorted(rows)]
+    packed = (np.frombuffer(bits, np.uint8) for _, bits in sorted(rows))
+    return [np.flatnonzero(np.unpackbits(bits)).astype(np.int32) for bits in packed]

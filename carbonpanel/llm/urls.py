@@ -94,7 +94,7 @@ def filter_urls(
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
-    """Add what follows a URL's first "://": the `host`, with A to Z in lower case, and the `path`."""
+    """Add what follows a URL's first "://": `host`, with A to Z in lower case, and `path`."""
     host, path = (F.regexp_extract(or_empty("url"), "://([^/?#]*)([^?#]*)", i) for i in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return pages.withColumns({"host": host, "path": path})
@@ -148,14 +148,16 @@ def segment_names(names: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
     candidates = names.select("name", F.explode(substrings).alias("word"))
     uses = candidates.groupBy("word").agg(F.count("*").alias("uses"))
+    known = materialize(uses.join(frequencies, "word"))
     found = (
-        join_salted(candidates, materialize(uses.join(frequencies, "word")), ["word"], "uses", "inner")
+        join_salted(candidates, known, ["word"], "uses", "inner")
         .groupBy("name")
         .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"))
     )
     total = frequencies.agg(F.sum("count")).first()[0] or 1
     split = per_row(lambda name, counts: segment(name, dict(counts or ()), total), "array<string>")
-    return names.join(found, "name", "left").withColumn("words", split("name", "counts")).drop("counts")
+    informed = names.join(found, "name", "left")
+    return informed.withColumn("words", split("name", "counts")).drop("counts")
 
 
 def url_words(urls: DataFrame, frequencies: DataFrame) -> DataFrame:
@@ -169,10 +171,8 @@ def url_words(urls: DataFrame, frequencies: DataFrame) -> DataFrame:
 
     with ScratchScope() as scope:
         distinct = with_host_and_path(urls).groupBy("host", "path").agg(F.count("*").alias("pages"))
-        addressed = distinct.withColumn("address", _address())
-        names = materialize(
-            addressed.select("address", "pages", F.inline(F.concat(*map(names_in, ("host", "path")))))
-        )
+        all_names = F.inline(F.concat(names_in("host"), names_in("path")))
+        names = materialize(distinct.select(_address().alias("address"), "pages", all_names))
         counted = materialize(names.groupBy("name").agg(F.count("*").alias("uses")))
         segmented = materialize(segment_names(counted, frequencies))
         return scope.keep(
@@ -205,7 +205,8 @@ def _scores(words: DataFrame, model: UrlModel) -> DataFrame:
     uses = words.groupBy("word").agg(F.count("*").alias("uses"))
     weighed = join_salted(words, materialize(uses.join(model.weights, "word")), ["word"], "uses")
     log_odds = F.coalesce(F.sum("weight"), F.lit(0.0)) + model.prior
-    return weighed.groupBy("address", "pages").agg((1 / (1 + F.exp(-log_odds))).alias("block_score"))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return weighed.groupBy("address", "pages").agg(probability.alias("block_score"))
 
 
 def _seed_labels(words: DataFrame, seeds: Sequence[str]) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import string
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -71,8 +70,12 @@ def quality_measures(text: str | None) -> dict[str, int]:
 
 
 def strong_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    kinds = [
+        ("assign", f"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds
@@ -83,7 +86,7 @@ def strong_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def simhash(text: str | None) -> int:
-    found = words((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    found = words(re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
     shingles = runs(found, min(4, len(found))) if found else []
     hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))

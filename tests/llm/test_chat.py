@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from carbonpanel.llm import chat_layouts
 from carbonpanel.llm.chat import DEFAULT_TEMPLATE, Template, format_chats
 from carbonpanel.llm.queries import chat_round_trip
-from carbonpanel.llm.tables import SCHEMAS
 from carbonpanel.operators.bounded import small_frame
 from tests.comparing import rows_of
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, assert_native, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, assert_native, prose, with_clashes
 
 
 @pytest.fixture
@@ -26,10 +25,11 @@ def turn_rows(spark):
 def test_every_layout_gives_the_same_canonical_turns(spark):
     parts = [{"type": "text", "text": "Why"}, {"type": "image"}, "?"]
     said = [{"role": "user", "content": parts}, {"role": "assistant", "content": "So."}]
+    spoken = [{"speaker": "user", "text": "Why?"}, {"speaker": "bot", "text": "So."}]
     known = [
         {"messages": said, "prompt": "Why?", "meta": {"rating": 4}},
         {"conversations": [{"from": "human", "value": "Why?"}, {"from": "GPT", "value": "So."}]},
-        {"dialogue": {"turns": [{"speaker": "user", "text": "Why?"}, {"speaker": "bot", "text": "So."}]}},
+        {"dialogue": {"turns": spoken}},
         {"instruction": "Why?", "input": "", "output": "So.", "text": "all in one"},
         {"completion": "So.", "prompt": "Why?", "system": None},
         {"prompt": "Why?", "completion": "So.", "id": 7},
@@ -52,8 +52,9 @@ def test_every_layout_gives_the_same_canonical_turns(spark):
 
 def test_typed_nested_columns_are_formatted_with_a_mask_on_the_answer(spark):
     rows = spark.sql(
-        """SELECT 1 AS conv_id, array(struct('user' AS role, '😀</s>' AS content),
-                                      struct('assistant' AS role, r'a\\b' AS content)) AS messages"""
+        """SELECT 1 AS conv_id,
+                  array(struct('user' AS role, '😀</s>' AS content),
+                        struct('assistant' AS role, r'a\\b' AS content)) AS messages"""
     )
     formatted = format_chats(chat_layouts.records_from_rows(rows))
     (chat,) = formatted.collect()

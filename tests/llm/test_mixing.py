@@ -71,7 +71,8 @@ def test_each_source_gives_exactly_its_target_however_the_rows_are_split(spark,
 
 def test_the_mix_repeats_whole_epochs_and_cuts_one_text(spark):
     texts = {n: f" w{n}\tb\n c d " for n in range(10)}
-    corpus = documents(spark, [(*row, "s", 0) for row in texts.items()], "source STRING, n_chars LONG")
+    rows = [(*row, "s", len(row[1])) for row in texts.items()]
+    corpus = documents(spark, rows, "source STRING, n_chars LONG")
     only = small_frame(spark, [("s", 1)], "source STRING, weight INT")
     mixed = mix_documents(corpus, only, total=94, epoch_column="epoch").collect()
     assert Counter(row.epoch for row in mixed) == {0: 10, 1: 10, 2: 4}

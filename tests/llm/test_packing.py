@@ -35,7 +35,8 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, monkeypatch, name):
     bits = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u202f\u3000", *"  \nàÅé😀日", "'s", "'", "ll"]
     bits += ["the", "12", ".", "<|endoftext|>", "<|"]
     texts = ["".join(random.choices(bits, k=random.randrange(30))) for _ in range(2_000)]
-    rows = [*enumerate([*texts, *ODD_TEXTS, prose(1, 20_000), " a" * 63, " a" * 64]), *[(None, "b")] * 2]
+    texts += [*ODD_TEXTS, prose(1, 20_000), " a" * 63, " a" * 64]
+    rows = [*enumerate(texts), *[(None, "b")] * 2]
 
     tokenizer, wanted = Tokenizer.from_file(file), []
     for doc_id, text in rows:
@@ -70,8 +71,9 @@ def test_islands_pack_gaplessly_and_alike_however_the_rows_are_split(spark):
     rows = [*((n, 0, size) for n, size in enumerate(sizes)), *[(None, 0, 100)] * 3]
     pieces = with_clashes(small_frame(spark, rows, PIECES), "row", "item", "offset")
     evolution = packing.Evolution(shard_pieces=100, generations=20)
+    columns = ("sequence_id", "offset", "length", "row")
     packed, again = (
-        rows_of(packing.pack_pieces(frame, 100, evolution), "sequence_id", "offset", "length", "row")
+        rows_of(packing.pack_pieces(frame, 100, evolution), *columns)
         for frame in (pieces, pieces.repartition(5))
     )
     fills = defaultdict(int)

@@ -11,14 +11,14 @@ import pytest
 import corpus_pipeline
 from carbonpanel import crosscheck
 from carbonpanel.llm import queries
-from carbonpanel.llm.tables import SCHEMAS, read_table
+from carbonpanel.llm.tables import read_table
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.sources.tables import landed_path
 from carbonpanel.storage.files import unique_name
 from carbonpanel.storage.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, prose
 
 # The insult and the password are made up for the tests.
 TEXTS = [prose(n, 60) + " zorchface" * (n % 4 == 0) for n in range(120)]

@@ -53,7 +53,8 @@ def test_links_connect_what_all_close_pairs_would(spark, setting, crowded_bucket
 
 def test_components_of_a_chain_and_of_a_hub(spark):
     chain = Random(3).sample(range(-50, 50), 40)
-    links = [*zip(chain, chain[1:]), *((9_000, n) for n in range(100, 2_000)), (70, 70), (100, 9_000)]
+    links = [*zip(chain, chain[1:]), *((9_000, n) for n in range(100, 2_000))]
+    links += [(70, 70), (100, 9_000)]
     roots = connected_components(small_frame(spark, links, "node BIGINT, other BIGINT"))
     wanted = plain.components({node for link in links for node in link}, links)
     assert rows_of(roots) == sorted(pair for pair in wanted.items() if pair[0] != pair[1])

@@ -44,10 +44,8 @@ def test_a_window_is_found_at_every_alignment_and_a_shorter_run_never(spark):
 @pytest.mark.parametrize("window", [1, 12])
 def test_tangled_matches_and_repeated_ids_equal_brute_force(spark, window):
     random = Random(window)
-    rows = [
-        (random.choice([None, *range(-5, 40)]), " ".join(random.choices("ab", k=random.randrange(70))))
-        for _ in range(150)
-    ]
+    texts = [" ".join(random.choices("ab", k=random.randrange(70))) for _ in range(150)]
+    rows = [(random.choice([None, *range(-5, 40)]), text) for text in texts]
     assert_exact(spark, rows, window)
 
 

@@ -19,7 +19,8 @@ WORDS = "best online royal garden news daily recipes alphabets school test"
 @pytest.fixture
 def judge(spark):
     def judged(urls: list[str | None], **settings) -> list:
-        pages = with_clashes(small_frame(spark, zip(urls), "url STRING"), "_address", "word", "host")
+        pages = small_frame(spark, zip(urls), "url STRING")
+        pages = with_clashes(pages, "_address", "word", "host")
         corpus = small_frame(spark, [(f"{WORDS}. " * 20,), (None,)], "text STRING")
         return filter_urls(pages, corpus, **settings).collect()
 
@@ -43,8 +44,8 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
 def test_the_longest_rule_wins_and_else_the_hidden_words_decide(judge):
     long = "ab" * 3_000
     cases = [
-        ("https://A.Example.COM/en/x?to=://b#c", "a.example.com", "/en/x", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("ws://A.Example.COM/en/x?://b#c", "a.example.com", "/en/x", "example.com/en/", "block"),
+        ("ws://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://royalcasino.com/", "royalcasino.com", "/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
@@ -52,7 +53,7 @@ def test_the_longest_rule_wins_and_else_the_hidden_words_decide(judge):
         ("http://É.net/FR/", "É.net", "/FR/", None, "allow"),
         *[("http://bestonlinecasino.test/", "bestonlinecasino.test", "/", None, "block")] * 2,
         ("http://onlinecasinobets.test/", "onlinecasinobets.test", "/", None, "block"),
-        ("http://schoolalphabets.test/", "schoolalphabets.test", "/", None, "allow"),
+        ("http://schoolalphabets.net/", "schoolalphabets.net", "/", None, "allow"),
         ("http://10.0.0.1/", "10.0.0.1", "/", None, "allow"),
         (f"http://{long}/{long}", long, f"/{long}", None, "allow"),
         *((url, "", "", None, "allow") for url in (None, "", "example.com/en/")),
@@ -64,8 +65,9 @@ def test_the_longest_rule_wins_and_else_the_hidden_words_decide(judge):
 
 
 def test_scores_are_those_of_multinomial_naive_bayes(spark, judge):
-    labelled = [("x://royalonline/royal", True), ("x://dailynews", False), ("x://gardennews", False)]
-    examples = small_frame(spark, [*labelled, ("x://best", None)], "url STRING, blocked BOOLEAN")
+    labelled = [("x://royalonline/royal", True), ("x://dailynews", False), ("x://best", None)]
+    labelled += [("x://gardennews", False)] * 2
+    examples = small_frame(spark, labelled, "url STRING, blocked BOOLEAN")
     (row,) = judge(["x://royalnews/royal/school"], examples=examples)
     # Five words have seven uses, so each of those used twice is smoothed with 10 / 7.
     seen, unseen = 2 + 10 / 7, 10 / 7
