@@ -34,13 +34,13 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the sources weigh 1, 2, 3, 1, ... Repeats keep their id."""
+    """Repeat and thin out documents until sources weigh 1, 2, 3, 1, ... Repeats keep their id."""
     return mix_documents(docs, cyclic_weights(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences: one row per piece."""
-    return pack_documents(docs, with_ids=False)
+    """Tokenize every row, repeats included: one row per piece, with its ids and its place."""
+    return pack_documents(docs)
 
 
 STAGES = [
