@@ -90,3 +90,33 @@ def kaya_effects(enriched: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def sector_changes(years: DataFrame) -> DataFrame:
+    """Each source's CO2 in a country's first and last year, for countries that have two.
+
+    `unattributed` is what the total holds beyond the named sources. Land use lies outside it.
+    """
+    within_total = (*rules.FUELS, "other_industry")
+    reported = {sector: f"{sector}_co2_mt" for sector in (*within_total, "land_use_change")}
+    rest = " - ".join(["co2_mt", *map(rules.fuel_amount, within_total)])
+    year = f"struct(reference_year, {', '.join(reported.values())}, {rest} AS rest)"
+    ends = years.groupBy("country_code").agg(
+        F.expr(f"min({year}) AS first"), F.expr(f"max({year}) AS last")
+    )
+    columns = reported | {"unattributed": "rest"}
+    sectors = ", ".join(f"'{name}', first.{mt}, last.{mt}" for name, mt in columns.items())
+    return (
+        ends.where("first.reference_year < last.reference_year")
+        .selectExpr("*", f"stack({len(columns)}, {sectors}) AS (sector, earlier, later)")
+        .selectExpr(
+            "country_code",
+            "sector",
+            "first.reference_year AS from_year",
+            "last.reference_year AS to_year",
+            "round(coalesce(earlier, 0), 6) AS from_mt",
+            "round(coalesce(later, 0), 6) AS to_mt",
+            "round(coalesce(later, 0) - coalesce(earlier, 0), 6) AS change_mt",
+            "sector != 'unattributed' AND later - earlier IS NOT NULL AS both_reported",
+        )
+    )

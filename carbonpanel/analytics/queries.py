@@ -99,6 +99,11 @@ def emissions_driver_decomposition(spark: SparkSession, data_dir: str) -> DataFr
     return economy.kaya_effects(landed_enriched_years(spark, data_dir))
 
 
+def sector_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources drove each country's change in emissions, and what does land use add?"""
+    return economy.sector_changes(landed_years(spark, data_dir))
+
+
 def world_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """World totals by year and energy class, with subtotals, summed from the countries."""
     return world.totals(landed_enriched_years(spark, data_dir))

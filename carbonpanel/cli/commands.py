@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonpanel.ingest import co2, indicators, upkeep
 from carbonpanel.ingest.history import publish_version_history
 from carbonpanel.ingest.landed import adopt_raw_tables
+from carbonpanel.ingest.onboarding import onboard_indicator
 from carbonpanel.models import graph
 from carbonpanel.models.panel import publish_panel
 from carbonpanel.plans.build import CheckReport, build_gated, build_models, check_models
 from carbonpanel.plans.catalog import publish_catalog
+from carbonpanel.plans.comparison import compare_targets
 from carbonpanel.plans.daily import Delivery, last_scheduled_time, run_daily, run_ungated
 from carbonpanel.plans.quarantine import build_with_quarantine
 from carbonpanel.plans.refresh import refresh_revised_countries
@@ -68,6 +70,12 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     indicators.backfill_years(warehouse, responses, years, _run_time(options))
 
 
+def add_indicator(spark: SparkSession, options: Namespace) -> None:
+    """Add a further indicator to the raw table as a new column, with its history."""
+    warehouse, responses = _warehouse(spark, options), _responses(spark, options)
+    onboard_indicator(warehouse, responses, options.code, options.column, _run_time(options))
+
+
 def adopt(spark: SparkSession, options: Namespace) -> None:
     """Take over the two raw tables of a landed folder."""
     adopt_raw_tables(_warehouse(spark, options), options.data_dir, *graph.SOURCES)
@@ -124,6 +132,11 @@ def quarantine_build(spark: SparkSession, options: Namespace) -> int:
     return _verdict(build_with_quarantine(_warehouse(spark, options), _run_time(options)))
 
 
+def diff_targets(spark: SparkSession, options: Namespace) -> None:
+    """Store where the built dev marts differ from prod's, and in which columns."""
+    compare_targets(_warehouse(spark, options))
+
+
 def freshness(spark: SparkSession, options: Namespace) -> int:
     """Tell whether each raw table was loaded recently enough."""
     warehouse = _warehouse(spark, options)

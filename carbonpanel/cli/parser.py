@@ -54,6 +54,9 @@ def _add_loads(add: AddCommand) -> None:
     backfill = add(commands.backfill, _warehouse, _run_time, _responses)
     backfill.add_argument("first_year", type=int)
     backfill.add_argument("last_year", type=int)
+    indicator = add(commands.add_indicator, _warehouse, _run_time, _responses)
+    indicator.add_argument("code", help="the indicator service's series code")
+    indicator.add_argument("column", help="the name of its column")
     add(commands.adopt, _warehouse, _data_dir)
     merge = add(commands.merge_revisions, _warehouse, _run_time, _revisions)
     merge.add_argument(
@@ -74,6 +77,7 @@ def _add_builds(add: AddCommand) -> None:
         add(command, _warehouse, _run_time)
     for command in (commands.panel, commands.catalog, commands.unused_folders):
         add(command, _warehouse)
+    add(commands.diff_targets, _warehouse)
 
 
 def _add_streams(add: AddCommand) -> None:

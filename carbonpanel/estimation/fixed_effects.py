@@ -111,12 +111,11 @@ def _with_net(panel: DataFrame, column: str, name: str) -> DataFrame:
         return f"{value} - avg({value}) OVER ({_COUNTRY})"
 
     with ScratchScope() as scope:
-        rows = materialize(panel.selectExpr("*", f"{within_country(column)} AS {name}", "0D AS step"))
-        pull_before = float("inf")
+        rows = materialize(panel.selectExpr("*", f"{within_country(column)} AS {name}"))
+        rows, pull_before = rows.withColumn("step", F.lit(0.0)), float("inf")
         while True:
-            yearly = broadcast_if_small(
-                rows.groupBy("reference_year").agg(F.avg(name).alias("mean"), F.count("*").alias("n"))
-            )
+            years = rows.groupBy("reference_year")
+            yearly = broadcast_if_small(years.agg(F.avg(name).alias("mean"), F.expr("count(1) n")))
             pull, largest = yearly.selectExpr("sum(n * mean * mean)", "max(abs(mean))").first()
             if largest <= TOLERANCE / 100:
                 return scope.keep(rows.drop("step"))

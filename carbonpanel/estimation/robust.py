@@ -76,10 +76,11 @@ def income_elasticities(years: DataFrame) -> DataFrame:
 
 def _next_trials(lines: DataFrame) -> DataFrame:
     """One step from each line per damping, by Cramer's rule for its two equations."""
+    moments = "zip_with(inlier_moments, outlier_moments, (near, far) -> near + damping * far)"
     determinant = "m[0] * m[2] - m[1] * m[1]"
     return (
         lines.selectExpr("*", f"explode(array({', '.join(f'{d}D' for d in _DAMPINGS)})) AS damping")
-        .selectExpr("*", "zip_with(inlier_moments, outlier_moments, (i, o) -> i + damping * o) AS m")
+        .selectExpr("*", f"{moments} AS m")
         .selectExpr(
             *_LINE[:-2],
             f"level + try_divide(m[2] * pull[0] - m[1] * pull[1], {determinant}) AS level",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -25,7 +26,7 @@ from carbonpanel.sources.tables import (
     NAMING_INDICATOR,
     SCHEMAS,
 )
-from carbonpanel.storage.relations import Mark
+from carbonpanel.storage.relations import Mark, Table, sql_string
 from carbonpanel.storage.warehouse import RAW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,18 +49,42 @@ def stored_indicators(warehouse: Warehouse) -> DataFrame:
     return small_frame(warehouse.spark, [], SCHEMAS[INDICATORS_RAW])
 
 
-def indicator_batch(responses: DataFrame, years: tuple[int, int], run_time: datetime) -> DataFrame:
-    """The raw rows for a range of years: one per country and year, unless records repeat."""
-    records = followed_records(
+def stored_columns(table: Table) -> dict[str, str]:
+    """The column that each indicator code fills: the usual five, and those added to this table."""
+    added = set(table.read().columns if table.exists() else ()) - {*INDICATOR_KEY, *INDICATORS}
+    codes = {table.token_of(added_indicator(column)): column for column in sorted(added)}
+    return INDICATOR_COLUMNS | {code: column for code, column in codes.items() if code}
+
+
+def added_indicator(column: str) -> str:
+    """The writer of the mark whose token is the code behind an added column."""
+    return f"indicator {column}"
+
+
+def indicator_records(
+    responses: DataFrame, years: tuple[int, int], codes: Iterable[str]
+) -> DataFrame:
+    """The followed records of some indicators and years that have a three-character code."""
+    return followed_records(
         responses,
         f"year BETWEEN {years[0]} AND {years[1]} AND {is_iso3('country_code')} "
-        f"AND indicator_code IN {tuple(INDICATOR_COLUMNS)}",
+        f"AND indicator_code IN ({', '.join(map(sql_string, codes))})",
     )
-    contents = dict.fromkeys(INDICATORS, "value")
+
+
+def indicator_batch(
+    responses: DataFrame,
+    years: tuple[int, int],
+    run_time: datetime,
+    columns: Mapping[str, str] = INDICATOR_COLUMNS,
+) -> DataFrame:
+    """The raw rows for a range of years: one per country and year, unless records repeat."""
+    records = indicator_records(responses, years, columns)
+    contents = dict.fromkeys(columns.values(), "value")
     contents[NAMING_INDICATOR] = "struct(value, country_name)"
     cells = {
-        column: f"IF(indicator_code = '{code}', {contents[column]}, NULL)"
-        for code, column in INDICATOR_COLUMNS.items()
+        column: f"IF(indicator_code = {sql_string(code)}, {contents[column]}, NULL)"
+        for code, column in columns.items()
     }
     return (
         widen(records, INDICATOR_KEY, cells)
@@ -67,7 +92,7 @@ def indicator_batch(responses: DataFrame, years: tuple[int, int], run_time: date
             "country_code",
             f"{NAMING_INDICATOR}.country_name",
             "year",
-            *INDICATORS,
+            *columns.values(),
             f"{instant(run_time)} AS {LOADED_AT}",
         )
         .withColumn(NAMING_INDICATOR, F.col(f"{NAMING_INDICATOR}.value"))
@@ -91,7 +116,7 @@ def load_indicators(warehouse: Warehouse, responses: DataFrame, run_time: dateti
     if plan.mode == watermark.SKIP:
         return _report(warehouse, watermark.SKIP, 0)
 
-    batch = table.stage(indicator_batch(responses, plan.years, run_time))
+    batch = table.stage(indicator_batch(responses, plan.years, run_time, stored_columns(table)))
     if batch.rows:
         publish = table.replace if plan.mode == watermark.FULL else table.append
         publish(batch, mark=mark)
@@ -101,7 +126,8 @@ def load_indicators(warehouse: Warehouse, responses: DataFrame, run_time: dateti
 def load_per_country(warehouse: Warehouse, responses: DataFrame, run_time: datetime) -> DataFrame:
     """Append for each country only the years after its own last one, and return those rows."""
     table = warehouse.table(RAW, INDICATORS_RAW)
-    fetched = indicator_batch(responses, (FIRST_YEAR, run_time.astimezone(UTC).year), run_time)
+    years = (FIRST_YEAR, run_time.astimezone(UTC).year)
+    fetched = indicator_batch(responses, years, run_time, stored_columns(table))
     reached = watermark.last_stored_years(stored_indicators(warehouse))
     batch = table.stage(
         fetched.join(splittable(reached), "country_code", "left")
@@ -118,8 +144,9 @@ def backfill_years(
     warehouse: Warehouse, responses: DataFrame, years: tuple[int, int], run_time: datetime
 ) -> LoadReport:
     """Replace each year of a range that the responses have rows for, all years or none."""
-    batch = indicator_batch(responses, years, run_time)
-    written = warehouse.table(RAW, INDICATORS_RAW).replace_partitions(batch, "year")
+    table = warehouse.table(RAW, INDICATORS_RAW)
+    batch = indicator_batch(responses, years, run_time, stored_columns(table))
+    written = table.replace_partitions(batch, "year")
     return _report(warehouse, BACKFILL, written.rows)
 
 

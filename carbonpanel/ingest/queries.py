@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.ingest import co2, history, indicators, upkeep, watermark
 from carbonpanel.ingest.landed import sandbox_with
+from carbonpanel.ingest.onboarding import onboard_indicator
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.sources import co2_csv
 from carbonpanel.sources.pages import followed_records
@@ -141,3 +142,16 @@ def indicator_records_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indicator value that changed from one load to the next."""
     return history.restatements(read_landed(spark, data_dir, INDICATORS_RAW))
+
+
+def indicator_onboarding(
+    spark: SparkSession,
+    data_dir: str,
+    code: str = "ZZ.GRID.LOSS.ZS",
+    column: str = "grid_loss_pct",
+) -> DataFrame:
+    """The raw indicator table after adding a sixth indicator, with its whole history."""
+    warehouse = sandbox_with(spark, data_dir, INDICATORS_RAW)
+    responses = read_landed(spark, data_dir, INDICATOR_PAGES)
+    onboard_indicator(warehouse, responses, code, column, DEFAULT_RUN_TIME)
+    return indicators.stored_indicators(warehouse)

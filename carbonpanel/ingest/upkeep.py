@@ -17,7 +17,7 @@ from carbonpanel.sources.tables import (
     LOADED_AT,
     NAMING_INDICATOR,
 )
-from carbonpanel.storage.relations import Mark, Table
+from carbonpanel.storage.relations import Table
 from carbonpanel.storage.warehouse import RAW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,9 +47,7 @@ def compacted(stored: DataFrame) -> DataFrame:
         LOADED_AT,
         {"first_ingested_at": f"min({first_load})", "rows_merged": f"sum({rows})"},
     )
-    return merged.selectExpr(
-        "country_code", "country_name", "year", *INDICATORS, LOADED_AT, *_PROVENANCE
-    )
+    return merged.select(*stored.drop(*_PROVENANCE).columns, *_PROVENANCE)
 
 
 def compact_indicators(warehouse: Warehouse) -> int:
@@ -104,4 +102,8 @@ def upsert_records(warehouse: Warehouse, records: DataFrame) -> UpsertReport:
 def _set_keyless_rows_aside(warehouse: Warehouse, table: Table) -> None:
     """Save the rows that a rewrite by key would lose, once per version of the table."""
     keyless = table.read().where(f"NOT {has_key(INDICATOR_KEY)}").drop(*_PROVENANCE)
-    warehouse.table(RAW, KEYLESS_ROWS).append(keyless, Mark(table.name, str(table.version())))
+    aside, mark = warehouse.table(RAW, KEYLESS_ROWS), table.version_mark()
+    if aside.exists() and not {*keyless.columns} <= {*aside.read().columns}:
+        # An indicator was added since. Earlier files show it as null.
+        aside.replace_paths(aside.folders(), keyless.schema)
+    aside.append(keyless, mark)

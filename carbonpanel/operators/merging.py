@@ -14,9 +14,9 @@ def has_key(keys: Sequence[str]) -> str:
     return "(" + " AND ".join(f"{key} IS NOT NULL" for key in keys) + ")"
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of frames with the same column names, or if allowed with nulls for missing ones."""
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing), frames)
 
 
 def column_maxima(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -144,11 +144,11 @@ def _slice_weights(
     rows = any_slicing.of_cut_groups(frame, *slicings.values())
     for name, slicing in slicings.items():
         rows = slicing.assign(rows).withColumnRenamed(SLICE, f"{SLICE}_{name}")
-    slices = ", ".join(f"struct('{name}' AS _order, {SLICE}_{name} AS {SLICE})" for name in slicings)
+    slices = ", ".join(f"'{name}', {SLICE}_{name}" for name in slicings)
     weights = materialize(
-        rows.selectExpr(GROUP, f"{weight} AS _weight", f"inline(array({slices}))")
+        rows.selectExpr("*", f"stack({len(slicings)}, {slices}) AS (_order, {SLICE})")
         .groupBy("_order", SLICE, GROUP)
-        .agg(F.expr("sum(_weight) AS _in_slice"))
+        .agg(F.expr(f"sum({weight}) AS _in_slice"))
         .selectExpr(
             "*",
             f"""sum(_in_slice) OVER (

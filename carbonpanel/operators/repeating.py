@@ -46,7 +46,8 @@ def join_counted(counted: DataFrame, rows: DataFrame, keys: list[str], copies: s
         .agg(F.expr("count(1) AS _equal_rows"))
     )
     salted = [*keys, "_salt"]
-    paired = everywhere.repartition(tasks, *salted).join(dealt_out.repartition(tasks, *salted), salted)
+    left, right = (side.repartition(tasks, *salted) for side in (everywhere, dealt_out))
+    paired = left.join(right, salted)
     ordinary = counted.join(salts, keys, "anti").join(rows.join(salts, keys, "anti"), keys)
     return ordinary.union(
         paired.withColumn(copies, F.col(copies) * F.col("_equal_rows")).select(ordinary.columns)
@@ -90,7 +91,7 @@ def repeat_rows(frame: DataFrame, copies: str, cluster_by: Sequence[str]) -> Dat
 
 
 def repeating_sql(counted: str, copies: str, columns: str, keys: Sequence[str], tasks: int) -> str:
-    """A query for `columns` of a counted query, with all copies, which are made by `tasks` tasks."""
+    """A query for `columns` of a counted query, with all copies, which `tasks` tasks make."""
     # The square root keeps both the size and the number of chunks small, for any count.
     size = f"greatest(1000, ceil(sqrt({copies})))"
     return f"""

@@ -133,7 +133,7 @@ def plan_slicings(
 
 
 def plan_ranges(sample: DataFrame, order: Sequence[str]) -> Slicing:
-    """Cut a whole table after every `SAMPLES_PER_CUT` rows of a sample, `MAX_CUTS` times at most."""
+    """Cut a table after every `SAMPLES_PER_CUT` rows of its sample, `MAX_CUTS` times at most."""
     position = F.expr(_position([], order))
     chosen = sample.select(position.alias("at")).select(_every_nth("at", SAMPLES_PER_CUT))
     cuts = _cuts(sample.sparkSession, chosen.toArrow(), position)

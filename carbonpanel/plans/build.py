@@ -9,6 +9,8 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from carbonpanel.models import graph
 from carbonpanel.models.definition import Model
 from carbonpanel.operators.merging import union_all
@@ -68,6 +70,15 @@ def build_models(
     return publish_models(warehouse, run_time, graph.select(*selectors), runner)
 
 
+def roll_out(warehouse: Warehouse, run_time: datetime, changed: Model) -> list[str]:
+    """Publish a model's new definition, rebuild all that depend on it, and return their names."""
+    affected = graph.select(f"{changed.name}+")
+    models = [changed if model.name == changed.name else model for model in affected]
+    rebuilt = publish_models(warehouse, run_time, models)
+    log.info("the change to %s rebuilt %s", changed.name, ", ".join(rebuilt))
+    return rebuilt
+
+
 def publish_models(
     warehouse: Warehouse, run_time: datetime, models: Sequence[Model], runner: Runner | None = None
 ) -> list[str]:
@@ -82,7 +93,7 @@ def publish_models(
 
 
 def check_outcomes(warehouse: Warehouse, *selectors: str) -> DataFrame:
-    """A row of `CheckResult` for each declared check of the selected published models, or of all."""
+    """A `CheckResult` row per declared check of the selected published models, or of all."""
     screen_again_if_stale(warehouse, graph.MODELS)
     return union_all(
         evaluate(model.name, model.relation(warehouse).read(), model.checks)

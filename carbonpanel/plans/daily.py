@@ -49,11 +49,11 @@ def run_daily(
 ) -> CheckReport:
     """Load both sources, build and check layer by layer, and if all is well publish the catalog.
 
-    The target and the run time name the run. Starting it again after a crash or a `stop_after`
-    skips every step that had finished, and ends with the same tables as an unbroken run.
+    Target, raw namespace and run time name the run. Starting it again after a crash or a
+    `stop_after` skips every finished step, and ends with the same tables as an unbroken run.
     """
-    journal = warehouse.root / "runs" / warehouse.target / run_id(run_time)
-    runner = ResumableRunner(journal, retry_pause, stop_after)
+    journals = warehouse.root / "runs" / warehouse.target / warehouse.raw_namespace
+    runner = ResumableRunner(journals / run_id(run_time), retry_pause, stop_after)
     runner.run(*_loads(warehouse, delivery, run_time))
     report = build_gated(warehouse, run_time, runner)
     if report.passed:
@@ -64,11 +64,16 @@ def run_daily(
 
 def run_ungated(warehouse: Warehouse, delivery: Delivery, run_time: datetime) -> CheckReport:
     """Load both sources, build every model, and only then check. A failed check undoes nothing."""
-    Runner(warehouse.spark).run(*_loads(warehouse, delivery, run_time))
+    run_loads(warehouse, delivery, run_time)
     build_models(warehouse, run_time)
     return check_models(warehouse)
 
 
+def run_loads(warehouse: Warehouse, delivery: Delivery, run_time: datetime) -> None:
+    """Load both sources side by side into the warehouse's raw namespace."""
+    Runner(warehouse.spark).run(*_loads(warehouse, delivery, run_time))
+
+
 def _loads(warehouse: Warehouse, delivery: Delivery, run_time: datetime) -> tuple[Step, Step]:
     def co2() -> dict:
         return asdict(refresh_co2(warehouse, delivery.co2_lines, run_time, delivery.co2_layout))

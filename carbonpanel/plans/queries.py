@@ -7,15 +7,18 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonpanel.functions.rules import energy_profile
 from carbonpanel.ingest.co2 import refresh_co2
-from carbonpanel.ingest.landed import sandbox_with
+from carbonpanel.ingest.landed import adopt_raw_tables, sandbox_with
 from carbonpanel.models import graph
+from carbonpanel.models.intermediate import profile_model
 from carbonpanel.models.marts import FCT_CO2_EMISSIONS, FCT_COUNTRY_RANKING, FCT_EMISSIONS_TREND
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.plans import summaries
-from carbonpanel.plans.build import build_gated, build_models, check_models, count_rows
+from carbonpanel.plans.build import build_gated, build_models, check_models, count_rows, roll_out
 from carbonpanel.plans.catalog import publish_catalog
-from carbonpanel.plans.daily import LOAD_INDICATORS, Delivery, run_daily, run_ungated
+from carbonpanel.plans.comparison import compare_targets
+from carbonpanel.plans.daily import LOAD_INDICATORS, Delivery, run_daily, run_loads, run_ungated
 from carbonpanel.plans.quarantine import build_with_quarantine
 from carbonpanel.plans.refresh import refresh_revised_countries
 from carbonpanel.plans.steps import RunStopped
@@ -27,7 +30,8 @@ from carbonpanel.sources.tables import (
     INDICATORS_RAW,
     read_landed,
 )
-from carbonpanel.storage.warehouse import PROD, Warehouse
+from carbonpanel.storage.scratch import materialize
+from carbonpanel.storage.warehouse import DEV, PROD, RAW, STAGING, Warehouse
 
 # Somebody is waiting for a query's answer, so its failed steps are retried at once.
 _NO_PAUSE = timedelta(0)
@@ -122,6 +126,45 @@ def catalog_and_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_catalog(warehouse).read()
 
 
+def model_change_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows by year and energy class before and after the profile calls a missing share unknown."""
+    warehouse = sandbox_with(spark, data_dir, *graph.SOURCES)
+    build_models(warehouse, DEFAULT_RUN_TIME)
+    changed = profile_model(lambda pct: f"IF({pct} IS NULL, 'unknown', {energy_profile(pct)})")
+    affected = [model.name for model in graph.select(f"{changed.name}+")]
+    before = materialize(summaries.by_energy_class(warehouse, affected, "rows_before"))
+    rebuilt = roll_out(warehouse, DEFAULT_RUN_TIME, changed)
+    after = summaries.by_energy_class(warehouse, rebuilt, "rows_after")
+    both = before.join(after, ["model", "reference_year", "energy_profile"], "full")
+    return both.fillna(0, ["rows_before", "rows_after"])
+
+
+def mart_target_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where marts built in dev from a new CO2 download differ from prod's, and in which columns."""
+    prod = sandbox_with(spark, data_dir, *graph.SOURCES, target=PROD)
+    build_models(prod, DEFAULT_RUN_TIME)
+    refresh_co2(prod, read_landed(spark, data_dir, CO2_CSV_LINES), DEFAULT_RUN_TIME)
+    build_models(prod.beside(DEV), DEFAULT_RUN_TIME)
+    return compare_targets(prod).read()
+
+
+def raw_namespace_isolation(
+    spark: SparkSession,
+    data_dir: str,
+    live_namespace: str = RAW,
+    trial_namespace: str = "raw_trial",
+) -> DataFrame:
+    """The live raw tables and views, beside a trial namespace that both loads were run into."""
+    live = Warehouse.sandbox(spark).beside(raw_namespace=live_namespace)
+    adopt_raw_tables(live, data_dir, *graph.SOURCES)
+    views = build_models(live, DEFAULT_RUN_TIME, STAGING)
+    trial = live.beside(raw_namespace=trial_namespace)
+    run_loads(trial, _delivery(spark, data_dir), DEFAULT_RUN_TIME)
+    return summaries.extents(live, "live", [*graph.SOURCES, *views]).union(
+        summaries.extents(trial, "trial", graph.SOURCES)
+    )
+
+
 def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery(
         read_landed(spark, data_dir, CO2_CSV_LINES), read_landed(spark, data_dir, INDICATOR_PAGES)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carbonpanel.models import graph
 from carbonpanel.operators.bounded import small_frame
+from carbonpanel.operators.merging import union_all
 from carbonpanel.plans.build import CheckReport, count_rows
+from carbonpanel.sources.tables import LOADED_AT
 from carbonpanel.storage.warehouse import MODEL_LAYERS, RAW, Warehouse
 
 
@@ -58,3 +63,33 @@ def by_layer(warehouse: Warehouse, report: CheckReport) -> DataFrame:
         "layer STRING, position INT, status STRING, models_built BIGINT, row_count BIGINT, "
         "checks_run BIGINT, failed_checks BIGINT, failures BIGINT",
     )
+
+
+def by_energy_class(warehouse: Warehouse, names: Iterable[str], count: str) -> DataFrame:
+    """The rows of published models per year and energy class, as the column `count`."""
+    return union_all(
+        graph.relation(warehouse, name)
+        .read()
+        .withColumnRenamed("profile_year", "reference_year")
+        .groupBy(F.lit(name).alias("model"), "reference_year", "energy_profile")
+        .agg(F.count("*").alias(count))
+        for name in names
+    )
+
+
+def extents(warehouse: Warehouse, role: str, names: Iterable[str]) -> DataFrame:
+    """The rows, countries, years and last load of raw or staged relations, read by catalog name."""
+    return union_all(
+        warehouse.spark.table(graph.relation(warehouse, name).sql_name)
+        .withColumnsRenamed({"iso_code": "country_code", "reference_year": "year"})
+        .selectExpr(
+            f"'{role}' AS role",
+            f"'{name}' AS relation",
+            "count(1) AS row_count",
+            "count(DISTINCT country_code) AS countries",
+            "min(year) AS first_year",
+            "max(year) AS last_year",
+            f"max({LOADED_AT}) AS last_loaded_at",
+        )
+        for name in names
+    )

@@ -134,7 +134,7 @@ class Table(Relation):
     KIND = "table"
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The rows as published now, or those in some `paths`. Later versions do not change them."""
+        """The rows as published now, or those in some `paths`. Later versions change neither."""
         record = self._published()
         return self._scan(record, record["folders"] if paths is None else paths)
 

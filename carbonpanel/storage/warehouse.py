@@ -70,8 +70,8 @@ class Warehouse:
 
     def beside(self, target: str | None = None, raw_namespace: str | None = None) -> Warehouse:
         """The same folder and catalog, seen with another target or raw namespace."""
-        raw_namespace = raw_namespace or self.raw_namespace
-        return Warehouse(self.spark, self.root.path, target or self.target, self.suffix, raw_namespace)
+        target, raw_namespace = target or self.target, raw_namespace or self.raw_namespace
+        return Warehouse(self.spark, self.root.path, target, self.suffix, raw_namespace)
 
     def namespace(self, layer: str) -> str:
         """The layer's own name in prod; otherwise the target comes first. Raw data is shared."""

@@ -1,4 +1,4 @@
-"""A table in buckets by key, so that a batch reads and rewrites only the buckets of its own keys."""
+"""A table in buckets by key, so that a batch reads and rewrites only the buckets of its keys."""
 
 from __future__ import annotations
 

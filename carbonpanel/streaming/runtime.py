@@ -89,7 +89,7 @@ def state_partitions(spark: SparkSession) -> int:
     if chosen := spark.conf.get(_PARTITIONS, None):
         return int(chosen)
     if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {_PARTITIONS} to suit the size that the stream's state will reach.")
+        raise RuntimeError(f"Set {_PARTITIONS} for the size that the stream's state will reach.")
     return spark.sparkContext.defaultParallelism
 
 

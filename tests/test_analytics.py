@@ -308,7 +308,8 @@ def test_a_release_differs_by_added_removed_and_revised_values(ask):
 
 
 def test_a_value_that_vanishes_or_returns_is_a_restatement(ask):
-    loads = [indicator_row("AAA", 2000, *load) for load in ((1, 0), (5, 0), (5, 1), (None, 2), (0, 3))]
+    values = [(1, 0), (5, 0), (5, 1), (None, 2), (0, 3)]
+    loads = [indicator_row("AAA", 2000, share, load) for share, load in values]
     assert ask("indicator_restatements", [], loads) == [
         ("AAA", 2000, "renewable_energy_pct", day(2), day(1), 5, None),
         ("AAA", 2000, "renewable_energy_pct", day(3), day(2), None, 0),
@@ -328,3 +329,20 @@ def test_the_last_usable_record_wins_and_a_null_erases_nothing(ask):
         ("AAA", "New name", 2020, 0, None, None, None, None, day(2)),
         ("BBB", None, 2020, None, None, None, 80, None, day(3)),
     ]
+
+
+def test_sector_changes_add_up_to_the_total_without_land_use(ask):
+    rows = [
+        co2_row("AAA", 1990, 10, coal_co2=6, oil_co2=1, land_use_change_co2=-2),
+        co2_row("AAA", 1995, 99, coal_co2=50),
+        co2_row("AAA", 2000, 8, coal_co2=1 / 3, gas_co2=9, land_use_change_co2=1),
+        co2_row("ONE", 2000),
+    ]
+    assert [row[1:] for row in ask("sector_change_attribution", rows)] == [
+        ("coal", 1990, 2000, 6, 0.333333, -5.666667, True),
+        ("gas", 1990, 2000, 0, 9, 9, False),
+        ("land_use_change", 1990, 2000, -2, 1, 3, True),
+        ("oil", 1990, 2000, 1, 0, -1, False),
+        ("other_industry", 1990, 2000, 0, 0, 0, False),
+        ("unattributed", 1990, 2000, 3, -1.333333, -4.333333, False),
+    ]

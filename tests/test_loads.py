@@ -7,6 +7,8 @@ from pyspark.errors import PySparkException
 
 from carbonpanel.ingest import co2, indicators, upkeep, watermark
 from carbonpanel.ingest.history import figure_versions
+from carbonpanel.ingest.onboarding import OnboardingReport, onboard_indicator
+from carbonpanel.plans.build import build_models
 from carbonpanel.sources.tables import (
     CO2_CSV_LINES,
     CO2_RAW,
@@ -15,7 +17,7 @@ from carbonpanel.sources.tables import (
     INDICATOR_RECORDS,
     INDICATORS_RAW,
 )
-from carbonpanel.storage.warehouse import RAW
+from carbonpanel.storage.warehouse import RAW, STAGING
 from tests.builders import (
     ACCESS,
     HEADER,
@@ -225,3 +227,23 @@ def test_an_upsert_applies_only_records_newer_than_their_row(warehouse, frame, l
         ("CCC", 1, day(5)),
         ("NEW", 9, day(1)),
     ]
+
+
+def test_an_added_indicator_gets_its_history_and_later_loads(warehouse, frame, load_raw, stored):
+    load_raw(indicators_raw=[*[indicator_row("AAA", 2020, 1)] * 2, indicator_row(None, 2020)])
+    build_models(warehouse, day(1), "stg_indicators")
+    staged = rows_of(warehouse.view(STAGING, "stg_indicators").read())
+    losses = [record("AAA", *figure) for figure in (("2020", -1), ("2020", 0), ("2021", 5))]
+    responses = frame(INDICATOR_PAGES, single_pages({"X.LOSS": losses}))
+    for _ in range(2):
+        report = onboard_indicator(warehouse, responses, "X.LOSS", "loss", day(2))
+        assert report == OnboardingReport(rows_filled=2, rows_left_null=1, records_set_aside=1)
+    assert stored("loss_unmatched", "year") == [(2021,)]
+    assert rows_of(warehouse.view(STAGING, "stg_indicators").read()) == staged
+    with pytest.raises(ValueError, match="already has"):
+        onboard_indicator(warehouse, responses, "X.OTHER", "year", day(2))
+
+    indicators.load_indicators(warehouse, responses, day(3))
+    upkeep.compact_indicators(warehouse)
+    by_name = warehouse.spark.table(warehouse.table(RAW, INDICATORS_RAW).sql_name)
+    assert rows_of(by_name, "year", "loss") == [(2020, 0), (2021, 5)]

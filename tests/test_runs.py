@@ -10,6 +10,7 @@ from carbonpanel.models import graph
 from carbonpanel.plans import daily
 from carbonpanel.plans.build import build_gated, build_models
 from carbonpanel.plans.catalog import CATALOG
+from carbonpanel.plans.comparison import LEFT_OVER_ROWS, compare_targets
 from carbonpanel.plans.quarantine import build_with_quarantine
 from carbonpanel.plans.queries import catalog_and_lineage
 from carbonpanel.plans.refresh import refresh_revised_countries
@@ -193,7 +194,8 @@ def test_a_refresh_keeps_the_files_without_a_revised_country(warehouse, frame, l
     load_raw(indicators_raw=[])
     warehouse.table(RAW, "co2_raw").replace(frame("co2_raw", rows).repartition(4, "iso_code"))
     build_models(warehouse, day(1), "+fct_emissions_trend")
-    tables = [graph.relation(warehouse, name) for name in ("co2_raw", "fct_co2_emissions", "fct_emissions_trend")]
+    names = ("co2_raw", "fct_co2_emissions", "fct_emissions_trend")
+    tables = [graph.relation(warehouse, name) for name in names]
     before = [set(table.read().inputFiles()) for table in tables]
 
     feed = [revision(year, 1, co2_row("000", year), withdrawn=True) for year in (2000, 2001)]
@@ -234,3 +236,21 @@ def test_the_catalog_describes_every_column_and_its_lineage(spark, land):
     assert (key.column_name, key.checks, key.row_count) == ("emission_id", "unique, not_null", 4)
     assert key.reads == "int_countries_profile, int_co2_by_source"
     assert key.read_by == "fct_emissions_trend, fct_country_ranking"
+
+
+def test_targets_are_compared_as_bags_of_rows(spark, warehouse):
+    builds = {
+        warehouse.beside(PROD): "('SWP', 1, 2), ('SWP', 2, 1), ('TWO', 1, NULL), ('OLD', 1, 1)",
+        warehouse: "('SWP', 1, 1), ('SWP', 2, 2), ('TWO', 1, NULL), ('TWO', 1, NULL)",
+    }
+    for target, rows in builds.items():
+        query = f"SELECT *, 2000L AS reference_year FROM VALUES {rows} AS rows(country_code, b, a)"
+        for mart in graph.select("marts"):
+            mart.relation(target).replace(spark.sql(query).limit(9 * (mart.name == "dim_country")))
+    assert rows_of(compare_targets(warehouse).read().drop("mart", "reference_year")) == [
+        ("OLD", "removed", 1, 0, 1, 0, None),
+        ("SWP", "changed", 2, 2, 2, 2, ""),
+        ("TWO", "changed", 1, 2, 0, 1, "a,b,country_key,profile_year"),
+    ]
+    left_over = warehouse.table(AUDIT, LEFT_OVER_ROWS).read().where("country_code = 'TWO'")
+    assert rows_of(left_over) == [("dim_country", "dev", 1, "TWO", 1, None, 2000)]
