@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.lookups import join_salted
+from carbonpanel.operators.slicing import partition_count
 from carbonpanel.storage.scratch import ScratchScope, materialize
 
 
@@ -24,9 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
             .distinct()
         )
+        # The session's partitions suit the corpus. Links are far fewer, and are stored many times.
+        tasks = partition_count(links.sparkSession, 2 * downward.count())
         while True:
             upward = downward.select(other.alias("node"), node.alias("other"))
-            neighbours = _least_neighbours(downward.union(upward))
+            neighbours = _least_neighbours(downward.union(upward), tasks)
             if neighbours.where((least < node) & (F.col("links") > 1)).isEmpty():
                 return scope.keep(downward.withColumnRenamed("other", "root"))
             with ScratchScope() as step:
@@ -35,16 +38,18 @@ def connected_components(links: DataFrame) -> DataFrame:
                     join_salted(upward, neighbours, ["node"], "links")
                     .select(other.alias("node"), F.least(node, least).alias("other"))
                     .distinct()
+                    .coalesce(tasks)
                 )
                 # Then it ties itself and its smaller neighbours to the least of them.
                 tied = F.when(other == least, node).otherwise(other)
                 downward = step.keep(
-                    join_salted(handed, _least_neighbours(handed), ["node"], "links")
+                    join_salted(handed, _least_neighbours(handed, tasks), ["node"], "links")
                     .select(tied.alias("node"), least.alias("other"))
                     .distinct()
+                    .coalesce(tasks)
                 )
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
+def _least_neighbours(links: DataFrame, tasks: int) -> DataFrame:
     summary = links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("links"))
-    return materialize(summary)
+    return materialize(summary.coalesce(tasks))
