@@ -112,7 +112,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, land_corpus):
     assert ids("near_duplicates") == [n for n in clean if n not in (120, 121, 124, 125)]
     assert ids("secrets") == ids("near_duplicates")
     changed = {row.text for row in after["secrets"]} - {row.text for row in after["toxicity"]}
-    assert changed == {f"{prose(500, 20)} [REDACTED]"}
+    assert changed == {f"{prose(500, 20)} password=[REDACTED]"}
     total = words("secrets", "a", "b", None)
     mixed = [words("mixing", source) for source in ("a", "b", None)]
     assert mixed == pytest.approx([total / 6, total / 3, total / 2], abs=0.5)
