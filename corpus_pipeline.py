@@ -15,7 +15,7 @@ from carbonpanel.llm.queries import toxicity_model
 from carbonpanel.llm.simhash import drop_near_duplicates
 from carbonpanel.llm.tables import read_documents
 from carbonpanel.llm.toxicity import drop_toxic
-from carbonpanel.storage.scratch import ScratchScope, materialize
+from carbonpanel.storage.scratch import ScratchScope
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the landed documents.
 
     Each result is written as Parquet to the shared checkpoint folder and read again by the next
-    stage, so a lost executor repeats no finished stage. Only the last result is kept.
+    stage, so a lost executor repeats no finished stage. It is removed once that stage is done.
     """
-    *cleaning, (_, last_stage) = STAGES
-    docs = read_documents(spark, sf_dir)
+    return _result_of(len(STAGES), spark, sf_dir)
+
+
+def _result_of(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored rows after so many stages."""
+    if not stages:
+        return read_documents(spark, sf_dir)
+    _, last_stage = STAGES[stages - 1]
     with ScratchScope() as scope:
-        for _, stage in cleaning:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return scope.keep(last_stage(spark, docs, sf_dir))
+        return scope.keep(last_stage(spark, _result_of(stages - 1, spark, sf_dir), sf_dir))
