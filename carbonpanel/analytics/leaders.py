@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.functions import rules
 from carbonpanel.models.definition import GRAIN
-from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.operators.bounded import broadcast_summary
 from carbonpanel.operators.ranking import top_ranked, with_ranks
 from carbonpanel.storage.scratch import materialize
 
@@ -44,7 +44,7 @@ def top_per_capita(years: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     leaders = top_ranked(
         emissions, "reference_year", rules.MEGATONNES_PER_CAPITA, places, "per_capita_rank"
     )
-    return leaders.join(broadcast_if_small(world), "reference_year").selectExpr(
+    return leaders.join(broadcast_summary(world), "reference_year").selectExpr(
         *GRAIN,
         "per_capita_rank",
         f"{rules.TONNES_PER_CAPITA} AS co2_per_capita_t",
@@ -61,7 +61,7 @@ def top_renewable(enriched: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     )
     field = shares.groupBy("reference_year").agg(F.expr("count(1) AS countries_ranked"))
     leaders = top_ranked(shares, "reference_year", "renewable_energy_pct", places, "renewable_rank")
-    return leaders.join(broadcast_if_small(field), "reference_year").selectExpr(
+    return leaders.join(broadcast_summary(field), "reference_year").selectExpr(
         *GRAIN, "renewable_rank", *measures, "countries_ranked"
     )
 

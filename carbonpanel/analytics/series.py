@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carbonpanel.functions import rules
 from carbonpanel.models.definition import GRAIN
 from carbonpanel.models.panel import COUNTRY_SERIES, with_prior_row
-from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.operators.bounded import broadcast_summary
 from carbonpanel.operators.merging import column_maxima
 from carbonpanel.operators.ranking import exact_medians
 from carbonpanel.storage.scratch import materialize
@@ -128,7 +128,7 @@ def outlying_changes(years: DataFrame, limit: float = OUTLIER_SCORE) -> DataFram
 
     def with_median(frame: DataFrame, value: str, name: str) -> DataFrame:
         medians = exact_medians(frame, "reference_year", value, name)
-        return frame.join(broadcast_if_small(medians), "reference_year")
+        return frame.join(broadcast_summary(medians), "reference_year")
 
     changes = materialize(
         with_prior_row(years, "co2_mt")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carbonpanel.functions import rules
 from carbonpanel.functions.clock import utc_floor
 from carbonpanel.models.definition import GRAIN
-from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.operators.bounded import broadcast_summary
 from carbonpanel.operators.searching import with_count_below
 from carbonpanel.sources.records import OBSERVATION_KEY, usable_records
 
@@ -63,7 +63,7 @@ def standings(years: DataFrame) -> DataFrame:
         F.expr("count(1) AS countries"),
         *(F.expr(f"{_quantiles(name, midpoints)} AS {name}_grid") for name in measures),
     )
-    search = values.join(broadcast_if_small(grids), "reference_year")
+    search = values.join(broadcast_summary(grids), "reference_year")
     for name in measures:
         grid = F.col(f"{name}_grid")
         search = with_count_below(search, f"{name}_at", grid, _GRID_SIZE, F.col(name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.functions import rules
-from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.operators.bounded import broadcast_summary
 from carbonpanel.operators.ranking import with_standings
 from carbonpanel.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def inequality(years: DataFrame) -> DataFrame:
     people = emitters.groupBy("reference_year").agg(F.expr("sum(population) AS people"))
     placed = with_standings(
         emitters, ["reference_year"], {"place": rules.MEGATONNES_PER_CAPITA}, weight="population"
-    ).join(broadcast_if_small(people), "reference_year")
+    ).join(broadcast_summary(people), "reference_year")
 
     def share(fraction: float, people_before: str) -> str:
         inside = f"least(1, greatest(0, ({fraction}D * people - {people_before}) / place.tied))"

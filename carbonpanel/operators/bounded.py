@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carbonpanel.storage.scratch import scratch_folder, store_in
+from carbonpanel.storage.scratch import materialize, scratch_folder, store_in
 
 MAX_COLLECTED_ROWS = 10_000
 MAX_BROADCAST_ROWS = 50_000
@@ -44,6 +44,17 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if is_small else stored
 
 
+def broadcast_summary(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`broadcast_if_small` for a side that does not grow with the data, such as a row per year.
+
+    It skips the round trip through storage, but computes a side twice that is large after all.
+    """
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return materialize(frame)
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
 def spread(scan: DataFrame, unique_id: str) -> DataFrame:
     """Deal a scan's rows out to all cores before costly parsing, unless it occupies them already.
 

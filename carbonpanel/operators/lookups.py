@@ -60,8 +60,8 @@ def join_salted(
 def _salt_count(lookup: DataFrame, keys: Sequence[str], uses: str) -> Column:
     """Into how many parts a row's key is split, from at most `MAX_SALTED_KEYS` collected counts."""
     key = F.xxhash64(*keys)
-    most_used = lookup.select(key, uses).orderBy(F.desc(uses)).limit(MAX_SALTED_KEYS).collect()
-    hot = [row for row in most_used if row[uses] > ROWS_PER_SALT] or [(0, 1)]
+    most_used = lookup.where(F.col(uses) > ROWS_PER_SALT).orderBy(F.desc(uses))
+    hot = most_used.select(key, uses).take(MAX_SALTED_KEYS) or [(0, 1)]
     salts = {hashed: min(MAX_SALTS, math.ceil(count / ROWS_PER_SALT)) for hashed, count in hot}
     by_key = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in salts.items())})")
     return F.when(key.isin(list(salts)), by_key[key]).otherwise(1)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.operators.bounded import broadcast_summary
 from carbonpanel.operators.slicing import GROUP, ON_CUT, SLICE, Slicing, plan_slicings
 from carbonpanel.storage.scratch import materialize
 
@@ -78,7 +78,7 @@ def top_ranked(frame: DataFrame, key: str, value: str, places: int, rank: str) -
         .groupBy(key, "_value")
         .agg(F.expr(f"CAST(min(place) AS BIGINT) AS {rank}"))
     )
-    return valued.join(broadcast_if_small(leading_values), [key, "_value"]).drop("_value")
+    return valued.join(broadcast_summary(leading_values), [key, "_value"]).drop("_value")
 
 
 def exact_medians(frame: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -94,7 +94,7 @@ def exact_medians(frame: DataFrame, key: str, value: str, name: str) -> DataFram
         F.expr(f"percentile_approx(value, {around_middle}, {SKETCH_ACCURACY}) AS ends")
     )
     return (
-        values.join(broadcast_if_small(intervals), key)
+        values.join(broadcast_summary(intervals), key)
         .groupBy(key, F.expr("least(greatest(value, ends[0]), ends[1]) AS value"))
         .agg(F.expr("count(1) AS copies"))
         .selectExpr(

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.bounded import broadcast_if_small
+from carbonpanel.operators.bounded import broadcast_summary
 from carbonpanel.operators.joining import splittable
 from carbonpanel.operators.repeating import repeat_rows
 
@@ -31,7 +31,7 @@ def widen(
     """
     entity = keys[0]
     sizes = long.groupBy(entity).count()
-    crowded = broadcast_if_small(sizes.where(f"count > {max_gathered}").drop("count"))
+    crowded = broadcast_summary(sizes.where(f"count > {max_gathered}").drop("count"))
     if crowded.isEmpty():
         return _widen_by_gathering(long, keys, cells)
     ordinary = _widen_by_gathering(long.join(crowded, entity, "left_anti"), keys, cells)
