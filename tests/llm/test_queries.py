@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from carbonpanel import crosscheck
@@ -15,7 +16,7 @@ from carbonpanel.llm.tables import read_table
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.sources.tables import landed_path
 from carbonpanel.storage.files import unique_name
-from carbonpanel.storage.scratch import materialize
+from carbonpanel.storage.scratch import materialize, store_in
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, prose
@@ -118,3 +119,19 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, land_corpus):
     assert mixed == pytest.approx([total / 6, total / 3, total / 2], abs=0.5)
     after["packing"] = [piece for piece in after["packing"] if piece.piece == 0]
     assert ids("packing") == ids("mixing")
+
+
+def test_tasks_that_die_change_nothing_in_the_pipeline(spark, land_corpus, monkeypatch):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (0, 0):
+            raise OSError("executor lost")
+
+    def flaky_store(folder, rows):
+        return store_in(folder, rows.mapInArrow(die_at_the_end_of_the_first_attempt, rows.schema))
+
+    folder = land_corpus(documents=DOCUMENTS, labels=LABELS)
+    unharmed = rows_of(corpus_pipeline.run(spark, folder))
+    monkeypatch.setattr("carbonpanel.storage.scratch.store_in", flaky_store)
+    assert unharmed
+    assert rows_of(corpus_pipeline.run(spark, folder)) == unharmed
