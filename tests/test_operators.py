@@ -10,8 +10,14 @@ from random import Random
 
 import pytest
 
-from carbonpanel.operators.bounded import broadcast_if_small, collect_small, small_frame
+from carbonpanel.operators.bounded import (
+    broadcast_if_small,
+    broadcast_summary,
+    collect_small,
+    small_frame,
+)
 from carbonpanel.operators.joining import splittable
+from carbonpanel.operators.lookups import join_salted
 from carbonpanel.operators.merging import latest_maxima
 from carbonpanel.operators.nearest import nearest_neighbours
 from carbonpanel.operators.ranking import exact_medians, top_ranked, with_ranks, with_standings
@@ -186,10 +192,11 @@ def test_nearest_neighbours_are_exact_despite_crowds_and_outliers(spark, count):
     assert rows_of(found, "code", "position", "neighbour") == sorted(wanted)
 
 
-def test_only_a_small_side_is_broadcast(spark, setting):
+@pytest.mark.parametrize("sized", [broadcast_if_small, broadcast_summary])
+def test_only_a_small_side_is_broadcast(spark, setting, sized):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     for size, is_broadcast in ((10, True), (11, False)):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(size), 10), "id")
+        joined = spark.range(100).join(sized(spark.range(size), 10), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
         assert joined.count() == size
 
@@ -203,6 +210,19 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_totals(spark, how):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_join_spreads_a_hot_null_key_and_loses_no_row(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 30_000, 1, 2)
+    rows = rows.selectExpr("IF(id % 10 = 0, id, NULL) AS key", "id AS _salt")
+    lookup = rows.groupBy("key").count().selectExpr("*", "count AS total").where("NOT key <=> 0")
+    joined = join_salted(rows, lookup, ["key"], "count")
+    assert joined.columns == ["key", "_salt", "total"]
+    assert rows_of(joined.groupBy("total").count()) == [(None, 1), (1, 2_999), (27_000, 27_000)]
+    by_task = joined.selectExpr("spark_partition_id() AS task", "total").groupBy("task").count()
+    assert max(rows_of(by_task, "count")) < (10_000,)
+
+
 def test_collecting_too_much_fails_instead_of_dropping_rows(spark):
     with pytest.raises(ValueError, match="at most 10 rows"):
         collect_small(spark.range(11), 10)
