@@ -3,7 +3,8 @@
 A text is the set of its hashed n-grams. Their counts in all toxic and all other labelled texts
 give each a log-count ratio, which becomes the feature's value. The penalty of the regression
 then holds back weak n-grams far more than telling ones (Wang and Manning, "Baselines and
-Bigrams", 2012). Characters need no tokenizer, and carry over to unseen forms of a word.
+Bigrams", 2012). Characters need no tokenizer, and carry over to unseen forms of a word. No n-gram
+crosses a word's border: with few labels, those that do mostly learn an insult's chance neighbours.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ from carbonpanel.llm.tasks import per_row, row_slices
 from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.storage.scratch import ScratchScope, materialize
 
-SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
+SHORTEST_NGRAM, LONGEST_NGRAM = 3, 8
 HASH_BITS = 22
 CHARS_AT_ONCE = 2**18
+SPACE = ord(" ")
+# Punctuation that ends a word. Signs such as * $ @ stay, since they often stand in for letters.
+WORD_ENDS = '.,;:!?"()[]{}<>/'
+_READ_AS = bytes(SPACE if code < SPACE or chr(code) in WORD_ENDS else code for code in range(256))
 
 MAX_FEATURES = 2_048
 MAX_FIT_ROWS = 20_000
@@ -117,18 +122,22 @@ def drop_toxic(
 
 
 def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
-    """The hashes of all n-grams of a text in lower case, a stretch at a time.
+    """The hashes of the n-grams of every word of a text in lower case, a stretch at a time.
 
-    A text begins and ends with a space, and every blank or control character reads as one.
+    A word has a space on each side. Blanks, control characters and `WORD_ENDS` read as spaces.
     """
-    points = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le"), np.uint32)
+    plain = f" {text or ''} ".lower().encode().translate(_READ_AS).decode()
+    points = np.frombuffer(plain.encode("utf-32-le"), np.uint32)
     for start in range(0, len(points), CHARS_AT_ONCE):
-        stretch = np.maximum(points[start : start + CHARS_AT_ONCE + LONGEST_NGRAM - 1], 0x20)
-        rolling, found = stretch, []
+        stretch = points[start : start + CHARS_AT_ONCE + LONGEST_NGRAM - 1]
+        in_word = stretch != SPACE
+        rolling, is_unbroken, found = stretch, in_word[1:], []
         for size in range(2, LONGEST_NGRAM + 1):
             rolling = rolling[:-1] * np.uint32(0x01000193) + stretch[size - 1 :]
+            if size > 2:
+                is_unbroken = is_unbroken[:-1] & in_word[size - 2 : -1]
             if size >= SHORTEST_NGRAM:
-                found.append(rolling)
+                found.append(rolling.compress(is_unbroken))
         yield (np.concatenate(found) * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS)
 
 

@@ -47,13 +47,22 @@ def test_too_few_labels_reject_nothing(spark, train, labels):
     assert toxicity.drop_toxic(documents(spark, ROWS[:20]), train(labels)).count() == 20
 
 
-def test_stretches_lose_no_ngram_at_their_borders(monkeypatch):
-    def buckets() -> set[int]:
-        return set(np.concatenate(list(toxicity.ngram_buckets(prose(1, 30)))).tolist())
+def buckets(text: str | None) -> set[int]:
+    return set(np.concatenate(list(toxicity.ngram_buckets(text))).tolist())
 
-    whole = buckets()
-    monkeypatch.setattr(toxicity, "CHARS_AT_ONCE", 7)
-    assert buckets() == whole
+
+@pytest.mark.parametrize("stretch", [1, 7])
+def test_stretches_lose_no_ngram_at_their_borders(monkeypatch, stretch):
+    whole = buckets(prose(1, 30))
+    monkeypatch.setattr(toxicity, "CHARS_AT_ONCE", stretch)
+    assert buckets(prose(1, 30)) == whole
+
+
+def test_a_word_has_the_same_ngrams_whatever_stands_around_it():
+    assert buckets('You,\t"Zorché"! z*rch') == buckets("you") | buckets("zorché") | buckets("z*rch")
+    assert len(buckets("you")) == len({" yo", "you", "ou ", " you", "you ", " you "})
+    assert buckets("z*rch") != buckets("z rch")
+    assert buckets(None) == buckets(" ...\n") == set()
 
 
 def test_the_regression_ends_where_its_gradient_vanishes():
