@@ -7,7 +7,9 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache, partial
+from contextlib import suppress
+from dataclasses import dataclass
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -53,11 +55,10 @@ def tokenize_pieces(
     )
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, *tables = shared.value
-        encode = partial(_encode_by_word if tables else _encode_by_text, tokenizer, *tables)
+        encoder = _Encoder(*shared.value)
         for batch in batches:
             for part in _bounded_parts(batch):
-                ids, stops = encode(part["text"], end_id)
+                ids, stops = encoder.encode(part["text"], end_id)
                 yield _pieces(part["doc_id"], ids, stops, max_tokens, with_ids)
 
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -66,15 +67,36 @@ def tokenize_pieces(
     ).mapInArrow(tokenize, columns + ", ids array<int>" * with_ids)
 
 
+@dataclass
+class _Encoder:
+    """The text of a tokenizer's file and, where that gives the same ids, a faster `encoding`."""
+
+    description: str
+    encoding: Encoding | None = None
+    token_bytes: np.ndarray | None = None
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        if self.encoding:
+            # tiktoken gives up on a run of about a million blanks, which `tokenizers` can split.
+            with suppress(ValueError):
+                return _encode_by_word(self.encoding, self.token_bytes, texts, end_id)
+        return _encode_by_text(self.tokenizer, texts, end_id)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.description)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
 @cache
 def _load(tokenizer_file: str) -> tuple:
-    """What `_encode_by_word` needs, or `_encode_by_text` if only that gives the file's ids."""
+    """The fields of an `_Encoder`, as values that an executor can read without this library."""
     description = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer, config = Tokenizer.from_str(description), json.loads(description)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _is_plain_byte_bpe(tokenizer, config):
-        return (tokenizer,)
+    config = json.loads(description)
+    if not _is_plain_byte_bpe(Tokenizer.from_str(description), config):
+        return (description,)
 
     # Byte-level vocabularies write visible bytes as themselves, and the rest from U+0100 on.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -92,7 +114,7 @@ def _load(tokenizer_file: str) -> tuple:
     encoding = Encoding(
         tokenizer_file, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added
     )
-    return encoding, token_bytes
+    return description, encoding, token_bytes
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer, config: dict) -> bool:
