@@ -172,7 +172,9 @@ def url_words(urls: DataFrame, frequencies: DataFrame) -> DataFrame:
     with ScratchScope() as scope:
         distinct = with_host_and_path(urls).groupBy("host", "path").agg(F.count("*").alias("pages"))
         all_names = F.inline(F.concat(names_in("host"), names_in("path")))
-        names = materialize(distinct.select(_address().alias("address"), "pages", all_names))
+        # Selected beside the names, the address would be hashed again for each of them.
+        addressed = distinct.withColumn("address", _address())
+        names = materialize(addressed.select("address", "pages", all_names))
         counted = materialize(names.groupBy("name").agg(F.count("*").alias("uses")))
         segmented = materialize(segment_names(counted, frequencies))
         return scope.keep(
