@@ -167,13 +167,11 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         for layout in layouts
         if layout.position
     )
+    # The position is read first, so that the whole record is not copied to each of its turns.
     return (
         with_layout(records, layouts)
-        .select(
-            "conv_id",
-            F.coalesce(*positions, F.lit(None).cast("long")).alias("position"),
-            F.posexplode(F.coalesce(*turns)).alias("place", "turn"),
-        )
+        .withColumn("position", F.coalesce(*positions, F.lit(None).cast("long")))
+        .select("conv_id", "position", F.posexplode(F.coalesce(*turns)).alias("place", "turn"))
         .select("conv_id", "position", "place", "turn.role", "turn.text")
     )
 
