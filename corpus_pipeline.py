@@ -15,7 +15,7 @@ from carbonpanel.llm.queries import toxicity_model
 from carbonpanel.llm.simhash import drop_near_duplicates
 from carbonpanel.llm.tables import read_documents
 from carbonpanel.llm.toxicity import drop_toxic
-from carbonpanel.storage.scratch import ScratchScope
+from carbonpanel.storage import scratch
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +58,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared checkpoint folder and read again by the next
     stage, so a lost executor repeats no finished stage. It is removed once that stage is done.
     """
-    return _result_of(len(STAGES), spark, sf_dir)
-
-
-def _result_of(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored rows after so many stages."""
-    if not stages:
-        return read_documents(spark, sf_dir)
-    _, last_stage = STAGES[stages - 1]
-    with ScratchScope() as scope:
-        return scope.keep(last_stage(spark, _result_of(stages - 1, spark, sf_dir), sf_dir))
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch.scratch_folder(spark, name)
+        with scratch.ScratchScope():
+            docs = scratch.store_in(folder, stage(spark, docs, sf_dir))
+        if previous:
+            previous.release()
+        previous = folder
+    return docs
