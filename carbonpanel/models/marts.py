@@ -48,12 +48,12 @@ _PROFILE_ORDER = (
 def emissions_fact(profile: DataFrame, by_source: DataFrame, run_time: datetime) -> DataFrame:
     """Each profile row paired with each emissions row of its key, clustered by country and year.
 
-    The profile comes counted, and repeats stay counts until the rows are written.
+    The profile comes counted, and repeats stay counts until the rows are written. The surrogate
+    key is added last, since it would be the largest column to store and shuffle.
     """
     needed = profile.drop("co2_per_unit_energy", "last_load")
     paired = join_counted(needed, by_source.drop("country_name"), GRAIN, "copies")
     counted = paired.selectExpr(
-        f"{rules.EMISSION_ID} AS emission_id",
         "country_code",
         "country_name",
         "reference_year",
@@ -67,10 +67,11 @@ def emissions_fact(profile: DataFrame, by_source: DataFrame, run_time: datetime)
         *(f"{source}_co2_mt" for source in (*rules.FUELS, "land_use_change")),
         *(f"{fuel}_share" for fuel in rules.FUELS),
         "emissions_trade_gap_mt",
-        f"{instant(run_time)} AS updated_at",
         "copies",
     )
-    return repeat_rows(counted, "copies", GRAIN)
+    return repeat_rows(counted, "copies", GRAIN).selectExpr(
+        f"{rules.EMISSION_ID} AS emission_id", "*", f"{instant(run_time)} AS updated_at"
+    )
 
 
 def emissions_trend(fact: DataFrame) -> DataFrame:
