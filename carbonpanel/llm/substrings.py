@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.llm.columns import text_update, unwrapped
 from carbonpanel.llm.tasks import Words, per_row, row_slices
-from carbonpanel.operators.lookups import join_lookup, join_salted
+from carbonpanel.operators.lookups import join_salted
 from carbonpanel.storage.scratch import ScratchScope, materialize
 
 WINDOW_WORDS = 50
@@ -99,10 +99,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     )
     text = F.col("row.text").cast("binary")
     texts = keyed.where("doc_id IS NOT NULL").select(*_DOCUMENT, text.alias("text"))
-    marks = _repeats(texts, anchoring)
+    copies = keyed.groupBy(*_DOCUMENT).agg(F.count("*").alias("copies")).where("copies > 1")
+    marks = _repeats(texts, copies, anchoring)
 
     trim = per_row(partial(_trim, anchoring), _TRIMMED)
-    trimmed = join_lookup(keyed, marks, _DOCUMENT).select(
+    trimmed = join_salted(keyed, marks, _DOCUMENT, "copies").select(
         "row", trim(text, "settled", "windows").alias("trimmed")
     )
     update = text_update(documents, F.col("row"), F.col("trimmed.text").cast("string"))
@@ -110,13 +111,17 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     return unwrapped(trimmed, update | counts)
 
 
-def _repeats(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per document, the `settled` anchors whose whole reach repeats, and other such `windows`."""
+def _repeats(texts: DataFrame, copies: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """Per document, the `settled` anchors whose whole reach repeats, and other such `windows`.
+
+    A row that is itself repeated is always listed with its `copies`, so that joins can spread them.
+    """
     with ScratchScope() as scope:
-        seeds = _extend_to_reach(texts, anchoring)
+        with ScratchScope() as step:
+            seeds = step.keep(_extend_to_reach(texts, anchoring).join(copies, [*_DOCUMENT], "full"))
         windows = _extend_by_window(texts, seeds.where("size(open) > 0"), anchoring)
-        repeats = seeds.drop("open").join(windows, list(_DOCUMENT), "left")
-        return scope.keep(repeats.where("size(settled) > 0 OR windows IS NOT NULL"))
+        repeats = seeds.drop("open").join(windows, [*_DOCUMENT], "left")
+        return scope.keep(repeats.where("size(settled) > 0 OR windows IS NOT NULL OR copies > 1"))
 
 
 def _extend_to_reach(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
@@ -128,34 +133,33 @@ def _extend_to_reach(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
         partial(_hashed_runs, partial(_anchors, anchoring)),
         "doc_id long, text_hash long, position int, anchor long, reach long",
     )
-    with ScratchScope() as scope:
-        shared = materialize(
-            anchors.groupBy("anchor")
-            .agg(
-                F.count("*").alias("uses"),
-                F.min("doc_id").alias("first_id"),
-                F.max("doc_id").alias("last_id"),
-                F.min_by("reach", "doc_id").alias("first_reach"),
-                (F.min("reach") < F.max("reach")).alias("varies"),
-            )
-            .where("first_id < last_id")
+    shared = materialize(
+        anchors.groupBy("anchor")
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+            F.min_by("reach", "doc_id").alias("first_reach"),
+            (F.min("reach") < F.max("reach")).alias("varies"),
         )
-        is_settled = F.expr("doc_id > first_id AND reach = first_reach")
-        return scope.keep(
-            join_salted(anchors, shared, ["anchor"], "uses", "inner")
-            .where(is_settled | F.col("varies"))
-            .groupBy(*_DOCUMENT)
-            .agg(
-                F.collect_set(F.when(is_settled, F.col("position"))).alias("settled"),
-                F.collect_set(F.when(~is_settled, F.col("position"))).alias("open"),
-            )
+        .where("first_id < last_id")
+    )
+    is_settled = F.expr("doc_id > first_id AND reach = first_reach")
+    return (
+        join_salted(anchors, shared, ["anchor"], "uses", "inner")
+        .where(is_settled | F.col("varies"))
+        .groupBy(*_DOCUMENT)
+        .agg(
+            F.collect_set(F.when(is_settled, F.col("position"))).alias("settled"),
+            F.collect_set(F.when(~is_settled, F.col("position"))).alias("open"),
         )
+    )
 
 
 def _extend_by_window(texts: DataFrame, seeds: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per document, the starts of the repeated `windows` around its open anchors."""
     extensions = materialize(
-        texts.join(seeds, list(_DOCUMENT))
+        join_salted(texts, seeds, _DOCUMENT, "copies", "inner")
         .select(*_DOCUMENT, "text", "settled", "open")
         .mapInArrow(
             partial(_hashed_runs, partial(_extensions, anchoring)),

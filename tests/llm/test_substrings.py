@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from carbonpanel.llm.substrings import DIFFERENCE_COVERS, Anchoring, remove_repeated_passages
 from tests.comparing import rows_of
@@ -58,3 +59,17 @@ def test_a_passage_in_most_documents_stays_in_the_first_only(spark):
     assert found[0] == (0, rows[0][1], 0, [], "mine", "mine")
     assert found[1][1:4] == ("own1\t end1\n", 55, [{"start": 1, "end": 56}])
     assert [row[2] for row in found[1:]] == [55] * 901 + [75] * 598
+
+
+def test_the_copies_of_one_row_are_trimmed_by_several_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    passage = prose(1, 50)
+    repeated = [(1, f"new {passage}"), (2, prose(2, 50)), (None, passage)]
+    corpus = documents(spark, [(0, passage), *repeated * 8_000]).repartition(32)
+    trimmed = remove_repeated_passages(corpus)
+    per_task = trimmed.groupBy("doc_id", "n_removed", F.spark_partition_id()).count()
+    found = rows_of(per_task.groupBy("doc_id", "n_removed").agg(F.sum("count"), F.max("count")))
+    wanted = [(None, 0, 8_000), (0, 0, 1), (1, 50, 8_000), (2, 0, 8_000)]
+    assert [row[:3] for row in found] == wanted
+    assert max(row[3] for row in found) <= 4_000
