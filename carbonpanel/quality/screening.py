@@ -12,10 +12,11 @@ from carbonpanel.functions.rules import FOSSIL_SHARE
 from carbonpanel.models.definition import GRAIN, ViewModel
 from carbonpanel.models.intermediate import INT_CO2_BY_SOURCE
 from carbonpanel.models.staging import STG_CO2, STG_INDICATORS
-from carbonpanel.operators.joining import splittable
+from carbonpanel.operators.lookups import join_salted
 from carbonpanel.quality.checks import AcceptedRange, NotNull
 from carbonpanel.sources.tables import LOADED_AT
 from carbonpanel.storage.relations import Mark, Table
+from carbonpanel.storage.scratch import ScratchScope, materialize
 from carbonpanel.storage.warehouse import AUDIT, RAW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,11 @@ def screen(warehouse: Warehouse, model: ViewModel) -> None:
     (source,) = model.inputs
     mark = _raw_version(warehouse, model)
     staged = model.apply(warehouse.table(RAW, source).read())
-    judged = verdicts(staged, *SCREENS[model]).selectExpr(f"'{source}' AS source", "*")
 
     kept_table = _kept(warehouse, model)
-    kept, aside = kept_table.stage_both(judged, "reason IS NULL")
+    with ScratchScope():
+        judged = verdicts(staged, *SCREENS[model]).selectExpr(f"'{source}' AS source", "*")
+        kept, aside = kept_table.stage_both(judged, "reason IS NULL")
     warehouse.table(AUDIT, f"{model.name}_quarantined").replace(aside)
     kept_table.replace(kept.select(*staged.columns), mark=mark)
     model.relation(warehouse).publish(f"SELECT * FROM {kept_table.sql_name}")
@@ -60,6 +62,7 @@ def verdicts(
 
     A row goes if it fails one of the checks, which may refer to `derived` columns. Of a key's
     other rows only the latest load's count, and those only if they do not contradict each other.
+    A key that was loaded very often is judged by many tasks.
     """
     failed_check = " ".join(
         f"WHEN {check.violation} THEN '{check.name}:{check.column}'" for check in checks
@@ -70,14 +73,18 @@ def verdicts(
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in derived.items()))
         .selectExpr("*", f"CASE {failed_check} END AS failed_check")
     )
-    latest_loads = (
-        distinct.where("failed_check IS NULL")
-        .groupBy(*GRAIN, LOADED_AT)
+    sound_load = F.when(F.isnull("failed_check"), F.col(LOADED_AT)).alias("load")
+    latest_loads = materialize(
+        distinct.groupBy(*GRAIN, sound_load)
         .agg(F.expr("count(1) AS versions"))
         .groupBy(*GRAIN)
-        .agg(F.max(LOADED_AT).alias("latest"), F.max_by("versions", LOADED_AT).alias("versions"))
+        .agg(
+            F.max("load").alias("latest"),
+            F.max_by("versions", "load").alias("versions"),
+            F.sum("versions").alias("rows"),
+        )
     )
-    return distinct.join(splittable(latest_loads), GRAIN, "left").selectExpr(
+    return join_salted(distinct, latest_loads, GRAIN, "rows").selectExpr(
         *staged.columns,
         "copies",
         f"""CASE
