@@ -6,16 +6,21 @@ All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.llm.credentials import redact_secrets
 from carbonpanel.llm.mixing import cyclic_weights, mix_documents
-from carbonpanel.llm.packing import pack_documents
+from carbonpanel.llm.packing import assemble_sequences, pack_documents
 from carbonpanel.llm.queries import toxicity_model
 from carbonpanel.llm.simhash import drop_near_duplicates
 from carbonpanel.llm.tables import read_documents
 from carbonpanel.llm.toxicity import drop_toxic
+from carbonpanel.session import open_session
 from carbonpanel.storage import scratch
+from carbonpanel.storage.files import Folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +72,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         previous = folder
     return docs
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Run all stages and store a row per training sequence in `output`, which must be new."""
+    if Folder(spark, output).exists():
+        raise FileExistsError(f"{output} exists already")
+    with scratch.ScratchScope():
+        assemble_sequences(run(spark, data_dir)).write.parquet(output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    write_sequences(open_session(), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()

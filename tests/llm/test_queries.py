@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
 import duckdb
 import pytest
 from pyspark import TaskContext
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from carbonpanel import crosscheck
@@ -135,3 +138,22 @@ def test_tasks_that_die_change_nothing_in_the_pipeline(spark, land_corpus, monke
     monkeypatch.setattr("carbonpanel.storage.scratch.store_in", flaky_store)
     assert unharmed
     assert rows_of(corpus_pipeline.run(spark, folder)) == unharmed
+
+
+def test_the_stored_sequences_decode_to_the_cleaned_texts(spark, land_corpus, tmp_path):
+    folder, output = land_corpus(documents=DOCUMENTS[:123], labels=LABELS), str(tmp_path / "out")
+    corpus_pipeline.write_sequences(spark, folder, output)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_sequences(spark, folder, output)
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    decoded = [
+        (doc_id, tokenizer.decode(row.ids[start : end - 1]))
+        for row in spark.read.parquet(output).collect()
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, len(row.ids)]))
+    ]
+    kept = {n: TEXTS[n] for n in range(120) if n % 4}
+    kept[122] = TEXTS[122].replace("madeup123", "[REDACTED]")
+    assert all(kept[doc_id].startswith(text) for doc_id, text in decoded)
+    total = sum(len(plain.words(text)) for text in kept.values())
+    assert sum(len(plain.words(text)) for _, text in decoded) == pytest.approx(total, abs=1.5)
