@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
 TOLERANCE = 1e-4
+ENTRIES_AT_ONCE = 2**20
 
 
 def sigmoid(margin: np.ndarray | float) -> np.ndarray:
@@ -23,19 +24,31 @@ def fit_logistic(
     """The weights and intercept that minimize log loss plus `penalty` / 2 times squared weights.
 
     Row i has the features `present[i]`, and feature j has `values[j]` wherever it is present.
-    Newton steps are taken, halved where they overshoot, until the loss no longer falls.
+    Newton steps are taken, halved where they overshoot, until the loss no longer falls. The rows
+    are read in blocks of about `ENTRIES_AT_ONCE` features, so no copy of them all is made.
     """
     bias = len(values)
-    columns = np.concatenate([np.append(row, bias) for row in present])
-    lengths = np.array([len(row) + 1 for row in present])
-    row_starts = np.cumsum(lengths) - lengths
+    lengths = np.array([len(row) for row in present])
+    filled = np.flatnonzero(lengths)
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths[filled]) // ENTRIES_AT_ONCE)) + 1
     scale, ridge = np.append(values, 1.0), np.append(np.full(bias, penalty), 1e-6)
 
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in filter(len, np.split(filled, cuts)):
+            yield rows, np.concatenate([present[row] for row in rows.tolist()], dtype=np.intp)
+
     def times(weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat((weights * scale).take(columns), row_starts)
+        effects, margins = weights * scale, np.full(len(present), weights[bias])
+        for rows, columns in blocks():
+            row_starts = np.cumsum(lengths[rows]) - lengths[rows]
+            margins[rows] += np.add.reduceat(effects.take(columns), row_starts)
+        return margins
 
     def column_sums(per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(columns, per_row.repeat(lengths), bias + 1) * scale
+        sums = np.append(np.zeros(bias), per_row.sum())
+        for rows, columns in blocks():
+            sums += np.bincount(columns, per_row[rows].repeat(lengths[rows]), bias + 1)
+        return sums * scale
 
     def loss(weights: np.ndarray) -> float:
         margins = times(weights)

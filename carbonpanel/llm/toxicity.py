@@ -30,7 +30,6 @@ SPACE = ord(" ")
 WORD_ENDS = '.,;:!?"()[]{}<>/'
 _READ_AS = bytes(SPACE if code < SPACE or chr(code) in WORD_ENDS else code for code in range(256))
 
-MAX_FEATURES = 2_048
 MAX_FIT_ROWS = 20_000
 MAX_BROADCAST_LABELS = 1_000_000
 # The likelihood-ratio statistic from which an n-gram counts as telling. Chance alone gets one
@@ -63,18 +62,18 @@ class ToxicityModel:
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_features: int = MAX_FEATURES,
     max_fit_rows: int = MAX_FIT_ROWS,
     penalty: float = PENALTY,
 ) -> ToxicityModel:
     """Learn from the texts that `labels` (doc_id, toxic 0 or 1) cover.
 
-    The ratios are counted over all of them, and the `max_features` most telling n-grams are kept.
-    The weights are fitted on a sample of at most `max_fit_rows` distinct texts, half per class,
-    which is collected as one bit per text and feature. A class weighs as the square root of its
-    size, so that rare toxic texts are neither drowned nor seen everywhere.
+    Copies of a text count once. The ratios are counted over all distinct texts, and every telling
+    n-gram is kept: the number of buckets bounds the model. The weights are fitted on a sample of
+    at most `max_fit_rows` texts, half per class, which is collected as four bytes per text and
+    feature that it has. A class weighs as the square root of its size, so that rare toxic texts
+    are neither drowned nor seen everywhere.
 
-    Null ids and null labels are ignored, and a document that is labelled both ways is toxic.
+    Null ids and null labels are ignored, and a text that is labelled both ways is toxic.
     Without examples of both classes, or without any telling n-gram, every text gets the same
     score: about the share of toxic labels, and less than a half if there are no labels.
     """
@@ -88,14 +87,16 @@ def train_toxicity(
         examples = materialize(
             documents.select("doc_id", "text")
             .join(verdicts, "doc_id")
-            .select("text", "toxic", F.xxhash64("text").alias("draw"))
+            .groupBy("text")
+            .agg(F.max("toxic").alias("toxic"))
+            .withColumn("draw", F.xxhash64("text"))
         )
         sizes = {False: 0, True: 0} | dict(examples.groupBy("toxic").count().collect())
         if not all(sizes.values()):
             prior = float(np.log((sizes[True] + 0.5) / (sizes[False] + 1)))
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), prior)
 
-        buckets, ratios = _log_count_ratios(examples, sizes, max_features)
+        buckets, ratios = _log_count_ratios(examples, sizes)
         clean, toxic = (
             _sample(examples, label, sizes[label], max_fit_rows // 2, _Features(buckets))
             for label in (False, True)
@@ -149,20 +150,19 @@ class _Features:
         self._is_chosen: np.ndarray | None = None
 
     def present(self, text: str | None) -> np.ndarray:
-        """One flag per chosen n-gram."""
+        """The places in `buckets` of the chosen n-grams that a text has, in ascending order."""
         if self._is_chosen is None:
             self._is_chosen = np.zeros(2**HASH_BITS, bool)
             self._is_chosen[self.buckets] = True
-        flags = np.zeros(len(self.buckets), bool)
+        seen = np.zeros(0, np.uint32)
         for found in ngram_buckets(text):
-            flags[np.searchsorted(self.buckets, found[self._is_chosen.take(found)])] = True
-        return flags
+            seen = np.sort(np.concatenate((seen, found[self._is_chosen.take(found)])))
+            seen = np.concatenate((seen[:1], seen[1:][seen[1:] != seen[:-1]]))
+        return np.searchsorted(self.buckets, seen)
 
 
-def _log_count_ratios(
-    examples: DataFrame, sizes: dict[bool, int], max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling buckets, and the log of how much likelier each is in a toxic text."""
+def _log_count_ratios(examples: DataFrame, sizes: dict[bool, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All telling buckets, and the log of how much likelier each is in a toxic text."""
     counts = (
         examples.select("text", "toxic")
         .mapInArrow(_count_texts, "bucket int, clean int, toxic int")
@@ -178,10 +178,8 @@ def _log_count_ratios(
     )
     ratio = F.log((toxic + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
     chosen = (
-        counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(max_features)
+        counts.where(evidence >= MIN_EVIDENCE)
+        .select("bucket", ratio.alias("ratio"))
         .toArrow()
         .sort_by("bucket")
     )
@@ -215,9 +213,9 @@ def _sample(
     """The features of the `wanted` distinct texts of a class that have the smallest hashes."""
     of_class = examples.where(F.col("toxic") == label)
     if available > wanted:
-        draws = of_class.select("draw").distinct().orderBy("draw").limit(wanted)
+        draws = of_class.select("draw").orderBy("draw").limit(wanted)
         of_class = of_class.where(F.col("draw") <= draws.agg(F.max("draw")).first()[0])
-    as_bits = per_row(lambda text: np.packbits(features.present(text)).tobytes(), "binary")
-    rows = of_class.select("draw", as_bits("text").alias("bits")).distinct().collect()
-    packed = (np.frombuffer(bits, np.uint8) for _, bits in sorted(rows))
-    return [np.flatnonzero(np.unpackbits(bits)).astype(np.int32) for bits in packed]
+    as_places = per_row(lambda text: features.present(text).astype(np.int32).tobytes(), "binary")
+    rows = of_class.select("draw", as_places("text").alias("places")).toArrow()
+    order = np.argsort(rows["draw"].to_numpy()).tolist()
+    return [np.frombuffer(rows["places"][row].as_buffer(), np.int32) for row in order]

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from carbonpanel.llm import toxicity
+from carbonpanel.llm import logistic, toxicity
 from carbonpanel.llm.logistic import fit_logistic, sigmoid
 from carbonpanel.operators.bounded import small_frame
 from tests.comparing import rows_of
@@ -42,6 +42,33 @@ def test_counts_cover_all_labels_and_unseen_forms_are_caught_anywhere(spark, tra
     assert rows_of(kept, "doc_id", "score") == sorted([(n, "mine") for n in range(9)] * 2)
 
 
+def trained_on(spark, examples: list[tuple[str, int]]) -> toxicity.ToxicityModel:
+    rows = documents(spark, [(n, *example) for n, example in enumerate(examples)], "toxic INT")
+    return toxicity.train_toxicity(rows, rows.select("doc_id", "toxic"))
+
+
+def test_copies_change_neither_the_model_nor_its_recall(spark):
+    examples = [(text, int(n % 5 == 0)) for n, text in ROWS]
+    copied = [(f"{prose(500, 400)} zorchface", 1), (prose(501, 400), 0)]
+    once, often = (trained_on(spark, examples + copied * times) for times in (1, len(examples)))
+
+    unseen = [(n, prose(n, 40) + f" {INSULTS[n % 3]}" * (n % 2)) for n in range(600, 700)]
+    scored = toxicity.score_toxicity(documents(spark, unseen), often)
+    assert rows_of(scored, "doc_id", "predicted") == [(n, n % 2) for n, _ in unseen]
+    assert often.buckets.tolist() == once.buckets.tolist()
+    assert [*often.ratios, *often.weights] == pytest.approx([*once.ratios, *once.weights])
+
+
+def test_every_telling_ngram_gets_a_weight(spark):
+    letters = np.random.default_rng(0).choice(list("cfhjpqwxz"), (300, 12))
+    insults = ["".join(word) for word in letters]
+    toxic = [(" ".join([prose(n, 5), *insults[n % 5 :: 5]]), 1) for n in range(100)]
+    model = trained_on(spark, toxic + [(prose(n, 5), 0) for n in range(100)])
+    telling = buckets(" ".join(insults)) - buckets(" ".join(prose(n, 5) for n in range(100)))
+    assert len(telling) > 5_000
+    assert len(telling - set(model.buckets[model.weights > 0].tolist())) == 0
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 0), (2, 1), (3, 0)]])
 def test_too_few_labels_reject_nothing(spark, train, labels):
     assert toxicity.drop_toxic(documents(spark, ROWS[:20]), train(labels)).count() == 20
@@ -65,7 +92,9 @@ def test_a_word_has_the_same_ngrams_whatever_stands_around_it():
     assert buckets(None) == buckets(" ...\n") == set()
 
 
-def test_the_regression_ends_where_its_gradient_vanishes():
+@pytest.mark.parametrize("block", [1, 50, 2**20])
+def test_the_regression_ends_where_its_gradient_vanishes(monkeypatch, block):
+    monkeypatch.setattr(logistic, "ENTRIES_AT_ONCE", block)
     random = np.random.default_rng(0)
     present, values = random.random((300, 8)) < 0.3, random.normal(size=8)
     design, say = present * values, random.uniform(0.5, 2, 300)
