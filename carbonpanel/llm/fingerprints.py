@@ -43,27 +43,37 @@ class Syncmers:
         return let(words(F.regexp_replace(text, UNSPACED, " $0 ")), of_tokens)
 
     def shared_passages(self, left: Column, right: Column) -> Column:
-        """Where two texts agree: runs of `anchor_matches` at a constant offset, without a gap.
+        """Where two texts agree: runs of equal anchors at a constant offset, at their full length.
 
         Each is a `position` in the left text, the `other_position` and a `length`, in tokens.
+        Every occurrence of a shared anchor, in either text, lies in one of them. A passage that
+        both texts repeat is listed for each of its places, not for each pair of places.
         """
 
-        def chained(matches: Column) -> Column:
-            def breaks_after(at: Column) -> Column:
-                this, following = F.get(matches, at), F.get(matches, at + 1)
-                step = following["position"] - this["position"]
-                other_step = following["other_position"] - this["other_position"]
-                return F.coalesce((step != other_step) | (step > self.k), F.lit(True))
-
-            return F.zip_with(
-                F.filter(matches, lambda _, at: breaks_after(at - 1)),
-                F.filter(matches, lambda _, at: breaks_after(at)),
-                lambda first, last: first.withField(
-                    "length", last["position"] - first["position"] + self.k
-                ),
-            )
+        def of_both(both: Column) -> Column:
+            ours, theirs = both["left"], both["right"]
+
+            def passage(at: Column, other_at: Column, count: Column) -> Column:
+                position = ours[at]["position"]
+                length = ours[at + count - 1]["position"] - position + self.k
+                return _match(position, theirs[other_at]["position"]).withField("length", length)
+
+            def passages(seeds: Column) -> Column:
+                swapped = F.transform(seeds, lambda m: _match(m["other_position"], m["position"]))
+                from_left = F.transform(
+                    _covering_runs(ours, theirs, seeds),
+                    lambda run: passage(run["at"], run["other_at"], run["count"]),
+                )
+                from_right = F.transform(
+                    _covering_runs(theirs, ours, F.sort_array(swapped)),
+                    lambda run: passage(run["other_at"], run["at"], run["count"]),
+                )
+                return let(F.sort_array(F.concat(from_left, from_right)), _without_repeats)
 
-        return let(anchor_matches(left, right), chained)
+            return let(anchor_matches(_numbered(ours), _numbered(theirs)), passages)
+
+        found = let(F.struct(left.alias("left"), right.alias("right")), of_both)
+        return F.when(F.arrays_overlap(left["hash"], right["hash"]), found).otherwise(F.array())
 
     def _anchors(self, inner: Column) -> Column:
         """The closed syncmers, given the hash of the run of s tokens at every position."""
@@ -106,8 +116,9 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def anchor_matches(left: Column, right: Column) -> Column:
-    """For each anchor that two fingerprints share, its first `position` and `other_position`.
+    """A partner for every occurrence of a shared anchor, as `position` and `other_position`.
 
+    Occurrences are paired in order, and the side that has fewer starts over when it runs out.
     Both lists are sorted into one, by hash, where equal anchors become neighbours.
     """
 
@@ -115,25 +126,89 @@ def anchor_matches(left: Column, right: Column) -> Column:
         return F.transform(
             fingerprint,
             lambda anchor: F.struct(
-                anchor["hash"].alias("hash"), (side * (anchor["position"] + 1)).alias("place")
+                anchor["hash"].alias("hash"),
+                F.lit(side).alias("side"),
+                anchor["position"].alias("position"),
             ),
         )
 
     def matches(merged: Column) -> Column:
-        def match(this: Column, at: Column) -> Column:
-            following = F.get(merged, at + 1)
-            meet = (this["place"] < 0) & (following["place"] > 0)
-            positions = F.struct(
-                (-this["place"] - 1).alias("position"),
-                (following["place"] - 1).alias("other_position"),
+        def starts_group(at: Column) -> Column:
+            this, before = F.get(merged, at), F.get(merged, at - 1)
+            differs = (this["hash"] != before["hash"]) | (this["side"] != before["side"])
+            return F.coalesce(differs, F.lit(True))
+
+        def paired(first: Column, middle: Column, stop: Column) -> Column:
+            def nth(n: Column, start: Column, end: Column) -> Column:
+                return merged[start + n % (end - start)]["position"]
+
+            each = F.sequence(F.lit(0), F.greatest(middle - first, stop - middle) - 1)
+            pairs = F.transform(each, lambda n: _match(nth(n, first, middle), nth(n, middle, stop)))
+            return F.when(F.get(merged, first)["hash"] == F.get(merged, middle)["hash"], pairs)
+
+        def of_groups(starts: Column) -> Column:
+            return F.transform(
+                starts, lambda first, i: paired(first, F.get(starts, i + 1), F.get(starts, i + 2))
             )
-            return F.when(meet & (this["hash"] == following["hash"]), positions)
 
-        return F.sort_array(F.array_compact(F.transform(merged, match)))
+        starts = F.filter(F.sequence(F.lit(0), F.size(merged)), starts_group)
+        return F.sort_array(F.flatten(F.array_compact(let(starts, of_groups))))
+
+    return let(F.sort_array(F.concat(tagged(left, 0), tagged(right, 1))), matches)
+
+
+def _covering_runs(own: Column, other: Column, seeds: Column) -> Column:
+    """Runs of `count` equal anchors, from the indexes `at` and `other_at`, that cover all seeds.
+
+    The seeds are pairs of indexes in ascending order. An anchor that continues the run before it
+    keeps that run's offset. Any other starts a run with its partner, which grows both ways.
+    """
+
+    def add(runs: Column, seed: Column) -> Column:
+        at, other_at = seed["position"], seed["other_position"]
+        last = F.get(runs, F.size(runs) - 1)
+        run = let(
+            _agreeing(own, other, at, other_at, -1),
+            lambda back: F.struct(
+                (at - back).alias("at"),
+                (other_at - back).alias("other_at"),
+                (back + 1 + _agreeing(own, other, at, other_at, 1)).alias("count"),
+            ),
+        )
+        return F.when(at < last["at"] + last["count"], runs).otherwise(F.concat(runs, F.array(run)))
+
+    none = F.array().cast("array<struct<at: int, other_at: int, count: int>>")
+    return F.aggregate(seeds, none, add)
+
+
+def _agreeing(own: Column, other: Column, at: Column, other_at: Column, direction: int) -> Column:
+    """How many anchors in a row agree beyond a matching pair, found in steps that halve."""
+    offset = other[other_at]["position"] - own[at]["position"]
+
+    def agrees(n: Column) -> Column:
+        this, that = F.get(own, at + direction * n), F.get(other, other_at + direction * n)
+        is_same = (this["hash"] == that["hash"]) & (this["position"] + offset == that["position"])
+        return F.coalesce(is_same, F.lit(False))
+
+    def advance(count: Column, step: Column) -> Column:
+        holds = agrees(count + step) & F.forall(F.sequence(count + 1, count + step), agrees)
+        return F.when(holds, count + step).otherwise(count)
+
+    steps = F.filter(F.lit([2**n for n in range(30, -1, -1)]), lambda step: step < F.size(own))
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _numbered(fingerprint: Column) -> Column:
+    """The anchors with their index in place of their position."""
+    return F.transform(fingerprint, lambda anchor, at: _anchor(at, anchor["hash"]))
+
+
+def _without_repeats(ordered: Column) -> Column:
+    return F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1)))
+
 
-    merged = F.sort_array(F.concat(tagged(left, -1), tagged(right, 1)))
-    overlap = F.arrays_overlap(left["hash"], right["hash"])
-    return F.when(overlap, let(merged, matches)).otherwise(F.array())
+def _match(position: Column, other_position: Column) -> Column:
+    return F.struct(position.alias("position"), other_position.alias("other_position"))
 
 
 def _anchor(position: Column, hashed: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -80,3 +82,32 @@ def test_moved_passages_are_located_in_both_texts(compare):
     ((_, _, passages),) = compare((f"{prose(3, 10)} {one} {two}", f"{two} {prose(4, 33)} {one}"))
     assert [passage.other_position - passage.position for passage in passages] == [223, -110]
     assert [passage.length for passage in passages] == pytest.approx([100, 200], abs=6)
+
+
+def test_repeated_passages_are_located_whole_at_each_place(compare):
+    one = prose(1, 100)
+    twice, after_its_start = f"{one} {prose(2, 50)} {one}", f"{prose(1, 30)} {prose(3, 20)} {one}"
+    in_left, in_right, echoed, periodic = (
+        passages
+        for _, _, passages in compare(
+            (twice, one), (one, twice), (one, after_its_start), ("la " * 20_000,) * 2
+        )
+    )
+    assert [found.position - found.other_position for found in in_left] == [0, 150]
+    assert [found.other_position - found.position for found in in_right + echoed] == [0, 150, 0, 50]
+    lengths = [found.length for found in in_left + in_right + echoed]
+    assert lengths == pytest.approx([100, 100, 100, 100, 30, 100], abs=6)
+    assert periodic == [(0, 0, 20_000)]
+
+
+def test_passages_are_equal_in_both_texts_and_cover_every_shared_anchor(compare):
+    random = Random(0)
+    pairs = [[random.choices("ab", k=random.randint(10, 80)) for _ in range(2)] for _ in range(100)]
+    compared = compare(*((" ".join(a), " ".join(b)) for a, b in pairs))
+    for (a, b), (_, _, passages) in zip(pairs, compared, strict=True):
+        assert passages == sorted(set(passages))
+        assert all(a[at : at + n] == b[other : other + n] for at, other, n in passages)
+        for side, (own, other) in enumerate([(a, b), (b, a)]):
+            for at in closed_syncmers(own, 5, 2):
+                is_covered = any(0 <= at - found[side] <= found.length - 5 for found in passages)
+                assert is_covered == ("".join(own[at : at + 5]) in "".join(other))
