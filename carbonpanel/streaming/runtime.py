@@ -84,13 +84,14 @@ def state_partitions(spark: SparkSession) -> int:
     """The number of partitions that a stream's first start fixes for good.
 
     On one machine it defaults to the cores, since each partition commits a store in every batch.
-    A cluster's cores at start-up say nothing about its later size, so there it has to be set.
+    A cluster may start with few of its executors, so there it is at least Spark's own default.
     """
     if chosen := spark.conf.get(_PARTITIONS, None):
         return int(chosen)
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {_PARTITIONS} for the size that the stream's state will reach.")
-    return spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get(_PARTITIONS)))
 
 
 def _start(

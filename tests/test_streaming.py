@@ -190,5 +190,32 @@ def test_a_cluster_has_to_choose_its_state_partitions(spark, setting, monkeypatc
     monkeypatch.setattr(SparkContext.getOrCreate(), "master", "yarn")
     assert state_partitions(spark) == 400
     spark.conf.unset("spark.sql.shuffle.partitions")
-    with pytest.raises(RuntimeError, match="Set spark.sql.shuffle.partitions"):
-        state_partitions(spark)
+    for cores, partitions in ((2, 200), (640, 640)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        assert state_partitions(spark) == partitions
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hourly_quality",
+    ],
+)
+def test_a_stream_runs_on_a_cluster_with_default_partitions(
+    spark, warehouse, land, deliver, setting, monkeypatch, tmp_path, name
+):
+    tables = {
+        "co2_raw": [co2_row("AAA", 2020), co2_row("BBB", 2020)],
+        "indicators_raw": [indicator_row("AAA", 2020, 30)],
+        "indicator_records": [polled(n, n, record("AAA", "2020", 30 * n)) for n in (1, 2)],
+        "co2_revisions": [revision(1, 1, co2_row("AAA", 2020, 5))],
+    }
+    folder = land(**tables)
+    adopt_raw_tables(warehouse, folder, *STREAMS[name].raw_tables)
+    monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: str(tmp_path / "shared"))
+    setting("spark.sql.shuffle.partitions", 8)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(SparkContext.getOrCreate(), "master", "yarn")
+    result = deliver(name, tables[STREAMS[name].feed])
+    assert_same_rows(result, expected(f"stream_{name}", folder))
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
