@@ -200,6 +200,7 @@ def test_a_cluster_has_to_choose_its_state_partitions(spark, setting, monkeypatc
     [
         "hourly_quality",
         "indicators_current",
+        "profile_changes",
     ],
 )
 def test_a_stream_runs_on_a_cluster_with_default_partitions(
