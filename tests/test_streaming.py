@@ -201,6 +201,7 @@ def test_a_cluster_has_to_choose_its_state_partitions(spark, setting, monkeypatc
         "hourly_quality",
         "indicators_current",
         "profile_changes",
+        "revisions_to_fact",
     ],
 )
 def test_a_stream_runs_on_a_cluster_with_default_partitions(
