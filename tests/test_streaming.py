@@ -202,6 +202,7 @@ def test_a_cluster_has_to_choose_its_state_partitions(spark, setting, monkeypatc
         "indicators_current",
         "profile_changes",
         "revisions_to_fact",
+        "yearly_totals",
     ],
 )
 def test_a_stream_runs_on_a_cluster_with_default_partitions(
