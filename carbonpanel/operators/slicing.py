@@ -25,7 +25,7 @@ HOT_GROUP_ROWS = "spark.carbonpanel.hotGroupRows"
 _DOMINANT_SHARE = 0.2
 _MIN_DOMINANT_ROWS = 10_000
 _MIN_STRAGGLER_ROWS = 200_000
-_MAX_GROUP_ROWS = 8_000_000
+_MIN_GROUPS_PER_TASK = 4
 
 MAX_CUTS = 2**15 - 1
 _MIN_SLICES_PER_GROUP = 4
@@ -109,7 +109,7 @@ def plan_slicings(
     """
     rows = frame.count()
     hot_above = _hot_group_rows(frame.sparkSession, rows, len(orders))
-    partitions = partition_count(frame.sparkSession, rows)
+    partitions = partition_count(frame.sparkSession, rows, len(orders))
     uncut = [Slicing(keys, order, partitions) for order in orders]
     if rows <= hot_above:
         return uncut
@@ -143,18 +143,25 @@ def plan_ranges(sample: DataFrame, order: Sequence[str]) -> Slicing:
 def _hot_group_rows(spark: SparkSession, rows: int, orders: int) -> int:
     """A group is hot if it dominates the table, outlasts all other tasks, or is simply too large.
 
-    It outlasts them if it is more work than slicing, which is one more pass per order.
+    It outlasts them if it is more work than slicing, which is one more pass per order. It is too
+    large unless several of its size fit in a task, since groups are dealt out by their hashes.
     """
     dominant = max(_DOMINANT_SHARE * rows, _MIN_DOMINANT_ROWS)
     per_core = rows / spark.sparkContext.defaultParallelism
     straggling = max((1 + orders) * per_core, _MIN_STRAGGLER_ROWS)
-    return int(spark.conf.get(HOT_GROUP_ROWS, None) or min(dominant, straggling, _MAX_GROUP_ROWS))
+    fitting = _task_rows(orders) / _MIN_GROUPS_PER_TASK
+    return int(spark.conf.get(HOT_GROUP_ROWS, None) or min(dominant, straggling, fitting))
 
 
-def partition_count(spark: SparkSession, rows: int) -> int:
+def partition_count(spark: SparkSession, rows: int, orders: int = 1) -> int:
     """A number of tasks that keeps all cores busy with so many rows, and each task small."""
     busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return max(min(busy, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS, _MIN_SLICES_PER_GROUP)
+    return max(min(busy, rows // _MIN_TASK_ROWS), rows // _task_rows(orders), _MIN_SLICES_PER_GROUP)
+
+
+def _task_rows(orders: int) -> int:
+    """The rows that fit in a task, which holds a sorted copy of them for each order at once."""
+    return _MAX_TASK_ROWS // orders
 
 
 def _every_nth(positions: str, stride: int) -> Column:

@@ -23,7 +23,7 @@ from carbonpanel.operators.nearest import nearest_neighbours
 from carbonpanel.operators.ranking import exact_medians, top_ranked, with_ranks, with_standings
 from carbonpanel.operators.repeating import repeat_rows
 from carbonpanel.operators.sequence import with_neighbours
-from carbonpanel.operators.slicing import HOT_GROUP_ROWS, SLICE, plan_slicing
+from carbonpanel.operators.slicing import HOT_GROUP_ROWS, SLICE, plan_slicing, plan_slicings
 from carbonpanel.operators.widening import widen
 from tests.comparing import plan_of, rows_of
 
@@ -112,6 +112,17 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     assert max(sizes) < 2_000_000
 
 
+def test_large_groups_are_cut_for_every_order_though_none_stands_out(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 10 AS year", "id DIV 10 AS place")
+    values = {"down": "place", "up": "-place", "halves": "place % 2"}
+    for slicing in plan_slicings(rows, ["year"], [[value] for value in values.values()]):
+        assert slicing.cuts
+        between_cuts = slicing.assign(rows).where(f"{SLICE} % 2 = 0").groupBy("year", SLICE)
+        assert between_cuts.count().where("count > 100000").isEmpty()
+    right = "down = 300000 - place AND up = place + 1 AND halves = IF(place % 2 = 1, 1, 150001)"
+    assert with_ranks(rows, ["year"], values).where(right).count() == 3_000_000
+
+
 def test_cuts_tell_microseconds_apart(spark, setting):
     setting(HOT_GROUP_ROWS, 200)
     rows = spark.range(1000).selectExpr("'hot' AS key", "timestamp_micros(id) AS time")
