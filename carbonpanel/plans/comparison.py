@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonpanel.functions import rules
 from carbonpanel.models import graph
 from carbonpanel.models.definition import GRAIN
 from carbonpanel.models.marts import DIM_COUNTRY
+from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.merging import union_all
 from carbonpanel.storage.relations import Table
 from carbonpanel.storage.scratch import ScratchScope, materialize
@@ -19,8 +22,12 @@ log = logging.getLogger(__name__)
 
 DIFFERING_KEYS, LEFT_OVER_ROWS = "target_diff", "target_diff_rows"
 
+# A key with more than about this many rows is crowded, and is compared across tasks.
+MAX_GATHERED_ROWS = 1_000
+_SAMPLED_SHARE = 0.02
+
 _AS_GRAIN = {"country_key": "country_code", "profile_year": "reference_year"}
-_COUNTS = ("prod_rows", "dev_rows")
+_COUNTS = ("prod_rows", "dev_rows", "prod_only", "dev_only")
 
 
 def compare_targets(warehouse: Warehouse) -> Table:
@@ -32,70 +39,131 @@ def compare_targets(warehouse: Warehouse) -> Table:
     prod, dev = warehouse.beside(PROD), warehouse.beside(DEV)
     keys = dev.table(AUDIT, DIFFERING_KEYS)
     with ScratchScope():
-        counted = {
-            mart.name: materialize(_counted(mart.relation(prod).read(), mart.relation(dev).read()))
+        paired = {
+            mart.name: materialize(_paired(mart.relation(prod).read(), mart.relation(dev).read()))
             for mart in graph.select(MARTS)
         }
         dev.table(AUDIT, LEFT_OVER_ROWS).replace(
-            union_all((_left_over(*mart) for mart in counted.items()), allow_missing=True)
+            union_all((_left_over(*mart) for mart in paired.items()), allow_missing=True)
         )
-        keys.replace(union_all(_differing_keys(*mart) for mart in counted.items()))
+        keys.replace(union_all(_differing_keys(*mart) for mart in paired.items()))
     for mart, kind, count in sorted(keys.read().groupBy("mart", "change_kind").count().collect()):
         log.info("%s: %d keys %s", mart, count, kind)
     return keys
 
 
-def _counted(prod: DataFrame, dev: DataFrame) -> DataFrame:
-    """Each distinct row with its number on either side, so repeats merge before the shuffle."""
+def _paired(prod: DataFrame, dev: DataFrame) -> DataFrame:
+    """Each differing key's counts and `_unpaired` rows, from a single shuffle of both sides.
+
+    A crowded key is not `_is_whole`: it comes as one part per distinct row, paired or not.
+    """
     both = prod.selectExpr("*", "true AS in_prod").unionByName(
         dev.selectExpr("*", "false AS in_prod"), allowMissingColumns=True
     )
     rows = both.withColumnsRenamed(_AS_GRAIN).drop("updated_at")
-    return rows.groupBy(rows.drop("in_prod").columns).agg(
+    ordinary, crowded = _by_crowding(rows)
+    surplus = F.expr("prod_rows - dev_rows")
+    unpaired = F.struct(surplus.alias("_surplus"), *rows.drop("in_prod").columns)
+    left_over = {
+        "prod_only": F.greatest(surplus, F.lit(0)),
+        "dev_only": F.greatest(-surplus, F.lit(0)),
+        "_unpaired": F.when(surplus != 0, unpaired),
+    }
+    sums = (F.sum(count).alias(count) for count in _COUNTS)
+    whole = (
+        _counted(ordinary, by_key=True)
+        .withColumns(left_over)
+        .groupBy(GRAIN)
+        .agg(*sums, F.collect_list("_unpaired").alias("_unpaired"))
+        .where("prod_only + dev_only > 0")
+        .selectExpr("*", "true AS _is_whole")
+    )
+    parts = _counted(crowded, by_key=False).withColumns(left_over)
+    alone = "array_compact(array(_unpaired)) AS _unpaired"
+    return whole.unionByName(parts.selectExpr(*GRAIN, *_COUNTS, alone, "false AS _is_whole"))
+
+
+def _by_crowding(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the keys that a sample shows to be crowded.
+
+    That choice only balances the work: any crowded keys, or none, give the same result.
+    """
+    keyed = rows.withColumn("_key", F.xxhash64(*GRAIN))
+    sizes = keyed.select("_key").sample(_SAMPLED_SHARE, seed=0).groupBy("_key").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > _SAMPLED_SHARE * MAX_GATHERED_ROWS))
+    return tuple(keyed.join(crowded, "_key", how).drop("_key") for how in ("anti", "semi"))
+
+
+def _counted(rows: DataFrame, by_key: bool) -> DataFrame:
+    """Each distinct row with its number on either side.
+
+    The rows are shuffled `by_key`, or else by all their values after their repeats have merged.
+    """
+    # The surrogate key is the largest column, so it travels only where it breaks its rule.
+    packed, unpacked = {}, {}
+    if "emission_id" in rows.columns:
+        usual = rules.EMISSION_ID
+        packed["emission_id"] = F.expr(f"IF(emission_id <=> {usual}, NULL, array(emission_id))")
+        unpacked["emission_id"] = F.expr(f"IF(emission_id IS NULL, {usual}, emission_id[0])")
+    rows = rows.withColumns(packed)
+    placed = rows.repartition(*GRAIN) if by_key else rows
+    counted = placed.groupBy(rows.drop("in_prod").columns).agg(
         F.expr("count_if(in_prod) AS prod_rows"), F.expr("count_if(NOT in_prod) AS dev_rows")
     )
+    return counted.withColumns(unpacked)
 
 
-def _left_over(mart: str, counted: DataFrame) -> DataFrame:
-    return counted.where("prod_rows != dev_rows").selectExpr(
+def _left_over(mart: str, paired: DataFrame) -> DataFrame:
+    unpaired = paired.select(F.inline("_unpaired"))
+    return unpaired.selectExpr(
         f"'{mart}' AS mart",
-        f"IF(prod_rows > dev_rows, '{PROD}', '{DEV}') AS side",
-        "abs(prod_rows - dev_rows) AS copies",
-        *counted.drop(*_COUNTS).columns,
+        f"IF(_surplus > 0, '{PROD}', '{DEV}') AS side",
+        "abs(_surplus) AS copies",
+        *unpaired.drop("_surplus").columns,
     )
 
 
-def _differing_keys(mart: str, counted: DataFrame) -> DataFrame:
-    keys = (
-        counted.groupBy(GRAIN)
-        .agg(
-            *(F.sum(count).alias(count) for count in _COUNTS),
-            F.expr("sum(greatest(prod_rows - dev_rows, 0)) AS prod_only"),
-            F.expr("sum(greatest(dev_rows - prod_rows, 0)) AS dev_only"),
-        )
-        .where("prod_only + dev_only > 0")
+def _differing_keys(mart: str, paired: DataFrame) -> DataFrame:
+    """Paired rows add the same values to both sides, so only the others make a column differ."""
+    compared = sorted(paired.select(F.inline("_unpaired")).drop(*GRAIN, "_surplus").columns)
+    uneven = ", ".join(
+        f"IF({_values(name, '+')} <=> {_values(name, '-')}, NULL, '{name}')" for name in compared
     )
-    # Paired rows add the same values to both sides, so only the others can make a column differ.
-    compared = counted.drop(*GRAIN, *_COUNTS).columns
-    changed = (
-        counted.where("prod_rows != dev_rows")
-        .select(*GRAIN, *_COUNTS, *(F.col(name).cast("string") for name in compared))
-        .unpivot([*GRAIN, *_COUNTS], compared, "name", "value")
-        .groupBy(*GRAIN, "name", "value")
-        .agg(F.expr("sum(prod_rows - dev_rows) AS surplus"))
-        .where("surplus != 0")
-        .groupBy(GRAIN)
-        .agg(F.expr("array_join(sort_array(collect_set(name)), ',') AS names"))
+    whole = paired.where("_is_whole").selectExpr(
+        *GRAIN, *_COUNTS, f"IF(prod_rows = dev_rows, concat_ws(',', {uneven}), NULL) AS names"
     )
+    keys = whole.unionByName(_crowded_keys(paired.where("NOT _is_whole"), compared))
     # With more rows on one side, even the key columns hold their value more often there.
     key_columns = _AS_GRAIN if mart == DIM_COUNTRY.name else GRAIN
     all_names = ",".join(sorted([*compared, *key_columns]))
-    return keys.join(changed, GRAIN, "left").selectExpr(
+    return keys.selectExpr(
         f"'{mart}' AS mart",
         *GRAIN,
         """CASE WHEN prod_rows = 0 THEN 'added' WHEN dev_rows = 0 THEN 'removed'
                 ELSE 'changed' END AS change_kind""",
-        *keys.drop(*GRAIN).columns,
+        *_COUNTS,
         f"""CASE WHEN prod_rows = dev_rows THEN coalesce(names, '')
                  WHEN least(prod_rows, dev_rows) > 0 THEN '{all_names}' END AS changed_columns""",
     )
+
+
+def _values(column: str, sign: str) -> str:
+    """SQL for a column's sorted values in the `_unpaired` rows whose surplus has that sign."""
+    copies = f"array_repeat(one.`{column}`, int({sign}one._surplus))"
+    return f"sort_array(flatten(transform(_unpaired, one -> {copies})))"
+
+
+def _crowded_keys(parts: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The counts and changed columns' `names` of differing keys that no task sees whole."""
+    keys = parts.groupBy(GRAIN).agg(*(F.sum(count).alias(count) for count in _COUNTS))
+    changed = (
+        parts.select(F.inline("_unpaired"))
+        .select(*GRAIN, "_surplus", *(F.col(name).cast("string") for name in compared))
+        .unpivot([*GRAIN, "_surplus"], compared, "name", "value")
+        .groupBy(*GRAIN, "name", "value")
+        .agg(F.expr("sum(_surplus) AS surplus"))
+        .where("surplus != 0")
+        .groupBy(GRAIN)
+        .agg(F.expr("array_join(sort_array(collect_set(name)), ',') AS names"))
+    )
+    return keys.where("prod_only + dev_only > 0").join(changed, GRAIN, "left")

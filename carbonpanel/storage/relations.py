@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from carbonpanel.storage.files import Folder, unique_name
 
 MAX_ROWS_PER_FILE = 4_000_000
+DEFAULT_CODEC = "zstd"
+_CODEC = "spark.sql.parquet.compression.codec"
 _PART = "part"
 
 
@@ -163,6 +165,7 @@ class Table(Relation):
         (
             rows.observe(written, F.expr("count(1) AS rows"))
             .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .option("compression", self.spark.conf.get(_CODEC, None) or DEFAULT_CODEC)
             .parquet(folder.path, partitionBy=None if split_by is None else _PART)
         )
         return Batch(folder, frame.schema.toNullable(), written.get.get("rows", 0))

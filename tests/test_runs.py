@@ -6,8 +6,9 @@ from datetime import timedelta
 
 import pytest
 
+from carbonpanel.functions.rules import EMISSION_ID
 from carbonpanel.models import graph
-from carbonpanel.plans import daily
+from carbonpanel.plans import comparison, daily
 from carbonpanel.plans.build import build_gated, build_models
 from carbonpanel.plans.catalog import CATALOG
 from carbonpanel.plans.comparison import LEFT_OVER_ROWS, compare_targets
@@ -17,6 +18,7 @@ from carbonpanel.plans.refresh import refresh_revised_countries
 from carbonpanel.plans.steps import RunStopped
 from carbonpanel.sources.tables import CO2_CSV_LINES, CO2_REVISIONS, INDICATOR_PAGES, INDICATORS_RAW
 from carbonpanel.storage.relations import Table
+from carbonpanel.storage.scratch import materialize
 from carbonpanel.storage.warehouse import AUDIT, PROD, RAW, Warehouse
 from tests.builders import (
     RENEWABLE,
@@ -254,3 +256,39 @@ def test_targets_are_compared_as_bags_of_rows(spark, warehouse):
     ]
     left_over = warehouse.table(AUDIT, LEFT_OVER_ROWS).read().where("country_code = 'TWO'")
     assert rows_of(left_over) == [("dim_country", "dev", 1, "TWO", 1, None, 2000)]
+
+
+@pytest.mark.parametrize("crowd", [4, 6_000])
+def test_changed_columns_are_found_in_gathered_and_in_crowded_keys(spark, crowd):
+    rows = spark.range(crowd).selectExpr(
+        "explode(array('SAME', 'SWAP', 'EDIT', 'VOID')) AS country_code",
+        "IF(id < 2, 2000L, 2001L) AS reference_year",
+        "double(id) AS b",
+        "id AS a",
+    )
+    revised = rows.selectExpr(
+        "country_code",
+        "reference_year",
+        "CASE country_code WHEN 'EDIT' THEN b + 0.5 WHEN 'VOID' THEN NULL ELSE b END AS b",
+        "CASE country_code WHEN 'EDIT' THEN a - a % 2 WHEN 'SWAP' THEN a ^ 1 ELSE a END AS a",
+    )
+    paired = materialize(comparison._paired(rows, revised))
+    assert paired.where("size(_unpaired) > 4 OR _is_whole AND country_code = 'SAME'").isEmpty()
+    keys = comparison._differing_keys("fct_co2_emissions", paired)
+    assert rows_of(keys, "country_code", "reference_year", "prod_only", "changed_columns") == [
+        (code, year, size, names)
+        for code, names in (("EDIT", "a,b"), ("SWAP", ""), ("VOID", "b"))
+        for year, size in ((2000, 2), (2001, crowd - 2))
+    ]
+
+
+def test_surrogate_keys_are_compared_and_kept_even_if_they_break_their_rule(spark):
+    keys = spark.range(4).selectExpr("'AAA' AS country_code", "id AS reference_year")
+    prod = keys.selectExpr("*", f"{EMISSION_ID} AS emission_id")
+    odd = f"CASE reference_year WHEN 0 THEN NULL WHEN 1 THEN '' ELSE {EMISSION_ID} END"
+    paired = comparison._paired(prod, keys.selectExpr("*", f"{odd} AS emission_id"))
+    assert rows_of(comparison._left_over("fact", paired), "side", "emission_id") == [
+        ("dev", None),
+        ("dev", ""),
+        *(("prod", key) for (key,) in rows_of(prod.where("reference_year < 2"), "emission_id")),
+    ]

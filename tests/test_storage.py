@@ -162,3 +162,12 @@ def test_a_scope_removes_its_scratch_rows_but_not_those_it_keeps(spark):
 def test_only_a_temporary_folder_can_be_released(spark, tmp_path):
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).release()
+
+
+def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, warehouse, setting):
+    table = warehouse.table(RAW, "numbers")
+    table.replace(spark.range(3))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"zstd"}
+    setting("spark.sql.parquet.compression.codec", "snappy")
+    table.replace(spark.range(3))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"snappy"}
