@@ -117,8 +117,8 @@ def test_large_groups_are_cut_for_every_order_though_none_stands_out(spark):
     values = {"down": "place", "up": "-place", "halves": "place % 2"}
     for slicing in plan_slicings(rows, ["year"], [[value] for value in values.values()]):
         assert slicing.cuts
-        between_cuts = slicing.assign(rows).where(f"{SLICE} % 2 = 0").groupBy("year", SLICE)
-        assert between_cuts.count().where("count > 100000").isEmpty()
+        sizes = rows_of(slicing.assign(rows).groupBy("year", SLICE).count(), SLICE, "count")
+        assert max((size for number, size in sizes if number % 2 == 0), default=0) <= 100_000
     right = "down = 300000 - place AND up = place + 1 AND halves = IF(place % 2 = 1, 1, 150001)"
     assert with_ranks(rows, ["year"], values).where(right).count() == 3_000_000
 
