@@ -101,7 +101,7 @@ def emissions_trend(fact: DataFrame) -> DataFrame:
 
 def country_ranking(fact: DataFrame, run_time: datetime) -> DataFrame:
     """Rank the stored fact rows of each year by emissions, emissions per head and fossil share."""
-    return with_ranks(fact, ["reference_year"], _RANKED_BY).selectExpr(
+    return with_ranks(fact, ["reference_year"], _RANKED_BY, is_scan=True).selectExpr(
         "country_code",
         "country_name",
         "reference_year",

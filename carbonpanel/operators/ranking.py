@@ -16,24 +16,35 @@ from carbonpanel.storage.scratch import materialize
 
 SKETCH_ACCURACY = 10_000
 
+# Ways to part the rows of a large tie. Copies compress so well that one task may read millions,
+# which only their place in a stored table tells apart. A repeated task parts them the same way.
+BY_TASK = "spark_partition_id()"
+BY_STORED_PLACE = "hash(_metadata.file_name, _metadata.row_index DIV 10000)"
 
-def with_ranks(frame: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+
+def with_ranks(
+    frame: DataFrame, keys: Sequence[str], values: Mapping[str, str], is_scan: bool = False
+) -> DataFrame:
     """Add `rank() OVER (PARTITION BY keys ORDER BY value DESC)` under each name in `values`.
 
-    Without a hot group these are plain windows, which share one shuffle.
+    Without a hot group these are plain windows, which share one shuffle. If the frame `is_scan`
+    of files, tied rows are spread over the tasks even where a single task reads them all.
     """
     result, slicings = _prepared(frame, keys, values)
     weights = _slice_weights(frame, slicings, "1L")
+    part = BY_TASK
+    if weights and is_scan:
+        part, result = "_part", result.selectExpr("*", f"{BY_STORED_PLACE} AS _part")
     for name, slicing in slicings.items():
         rank = f"CAST(rank() OVER ({_descending(slicing)}) AS BIGINT)"
         if not slicing.cuts:
             result = result.selectExpr("*", f"{rank} AS {name}")
             continue
-        within_slice = _by_slice(result, slicing).selectExpr("*", f"{rank} AS _rank")
+        within_slice = _by_slice(result, slicing, part).selectExpr("*", f"{rank} AS _rank")
         result = slicing.attach(within_slice, weights[name]).selectExpr(
             *result.columns, f"coalesce(_in_higher_slices, 0) + _rank AS {name}"
         )
-    return result
+    return result.drop("_part")
 
 
 def with_standings(
@@ -118,9 +129,9 @@ def _prepared(
     return frame, dict(zip(values, planned, strict=True))
 
 
-def _by_slice(frame: DataFrame, slicing: Slicing) -> DataFrame:
+def _by_slice(frame: DataFrame, slicing: Slicing, part: str = BY_TASK) -> DataFrame:
     """The rows on a cut all tie and need not meet, so a salt keeps them spread over the tasks."""
-    salt = F.expr(f"IF({ON_CUT}, spark_partition_id(), 0)")
+    salt = F.expr(f"IF({ON_CUT}, {part}, 0)")
     salted = slicing.assign(frame).withColumn("_salt", salt)
     return salted.repartition(slicing.partitions, *_partition(slicing))
 

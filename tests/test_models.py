@@ -15,7 +15,7 @@ from carbonpanel.functions.rules import surrogate_key
 from carbonpanel.ingest.landed import adopt_raw_tables
 from carbonpanel.models import graph
 from carbonpanel.models.definition import GRAIN
-from carbonpanel.models.marts import emissions_trend
+from carbonpanel.models.marts import country_ranking, emissions_trend
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.operators.slicing import HOT_GROUP_ROWS
 from carbonpanel.plans.build import build_models
@@ -253,3 +253,24 @@ def test_selectors_name_layers_models_and_their_relatives():
     assert names("+marts") == names()
     with pytest.raises(ValueError, match="'mart' is none of"):
         names("mart")
+
+
+def test_copies_that_one_task_reads_are_ranked_in_several(spark):
+    rows = spark.range(0, 200_010, numPartitions=1).selectExpr(
+        "IF(id < 10, 'TOP', 'HOT') AS country_code",
+        "'Land' AS country_name",
+        "2000L AS reference_year",
+        "IF(id < 10, 2D, 1D) AS co2_mt",
+        "IF(id < 10, 0.1D, 0.9D) AS fossil_share",
+        "1D AS gdp_per_capita_usd",
+        "1D AS population",
+        "'transitioning' AS energy_profile",
+    )
+    ranked = country_ranking(materialize(rows), day(0)).withColumn("task", F.spark_partition_id())
+    ranks = ["country_code", "co2_rank", "co2_per_capita_rank", "fossil_rank"]
+    counts = ranked.groupBy("task", *ranks).count().toPandas()
+    assert counts.groupby(ranks)["count"].sum().to_dict() == {
+        ("HOT", 11, 11, 1): 200_000,
+        ("TOP", 1, 1, 200_001): 10,
+    }
+    assert counts.groupby("task")["count"].sum().max() < 130_000
