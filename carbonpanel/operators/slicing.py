@@ -76,8 +76,10 @@ class Slicing:
         """One row per SLICE of each GROUP that is cut.
 
         A group with n cuts has at most 2n + 1 slices, so there are at most 3 * MAX_CUTS rows.
+        The rows are dealt out first: an aggregate of structs sorts all that its task reads, and
+        that may be a whole hot group, since near-identical rows take up few bytes.
         """
-        sliced = self.assign(self.of_cut_groups(frame))
+        sliced = self.assign(self.of_cut_groups(frame)).repartition(self.partitions, SLICE)
         return sliced.groupBy(SLICE, GROUP).agg(*map(F.expr, aggregates))
 
     def of_cut_groups(self, frame: DataFrame, *others: Slicing) -> DataFrame:

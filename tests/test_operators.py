@@ -112,6 +112,17 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     assert max(sizes) < 2_000_000
 
 
+def test_slices_are_dealt_out_before_their_summary_sorts_them(spark, setting):
+    setting(HOT_GROUP_ROWS, 200)
+    rows = spark.range(0, 1000, numPartitions=2).selectExpr("id % 1 AS key", "id")
+    slicing = plan_slicing(rows, ["key"], ["id"])
+    summary = slicing.summarize(rows, "min(struct(id)).id AS first", "count(1) AS size")
+    firsts, sizes = zip(*rows_of(summary, "first", "size"), strict=True)
+    assert [*firsts, 1000] == list(accumulate(sizes, initial=0))
+    after_shuffle, _, while_reading = plan_of(summary).rpartition("Exchange")
+    assert "Sort" in after_shuffle and "Sort" not in while_reading
+
+
 def test_large_groups_are_cut_for_every_order_though_none_stands_out(spark):
     rows = spark.range(3_000_000).selectExpr("id % 10 AS year", "id DIV 10 AS place")
     values = {"down": "place", "up": "-place", "halves": "place % 2"}
