@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carbonpanel.functions import rules
 from carbonpanel.models import graph
-from carbonpanel.models.definition import GRAIN
-from carbonpanel.models.marts import DIM_COUNTRY
+from carbonpanel.models.definition import GRAIN, Model
+from carbonpanel.models.marts import (
+    DIM_COUNTRY,
+    FCT_CO2_EMISSIONS,
+    FCT_COUNTRY_RANKING,
+    FCT_EMISSIONS_TREND,
+)
 from carbonpanel.operators.bounded import broadcast_if_small
 from carbonpanel.operators.merging import union_all
 from carbonpanel.storage.relations import Table
@@ -26,8 +33,19 @@ DIFFERING_KEYS, LEFT_OVER_ROWS = "target_diff", "target_diff_rows"
 MAX_GATHERED_ROWS = 1_000
 _SAMPLED_SHARE = 0.02
 
+# Up to this many crowded keys are spelled out in a filter, so that a scan can skip other files.
+MAX_LISTED_KEYS = 1_000
+
 _AS_GRAIN = {"country_key": "country_code", "profile_year": "reference_year"}
 _COUNTS = ("prod_rows", "dev_rows", "prod_only", "dev_only")
+_CHANGE_KINDS = ("added", "changed", "removed")
+
+
+class _Crowding(NamedTuple):
+    """The crowded `keys`, and a `prefilter` that all their rows pass and Parquet can apply."""
+
+    keys: DataFrame
+    prefilter: Column
 
 
 def compare_targets(warehouse: Warehouse) -> Table:
@@ -39,29 +57,62 @@ def compare_targets(warehouse: Warehouse) -> Table:
     prod, dev = warehouse.beside(PROD), warehouse.beside(DEV)
     keys = dev.table(AUDIT, DIFFERING_KEYS)
     with ScratchScope():
-        paired = {
-            mart.name: materialize(_paired(mart.relation(prod).read(), mart.relation(dev).read()))
-            for mart in graph.select(MARTS)
-        }
+        paired = dict(_paired_marts(prod, dev))
         dev.table(AUDIT, LEFT_OVER_ROWS).replace(
             union_all((_left_over(*mart) for mart in paired.items()), allow_missing=True)
         )
-        keys.replace(union_all(_differing_keys(*mart) for mart in paired.items()))
-    for mart, kind, count in sorted(keys.read().groupBy("mart", "change_kind").count().collect()):
-        log.info("%s: %d keys %s", mart, count, kind)
+        differing = union_all(_differing_keys(*mart) for mart in paired.items())
+        _publish_and_report(keys, differing, sorted(paired))
     return keys
 
 
-def _paired(prod: DataFrame, dev: DataFrame) -> DataFrame:
-    """Each differing key's counts and `_unpaired` rows, from a single shuffle of both sides.
+def _publish_and_report(keys: Table, differing: DataFrame, marts: Sequence[str]) -> None:
+    """Log each mart's keys by kind of change, which are counted while they are written."""
+    written = Observation()
+    groups = list(product(marts, _CHANGE_KINDS))
+    counts = (
+        F.expr(f"count_if(mart = '{mart}' AND change_kind = '{kind}') AS {mart}_{kind}")
+        for mart, kind in groups
+    )
+    keys.replace(differing.observe(written, *counts))
+    found = written.get
+    for mart, kind in groups:
+        if count := found.get(f"{mart}_{kind}"):
+            log.info("%s: %d keys %s", mart, count, kind)
 
-    A crowded key is not `_is_whole`: it comes as one part per distinct row, paired or not.
-    """
+
+def _paired_marts(prod: Warehouse, dev: Warehouse) -> Iterator[tuple[str, DataFrame]]:
+    """Each mart's name and stored pairing. Marts that have the fact's keys share its sample."""
+    facts = (FCT_CO2_EMISSIONS.relation(target).read() for target in (prod, dev))
+    in_fact = _crowding(_both(*facts))
+    for mart in graph.select(MARTS):
+        sides = (mart.relation(target).read() for target in (prod, dev))
+        is_shared = _has_fact_keys(mart, prod) and _has_fact_keys(mart, dev)
+        yield mart.name, materialize(_paired(*sides, in_fact if is_shared else None))
+
+
+def _has_fact_keys(mart: Model, target: Warehouse) -> bool:
+    """The trend and the ranking have one row per fact row, unless the fact has changed since."""
+    if mart in (FCT_EMISSIONS_TREND, FCT_COUNTRY_RANKING):
+        return mart.relation(target).is_newer_than(FCT_CO2_EMISSIONS.relation(target))
+    return mart == FCT_CO2_EMISSIONS
+
+
+def _both(prod: DataFrame, dev: DataFrame) -> DataFrame:
+    """The compared columns of both sides' rows, and whether each is `in_prod`."""
     both = prod.selectExpr("*", "true AS in_prod").unionByName(
         dev.selectExpr("*", "false AS in_prod"), allowMissingColumns=True
     )
-    rows = both.withColumnsRenamed(_AS_GRAIN).drop("updated_at")
-    ordinary, crowded = _by_crowding(rows)
+    return both.withColumnsRenamed(_AS_GRAIN).drop("updated_at")
+
+
+def _paired(prod: DataFrame, dev: DataFrame, crowding: _Crowding | None = None) -> DataFrame:
+    """Each differing key's counts and `_unpaired` rows, from a single shuffle of both sides.
+
+    A crowded key is not `_is_whole`: it comes as one part per distinct row, paired or not.
+    """
+    rows = _both(prod, dev)
+    ordinary, crowded = _by_crowding(rows, crowding or _crowding(rows))
     surplus = F.expr("prod_rows - dev_rows")
     unpaired = F.struct(surplus.alias("_surplus"), *rows.drop("in_prod").columns)
     left_over = {
@@ -83,15 +134,33 @@ def _paired(prod: DataFrame, dev: DataFrame) -> DataFrame:
     return whole.unionByName(parts.selectExpr(*GRAIN, *_COUNTS, alone, "false AS _is_whole"))
 
 
-def _by_crowding(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of the keys that a sample shows to be crowded.
+def _crowding(rows: DataFrame) -> _Crowding:
+    """The keys that a sample shows to be crowded.
 
     That choice only balances the work: any crowded keys, or none, give the same result.
     """
-    keyed = rows.withColumn("_key", F.xxhash64(*GRAIN))
-    sizes = keyed.select("_key").sample(_SAMPLED_SHARE, seed=0).groupBy("_key").count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") > _SAMPLED_SHARE * MAX_GATHERED_ROWS))
-    return tuple(keyed.join(crowded, "_key", how).drop("_key") for how in ("anti", "semi"))
+    sizes = rows.select(GRAIN).sample(_SAMPLED_SHARE, seed=0).groupBy(GRAIN).count()
+    keys = broadcast_if_small(sizes.where(F.col("count") > _SAMPLED_SHARE * MAX_GATHERED_ROWS))
+    listed = keys.take(MAX_LISTED_KEYS + 1)
+    prefilter = F.lit(True)
+    if len(listed) <= MAX_LISTED_KEYS:
+        for name in GRAIN:
+            prefilter &= _is_among(F.col(name), {key[name] for key in listed})
+    return _Crowding(keys, prefilter)
+
+
+def _is_among(column: Column, values: set) -> Column:
+    is_listed = column.isin(sorted(values - {None}))
+    return is_listed | column.isNull() if None in values else is_listed
+
+
+def _by_crowding(rows: DataFrame, crowding: _Crowding) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of crowded ones, which cost no scan if there is none."""
+    key = F.xxhash64(*GRAIN).alias("_key")
+    keyed, hashes = rows.select("*", key), crowding.keys.select(key)
+    ordinary = keyed.join(hashes, "_key", "anti")
+    crowded = keyed.where(crowding.prefilter).join(hashes, "_key", "semi")
+    return ordinary.drop("_key"), crowded.drop("_key")
 
 
 def _counted(rows: DataFrame, by_key: bool) -> DataFrame:

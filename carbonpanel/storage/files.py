@@ -40,6 +40,10 @@ class Folder:
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_millis(self, name: str) -> int:
+        """When an entry was written, by the file system's clock."""
+        return self._fs.getFileStatus((self / name)._hadoop_path).getModificationTime()
+
     def create(self) -> Folder:
         self._fs.mkdirs(self._hadoop_path)
         return self

@@ -85,6 +85,13 @@ class Relation:
     def exists(self) -> bool:
         return self.version() > 0
 
+    def is_newer_than(self, other: Relation) -> bool:
+        """Whether the present version was published after that of another published relation."""
+        return self._published_millis() > other._published_millis()
+
+    def _published_millis(self) -> int:
+        return self._versions.modified_millis(f"{self._published()['version']:010d}.json")
+
     def _latest(self) -> dict:
         version = self.version()
         return self._versions.read_json(f"{version:010d}.json") if version else {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -31,7 +32,7 @@ from tests.builders import (
     revision,
     single_pages,
 )
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 NO_PAUSE = timedelta(0)
 
@@ -292,3 +293,51 @@ def test_surrogate_keys_are_compared_and_kept_even_if_they_break_their_rule(spar
         ("dev", ""),
         *(("prod", key) for (key,) in rows_of(prod.where("reference_year < 2"), "emission_id")),
     ]
+
+
+def test_only_the_files_of_crowded_keys_are_scanned_a_second_time(spark, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+
+    def plan(crowd: int) -> str:
+        code = f"IF(id < {crowd}, 'HOT', string(id)) AS country_code"
+        rows = materialize(spark.range(5_000).selectExpr(code, "2000L AS reference_year", "id"))
+        return plan_of(comparison._paired(rows, rows))
+
+    assert plan(crowd=0).count("reference_year:bigint,id:bigint") == 2
+    assert plan(crowd=3_000).count("EqualTo(country_code,HOT)") == 2
+
+
+@pytest.mark.parametrize("max_listed", [1, 1_000], ids=["joined", "listed"])
+def test_crowded_null_keys_lose_no_row(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(comparison, "MAX_LISTED_KEYS", max_listed)
+    keys = [(None, None), (None, 2000), ("", 2001), ("O'H", None)]
+    once = spark.createDataFrame(keys, "country_code STRING, reference_year BIGINT")
+    # This key is not crowded, though crowded keys have its code and its year.
+    ordinary = spark.createDataFrame([("O'H", 2000)], once.schema)
+    prod = once.crossJoin(spark.range(3_000)).drop("id").union(ordinary)
+    left_over = comparison._left_over("fact", comparison._paired(materialize(prod), once))
+    assert rows_of(left_over, *once.columns, "copies") == [
+        *((*key, 2_999) for key in keys),
+        ("O'H", 2000, 1),
+    ]
+
+
+def test_marts_share_the_sample_of_the_fact_unless_it_is_newer(
+    spark, warehouse, monkeypatch, caplog
+):
+    row = spark.sql("SELECT 'AAA' AS country_code, 2000L AS reference_year, 1 AS figure")
+    for target in (warehouse.beside(PROD), warehouse):
+        for mart in graph.select("marts"):
+            mart.relation(target).replace(row)
+    samples = Mock(wraps=comparison.broadcast_if_small)
+    monkeypatch.setattr(comparison, "broadcast_if_small", samples)
+    caplog.set_level("INFO", comparison.log.name)
+
+    assert compare_targets(warehouse).read().isEmpty()
+    assert (samples.call_count, caplog.messages) == (2, [])
+
+    samples.reset_mock()
+    graph.relation(warehouse, "fct_co2_emissions").replace(row.replace("AAA", "BBB"))
+    compare_targets(warehouse)
+    assert samples.call_count == 4
+    assert caplog.messages == [f"fct_co2_emissions: 1 keys {kind}" for kind in ("added", "removed")]
