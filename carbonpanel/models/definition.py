@@ -16,6 +16,9 @@ from carbonpanel.storage.warehouse import Warehouse
 # What one row of every model but the country dimension is meant to stand for.
 GRAIN = ["country_code", "reference_year"]
 
+# The number of rows of each model that a build has published so far; None for a view.
+Sizes = dict[str, int | None]
+
 
 @dataclass(frozen=True, kw_only=True)
 class _Declaration:
@@ -48,7 +51,11 @@ class ViewModel(_Declaration):
         return warehouse.view(self.layer, self.name)
 
     def publish(
-        self, warehouse: Warehouse, inputs: Mapping[str, Table | View], run_time: datetime
+        self,
+        warehouse: Warehouse,
+        inputs: Mapping[str, Table | View],
+        run_time: datetime,
+        sizes: Sizes,
     ) -> None:
         names = {name: relation.sql_name for name, relation in inputs.items()}
         self.relation(warehouse).publish(self.sql(warehouse.spark).format(**names))
@@ -83,30 +90,42 @@ class CountedViewModel(ViewModel):
         return repeating_sql(detailed, "copies", ", ".join(self.columns), GRAIN, tasks)
 
     def publish(
-        self, warehouse: Warehouse, inputs: Mapping[str, Table | View], run_time: datetime
+        self,
+        warehouse: Warehouse,
+        inputs: Mapping[str, Table | View],
+        run_time: datetime,
+        sizes: Sizes,
     ) -> None:
-        self.counted.publish(warehouse, inputs, run_time)
-        super().publish(warehouse, inputs, run_time)
+        self.counted.publish(warehouse, inputs, run_time, sizes)
+        super().publish(warehouse, inputs, run_time, sizes)
 
 
 @dataclass(frozen=True, kw_only=True)
 class TableModel(_Declaration):
     """A stored model, which `compute` derives from its inputs' frames and the run time.
 
-    `passed_on` lists the columns that other models read, if any does.
+    `passed_on` lists the columns that other models read, if any does. In a build, `compute` also
+    gets the number of rows of each input in `sized_by`, or None if an earlier build wrote it.
     """
 
     compute: Callable[..., DataFrame]
     passed_on: tuple[str, ...] = ()
+    sized_by: tuple[str, ...] = ()
 
     def relation(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name)
 
     def publish(
-        self, warehouse: Warehouse, inputs: Mapping[str, Table | View], run_time: datetime
-    ) -> None:
-        rows = self.compute(*(inputs[name].read() for name in self.inputs), run_time)
-        self.relation(warehouse).replace(rows)
+        self,
+        warehouse: Warehouse,
+        inputs: Mapping[str, Table | View],
+        run_time: datetime,
+        sizes: Sizes,
+    ) -> int:
+        """Replace the table, and return its number of rows."""
+        frames = (inputs[name].read() for name in self.inputs)
+        rows = self.compute(*frames, run_time, *map(sizes.get, self.sized_by))
+        return self.relation(warehouse).replace_and_count(rows)
 
 
 Model = ViewModel | TableModel

@@ -74,14 +74,14 @@ def emissions_fact(profile: DataFrame, by_source: DataFrame, run_time: datetime)
     )
 
 
-def emissions_trend(fact: DataFrame) -> DataFrame:
+def emissions_trend(fact: DataFrame, fact_rows: int | None = None) -> DataFrame:
     """Each stored fact row's change from its country's previous row, whatever year that is.
 
     The window leaves the rows clustered by country and year, so storing them needs no shuffle.
     """
     # Exact copies may follow one another in any order. Their place on disk lets them be sliced.
     placed = fact.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS place")
-    in_order = plan_slicing(placed, ["country_code"], [*_TREND_ORDER, "place"])
+    in_order = plan_slicing(placed, ["country_code"], [*_TREND_ORDER, "place"], fact_rows)
     sequenced = with_neighbours(placed, in_order, ["co2_mt", "fossil_share"], in_ranges=True)
     return sequenced.selectExpr(
         "emission_id",
@@ -99,9 +99,10 @@ def emissions_trend(fact: DataFrame) -> DataFrame:
     )
 
 
-def country_ranking(fact: DataFrame, run_time: datetime) -> DataFrame:
+def country_ranking(fact: DataFrame, run_time: datetime, fact_rows: int | None = None) -> DataFrame:
     """Rank the stored fact rows of each year by emissions, emissions per head and fossil share."""
-    return with_ranks(fact, ["reference_year"], _RANKED_BY, is_scan=True).selectExpr(
+    ranked = with_ranks(fact, ["reference_year"], _RANKED_BY, is_scan=True, rows=fact_rows)
+    return ranked.selectExpr(
         "country_code",
         "country_name",
         "reference_year",
@@ -149,7 +150,8 @@ FCT_EMISSIONS_TREND = TableModel(
     layer=MARTS,
     description="Change in emissions and fossil share from one fact row of a country to the next.",
     inputs=(FCT_CO2_EMISSIONS.name,),
-    compute=lambda fact, _run_time: emissions_trend(fact),
+    compute=lambda fact, _run_time, fact_rows=None: emissions_trend(fact, fact_rows),
+    sized_by=(FCT_CO2_EMISSIONS.name,),
     checks=(Unique("emission_id"), NotNull("emission_id"), NotNull("country_code")),
 )
 
@@ -159,6 +161,7 @@ FCT_COUNTRY_RANKING = TableModel(
     description="Each year's order of countries by emissions, emissions per head and fossil share.",
     inputs=(FCT_CO2_EMISSIONS.name,),
     compute=country_ranking,
+    sized_by=(FCT_CO2_EMISSIONS.name,),
     checks=tuple(map(NotNull, GRAIN)),
 )
 

@@ -23,14 +23,19 @@ BY_STORED_PLACE = "hash(_metadata.file_name, _metadata.row_index DIV 10000)"
 
 
 def with_ranks(
-    frame: DataFrame, keys: Sequence[str], values: Mapping[str, str], is_scan: bool = False
+    frame: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, str],
+    is_scan: bool = False,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add `rank() OVER (PARTITION BY keys ORDER BY value DESC)` under each name in `values`.
 
     Without a hot group these are plain windows, which share one shuffle. If the frame `is_scan`
     of files, tied rows are spread over the tasks even where a single task reads them all.
+    Giving its number of `rows` saves a pass over it.
     """
-    result, slicings = _prepared(frame, keys, values)
+    result, slicings = _prepared(frame, keys, values, rows)
     weights = _slice_weights(frame, slicings, "1L")
     part = BY_TASK
     if weights and is_scan:
@@ -120,10 +125,10 @@ def exact_medians(frame: DataFrame, key: str, value: str, name: str) -> DataFram
 
 
 def _prepared(
-    frame: DataFrame, keys: Sequence[str], values: Mapping[str, str]
+    frame: DataFrame, keys: Sequence[str], values: Mapping[str, str], rows: int | None = None
 ) -> tuple[DataFrame, dict[str, Slicing]]:
     """Each value's slicing, and the rows, which are shuffled right away if no group is cut."""
-    planned = plan_slicings(frame, keys, [[value] for value in values.values()])
+    planned = plan_slicings(frame, keys, [[value] for value in values.values()], rows)
     if keys and not planned[0].cuts:
         frame = frame.repartition(planned[0].partitions, *keys)
     return frame, dict(zip(values, planned, strict=True))

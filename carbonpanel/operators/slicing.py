@@ -96,20 +96,24 @@ class Slicing:
         return F.expr(f"struct({', '.join(self.keys) or 0}) AS {GROUP}")
 
 
-def plan_slicing(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
+def plan_slicing(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None
+) -> Slicing:
     """`plan_slicings` for a single order."""
-    return plan_slicings(frame, keys, [order])[0]
+    return plan_slicings(frame, keys, [order], rows)[0]
 
 
 def plan_slicings(
-    frame: DataFrame, keys: Sequence[str], orders: Sequence[Sequence[str]]
+    frame: DataFrame, keys: Sequence[str], orders: Sequence[Sequence[str]], rows: int | None = None
 ) -> list[Slicing]:
     """Find the hot groups of `keys` and cut them along each of several orders.
 
-    `frame` is counted and sampled, so it should be cheap to read. It need not be the frame that
-    is sliced later: the stored table which that one is derived from will do.
+    `frame` is sampled, and counted unless its number of `rows` is given, so it should be cheap to
+    read. It need not be the frame that is sliced later: the stored table which that one is derived
+    from will do.
     """
-    rows = frame.count()
+    if rows is None:
+        rows = frame.count()
     hot_above = _hot_group_rows(frame.sparkSession, rows, len(orders))
     partitions = partition_count(frame.sparkSession, rows, len(orders))
     uncut = [Slicing(keys, order, partitions) for order in orders]

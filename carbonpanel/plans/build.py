@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from carbonpanel.models import graph
-from carbonpanel.models.definition import Model
+from carbonpanel.models.definition import Model, Sizes
 from carbonpanel.operators.merging import union_all
 from carbonpanel.plans.steps import Runner, Step
 from carbonpanel.quality.checks import evaluate
@@ -82,13 +82,19 @@ def roll_out(warehouse: Warehouse, run_time: datetime, changed: Model) -> list[s
 def publish_models(
     warehouse: Warehouse, run_time: datetime, models: Sequence[Model], runner: Runner | None = None
 ) -> list[str]:
-    """Publish models that are listed after their inputs, side by side where they can be."""
+    """Publish models that are listed after their inputs, side by side where they can be.
+
+    A table is counted as it is written, so the models that read it need no pass to learn its size.
+    """
     runner = runner or Runner(warehouse.spark)
     names = [model.name for model in models]
     screen_again_if_stale(warehouse, set().union(*map(graph.upstream, names)) - set(names))
+    sizes: Sizes = {}
     for wave in graph.waves(models):
-        steps = (Step(model.name, partial(_publish, warehouse, model, run_time)) for model in wave)
-        runner.run(*steps)
+        steps = [
+            Step(model.name, partial(_publish, warehouse, model, run_time, sizes)) for model in wave
+        ]
+        sizes.update(zip((step.name for step in steps), runner.run(*steps), strict=True))
     return names
 
 
@@ -149,8 +155,9 @@ def _gate(warehouse: Warehouse, layer: str) -> Step:
     )
 
 
-def _publish(warehouse: Warehouse, model: Model, run_time: datetime) -> None:
+def _publish(warehouse: Warehouse, model: Model, run_time: datetime, sizes: Sizes) -> int | None:
     inputs = {name: graph.input_relation(warehouse, name) for name in model.inputs}
     with ScratchScope():
-        model.publish(warehouse, inputs, run_time)
+        rows = model.publish(warehouse, inputs, run_time, sizes)
     log.info("published %s.%s", warehouse.namespace(model.layer), model.name)
+    return rows

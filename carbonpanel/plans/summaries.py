@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.models import graph
+from carbonpanel.models.definition import CountedViewModel
 from carbonpanel.operators.bounded import small_frame
 from carbonpanel.operators.merging import union_all
 from carbonpanel.plans.build import CheckReport, count_rows
@@ -68,15 +69,21 @@ def by_layer(warehouse: Warehouse, report: CheckReport) -> DataFrame:
 def by_energy_class(warehouse: Warehouse, names: Iterable[str], count: str) -> DataFrame:
     """The rows of published models per year and energy class, as the column `count`."""
     return union_all(
-        graph.relation(warehouse, name)
+        graph.input_relation(warehouse, name)
         .read()
         .withColumnRenamed("profile_year", "reference_year")
         .groupBy(F.lit(name).alias("model"), "reference_year", "energy_profile")
-        .agg(F.count("*").alias(count))
+        .agg(_row_count(name).alias(count))
         for name in names
     )
 
 
+def _row_count(name: str) -> Column:
+    """A counted view says how many copies each row has, so they need not be made to be counted."""
+    is_counted = isinstance(graph.MODELS.get(name), CountedViewModel)
+    return F.sum("copies") if is_counted else F.count("*")
+
+
 def extents(warehouse: Warehouse, role: str, names: Iterable[str]) -> DataFrame:
     """The rows, countries, years and last load of raw or staged relations, read by catalog name."""
     return union_all(

@@ -196,6 +196,13 @@ class Table(Relation):
         batches = [self._staged(part) for part in parts]
         self._publish(base, batches[0].schema, [batch.folder.path for batch in batches], mark)
 
+    def replace_and_count(self, frame: DataFrame) -> int:
+        """`replace` the table by one frame, and return the number of rows that were written."""
+        base = self._latest()
+        batch = self.stage(frame)
+        self._publish(base, batch.schema, [batch.folder.path], None)
+        return batch.rows
+
     def append(self, rows: DataFrame | Batch, mark: Mark | None = None) -> None:
         """Add rows, unless `mark` shows that they are in already. Columns they lack are null."""
         if mark and self.has_mark(mark):

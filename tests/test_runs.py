@@ -9,7 +9,7 @@ import pytest
 
 from carbonpanel.functions.rules import EMISSION_ID
 from carbonpanel.models import graph
-from carbonpanel.plans import comparison, daily
+from carbonpanel.plans import comparison, daily, summaries
 from carbonpanel.plans.build import build_gated, build_models
 from carbonpanel.plans.catalog import CATALOG
 from carbonpanel.plans.comparison import LEFT_OVER_ROWS, compare_targets
@@ -241,6 +241,48 @@ def test_the_catalog_describes_every_column_and_its_lineage(spark, land):
     assert key.read_by == "fct_emissions_trend, fct_country_ranking"
 
 
+def test_a_fact_is_counted_only_if_an_earlier_build_wrote_it(
+    spark, warehouse, load_raw, published, monkeypatch
+):
+    load_raw(co2_raw=[co2_row("AAA", 2000, 4), co2_row("AAA", 2001, 6)], indicators_raw=[])
+    frames = type(spark.range(0))
+    counts = Mock(wraps=frames.count)
+    monkeypatch.setattr(frames, "count", lambda frame: counts(frame))
+    readers = ("fct_emissions_trend", "fct_country_ranking")
+
+    for selectors, passes in (([f"+{name}" for name in readers], 0), (readers, 2)):
+        build_models(warehouse, day(1), *selectors)
+        assert counts.call_count == passes
+        assert published("fct_emissions_trend", "co2_yoy_change_mt") == [(None,), (2,)]
+        assert published("fct_country_ranking", "co2_rank") == [(1,), (1,)]
+
+
+def test_the_profile_is_counted_by_class_without_making_its_copies(warehouse, load_raw):
+    odd_keys = [(None, 2000), ("AAA", None), ("", 2001)]
+    load_raw(
+        co2_raw=[
+            *(co2_row(*key) for key in [*odd_keys, ("AAA", 2000), ("AAA", 2000), ("BBB", 2002)]),
+            co2_row("CCC", 2000, population=None),
+        ],
+        indicators_raw=[
+            *(indicator_row(*key, 30) for key in odd_keys),
+            *(indicator_row("AAA", 2000, share) for share in (60, 60, 70, None)),
+        ],
+    )
+    name = "int_countries_profile"
+    build_models(warehouse, day(1), f"+{name}")
+    counts = summaries.by_energy_class(warehouse, [name], "rows").drop("model")
+    in_view = graph.relation(warehouse, name).read().groupBy("reference_year", "energy_profile")
+    assert rows_of(counts) == rows_of(in_view.count())
+    assert rows_of(counts) == [
+        (2000, "fossil_dependent", 2),
+        (2000, "high_renewable", 6),
+        (2001, "transitioning", 1),
+        (2002, "fossil_dependent", 1),
+    ]
+    assert "Generate" not in plan_of(counts)
+
+
 def test_targets_are_compared_as_bags_of_rows(spark, warehouse):
     builds = {
         warehouse.beside(PROD): "('SWP', 1, 2), ('SWP', 2, 1), ('TWO', 1, NULL), ('OLD', 1, 1)",
