trend_incremental_refresh: write the recomputed rows only once

Symptom: A refresh stored the revised countries' fact and trend rows in scratch, then sampled, shuffled, sorted and wrote them again, though they were clustered already.
Evidence: On 0.06 GB of input, the two final rewrites read 7.6 of 26.2 million rows and shuffled 93 of 442 MB, and the scratch copy of the fact was scanned once more for its size.
Fix: The recomputed rows are staged in their tables, which also counts them, and published as they lie; only the other countries' rows in the touched files are rewritten.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1736 -> 1203 s, shuffle 4.29 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.24 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 197 MB; at 6 GB of input CPU 5904 -> 4373 s, shuffle 29.55 -> 24.05 GB, spill 0.08 -> 0.00 GB, read 35.22 -> 23.98 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 872 -> 386 MB.

@@ -15,7 +15,7 @@ from carbonpanel.operators.merging import has_key
 from carbonpanel.quality.screening import screen_again_if_stale
 from carbonpanel.sources.tables import CO2_KEY
 from carbonpanel.storage.rewrites import replace_keys
-from carbonpanel.storage.scratch import ScratchScope, materialize
+from carbonpanel.storage.scratch import ScratchScope
 from carbonpanel.storage.warehouse import Warehouse
 
 
@@ -27,18 +27,21 @@ def refresh_revised_countries(
     No row of either mart depends on another country, so all other countries' rows stay as they
     are, `updated_at` included. Both marts are clustered by country, and only the files that hold
     a revised one are rewritten. The ranking does depend on other countries and needs a rebuild.
+
+    The recomputed rows come out clustered already, so they are written once, as files of their own.
     """
     report = merge_revisions(warehouse, revisions)
     screen_again_if_stale(warehouse, graph.MODELS)
     codes = revisions.where(has_key(CO2_KEY)).selectExpr("iso_code AS country_code").distinct()
+    fact, trend = FCT_CO2_EMISSIONS.relation(warehouse), FCT_EMISSIONS_TREND.relation(warehouse)
     with ScratchScope():
         revised = broadcast_if_small(codes)
         inputs = (
             graph.input_relation(warehouse, name).read().join(revised, "country_code", "left_semi")
             for name in FCT_CO2_EMISSIONS.inputs
         )
-        facts = materialize(FCT_CO2_EMISSIONS.compute(*inputs, run_time))
-        trends = materialize(emissions_trend(facts))
-        for mart, rows in ((FCT_CO2_EMISSIONS, facts), (FCT_EMISSIONS_TREND, trends)):
-            replace_keys(mart.relation(warehouse), revised, rows, GRAIN)
+        facts = fact.stage(FCT_CO2_EMISSIONS.compute(*inputs, run_time))
+        trends = trend.stage(emissions_trend(facts.read(), facts.rows))
+        for table, rows in ((fact, facts), (trend, trends)):
+            replace_keys(table, revised, rows, GRAIN)
     return report

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.storage.files import Folder
-from carbonpanel.storage.relations import Table
+from carbonpanel.storage.relations import Batch, Table
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, cluster_by: Sequence[str] = ()
+    table: Table, keys: DataFrame, rows: DataFrame | Batch, cluster_by: Sequence[str] = ()
 ) -> None:
     """Swap all rows that match a row of `keys` for `rows`, in one step. Missing columns are null.
 
     Finding the files to rewrite reads only the key columns. In a clustered table they are few,
     and `cluster_by` keeps their successors clustered. `keys` and `rows` should be stored frames.
+    Rows that the table has staged are published as they lie, beside the rewritten files.
     """
     stored = table.read()
     holding = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "semi")
@@ -30,12 +31,12 @@ def replace_keys(
     if not all(table.can_list(path) for path in kept[:1]):
         touched, kept = table.folders(), []
 
-    merged = (
-        table.read(sorted(touched))
-        .join(keys, keys.columns, "anti")
-        .unionByName(rows, allowMissingColumns=True)
-        .select(stored.columns)
-    )
+    merged = table.read(sorted(touched)).join(keys, keys.columns, "anti")
+    if isinstance(rows, Batch):
+        kept.append(rows.folder.path)
+    else:
+        merged = merged.unionByName(rows, allowMissingColumns=True)
+    merged = merged.select(stored.columns)
     if cluster_by:
         # The task's number lets even a key that is all copies fill several neighbouring files.
         merged = (

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import chain
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carbonpanel.functions.rules import EMISSION_ID
 from carbonpanel.models import graph
+from carbonpanel.models.definition import GRAIN
 from carbonpanel.plans import comparison, daily, summaries
 from carbonpanel.plans.build import build_gated, build_models
 from carbonpanel.plans.catalog import CATALOG
@@ -231,6 +236,51 @@ def test_a_refresh_recomputes_only_revised_countries(warehouse, frame, load_raw,
         ]
 
 
+def test_a_refresh_writes_each_row_once_and_in_order(warehouse, frame, load_raw, monkeypatch):
+    keys = [(f"{n:03}", year) for n in range(40) for year in (2000, 2001)]
+    load_raw(co2_raw=[co2_row(*key) for key in keys], indicators_raw=[])
+    build_models(warehouse, day(1), "+fct_emissions_trend")
+    feed = [revision(n, 1, co2_row(*key, 4)) for n, key in enumerate(keys[::4])]
+    write, files = DataFrameWriter.parquet, []
+
+    def write_and_note(writer, path, **options):
+        write(writer, path, **options)
+        for part in map(pq.read_table, Path(path.removeprefix("file:")).glob("*.parquet")):
+            if "emission_id" in part.column_names:
+                files.append([tuple(row.values()) for row in part.select(GRAIN).to_pylist()])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    refresh_revised_countries(warehouse, frame(CO2_REVISIONS, feed), day(2))
+    assert sorted(chain(*files)) == sorted(2 * keys)
+    assert all(rows == sorted(rows) for rows in files)
+
+
+def test_a_refresh_equals_a_rebuild_on_odd_rows_and_empty_feeds(warehouse, frame, load_raw):
+    keys = [(None, 2000), ("AAA", None), ("", 2000), *[("AAA", 2001), ("BBB", 2000)] * 2]
+    load_raw(
+        co2_raw=[co2_row(*key) for key in keys],
+        indicators_raw=[indicator_row(*key, 60) for key in keys],
+    )
+    build_models(warehouse, day(1), "+fct_emissions_trend")
+    feed = [
+        *[revision(1, 1, co2_row("AAA", 2000, 0, country=None))] * 2,
+        revision(2, 1, co2_row("", 2000, None)),
+        revision(3, 1, co2_row(None, 2000)),
+        revision(4, 1, co2_row("BBB", None), withdrawn=True),
+        revision(5, 1, co2_row("NEW", 2000)),
+    ]
+    for revisions in ([], feed):
+        refresh_revised_countries(warehouse, frame(CO2_REVISIONS, revisions), day(1))
+    names = ("fct_co2_emissions", "fct_emissions_trend")
+    tables = [graph.relation(warehouse, name) for name in names]
+    refreshed = [rows_of(warehouse.spark.table(table.sql_name)) for table in tables]
+
+    build_models(warehouse, day(1), *names)
+    assert refreshed == [rows_of(table.read()) for table in tables]
+    # Two keys are new, and each repeated key pairs four profile rows with two emissions rows.
+    assert list(map(len, refreshed)) == [18, 18]
+
+
 def test_the_catalog_describes_every_column_and_its_lineage(spark, land):
     entries = catalog_and_lineage(spark, land(co2_raw=[co2_row("AAA", 2000)] * 2)).collect()
     assert {entry.relation for entry in entries} == {*graph.SOURCES, *graph.MODELS}
